@@ -1,6 +1,7 @@
 """The web-domain grammar that admits rows to fusion, and repairs for common misspellings."""
 
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ _PLAIN_DOMAIN = rf"\A{_WORD}(?:[.-]{_WORD})*\z"
 _LONGEST_PLAIN_DOMAIN = 61
 
 
-def is_valid_domain(domain: Column) -> Column:
+@cache
+def is_valid_domain(column: str) -> Column:
     """True when the whole value fits the grammar, without trimming or case folding. Null is false."""
+    domain = F.col(column)
     is_plain = (F.octet_length(domain) <= _LONGEST_PLAIN_DOMAIN) & domain.rlike(_PLAIN_DOMAIN)
     return domain.isNotNull() & (is_plain | domain.rlike(_WHOLE_DOMAIN))
 

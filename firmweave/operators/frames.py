@@ -3,8 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -12,9 +15,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def named(**columns: Column) -> list[Column]:
+    """The expressions under their keywords' names, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def record(**columns: Column) -> Column:
     """A struct with the given field names."""
-    return F.struct(*(column.alias(name) for name, column in columns.items()))
+    return F.struct(*named(**columns))
 
 
 def rows_of(records: Iterable[Column]) -> Column:
@@ -22,7 +30,13 @@ def rows_of(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few literal rows, such as a report's fixed labels, without starting a Python worker."""
-    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(literals.cast(f"array<struct<{schema}>>")))
+def row_digest(*columns: str) -> Column:
+    """A SHA-256 digest that stands for the columns' values in a shuffle. Null differs from any text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as fitted parameters, as a table that needs no Python worker to be read."""
+    columns = StructType.fromDDL(schema)
+    labelled = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(labelled, to_arrow_schema(columns)), columns)

@@ -4,83 +4,111 @@ A linked row is an *entity*. It holds the key, a flag ``in_<table>`` for every t
 table's other columns as ``<table>_<column>``, which are null where the table has no row.
 """
 
-from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import union_all
-from firmweave.operators.skew import SALT, balanced_join, find_hot_keys, keys_held_by, row_salt, with_salt
+from firmweave.operators.skew import SALT, HotKeys, find_hot_keys, with_salt
 
 
-def with_key_count(rows: DataFrame, key: str, count_column: str) -> DataFrame:
-    """Tag each row with the number of rows that have its key; a null key counts 0."""
-    repeated = rows.groupBy(key).agg(F.count(key).alias(count_column)).where(F.col(count_column) > 1)
-    count = F.coalesce(count_column, F.col(key).isNotNull().cast("long"))
-    return balanced_join(rows, repeated, [key], "left").select(*rows.columns, count.alias(count_column))
-
-
-def split_shared_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Divide rows into those whose key occurs once and those whose key is shared.
-
-    No row of a repeated key counts as unique, and rows with a null key are in neither half. Both
-    halves read the same shuffle. A hot key is known to be shared, so its rows need not meet.
-    """
-    keyed = rows.where(F.col(key).isNotNull())
-    is_hot = F.col(key).isin(list(find_hot_keys({"rows": keyed}, F.col(key))))
-    salted = keyed.withColumn(SALT, F.when(is_hot, row_salt(rows) + 1).otherwise(0))
-    rows_met = F.count("*").over(Window.partitionBy(key, SALT))
-    marked = salted.withColumn("_shared", rows_met + F.col(SALT) > 1)
-    return marked.where("NOT _shared").drop(SALT, "_shared"), marked.where("_shared").drop(SALT, "_shared")
-
-
-def outer_link(tables: Mapping[str, DataFrame], key: str, unique: Collection[str] = ()) -> DataFrame:
+def link(tables: Mapping[str, DataFrame], key: str, ambiguous: str | None = None) -> DataFrame:
     """One entity for every combination of one row from each table that has the key.
 
-    Args:
-        unique: Tables known to have at most one row per key, which need no search for hot keys.
-    """
-    sides = {name: _as_entities(name, rows, key) for name, rows in tables.items()}
-    hot = find_hot_keys({name: rows for name, rows in tables.items() if name not in unique}, F.col(key))
-    linked = _salted_full_join(sides, key, hot) if hot else _full_join(sides.values(), [key])
-    return _with_absence_flags(linked, tables)
-
-
-def link(tables: Mapping[str, DataFrame], key: str, set_aside_shared: Collection[str] = ()) -> DataFrame:
-    """Link the tables on ``key``, adding the column ``set_aside``.
+    Rows without a key are left out. With an ambiguous table and two others, every row is shuffled
+    just once.
 
     Args:
-        set_aside_shared: Tables in which a repeated key does not identify one thing. Each of their
-            rows with such a key becomes an entity alone, with ``set_aside`` true.
+        tables: Two or more tables by name.
+        ambiguous: The table, if any, in which a repeated key does not identify one thing. Each of
+            its rows with such a key becomes an entity alone, with ``set_aside`` true.
     """
-    linkable, alone = dict(tables), []
-    for name in set_aside_shared:
-        linkable[name], shared = split_shared_keys(tables[name], key)
-        alone.append(_as_entities(name, shared, key).withColumn("set_aside", F.lit(True)))
-    linked = outer_link(linkable, key, unique=set_aside_shared).withColumn("set_aside", F.lit(False))
-    return _with_absence_flags(union_all([linked, *alone]), tables)
-
-
-def _as_entities(name: str, rows: DataFrame, key: str) -> DataFrame:
-    prefixed = (f"`{column}` AS `{name}_{column}`" for column in rows.columns if column != key)
-    return rows.selectExpr(f"`{key}`", f"true AS `in_{name}`", *prefixed)
-
-
-def _with_absence_flags(entities: DataFrame, names: Iterable[str]) -> DataFrame:
-    return entities.fillna(False, [f"in_{name}" for name in names])
-
+    if len(tables) < 2:
+        raise ValueError("Linking needs at least two tables.")
+    carried = {name: [column for column in rows.columns if column != key] for name, rows in tables.items()}
+    sides = {name: _pack(rows, key, carried[name], name) for name, rows in tables.items()}
+    hot = find_hot_keys(tables, F.col(key))
+    linked = _link_salted(sides, key, ambiguous, hot) if hot else _link(sides, [key], ambiguous)
+    flags = (f"{name} IS NOT NULL AS in_{name}" for name in tables)
+    values = (f"{name}.`{column}` AS `{name}_{column}`" for name in tables for column in carried[name])
+    return linked.selectExpr(f"`{key}`", "set_aside", *flags, *values)
+
+
+def rows_with_own_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs exactly once. No row of a repeated key is kept, not even the first."""
+    values = (F.first(column).alias(column) for column in rows.columns if column != key)
+    return rows.groupBy(key).agg(F.count(key).alias("_rows"), *values).where("_rows = 1").drop("_rows")
+
+
+def _pack(rows: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
+    """The key and the rest of the row as one struct, which tells an absent row from a row of nulls."""
+    fields = ", ".join(f"`{column}`" for column in columns)
+    return rows.where(f"`{key}` IS NOT NULL").selectExpr(f"`{key}`", f"struct({fields}) AS {name}")
+
+
+def _link(sides: Mapping[str, DataFrame], on: Sequence[str], ambiguous: str | None) -> DataFrame:
+    first, *others = (name for name in sides if name != ambiguous)
+    if ambiguous:
+        linked = _attach_unambiguous(union_all([sides[first], sides[ambiguous]]), on, first, ambiguous)
+    else:
+        linked = sides[first].selectExpr("*", "false AS set_aside")
+    for name in others:
+        linked = _join_linkable(linked, sides[name], on, name)
+    return linked
 
-def _full_join(sides: Iterable[DataFrame], on: list[str]) -> DataFrame:
-    return reduce(lambda linked, side: linked.join(side, on, "full"), sides)
 
+def _attach_unambiguous(stacked: DataFrame, on: Sequence[str], host: str, ambiguous: str) -> DataFrame:
+    """Count a key's ambiguous rows and, if there is just one, hand it to the host table's rows.
 
-def _salted_full_join(sides: Mapping[str, DataFrame], key: str, hot: Mapping[object, str]) -> DataFrame:
-    """Spread each hot key's largest side over the salts, and copy the other sides to all of them."""
-    salted = (with_salt(rows, F.col(key), hot, keys_held_by(hot, name)) for name, rows in sides.items())
-    linked = _full_join(salted, [key, SALT]).drop(SALT)
-    for name in sides:
-        # A copy that met none of the spread rows is not an entity: its partners are under other salts.
-        must_be_present = F.coalesce(F.col(key).isin(keys_held_by(hot, name)), F.lit(False))
-        linked = linked.where(F.col(f"in_{name}").isNotNull() | ~must_be_present)
-    return linked
+    One window does the work of a count and a full outer join, and unlike that join it leaves the
+    rows partitioned by key for the next one.
+    """
+    keys = [f"`{column}`" for column in on]
+    same_key = f"OVER (PARTITION BY {', '.join(keys)})"
+    counted = stacked.selectExpr(
+        "*",
+        f"count({host}) {same_key} AS _hosts",
+        f"first({ambiguous}, true) {same_key} AS _partner",
+        f"count({ambiguous}) {same_key} > 1 {f'OR {SALT} < 0' if SALT in on else ''} AS _shared",
+    )
+    return counted.where(f"{host} IS NOT NULL OR _shared OR _hosts = 0").selectExpr(
+        *keys,
+        host,
+        f"IF(_shared, {ambiguous}, _partner) AS {ambiguous}",
+        f"_shared AND {host} IS NULL AS set_aside",
+    )
+
+
+def _join_linkable(linked: DataFrame, side: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """A full outer join in which rows that were set aside find no partner."""
+    side = side.selectExpr(name, *(f"`{column}` AS `_other_{column}`" for column in on))
+    same_key = " AND ".join(f"`{column}` = `_other_{column}`" for column in on)
+    return linked.join(side, F.expr(f"{same_key} AND NOT set_aside"), "full").selectExpr(
+        *(f"coalesce(`{column}`, `_other_{column}`) AS `{column}`" for column in on),
+        *(column for column in linked.columns if column not in (*on, "set_aside")),
+        name,
+        "coalesce(set_aside, false) AS set_aside",
+    )
+
+
+def _link_salted(sides: Mapping[str, DataFrame], key: str, ambiguous: str | None, hot: HotKeys) -> DataFrame:
+    """Spread each hot key's largest side over its salts, and copy the other sides to all of them.
+
+    A key that is hot in the ambiguous table is known to be shared there. Those rows need to meet no
+    other, and are spread over negative salts.
+    """
+    linkable = [name for name in sides if name != ambiguous]
+    repeated, shared = hot.within(linkable), hot.within([ambiguous])
+    salted = {}
+    for name, rows in sides.items():
+        salts = repeated.salts(rows, name)
+        if name == ambiguous:
+            salts = F.when(shared.matches(), F.array(-1 - shared.one_salt(rows))).otherwise(salts)
+        salted[name] = with_salt(rows, salts)
+
+    # Copies are not entities: neither those set aside, nor those that met none of the spread rows.
+    is_copy = F.when(F.col("set_aside"), F.col(SALT) > 0)
+    for name in linkable:
+        is_copy = is_copy.when(repeated.held_by(name), F.col(name).isNull())
+    return _link(salted, [key, SALT], ambiguous).where(~is_copy.otherwise(False))

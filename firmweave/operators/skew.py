@@ -1,84 +1,120 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and group totals that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution cannot split a window partition, a full outer join or a join with an aggregate
-on one side, which is nearly all that linking consists of. So hot keys are found in a sample and
+on one side, which is nearly all that fusion consists of. So hot keys are found in a sample and
 salted here. The sample only decides where rows are sent; it never changes a result.
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmweave.operators.frames import union_all
+from firmweave.operators.frames import named, union_all
+from firmweave.sizing import hot_key_rows, input_bytes, is_small, shuffle_partitions
 
-HOT_ROWS_SETTING = "spark.firmweave.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
 SALT = "_salt"
 
-# Any key beyond this many holds less than 1/2000 of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 2_000
-# How often a key that is just hot is expected in the sample.
-_SAMPLED_ROWS = 50
-# Input that takes up less than this per hot-key row cannot hold a key worth splitting.
-_BYTES_PER_ROW = 200
-_MIN_SALTS = 64
+# How often a key that is just hot is expected in the sample, and how many salts it then gets.
+_SIGHTINGS = 40
+_SALTS_WHEN_JUST_HOT = 4
+# More salts than this per task would not even out the tasks any further.
+_MAX_SALTS_PER_TASK = 8
+# A key that is not among this many per task holds less than a quarter of an average task's rows.
+_HOT_KEYS_PER_TASK = 4
+# Spark reads a Parquet row group in one task, and row groups are commonly this large.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` reads."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+class HotKey(NamedTuple):
+    """A value of which one table holds so many rows that they are divided among ``salts`` tasks."""
 
+    value: object
+    table: str
+    salts: int
 
-def _salt_count(spark: SparkSession) -> int:
-    return max(_MIN_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+@dataclass(frozen=True, eq=False)
+class HotKeys:
+    """The hot values of a key expression, hottest first. Each occurs at least twice in its table."""
 
-def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> dict[object, str]:
-    """Map each hot value of ``key`` to the name of the table that holds most of its rows.
+    key: Column
+    found: Sequence[HotKey] = ()
 
-    A reported value is certain to occur at least twice in that table. Small inputs are not sampled.
-    """
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    hot_rows = max(2, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
-    if sum(map(_input_bytes, tables.values())) < hot_rows * _BYTES_PER_ROW:
-        return {}
-    sightings = min(hot_rows, _SAMPLED_ROWS)
-    keys = union_all(rows.select(key.alias("key"), F.lit(name).alias("side")) for name, rows in tables.items())
-    hottest_first = (
-        keys.sample(sightings / hot_rows, seed=1)
-        .groupBy("key", "side")
-        .count()
-        .where(F.col("key").isNotNull() & (F.col("count") >= sightings))
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return {row["key"]: row["side"] for row in reversed(hottest_first)}
+    def __bool__(self) -> bool:
+        return bool(self.found)
 
+    def within(self, tables: Collection[str]) -> HotKeys:
+        """Only the values that are hot in one of the given tables."""
+        return HotKeys(self.key, [hot for hot in self.found if hot.table in tables])
 
-def row_salt(rows: DataFrame) -> Column:
-    """A salt that a retried task reproduces, whatever order its rows arrive in.
+    def matches(self) -> Column:
+        """Whether a row's key is hot."""
+        return self._is_among({hot.value for hot in self.found})
 
-    The row's content spreads different rows, and its input partition spreads identical copies.
-    """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_salt_count(rows.sparkSession)))
+    def held_by(self, table: str) -> Column:
+        """Whether a row's key is hot and has more rows in ``table`` than in any other."""
+        return self._is_among({value for value, hot in self._hottest().items() if hot.table == table})
+
+    def one_salt(self, rows: DataFrame) -> Column:
+        """A salt for a hot row, which a retried task reproduces whatever order its rows arrive in.
+
+        The row's content spreads different rows, and its input partition spreads identical copies.
+        """
+        return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count())
+
+    def salts(self, rows: DataFrame, table: str) -> Column:
+        """Where a row must go: to one salt if its table holds most of a hot key, else to all of them."""
+        return (
+            F.when(~self.matches(), F.array(F.lit(0)))
+            .when(self.held_by(table), F.array(self.one_salt(rows)))
+            .otherwise(F.sequence(F.lit(0), self._salt_count() - 1))
+        )
+
+    def _hottest(self) -> dict[object, HotKey]:
+        return {hot.value: hot for hot in reversed(self.found)}
+
+    def _is_among(self, values: Collection) -> Column:
+        return self.key.isNotNull() & self.key.isin(list(values))
+
+    def _salt_count(self) -> Column:
+        entries = [F.lit(item) for value, hot in self._hottest().items() for item in (value, hot.salts)]
+        return F.create_map(*entries)[self.key] if entries else F.lit(1)
 
 
-def keys_held_by(hot: Mapping[object, str], side: str) -> list:
-    """The hot keys of which ``side`` holds the most rows."""
-    return [value for value, holder in hot.items() if holder == side]
+def key_hash(columns: Sequence[str]) -> Column:
+    """One number for a key of several columns, the same for equal values of different integer types."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in columns))
 
 
-def with_salt(rows: DataFrame, key: Column, hot: Collection, spread: Collection) -> DataFrame:
-    """Add the salt column: rows of the ``spread`` keys get one salt, rows of other hot keys get all."""
-    salts = (
-        F.when(key.isin(list(spread)), F.array(row_salt(rows)))
-        .when(key.isin(list(hot)), F.sequence(F.lit(0), F.lit(_salt_count(rows.sparkSession) - 1)))
-        .otherwise(F.array(F.lit(0)))
+def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> HotKeys:
+    """Look for hot values of ``key`` in a sample of each named table. Small inputs are not sampled."""
+    if is_small(*tables.values()):
+        return HotKeys(key)
+    keys = union_all(rows.select(*named(key=key, side=F.lit(name))) for name, rows in tables.items())
+    hot_rows, tasks = hot_key_rows(keys.sparkSession), shuffle_partitions(keys.sparkSession)
+    sightings = min(hot_rows, _SIGHTINGS)
+    hottest_first = (
+        keys.sample(sightings / hot_rows, seed=1)
+        .groupBy("key", "side")
+        .count()
+        .where(f"key IS NOT NULL AND count >= {sightings}")
+        .orderBy(F.desc("count"))
+        .take(_HOT_KEYS_PER_TASK * tasks)
     )
+    found = [
+        HotKey(value, table, min(_SALTS_WHEN_JUST_HOT * count // sightings, _MAX_SALTS_PER_TASK * tasks))
+        for value, table, count in hottest_first
+    ]
+    return HotKeys(key, found)
+
+
+def with_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """One copy of each row for each of its salts."""
     return rows.withColumn(SALT, salts).withColumn(SALT, F.explode(SALT))
 
 
@@ -91,10 +127,34 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Cannot balance a {how} join.")
-    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    hot = find_hot_keys({"left": left, "right": right} if how == "inner" else {"left": left}, key)
+    hot = find_hot_keys({"left": left, "right": right} if how == "inner" else {"left": left}, key_hash(on))
+    return _salted_join(left, right, on, how, hot) if hot else left.join(right, list(on), how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with one row per key: by broadcast if it is stored small, else with salted hot keys."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return balanced_join(rows, table, on, how)
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to each row some aggregates over all rows with the same keys, which must not be null."""
+    hot = find_hot_keys({"left": rows}, key_hash(keys))
     if not hot:
-        return left.join(right, list(on), how)
-    salted_left = with_salt(left, key, hot, keys_held_by(hot, "left"))
-    salted_right = with_salt(right, key, hot, keys_held_by(hot, "right"))
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+    totals = rows.groupBy(*keys).agg(*named(**aggregates))
+    return _salted_join(rows, totals, keys, "left", hot).select(*rows.columns, *aggregates)
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work on each row, deal out an input too small for its scan to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+
+
+def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    salted_left = with_salt(left, hot.salts(left, "left"))
+    salted_right = with_salt(right, hot.salts(right, "right"))
     return salted_left.join(salted_right, [*on, SALT], how).drop(SALT)

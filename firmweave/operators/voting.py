@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from firmweave.functions.arrays import first_greatest, largest_group
 from firmweave.functions.keys import tokens
 from firmweave.functions.text import is_filled
-from firmweave.operators.frames import record
+from firmweave.operators.frames import named, record
 
 # What each kind of evidence adds to an entity's quality score.
 POINTS_PER_SOURCE = 10
 POINTS_PER_DEFINED_CANDIDATE = 1
 POINTS_PER_AGREEING_BALLOT = 2
 
+# Up to this many ballots cannot form two groups, so any ballot that is seconded has won.
+_MAX_PAIRWISE_BALLOTS = 3
 _WORKING_PREFIX = "_vote_"
 
 
@@ -72,8 +74,14 @@ class FieldRule:
         """The raw value that a source offers."""
         return F.col(f"{source}_{self.name}")
 
-    def key_of(self, source: str, value: Column) -> Column:
-        """The match key of a value offered by ``source``."""
+    def is_contested(self, source: str) -> Column:
+        """Whether both this source and another one offer a candidate."""
+        rivals = (f"{other}_{self.name} IS NOT NULL" for other in self.ballot_order if other != source)
+        return F.expr(f"{source}_{self.name} IS NOT NULL AND ({' OR '.join(rivals) or 'false'})")
+
+    def key_of(self, source: str, value: Column | None = None) -> Column:
+        """The match key of a source's candidate, or of one of its labels."""
+        value = self.candidate(source) if value is None else value
         return self.key(value, *(F.col(f"{source}_{field}") for field in self.key_context))
 
     def ballots(self, source: str) -> Column:
@@ -90,27 +98,27 @@ class FieldRule:
         """The first candidate in trust order that is not null, or else the empty value."""
         return F.coalesce(*map(self.candidate, self.trust_order or self.ballot_order), self.empty())
 
-    @property
+    @cached_property
     def defined(self) -> Column:
         """After the vote: how many candidates said anything."""
         return F.col(f"{self.name}_defined")
 
-    @property
+    @cached_property
     def similarity(self) -> Column:
         """After the vote: the size of the winning group, or 0 if no two ballots agreed."""
         return F.col(f"{self.name}_similarity")
 
-    @property
+    @cached_property
     def chosen_source(self) -> Column:
         """After the vote: the source that supplied the value, or null if it is the empty value."""
         return F.col(f"{self.name}_source")
 
-    @property
+    @cached_property
     def is_conflict(self) -> Column:
         """After the vote: whether several sources said something and none agreed."""
         return (self.defined > 1) & (self.similarity == 0)
 
-    @property
+    @cached_property
     def decision(self) -> Column:
         """After the vote: how it was decided, as 'agreed', 'trusted', 'sole' or 'empty'."""
         return (
@@ -121,9 +129,10 @@ class FieldRule:
         )
 
     @cached_property
-    def tally(self) -> Tally:
+    def tally(self) -> PairwiseTally:
         """The expressions that take this rule's vote, built once."""
-        return LabelTally(self) if self.separator else Tally(self)
+        has_few_ballots = not self.separator and len(self.ballot_order) <= _MAX_PAIRWISE_BALLOTS
+        return PairwiseTally(self) if has_few_ballots else GroupingTally(self)
 
 
 def vote(entities: DataFrame, rules: Sequence[FieldRule], keep_ballots: bool = False) -> DataFrame:
@@ -137,8 +146,8 @@ def vote(entities: DataFrame, rules: Sequence[FieldRule], keep_ballots: bool = F
     """
     tallies = [rule.tally for rule in rules]
     voted = entities
-    for steps in zip(*(tally.steps for tally in tallies)):
-        voted = voted.withColumns(reduce(operator.or_, steps))
+    for step in zip(*(tally.steps for tally in tallies)):
+        voted = voted.select("*", *(column for columns in step for column in columns))
     if keep_ballots:
         voted = voted.withColumns({f"{t.rule.name}_agreeing": t.agreeing_ballots() for t in tallies})
     return voted.drop(*(name for name in voted.columns if name.startswith(_WORKING_PREFIX)))
@@ -146,19 +155,20 @@ def vote(entities: DataFrame, rules: Sequence[FieldRule], keep_ballots: bool = F
 
 def source_count(sources: Iterable[str]) -> Column:
     """How many sources have a row in the entity, even a row that says nothing."""
-    return _count_true(F.col(f"in_{source}") for source in sources)
+    return F.expr(" + ".join(f"int(in_{source})" for source in sources))
 
 
 def quality_score(sources: Iterable[str], rules: Iterable[FieldRule]) -> Column:
     """After the vote: how well the entity is documented and how well its sources agree."""
-    score = source_count(sources) * POINTS_PER_SOURCE
+    points = [f"{POINTS_PER_SOURCE} * int(in_{source})" for source in sources]
     for rule in rules:
-        score += rule.defined * POINTS_PER_DEFINED_CANDIDATE + rule.similarity * POINTS_PER_AGREEING_BALLOT
-    return score
+        points.append(f"{POINTS_PER_DEFINED_CANDIDATE} * {rule.name}_defined")
+        points.append(f"{POINTS_PER_AGREEING_BALLOT} * {rule.name}_similarity")
+    return F.expr(" + ".join(points))
 
 
-class Tally:
-    """The vote on a field with one ballot per source, as four successive projections.
+class PairwiseTally:
+    """The vote among at most three ballots, by comparing their keys, as four successive projections.
 
     Each step names its results, so that the next can use them freely without recomputing a key, and
     no step grows into a generated method too long for the JVM to compile.
@@ -167,9 +177,10 @@ class Tally:
     def __init__(self, rule: FieldRule):
         self.rule = rule
         self.candidates = {source: rule.candidate(source) for source in rule.ballot_order}
-        self.keys = {source: F.col(self.working(f"{source}_key")) for source in rule.ballot_order}
-        self.is_winner = {source: key == F.col(self.working("key")) for source, key in self.keys.items()}
-        self.steps = (self.cast_ballots(), self.count_ballots(), self.choose_source(), self.take_value())
+        self.keys = {source: self.working(f"{source}_key") for source in rule.ballot_order}
+        self.merits = {source: self.working(f"{source}_merit") for source in rule.ballot_order}
+        steps = self.cast_ballots(), self.rate_winners(), self.choose_source(), self.take_value()
+        self.steps = [named(**step) for step in steps]
 
     def working(self, label: str) -> str:
         """The name of an intermediate column."""
@@ -177,110 +188,101 @@ class Tally:
 
     def needs_key(self, source: str) -> Column:
         """Keys are the costly part, and a candidate without a rival has no use for one."""
-        rivals = (value.isNotNull() for other, value in self.candidates.items() if other != source)
-        return self.candidates[source].isNotNull() & reduce(operator.or_, rivals, F.lit(False))
+        return self.rule.is_contested(source)
 
     def cast_ballots(self) -> dict[str, Column]:
         """Step 1: every source's match key, and the number of defined candidates."""
         rule = self.rule
-        keys = {
-            self.working(f"{source}_key"): F.when(self.needs_key(source), rule.key_of(source, value))
-            for source, value in self.candidates.items()
-        }
-        return keys | {f"{rule.name}_defined": _count_true(map(rule.is_defined, self.candidates.values()))}
-
-    def count_ballots(self) -> dict[str, Column]:
-        """Step 2: the winning key, which is the earliest one that most later ballots repeat."""
-        keys = list(self.keys.values())
-        seconded = []
-        for place, key in enumerate(keys):
-            repeats = _count_true(key.eqNullSafe(later) for later in keys[place + 1 :])
-            seconded.append(F.when((key != "") & (repeats > 0), repeats))
-        return {self.working("key"): _first_best(seconded, keys)}
+        keys = {key: F.when(self.needs_key(source), rule.key_of(source)) for source, key in self.keys.items()}
+        defined = (rule.is_defined(value).cast("int") for value in self.candidates.values())
+        return keys | {f"{rule.name}_defined": reduce(operator.add, defined)}
+
+    def rate_winners(self) -> dict[str, Column]:
+        """Step 2: the merit of each candidate whose key another source has too; null for the rest."""
+        merits = {}
+        for source, key in self.keys.items():
+            rivals = ", ".join(other for other in self.keys.values() if other != key) or "NULL"
+            is_seconded = F.expr(f"{key} <> '' AND {key} IN ({rivals})")
+            merits[self.merits[source]] = F.when(is_seconded, self.rule.prefer(self.candidates[source]))
+        return merits
 
     def choose_source(self) -> dict[str, Column]:
-        """Step 3: the size of the winning group, and the source whose candidate is taken."""
+        """Step 3: the source whose candidate is taken."""
         rule = self.rule
-        merits = [F.when(self.is_winner[s], rule.prefer(value)) for s, value in self.candidates.items()]
-        offering = {source: F.when(value.isNotNull(), source) for source, value in self.candidates.items()}
-        source = F.coalesce(
-            _first_best(merits, list(map(F.lit, self.candidates))),
-            F.when(rule.defined > 1, F.coalesce(*map(offering.get, rule.trust_order or rule.ballot_order))),
-            F.when(rule.defined == 1, F.coalesce(*offering.values())),
-        )
-        size = _count_true(won.eqNullSafe(True) for won in self.is_winner.values())
-        return {self.working("source"): source, self.working("size"): size}
+
+        def first_offering(sources: Sequence[str]) -> str:
+            offers = (f"WHEN {source}_{rule.name} IS NOT NULL THEN '{source}'" for source in sources)
+            return f"CASE {' '.join(offers)} END"
+
+        best_merit = f"greatest({', '.join(self.merits.values())}, NULL)"
+        winners = (f"WHEN {merit} = {best_merit} THEN '{source}'" for source, merit in self.merits.items())
+        choice = f"""
+            CASE {" ".join(winners)}
+                 WHEN {rule.name}_defined > 1 THEN {first_offering(rule.trust_order or rule.ballot_order)}
+                 WHEN {rule.name}_defined = 1 THEN {first_offering(rule.ballot_order)}
+            END"""
+        return {self.working("source"): F.expr(choice)}
 
     def take_value(self) -> dict[str, Column]:
         """Step 4: the field's value and evidence."""
-        name, chosen = self.rule.name, F.col(self.working("source"))
-        offers = (F.when(chosen == source, value) for source, value in self.candidates.items())
+        name, chosen = self.rule.name, self.working("source")
+        offers = " ".join(f"WHEN '{source}' THEN {source}_{name}" for source in self.candidates)
+        winners = " + ".join(f"int({merit} IS NOT NULL)" for merit in self.merits.values())
         return {
-            name: F.coalesce(*offers, self.rule.empty()),
-            f"{name}_similarity": F.col(self.working("size")),
-            f"{name}_source": chosen,
+            name: F.coalesce(F.expr(f"CASE {chosen} {offers} END"), self.rule.empty()),
+            f"{name}_similarity": F.expr(winners),
+            f"{name}_source": F.col(chosen),
         }
 
     def agreeing_ballots(self) -> Column:
         """The winning group in ballot order, as an array of (source, value); empty without one."""
         ballots = (
-            F.when(self.is_winner[source], record(source=F.lit(source), value=value))
-            for source, value in self.candidates.items()
+            f"IF({merit} IS NOT NULL, struct('{source}' AS source, {source}_{self.rule.name} AS value), NULL)"
+            for source, merit in self.merits.items()
         )
-        return F.array_compact(F.array(*ballots))
+        return F.expr(f"array_compact(array({', '.join(ballots)}))")
 
 
-class LabelTally(Tally):
-    """The vote on a field whose candidates may list several labels.
+class GroupingTally(PairwiseTally):
+    """The vote among any number of ballots: of many sources, or of candidates that list several labels.
 
-    Most entities have one label per source and take the scalar vote. Only those in which a
-    separator occurs pay for a tally over arrays.
+    Grouping an array of ballots costs far more than comparing three keys, so it is only done for the
+    entities that may have more.
     """
 
     @cached_property
-    def has_lists(self) -> Column:
-        """Whether any candidate of the entity holds several labels."""
-        listed = (v.isNotNull() & v.contains(self.rule.separator) for v in self.candidates.values())
-        return reduce(operator.or_, listed)
+    def has_many_ballots(self) -> Column:
+        """Whether the entity's ballots have to be grouped."""
+        if len(self.candidates) > _MAX_PAIRWISE_BALLOTS:
+            return F.lit(True)
+        lists = (value.contains(self.rule.separator) for value in self.candidates.values())
+        return F.coalesce(reduce(operator.or_, lists), F.lit(False))
 
     @cached_property
     def group(self) -> Column:
-        """The largest group of labels; null for entities that take the scalar vote."""
-        return F.col(self.working("labels"))
+        """The largest group of ballots; null for entities whose keys are compared pairwise."""
+        return F.col(self.working("group"))
 
     def needs_key(self, source: str) -> Column:
-        return super().needs_key(source) & ~self.has_lists
+        return super().needs_key(source) & ~self.has_many_ballots
 
     def cast_ballots(self) -> dict[str, Column]:
         group = largest_group(F.concat(*map(self.rule.ballots, self.candidates)))
-        return super().cast_ballots() | {self.working("labels"): F.when(self.has_lists, group)}
+        return super().cast_ballots() | {self.working("group"): F.when(self.has_many_ballots, group)}
 
-    def choose_source(self) -> dict[str, Column]:
+    def rate_winners(self) -> dict[str, Column]:
         preferred = first_greatest(self.group, lambda ballot: self.rule.prefer(ballot["value"]))
-        return super().choose_source() | {self.working("label"): F.when(F.size(self.group) > 1, preferred)}
+        return super().rate_winners() | {self.working("ballot"): F.when(F.size(self.group) > 1, preferred)}
 
     def take_value(self) -> dict[str, Column]:
-        label = F.col(self.working("label"))
-        from_labels = label["value"], F.size(self.group), label["source"]
+        ballot = F.col(self.working("ballot"))
+        has_winner = ballot.isNotNull()
+        from_group = ballot["value"], F.size(self.group), ballot["source"]
         return {
-            name: F.when(label.isNotNull(), agreed).otherwise(scalar)
-            for agreed, (name, scalar) in zip(from_labels, super().take_value().items())
+            name: F.when(has_winner, grouped).otherwise(pairwise)
+            for grouped, (name, pairwise) in zip(from_group, super().take_value().items())
         }
 
     def agreeing_ballots(self) -> Column:
-        labels = F.transform(self.group, lambda ballot: ballot.dropFields("key"))
-        return F.when(F.size(self.group) > 1, labels).otherwise(super().agreeing_ballots())
-
-
-def _count_true(conditions: Iterable[Column]) -> Column:
-    counts = [condition.cast("int") for condition in conditions]
-    return reduce(operator.add, counts) if counts else F.lit(0)
-
-
-def _first_best(merits: Sequence[Column], outcomes: Sequence[Column]) -> Column:
-    """The outcome that goes with the first greatest merit; null if all merits are null."""
-    choice = F.when(merits[-1].isNotNull(), outcomes[-1])
-    for place in reversed(range(len(merits) - 1)):
-        is_best = merits[place] == F.greatest(*merits[place:])
-        choice = F.when(is_best, outcomes[place]).otherwise(choice)
-    return choice
+        grouped = F.transform(self.group, lambda ballot: ballot.dropFields("key"))
+        return F.when(F.size(self.group) > 1, grouped).otherwise(super().agreeing_ballots())

@@ -8,26 +8,24 @@ from firmweave.operators import voting
 from firmweave.operators.linking import link
 from firmweave.operators.voting import FieldRule, source_count, vote
 from firmweave.plans.rules import CATEGORY, COMPANY_RULES, LOCATION, NAME, PHONE
-from firmweave.sources.catalog import SOURCE_NAMES
+from firmweave.sources.catalog import LISTING, SOCIAL, SOURCE_NAMES
 from firmweave.sources.tables import SourceTables
 
 COMPANY_FIELDS = tuple(rule.name for rule in COMPANY_RULES)
 VALUE_COLUMNS = ("category", "country", "region", "phone", "name")
 FUSED_COLUMNS = ("domain", *VALUE_COLUMNS, "score")
+FUSED_SCHEMA = ", ".join(f"{column} {'int' if column == 'score' else 'string'}" for column in FUSED_COLUMNS)
 
 
 def link_on_domain(aligned: SourceTables) -> DataFrame:
     """Link rows that are already in common columns. Listings that share a domain each stand alone."""
-    return link(
-        {source.name: rows for source, rows in aligned.items()},
-        key="domain",
-        set_aside_shared=[source.name for source, _ in aligned.items() if source.shares_domains],
-    )
+    ambiguous = next((source.name for source, _ in aligned.items() if source.shares_domains), None)
+    return link({source.name: rows for source, rows in aligned.items()}, "domain", ambiguous)
 
 
 def link_companies(tables: SourceTables, fields: Sequence[str] = COMPANY_FIELDS) -> DataFrame:
-    """Link the rows with a valid domain, carrying only ``fields`` through the shuffles."""
-    return link_on_domain(tables.valid().transform(lambda source, rows: source.align(rows, "domain", *fields)))
+    """Link the rows with a valid domain, carrying only ``fields`` through the shuffle."""
+    return link_on_domain(tables.valid().aligned("domain", *fields))
 
 
 def vote_and_score(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:
@@ -36,12 +34,16 @@ def vote_and_score(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RUL
     return voted.select("*", "location.*", voting.quality_score(SOURCE_NAMES, rules).alias("score"))
 
 
-def fuse(tables: SourceTables, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:
+def fuse_entities(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:
     """One scored record per entity. Values are a source's own text, or '' when nothing is known."""
-    entities = link_companies(tables, [rule.name for rule in rules])
     return vote_and_score(entities, rules).select(*FUSED_COLUMNS)
 
 
+def fuse(tables: SourceTables, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:
+    """Validate and link the three sources, and fuse each entity."""
+    return fuse_entities(link_companies(tables, [rule.name for rule in rules]), rules)
+
+
 def merge_field(entities: DataFrame, rule: FieldRule) -> DataFrame:
     """Vote on one field: ``domain``, the value's columns, ``defined`` and ``similarity``."""
     value = "location.*" if rule.name == LOCATION.name else rule.name
@@ -59,6 +61,20 @@ def fused_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse(SourceTables.read(spark, data_dir))
 
 
+def linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line up what each source says about each entity, before any vote."""
+    flags = [f"in_{source}" for source in SOURCE_NAMES]
+    texts = [f"{source}_{field}" for field in ("name", "category", "phone") for source in SOURCE_NAMES]
+    places = [f"{s}_location.{half} AS {s}_{half}" for half in ("country", "region") for s in SOURCE_NAMES]
+    return read_entities(spark, data_dir).selectExpr("domain", "set_aside", *flags, *texts, *places)
+
+
+def link_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair whole social pages with the only listing on their domain, keeping rows without a partner."""
+    linked = link_on_domain(SourceTables.read(spark, data_dir, SOCIAL, LISTING).valid())
+    return linked.where("NOT set_aside").drop("set_aside")
+
+
 def merge_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each entity's name by a vote that ignores word order, punctuation and legal forms."""
     return merge_field(read_entities(spark, data_dir, "name"), NAME)

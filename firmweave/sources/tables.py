@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, ItemsView, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmweave.functions.domains import is_valid_domain
 from firmweave.operators.frames import union_all
 from firmweave.sources.catalog import SOURCES, Source
+from firmweave.workspace import concurrently
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,7 +25,7 @@ def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame
 
 def with_valid_domain(source: Source, rows: DataFrame) -> DataFrame:
     """Keep the rows of a source whose domain is well formed."""
-    return rows.where(is_valid_domain(F.col(source.domain)))
+    return rows.where(is_valid_domain(source.domain))
 
 
 class SourceTables:
@@ -41,7 +42,14 @@ class SourceTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *sources: Source) -> SourceTables:
         """Read the given sources, or all three, from a folder of Parquet tables."""
-        return cls({source: read_source(spark, data_dir, source) for source in sources or SOURCES})
+        sources = sources or SOURCES
+        tables = concurrently(spark, (partial(read_source, spark, data_dir, source) for source in sources))
+        return cls(dict(zip(sources, tables)))
+
+    @classmethod
+    def unstack(cls, stacked: DataFrame) -> SourceTables:
+        """Divide one table of aligned rows by its ``source`` column."""
+        return cls({source: stacked.where(f"source = '{source.name}'").drop("source") for source in SOURCES})
 
     def __getitem__(self, source: Source) -> DataFrame:
         return self._tables[source]
@@ -58,6 +66,10 @@ class SourceTables:
         """Only the rows whose domain is well formed."""
         return self.transform(with_valid_domain)
 
+    def aligned(self, *fields: str) -> SourceTables:
+        """Only the given common fields, under their common names."""
+        return self.transform(lambda source, rows: source.align(rows, *fields))
+
     def per_source(self, result: Callable[[Source, DataFrame], DataFrame]) -> DataFrame:
         """Stack the result for each source, labelled by a leading ``source`` column."""
         return union_all(

@@ -5,11 +5,19 @@ Whatever a job reads more than once is written there, so it outlives the executo
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from firmweave.sizing import is_small
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -33,9 +41,31 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping column pruning and size statistics."""
     return store(rows, new_folder(rows.sparkSession, label))
+
+
+def stage_unless_small(rows: DataFrame, label: str) -> DataFrame:
+    """Stage rows that will be read again, unless computing them twice costs less than a write."""
+    return rows if is_small(rows) else stage(rows, label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, keeping their partitions and the order in them."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent Spark actions side by side, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
