@@ -29,6 +29,11 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def null_if_empty(text: Column | str) -> Column:
+    """Turn '' into null, so that it matches nothing in a join and counts nowhere."""
+    return F.nullif(text, F.lit(""))
+
+
 def nfkc(text: Column) -> Column:
     """Unicode normal form NFKC, from the ICU library inside Spark. ASCII text skips the call."""
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
@@ -39,3 +44,9 @@ def words(text: Column) -> Column:
     """The words of a text in any script, in order: normalised, lower-case, letters and numbers only."""
     cleaned = F.regexp_replace(F.lower(nfkc(text)), r"[^\x00-\x20\p{L}\p{N}]+", "")
     return F.array_remove(F.split(cleaned, r"[\x00-\x20]+"), "")
+
+
+def shape(text: Column | str) -> Column:
+    """The format of a value: every ASCII digit becomes ``9`` and every ASCII letter ``a``."""
+    symbols = "9" * len(string.digits) + "a" * len(string.ascii_letters)
+    return F.translate(text, string.digits + string.ascii_letters, symbols)

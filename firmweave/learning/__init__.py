@@ -1 +1,4 @@
-"""Jobs that fit a model to the sources, or to reviewed examples, and apply it."""
+"""Jobs that learn from the data: matchers, classifiers and weights.
+
+Those with an ``output_dir`` store there the fitted ``model`` and, if they can be judged, their ``quality``.
+"""

@@ -1,6 +1,6 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -30,6 +30,28 @@ def rows_of(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def sql(*expressions: str) -> list[Column]:
+    """SQL expressions as columns, so that ``agg`` can be written like ``selectExpr``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def totals_table(rows: DataFrame, layout: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Fill a small report in one pass. It has all its rows even if there is no input.
+
+    Args:
+        layout: For each row of the report, its columns as SQL constants or aggregates over all ``rows``.
+    """
+    lines = (", ".join(f"{value} AS `{name}`" for name, value in line.items()) for line in layout)
+    report = rows.selectExpr(f"array({', '.join(f'struct({line})' for line in lines)}) AS report")
+    return report.selectExpr("inline(report)")
+
+
+def commonest(value: str, count: str) -> Column:
+    """Aggregate: a struct of the ``value`` with the greatest ``count``, the smallest on ties, and its count."""
+    best = f"min(struct(-`{count}` AS rarity, `{value}`))"
+    return F.expr(f"struct({best}.`{value}` AS `{value}`, -{best}.rarity AS `{count}`)")
+
+
 def row_digest(*columns: str) -> Column:
     """A SHA-256 digest that stands for the columns' values in a shuffle. Null differs from any text."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -28,8 +28,13 @@ def link(tables: Mapping[str, DataFrame], key: str, ambiguous: str | None = None
         raise ValueError("Linking needs at least two tables.")
     carried = {name: [column for column in rows.columns if column != key] for name, rows in tables.items()}
     sides = {name: _pack(rows, key, carried[name], name) for name, rows in tables.items()}
-    hot = find_hot_keys(tables, F.col(key))
-    linked = _link_salted(sides, key, ambiguous, hot) if hot else _link(sides, [key], ambiguous)
+    linkable = {name: rows for name, rows in tables.items() if name != ambiguous}
+    repeated = find_hot_keys(linkable, F.col(key))
+    shared = find_hot_keys({ambiguous: tables[ambiguous]}, F.col(key)) if ambiguous else HotKeys(F.col(key))
+    if repeated or shared:
+        linked = _link_salted(sides, key, ambiguous, repeated, shared)
+    else:
+        linked = _link(sides, [key], ambiguous)
     flags = (f"{name} IS NOT NULL AS in_{name}" for name in tables)
     values = (f"{name}.`{column}` AS `{name}_{column}`" for name in tables for column in carried[name])
     return linked.selectExpr(f"`{key}`", "set_aside", *flags, *values)
@@ -92,14 +97,14 @@ def _join_linkable(linked: DataFrame, side: DataFrame, on: Sequence[str], name:
     )
 
 
-def _link_salted(sides: Mapping[str, DataFrame], key: str, ambiguous: str | None, hot: HotKeys) -> DataFrame:
-    """Spread each hot key's largest side over its salts, and copy the other sides to all of them.
+def _link_salted(
+    sides: Mapping[str, DataFrame], key: str, ambiguous: str | None, repeated: HotKeys, shared: HotKeys
+) -> DataFrame:
+    """Spread the largest side of each ``repeated`` key over its salts, and copy the others to all of them.
 
-    A key that is hot in the ambiguous table is known to be shared there. Those rows need to meet no
-    other, and are spread over negative salts.
+    The ambiguous table's rows with a ``shared`` key are known to stand alone. They need to meet no
+    other row, and are spread over negative salts.
     """
-    linkable = [name for name in sides if name != ambiguous]
-    repeated, shared = hot.within(linkable), hot.within([ambiguous])
     salted = {}
     for name, rows in sides.items():
         salts = repeated.salts(rows, name)
@@ -109,6 +114,6 @@ def _link_salted(sides: Mapping[str, DataFrame], key: str, ambiguous: str | None
 
     # Copies are not entities: neither those set aside, nor those that met none of the spread rows.
     is_copy = F.when(F.col("set_aside"), F.col(SALT) > 0)
-    for name in linkable:
+    for name in sides:
         is_copy = is_copy.when(repeated.held_by(name), F.col(name).isNull())
     return _link(salted, [key, SALT], ambiguous).where(~is_copy.otherwise(False))

@@ -5,9 +5,8 @@ on one side, which is nearly all that fusion consists of. So hot keys are found
 salted here. The sample only decides where rows are sent; it never changes a result.
 """
 
-from __future__ import annotations
-
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,23 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import named, union_all
-from firmweave.sizing import hot_key_rows, input_bytes, is_small, shuffle_partitions
+from firmweave.sizing import HOT_KEY_ROWS, input_bytes, is_small, shuffle_partitions
 
 SALT = "_salt"
 
-# How often a key that is just hot is expected in the sample, and how many salts it then gets.
+# How often the smallest key that can be hot is expected in the sample.
 _SIGHTINGS = 40
+# A key is hot from this share of an average task's rows, and then gets this many salts.
+_HOT_SHARE_OF_TASK = 0.5
 _SALTS_WHEN_JUST_HOT = 4
-# More salts than this per task would not even out the tasks any further.
+# More salts or more salted keys than this per task would not even out the tasks any further.
 _MAX_SALTS_PER_TASK = 8
-# A key that is not among this many per task holds less than a quarter of an average task's rows.
-_HOT_KEYS_PER_TASK = 4
+_MAX_HOT_KEYS_PER_TASK = 4
 # Spark reads a Parquet row group in one task, and row groups are commonly this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
 class HotKey(NamedTuple):
-    """A value of which one table holds so many rows that they are divided among ``salts`` tasks."""
+    """A value whose rows in ``table``, the table with most of them, are divided among ``salts`` tasks."""
 
     value: object
     table: str
@@ -40,7 +40,7 @@ class HotKey(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The hot values of a key expression, hottest first. Each occurs at least twice in its table."""
+    """The hot values of a key expression. Each is known to occur at least twice in its table."""
 
     key: Column
     found: Sequence[HotKey] = ()
@@ -48,17 +48,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.found)
 
-    def within(self, tables: Collection[str]) -> HotKeys:
-        """Only the values that are hot in one of the given tables."""
-        return HotKeys(self.key, [hot for hot in self.found if hot.table in tables])
-
     def matches(self) -> Column:
         """Whether a row's key is hot."""
-        return self._is_among({hot.value for hot in self.found})
+        return self._is_among([hot.value for hot in self.found])
 
     def held_by(self, table: str) -> Column:
         """Whether a row's key is hot and has more rows in ``table`` than in any other."""
-        return self._is_among({value for value, hot in self._hottest().items() if hot.table == table})
+        return self._is_among([hot.value for hot in self.found if hot.table == table])
 
     def one_salt(self, rows: DataFrame) -> Column:
         """A salt for a hot row, which a retried task reproduces whatever order its rows arrive in.
@@ -75,40 +71,52 @@ class HotKeys:
             .otherwise(F.sequence(F.lit(0), self._salt_count() - 1))
         )
 
-    def _hottest(self) -> dict[object, HotKey]:
-        return {hot.value: hot for hot in reversed(self.found)}
-
-    def _is_among(self, values: Collection) -> Column:
-        return self.key.isNotNull() & self.key.isin(list(values))
+    def _is_among(self, values: list) -> Column:
+        return self.key.isNotNull() & self.key.isin(values)
 
     def _salt_count(self) -> Column:
-        entries = [F.lit(item) for value, hot in self._hottest().items() for item in (value, hot.salts)]
+        entries = [F.lit(item) for hot in self.found for item in (hot.value, hot.salts)]
         return F.create_map(*entries)[self.key] if entries else F.lit(1)
 
 
 def key_hash(columns: Sequence[str]) -> Column:
     """One number for a key of several columns, the same for equal values of different integer types."""
-    return F.xxhash64(*(F.col(name).cast("string") for name in columns))
+    return F.expr(f"xxhash64({', '.join(f'string(`{column}`)' for column in columns)})")
 
 
 def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> HotKeys:
-    """Look for hot values of ``key`` in a sample of each named table. Small inputs are not sampled."""
+    """Look in a sample for the values of ``key`` that would overload a task joining the named tables.
+
+    A key's load is the product of its rows in the tables, so a few thousand rows on each of two sides
+    are hot as well. Small inputs are not sampled.
+    """
     if is_small(*tables.values()):
         return HotKeys(key)
     keys = union_all(rows.select(*named(key=key, side=F.lit(name))) for name, rows in tables.items())
-    hot_rows, tasks = hot_key_rows(keys.sparkSession), shuffle_partitions(keys.sparkSession)
-    sightings = min(hot_rows, _SIGHTINGS)
-    hottest_first = (
-        keys.sample(sightings / hot_rows, seed=1)
-        .groupBy("key", "side")
-        .count()
-        .where(f"key IS NOT NULL AND count >= {sightings}")
-        .orderBy(F.desc("count"))
-        .take(_HOT_KEYS_PER_TASK * tasks)
+    least_rows, tasks = max(2, HOT_KEY_ROWS.of(keys.sparkSession)), shuffle_partitions(keys.sparkSession)
+    rate = min(1.0, _SIGHTINGS / least_rows)
+    load = " * ".join(f"IF(`{name}` > 1, `{name}` / {rate}D, 1)" for name in tables)
+    heaviest = (
+        keys.sample(rate, seed=1)
+        .where("key IS NOT NULL")
+        .rollup("key")
+        .agg(*(F.expr(f"count_if(side = '{name}') AS `{name}`") for name in tables))
+        .selectExpr("*", f"{load} AS load")
+        .orderBy(F.isnotnull("key"), F.desc("load"))
+        .take(1 + _MAX_HOT_KEYS_PER_TASK * tasks)
     )
+    if not heaviest:
+        return HotKeys(key)
+    total, *candidates = heaviest
+    hot_load = max(least_rows, _HOT_SHARE_OF_TASK * sum(total[name] for name in tables) / rate / tasks)
     found = [
-        HotKey(value, table, min(_SALTS_WHEN_JUST_HOT * count // sightings, _MAX_SALTS_PER_TASK * tasks))
-        for value, table, count in hottest_first
+        HotKey(
+            value=candidate.key,
+            table=max(tables, key=candidate.__getitem__),
+            salts=min(math.ceil(_SALTS_WHEN_JUST_HOT * candidate.load / hot_load), _MAX_SALTS_PER_TASK * tasks),
+        )
+        for candidate in candidates
+        if candidate.load >= hot_load
     ]
     return HotKeys(key, found)
 
@@ -118,24 +126,26 @@ def with_salt(rows: DataFrame, salts: Column) -> DataFrame:
     return rows.withColumn(SALT, salts).withColumn(SALT, F.explode(SALT))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on the named columns whose hot keys are divided among many tasks.
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join in which keys that are hot on either side are divided among many tasks.
 
-    An ``inner`` join splits keys that are hot on either side. ``left``, ``left_semi`` and
-    ``left_anti`` joins split those of the left side and expect few rows per key on the right.
-    The sampled sides are read twice, so stage them first if they are costly to compute.
+    Both sides are read twice, so stage them first if they are costly to compute.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"Cannot balance a {how} join.")
-    hot = find_hot_keys({"left": left, "right": right} if how == "inner" else {"left": left}, key_hash(on))
-    return _salted_join(left, right, on, how, hot) if hot else left.join(right, list(on), how)
+    hot = find_hot_keys({"left": left, "right": right}, key_hash(on))
+    return _salted_join(left, right, on, "inner", hot)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with one row per key: by broadcast if it is stored small, else with salted hot keys."""
+    """Join a table with one row per key: by broadcast if it is stored small, else with salted hot keys.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A look-up cannot be a {how} join.")
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return balanced_join(rows, table, on, how)
+    return _salted_join(rows, table, on, how, find_hot_keys({"left": rows}, key_hash(on)))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -155,6 +165,8 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    if not hot:
+        return left.join(right, list(on), how)
     salted_left = with_salt(left, hot.salts(left, "left"))
     salted_right = with_salt(right, hot.salts(right, "right"))
     return salted_left.join(salted_right, [*on, SALT], how).drop(SALT)

@@ -94,6 +94,13 @@ class FieldRule:
         cast = F.filter(keyed, lambda ballot: ballot["key"] != "")
         return F.when(candidate.isNotNull(), cast).otherwise(F.array())
 
+    def match_keys(self, source: str) -> Column:
+        """The keys of a source's ballots, as an array that is empty if it casts none."""
+        if self.separator:
+            return self.ballots(source)["key"]
+        keys = F.array_remove(F.array(F.coalesce(self.key_of(source), F.lit(""))), "")
+        return F.when(self.candidate(source).isNotNull(), keys).otherwise(F.array())
+
     def most_trusted(self) -> Column:
         """The first candidate in trust order that is not null, or else the empty value."""
         return F.coalesce(*map(self.candidate, self.trust_order or self.ballot_order), self.empty())

@@ -3,18 +3,35 @@
 A choice made here never changes a result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-HOT_ROWS_SETTING = "spark.firmweave.hotKeyRows"
-DEFAULT_HOT_ROWS = 20_000
 
-SMALL_BYTES_SETTING = "spark.firmweave.smallInputBytes"
-DEFAULT_SMALL_BYTES = 8 * 2**20
+@dataclass(frozen=True)
+class Limit:
+    """A threshold that a session may override under its ``setting``."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in force."""
+        return int(spark.conf.get(self.setting, str(self.default)))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """From how many rows a key is divided among several tasks."""
-    return max(2, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
+# Below this stored size an input fits one task: it may be broadcast and is not searched for hot keys.
+SMALL_INPUT_BYTES = Limit("spark.firmweave.smallInputBytes", 8 * 2**20)
+# A key with fewer rows than this is never divided among tasks.
+HOT_KEY_ROWS = Limit("spark.firmweave.hotKeyRows", 20_000)
+# A block of candidates with more members than this is divided further before they are compared.
+CROWDED_BLOCK_ROWS = Limit("spark.firmweave.crowdedBlockRows", 48)
+# What is left of a graph after contraction is finished in one task if it has at most this many edges.
+LAST_EDGES = Limit("spark.firmweave.lastEdges", 200_000)
+# A word list of up to this length is written into expressions; a longer one is joined.
+INLINE_WORDS = Limit("spark.firmweave.inlineWords", 2_000)
+# A stream takes at most this many new files into one micro-batch.
+FILES_PER_BATCH = Limit("spark.firmweave.filesPerBatch", 10_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,5 +47,4 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(*frames: DataFrame) -> bool:
     """Whether the frames together read so little that one task could hold all of it."""
-    limit = int(frames[0].sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return sum(map(input_bytes, frames)) < limit
+    return sum(map(input_bytes, frames)) < SMALL_INPUT_BYTES.of(frames[0].sparkSession)

@@ -34,6 +34,16 @@ class Source:
         """The column that holds the web domain."""
         return self.fields["domain"]
 
+    @property
+    def record_key(self) -> list[str]:
+        """The columns by which a change message names a record."""
+        return [self.domain, "address"] if self.shares_domains else [self.domain]
+
+    @property
+    def schema(self) -> str:
+        """The columns and their types, in DDL."""
+        return ", ".join(f"`{column}` string" for column in self.columns)
+
     def expression(self, field: str) -> str:
         """SQL for a common field; null if this source lacks it.
 
@@ -47,9 +57,9 @@ class Source:
             raise KeyError(f"No source has a field called {field!r}.")
         return self.fields.get(field, "CAST(NULL AS STRING)")
 
-    def align(self, rows: DataFrame, *fields: str) -> DataFrame:
-        """Select common fields from this source's rows, under their common names."""
-        return rows.selectExpr(*(f"{self.expression(field)} AS {field}" for field in fields))
+    def align(self, rows: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Select common fields under their common names, followed by the columns to ``keep`` as they are."""
+        return rows.selectExpr(*(f"{self.expression(field)} AS {field}" for field in fields), *keep)
 
     def bind(self, table: DataFrame) -> DataFrame:
         """Pick this source's columns by name, as text. Order, case and extra columns do not matter."""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, ItemsView, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmweave.functions.domains import is_valid_domain
 from firmweave.operators.frames import union_all
-from firmweave.sources.catalog import SOURCES, Source
+from firmweave.operators.skew import look_up
+from firmweave.sources.catalog import SOURCE_NAMES, SOURCES, Source
 from firmweave.workspace import concurrently
 
 
@@ -28,6 +30,12 @@ def with_valid_domain(source: Source, rows: DataFrame) -> DataFrame:
     return rows.where(is_valid_domain(source.domain))
 
 
+def sources_seen() -> Column:
+    """Aggregate over stacked rows: a bit for each source present, far cheaper than a distinct count."""
+    bits = " ".join(f"WHEN '{name}' THEN {1 << place}" for place, name in enumerate(SOURCE_NAMES))
+    return F.expr(f"bit_or(CASE source {bits} END)")
+
+
 class SourceTables:
     """The rows of some or all sources, each in its own columns."""
 
@@ -62,10 +70,24 @@ class SourceTables:
         """Apply ``change`` to every source's rows."""
         return SourceTables({source: change(source, rows) for source, rows in self.items()})
 
+    def run(self, action: Callable[[Source, DataFrame], DataFrame]) -> SourceTables:
+        """Like ``transform``, for an action that writes: the sources are worked on side by side."""
+        spark = next(iter(self._tables.values())).sparkSession
+        results = concurrently(spark, (partial(action, source, rows) for source, rows in self.items()))
+        return SourceTables(dict(zip(self._tables, results)))
+
+    def where(self, condition: Column | str) -> SourceTables:
+        """Only the rows that meet a condition on columns that all the tables have."""
+        return self.transform(lambda _, rows: rows.where(condition))
+
     def valid(self) -> SourceTables:
         """Only the rows whose domain is well formed."""
         return self.transform(with_valid_domain)
 
+    def on_domains(self, domains: DataFrame) -> SourceTables:
+        """Only the rows whose domain is in a one-column table of distinct domains."""
+        return self.transform(lambda s, rows: look_up(rows, domains.toDF(s.domain), [s.domain], "left_semi"))
+
     def aligned(self, *fields: str) -> SourceTables:
         """Only the given common fields, under their common names."""
         return self.transform(lambda source, rows: source.align(rows, *fields))
@@ -77,6 +99,6 @@ class SourceTables:
             for source, rows in self.items()
         )
 
-    def stacked(self, *fields: str) -> DataFrame:
-        """All rows in one table: ``source`` and the given common fields."""
-        return self.per_source(lambda source, rows: source.align(rows, *fields))
+    def stacked(self, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
+        """All rows in one table: ``source``, the given common fields and the columns to ``keep``."""
+        return self.per_source(lambda source, rows: source.align(rows, *fields, keep=keep))

@@ -1 +1,8 @@
-"""Structured Streaming jobs over the change feeds and the landing area of deliveries."""
+"""Structured Streaming jobs over the change feeds and the landing area.
+
+Each job keeps its checkpoint and its tables in ``output_dir``, and resumes when it is run on that folder
+again. By default it works off all files that have arrived, stops, and returns its result as stored. With
+``every``, such as ``"5 minutes"``, it keeps running and looks for new files at that interval.
+
+No message is ever too late to count, so there are no watermarks, and state grows with the number of keys.
+"""

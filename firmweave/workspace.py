@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="firmweave-"))
     return context.getCheckpointDir()
@@ -37,17 +37,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/firmweave-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that fit a glob pattern, on any file system that Spark can read."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The Parquet table at ``path``, computed and stored first unless an earlier run completed it."""
+    return spark.read.parquet(path) if matching_paths(spark, f"{path}/_SUCCESS") else store(compute(), path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, keeping column pruning and size statistics."""
-    return store(rows, new_folder(rows.sparkSession, label))
+    """Compute ``rows`` once and cut their lineage, keeping column pruning and size statistics.
+
+    The folder made for them is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    staged = store(rows, folder)
+    file_system, path = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return staged
 
 
 def stage_unless_small(rows: DataFrame, label: str) -> DataFrame:
@@ -69,3 +85,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
