@@ -107,10 +107,10 @@ def _link_salted(
     """
     salted = {}
     for name, rows in sides.items():
-        salts = repeated.salts(rows, name)
+        hot, salts = repeated, repeated.salts(name)
         if name == ambiguous:
-            salts = F.when(shared.matches(), F.array(-1 - shared.one_salt(rows))).otherwise(salts)
-        salted[name] = with_salt(rows, salts)
+            hot, salts = shared, F.when(shared.matches(), F.array(-1 - shared.one_salt())).otherwise(salts)
+        salted[name] = with_salt(hot.in_fixed_order(rows, name), salts)
 
     # Copies are not entities: neither those set aside, nor those that met none of the spread rows.
     is_copy = F.when(F.col("set_aside"), F.col(SALT) > 0)

@@ -22,9 +22,9 @@ SALT = "_salt"
 _SIGHTINGS = 40
 # A key is hot from this share of an average task's rows, and then gets this many salts.
 _HOT_SHARE_OF_TASK = 0.5
-_SALTS_WHEN_JUST_HOT = 4
+_SALTS_WHEN_JUST_HOT = 32
 # More salts or more salted keys than this per task would not even out the tasks any further.
-_MAX_SALTS_PER_TASK = 8
+_MAX_SALTS_PER_TASK = 16
 _MAX_HOT_KEYS_PER_TASK = 4
 # Spark reads a Parquet row group in one task, and row groups are commonly this large.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -56,21 +56,26 @@ class HotKeys:
         """Whether a row's key is hot and has more rows in ``table`` than in any other."""
         return self._is_among([hot.value for hot in self.found if hot.table == table])
 
-    def one_salt(self, rows: DataFrame) -> Column:
-        """A salt for a hot row, which a retried task reproduces whatever order its rows arrive in.
+    def one_salt(self) -> Column:
+        """A salt for a hot row. It comes from the row's place in its partition, so copies are spread too."""
+        return F.pmod(F.hash(F.monotonically_increasing_id()), self._salt_count())
 
-        The row's content spreads different rows, and its input partition spreads identical copies.
-        """
-        return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count())
-
-    def salts(self, rows: DataFrame, table: str) -> Column:
+    def salts(self, table: str) -> Column:
         """Where a row must go: to one salt if its table holds most of a hot key, else to all of them."""
         return (
             F.when(~self.matches(), F.array(F.lit(0)))
-            .when(self.held_by(table), F.array(self.one_salt(rows)))
+            .when(self.held_by(table), F.array(self.one_salt()))
             .otherwise(F.sequence(F.lit(0), self._salt_count() - 1))
         )
 
+    def in_fixed_order(self, rows: DataFrame, table: str) -> DataFrame:
+        """Order the rows that will be spread by content, so that a retried task gives each the same salt."""
+        if all(hot.table != table for hot in self.found):
+            return rows
+        # A hash skips nulls, so it needs the row as text too in order to tell where they are.
+        content = F.struct(*rows.columns)
+        return rows.sortWithinPartitions(F.when(self.held_by(table), F.xxhash64(content, content.cast("string"))))
+
     def _is_among(self, values: list) -> Column:
         return self.key.isNotNull() & self.key.isin(values)
 
@@ -167,6 +172,6 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return left.join(right, list(on), how)
-    salted_left = with_salt(left, hot.salts(left, "left"))
-    salted_right = with_salt(right, hot.salts(right, "right"))
+    salted_left = with_salt(hot.in_fixed_order(left, "left"), hot.salts("left"))
+    salted_right = with_salt(hot.in_fixed_order(right, "right"), hot.salts("right"))
     return salted_left.join(salted_right, [*on, SALT], how).drop(SALT)
