@@ -7,34 +7,30 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; a lambda would otherwise recompute it for every element."""
+    """Evaluate ``value`` once for ``body``, which may then use it many times, even inside a lambda."""
     return F.transform(F.array(value), body)[0]
 
 
-def largest_group(ballots: Column) -> Column:
-    """The most numerous ballots with equal ``key``, in their original order; null without ballots.
+def most_repeated(keys: Column) -> Column:
+    """The non-empty key that occurs most often, the earliest on ties; null if none occurs twice.
 
-    Of equally large groups, the one with the earliest ballot wins. The groups are found as runs in
-    the sorted ballots, so a value stuffed with thousands of labels does not cost quadratic time.
+    Sorting first singles out the repeated keys, so a value stuffed with thousands of different labels
+    does not have each of them counted in turn.
     """
 
-    def longest_run(ordered: Column) -> Column:
-        def starts_run(index: Column) -> Column:
-            return ~F.get(ordered, index)["key"].eqNullSafe(F.get(ordered, index - 1)["key"])
+    def repeated(ordered: Column) -> Column:
+        def is_second_of_run(key: Column, index: Column) -> Column:
+            return (key == F.get(ordered, index - 1)) & ~key.eqNullSafe(F.get(ordered, index - 2)) & (key != "")
 
-        def describe(start: Column, end: Column) -> Column:
-            earliness = -ordered[start]["place"]
-            run = F.struct((end - start).alias("size"), earliness.alias("earliness"), start.alias("start"))
-            return F.when(end.isNotNull(), run)
+        return F.filter(ordered, is_second_of_run)
 
-        boundaries = F.filter(F.sequence(F.lit(0), F.size(ordered)), starts_run)
-        runs = let(boundaries, lambda at: F.transform(at, lambda start, i: describe(start, F.get(at, i + 1))))
-        return let(F.array_max(runs), lambda run: F.slice(ordered["ballot"], run["start"] + 1, run["size"]))
+    def winner(cast: Column) -> Column:
+        def standing(key: Column) -> Column:
+            return F.struct(F.size(F.array_remove(cast, key)), F.array_position(cast, key), key.alias("key"))
 
-    def sortable(ballot: Column, place: Column) -> Column:
-        return F.struct(ballot["key"].alias("key"), place.alias("place"), ballot.alias("ballot"))
+        return F.array_min(F.transform(let(F.sort_array(cast), repeated), standing))["key"]
 
-    return let(F.sort_array(F.transform(ballots, sortable)), longest_run)
+    return let(keys, winner)
 
 
 def first_greatest(items: Column, merit: Callable[[Column], Column]) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmweave.functions.arrays import let
 from firmweave.functions.text import fold, words
 
 # Legal forms and filler words that say nothing about which company is meant.
@@ -54,13 +55,16 @@ def phone_key(phone: Column | str) -> Column:
 
 def international_phone_key(phone: Column, dial_code: Column) -> Column:
     """The digits in international form: a leading ``00`` goes, a leading ``0`` becomes the dial code."""
-    digits = phone_key(phone)
-    is_national = digits.startswith("0") & dial_code.isNotNull()
-    return (
-        F.when(digits.startswith("00"), F.substr(digits, F.lit(3)))
-        .when(is_national, F.concat(dial_code, F.substr(digits, F.lit(2))))
-        .otherwise(digits)
-    )
+
+    def expand(digits: Column) -> Column:
+        is_national = digits.startswith("0") & dial_code.isNotNull()
+        return (
+            F.when(digits.startswith("00"), F.substr(digits, F.lit(3)))
+            .when(is_national, F.concat(dial_code, F.substr(digits, F.lit(2))))
+            .otherwise(digits)
+        )
+
+    return let(phone_key(phone), expand)
 
 
 def postcode_key(postcode: Column | str) -> Column:

@@ -7,9 +7,9 @@ few places in the left text to which the edits can have moved them. No pair is m
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, combinations, product
+from itertools import accumulate, chain, combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import union_all
@@ -20,6 +20,9 @@ from firmweave.workspace import stage
 # With fewer, a common word such as "Clinic" could be a whole signature.
 _INTACT_SEGMENTS = 3
 
+# How much longer a text is than the one that was cut, and each intact segment's number and shift.
+Placement = tuple[int, tuple[tuple[int, int], ...]]
+
 
 def edit_distance_join(left: DataFrame, right: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """Every pair of a left and a right ``text`` in one block that differ by at most ``max_edits``.
@@ -32,24 +35,23 @@ def edit_distance_join(left: DataFrame, right: DataFrame, block: Sequence[str],
     sizes = sides.groupBy(*block).agg(F.expr("least(count_if(side = 0), count_if(side = 1)) AS smaller_side"))
     crowded = stage(sizes.where(f"smaller_side > {CROWDED_BLOCK_ROWS.of(left.sparkSession)}"), "crowded")
 
-    def signed(texts: DataFrame, name: str, signatures: Column) -> DataFrame:
-        chosen = F.when(F.isnull("smaller_side"), F.array(F.lit(0))).otherwise(signatures)
-        sized = look_up(texts, crowded, block)
-        return sized.select(*block, F.col("text").alias(name), F.explode(chosen).alias("signature"))
+    def signed(texts: DataFrame, name: str, placements: list[Placement]) -> DataFrame:
+        rows = (f"array{(growth, *chain(*segments))}" for growth, segments in placements)
+        placed = look_up(texts, crowded, block).selectExpr(
+            "*", f"explode_outer(IF(smaller_side IS NULL, NULL, array({', '.join(rows)}))) AS placement"
+        )
+        measured = placed.withColumn("cut_length", F.expr("length(text) - placement[0]"))
+        return measured.selectExpr(*block, f"text AS {name}", f"{_signature(max_edits)} AS signature")
 
     candidates = balanced_join(
-        signed(left, "left_text", _signatures(_moved_segments(max_edits), max_edits)),
-        signed(right, "right_text", _signatures(_unmoved_segments(max_edits), max_edits)),
+        signed(left, "left_text", _moved_segments(max_edits)),
+        signed(right, "right_text", _unmoved_segments(max_edits)),
         [*block, "signature"],
     )
     measured = candidates.withColumn("edits", F.levenshtein("left_text", "right_text", max_edits))
     return measured.where("edits >= 0").drop("signature").distinct()
 
 
-# How much longer a text is than the one that was cut, and each intact segment's number and shift.
-Placement = tuple[int, tuple[tuple[int, int], ...]]
-
-
 def _unmoved_segments(max_edits: int) -> list[Placement]:
     """Every choice of segments, as they lie in the text that is cut."""
     choices = combinations(range(max_edits + _INTACT_SEGMENTS), _INTACT_SEGMENTS)
@@ -67,14 +69,14 @@ def _moved_segments(max_edits: int) -> list[Placement]:
     return sorted(placements)
 
 
-def _signatures(placements: list[Placement], max_edits: int) -> Column:
-    """For each placement, a hash of the cut text's length and of the segments' numbers and contents."""
-    rows = (", ".join(map(str, [growth, *sum(segments, ())])) for growth, segments in placements)
-    table = ", ".join(f"array({row})" for row in rows)
-    length, parts = "(length(text) - p[0])", max_edits + _INTACT_SEGMENTS
-    hashed = [length]
+def _signature(max_edits: int) -> str:
+    """SQL for a hash of ``cut_length`` and of the segments of ``text`` at a flattened ``placement``.
+
+    Without a placement all its parts are null, so the texts of a small block get one and the same.
+    """
+    hashed, parts = ["cut_length"], max_edits + _INTACT_SEGMENTS
     for place in range(_INTACT_SEGMENTS):
-        number, shift = f"p[{2 * place + 1}]", f"p[{2 * place + 2}]"
-        start, end = f"{length} * {number} DIV {parts}", f"{length} * ({number} + 1) DIV {parts}"
+        number, shift = f"placement[{2 * place + 1}]", f"placement[{2 * place + 2}]"
+        start, end = f"cut_length * {number} DIV {parts}", f"cut_length * ({number} + 1) DIV {parts}"
         hashed += [number, f"substr(text, int({start} + {shift} + 1), int({end} - {start}))"]
-    return F.expr(f"array_distinct(transform(array({table}), p -> xxhash64({', '.join(hashed)})))")
+    return f"xxhash64({', '.join(hashed)})"

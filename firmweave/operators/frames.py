@@ -30,6 +30,11 @@ def rows_of(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(value: Column) -> Column:
+    """Within a ``select``, keep the optimiser from copying a costly expression into each later filter on it."""
+    return F.explode(F.array(value))
+
+
 def sql(*expressions: str) -> list[Column]:
     """SQL expressions as columns, so that ``agg`` can be written like ``selectExpr``."""
     return [F.expr(expression) for expression in expressions]

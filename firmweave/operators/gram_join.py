@@ -1,28 +1,37 @@
 """Find the pairs of texts whose sets of character trigrams nearly coincide.
 
-MinHash bands put similar texts into common buckets. A crowded bucket, such as the branches of a chain
-with one long name, is divided further by its texts' rarest trigrams, which loses no qualifying pair
-(prefix filtering: Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). Every
-candidate is then measured exactly.
+MinHash bands put similar texts into common blocks. Two exact filters then keep the work linear:
+
+- A crowded block, such as the branches of a chain with one long name, is divided by its texts' rarest
+  trigrams (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+- Each text carries a 64-bit map of its trigrams, which rules out most false candidates before their texts
+  are fetched (Sandes, Teodoro and Melo, "Bitmap filter", 2017).
+
+The remaining candidates are measured exactly.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmweave.functions.arrays import let
 from firmweave.functions.similarity import GRAM_LENGTH, jaccard, trigrams
 from firmweave.operators.blocking import divide_blocks
+from firmweave.operators.frames import computed_once
 from firmweave.operators.skew import balanced_join, look_up, use_all_cores
 from firmweave.workspace import stage, stage_unless_small
 
 # The chance that one band brings together a pair that only just qualifies. Lower means more bands
 # and fewer false candidates.
-_BAND_RECALL = 0.2
-# Keeps rounding from making a prefix one gram too short.
+_BAND_RECALL = 0.25
+# Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
+_CODE_POINT_BITS = 21
+# A trigram's hash leaves room in 64 bits for the number of its text, so that one sort finds the repeats.
+_HASH_BITS = 40
 
 
 def similar_texts(texts: DataFrame, min_similarity: float, recall: float = 0.99) -> DataFrame:
@@ -34,78 +43,86 @@ def similar_texts(texts: DataFrame, min_similarity: float, recall: float = 0.99)
     """
     if not (0 < min_similarity < 1 and 0 < recall < 1):
         raise ValueError("The similarity and the recall must lie strictly between 0 and 1.")
-    distinct = texts.where(F.length("text") >= GRAM_LENGTH).select("text").distinct()
-    hashed = use_all_cores(distinct, "text").select("text", _buckets(min_similarity, recall).alias("buckets"))
+    distinct = use_all_cores(texts.where(F.length("text") >= GRAM_LENGTH).select("text").distinct(), "text")
     # Sorting makes a retried task number its rows alike.
-    hashed = stage(hashed.sortWithinPartitions("text").withColumn("id", F.monotonically_increasing_id()), "texts")
+    numbered = distinct.sortWithinPartitions("text").withColumn("id", F.monotonically_increasing_id())
+    sketched = numbered.withColumn("sketch", _sketch(min_similarity, recall)).select("id", "text", "sketch.*")
+    sketched = stage(sketched, "texts")
 
-    pairs, crowded = divide_blocks(hashed.selectExpr("id", "explode(buckets) AS block"))
+    pairs, crowded = divide_blocks(sketched.selectExpr("id", "size", "bitmap", "explode(blocks) AS block"))
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_pairs_in_crowded_buckets(crowded, hashed, min_similarity))
+        pairs = pairs.unionByName(_pairs_in_crowded_blocks(crowded, sketched, min_similarity))
 
-    pairs = pairs.distinct()
+    # Every differing bit stands for a trigram that only one of the texts has.
+    differing_share = (1 - min_similarity) / (1 + min_similarity) + _SLACK
+    close = pairs.where(f"bit_count(a.bitmap ^ b.bitmap) <= {differing_share}D * (a.size + b.size)")
+    candidates = close.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
     for end in "ab":
-        text = hashed.selectExpr(f"id AS {end}", f"text AS text_{end}")
-        pairs = look_up(stage_unless_small(pairs, "candidates"), text, [end], "inner")
-    measured = pairs.select(
+        text = sketched.selectExpr(f"id AS {end}", f"text AS text_{end}")
+        candidates = balanced_join(stage_unless_small(candidates, "candidates"), text, [end])
+
+    similarity = let(F.array(trigrams("text_a"), trigrams("text_b")), lambda grams: jaccard(grams[0], grams[1]))
+    measured = candidates.select(
         F.least("text_a", "text_b").alias("text_a"),
         F.greatest("text_a", "text_b").alias("text_b"),
-        F.explode(F.array(jaccard(trigrams("text_a"), trigrams("text_b")))).alias("similarity"),
+        computed_once(similarity).alias("similarity"),
     )
     return measured.where(F.col("similarity") >= min_similarity)
 
 
-def _buckets(min_similarity: float, recall: float) -> Column:
-    """One bucket per band for ``text``: a hash of the band's MinHash values."""
+def _sketch(min_similarity: float, recall: float) -> Column:
+    """For ``text``: the ``size`` of its set of trigrams, their ``bitmap``, and its ``blocks``, one per band."""
     band_size = max(1, round(math.log(_BAND_RECALL, min_similarity)))
     bands = math.ceil(math.log(1 - recall, 1 - min_similarity**band_size))
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, band_size), dtype=np.uint64) | 1
-    gram_length = GRAM_LENGTH
 
     def scramble(values: np.ndarray) -> np.ndarray:
-        values = (values ^ (values >> 31)) * multipliers[0, 0]
+        for multiplier in multipliers[0, 0], multipliers[-1, -1]:
+            values = (values ^ (values >> 31)) * multiplier
         return values ^ (values >> 29)
 
-    @F.arrow_udf("array<bigint>")
-    def min_hash_buckets(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        letters = np.frombuffer("".join(values).encode("utf-32-le"), dtype=np.uint32)
-        gram_counts = np.fromiter(map(len, values), dtype=np.int64) - (gram_length - 1)
-        first_grams = np.cumsum(gram_counts) - gram_counts
-        starts = np.arange(gram_counts.sum()) + (gram_length - 1) * np.arange(len(values)).repeat(gram_counts)
-        grams = np.zeros(len(starts), dtype=np.uint64)
-        for offset in range(gram_length):
-            grams = scramble(grams + letters[starts + offset])
-
-        buckets = np.zeros((bands, len(values)), dtype=np.uint64)
+    def gram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Every text's distinct trigrams as hashes, one text after the other, and how many each text has."""
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        owners = np.arange(len(texts)).repeat([len(text) - GRAM_LENGTH + 1 for text in texts])
+        starts = np.arange(len(owners)) + (GRAM_LENGTH - 1) * owners
+        grams = sum(letters[starts + place] << (_CODE_POINT_BITS * place) for place in range(GRAM_LENGTH))
+        owned = np.sort((owners.astype(np.uint64) << _HASH_BITS) | (scramble(grams) % 2**_HASH_BITS))
+        owned = owned[np.append(True, owned[1:] != owned[:-1])]
+        return owned % 2**_HASH_BITS, np.bincount((owned >> _HASH_BITS).astype(np.int64))
+
+    @F.arrow_udf("size int, bitmap bigint, blocks array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        grams, sizes = gram_sets(texts.to_pylist())
+        firsts = np.cumsum(sizes) - sizes
+        bitmaps = np.bitwise_xor.reduceat(np.uint64(1) << (grams % 64), firsts)
+        blocks = np.zeros((bands, len(sizes)), dtype=np.uint64)
         for band, place in np.ndindex(multipliers.shape):
-            least = np.minimum.reduceat(grams * multipliers[band, place], first_grams)
-            buckets[band] = scramble(buckets[band] + least)
-        per_text = pa.FixedSizeListArray.from_arrays(buckets.T.ravel().view(np.int64), bands)
-        return per_text.cast(pa.list_(pa.int64()))
+            blocks[band] = scramble(blocks[band] + np.minimum.reduceat(grams * multipliers[band, place], firsts))
+        per_text = pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * bands, blocks.T.ravel().view(np.int64))
+        columns = [sizes.astype(np.int32), bitmaps.view(np.int64), per_text]
+        return pa.StructArray.from_arrays(columns, ["size", "bitmap", "blocks"])
 
-    return min_hash_buckets("text")
+    return sketch("text")
 
 
-def _pairs_in_crowded_buckets(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Candidates (``a``, ``b``) that share both a bucket and one of their rarest grams.
+def _pairs_in_crowded_blocks(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The members (``a``, ``b``) that share both a block and one of their rarest trigrams.
 
-    A qualifying pair has so many grams in common that its rarest common gram must come early in both
-    texts, and earlier still in the text with fewer grams.
+    A qualifying pair has so many trigrams in common that the rarest of those must come early in both
+    texts, and earlier still in the text with fewer.
     """
-    crowd = look_up(texts.select("id", "text"), members.select("id").distinct(), ["id"], "left_semi")
-    grams = stage(crowd.select("id", F.explode(trigrams("text")).alias("gram")), "grams")
+    crowd = members.groupBy("id").agg(F.collect_list("block").alias("blocks")).join(texts.drop("blocks"), "id")
+    crowd = stage(crowd.withColumn("grams", trigrams("text")).drop("text"), "crowd")
+    grams = crowd.selectExpr("id", "explode(grams) AS gram")
     counted = look_up(grams, stage_unless_small(grams.groupBy("gram").count(), "gram-counts"), ["gram"])
-    of_text = Window.partitionBy("id")
-    rarer = F.row_number().over(of_text.orderBy("count", "gram")) - 1
-    ranked = counted.select("id", "gram", rarer.alias("rarer"), F.count("*").over(of_text).alias("size"))
-    ranked = stage_unless_small(ranked, "ranked-grams")
+    rarest_first = counted.groupBy("id").agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+    ranked = stage(crowd.drop("grams").join(rarest_first, "id"), "ranked-grams")
 
     def prefixes(name: str, least_common_share: float) -> DataFrame:
-        early = ranked.where(F.col("rarer") <= F.col("size") * (1 - least_common_share) + _SLACK)
-        return early.join(members, "id").selectExpr("block", "gram", f"struct(size, id) AS {name}")
+        early = f"slice(grams, 1, int(size * {1 - least_common_share + _SLACK}D) + 1)"
+        by_gram = ranked.selectExpr(f"struct(id, size, bitmap) AS {name}", "blocks", f"explode({early}) AS gram")
+        return by_gram.withColumn("block", F.explode("blocks")).selectExpr(name, "xxhash64(block, gram) AS part")
 
-    smaller = prefixes("smaller", 2 * min_similarity / (1 + min_similarity))
-    met = balanced_join(smaller, prefixes("larger", min_similarity), ["block", "gram"])
-    plausible = met.where(f"smaller < larger AND smaller.size >= larger.size * {min_similarity - _SLACK}D")
-    return plausible.selectExpr("least(smaller.id, larger.id) AS a", "greatest(smaller.id, larger.id) AS b")
+    smaller, larger = prefixes("a", 2 * min_similarity / (1 + min_similarity)), prefixes("b", min_similarity)
+    return balanced_join(smaller, larger, ["part"]).where("(a.size, a.id) < (b.size, b.id)").drop("part")

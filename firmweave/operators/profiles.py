@@ -33,7 +33,8 @@ def summarise(table: DataFrame) -> DataFrame:
 
     def number(column: str) -> str:
         value = f"try_cast(`{column}` AS DOUBLE)"
-        is_finite = f"`{column}` RLIKE r'{_NUMBER}' AND abs({value}) < double('inf')"
+        # Most text starts with a character above the digits, which spares it the pattern.
+        is_finite = f"`{column}` < ':' AND `{column}` RLIKE r'{_NUMBER}' AND abs({value}) < double('inf')"
         return f"IF({is_finite}, {value}, NULL) AS `{column} as number`"
 
     return _per_column(table.selectExpr("*", *map(number, table.columns)), table.columns, statistics)

@@ -24,17 +24,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return rows.withColumn("position", position).where(f"position <= {limit}")
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort all rows, giving every task an equal share even if a third of the rows tie."""
+    # The ranges are chosen from a first reading, and only stored rows have a fixed place to break ties by.
+    distinct = stage(rows, "unsorted").withColumn("_place", F.monotonically_increasing_id())
+    return distinct.orderBy(*order, "_place").drop("_place")
+
+
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Give all rows a ``position`` from 1, without gaps. Rows that tie take consecutive positions.
 
     Each task sorts and numbers one range of the table; the ranges' sizes then give their offsets.
     """
-    # Ranges are chosen from a first reading, and a long run of ties can only be cut with a tie-breaker.
-    distinct = stage(rows, "unranked").withColumn("_place", F.monotonically_increasing_id())
-    placed = distinct.orderBy(*order, "_place").withColumns(
-        {_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    placed = stage(placed, "ranked")
+    places = {_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = stage(sort_evenly(rows, order).withColumns(places), "sorted")
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy(_SLICE))
     offset_per_task = placed.groupBy(_SLICE).agg((rows_so_far - F.max("_place")).alias("_offset"))
     numbered = placed.join(F.broadcast(offset_per_task), _SLICE)

@@ -166,7 +166,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly work on each row, deal out an input too small for its scan to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if input_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    leaves_cores_idle = input_bytes(rows) < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, *keys) if leaves_cores_idle else rows
 
 
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:

@@ -5,8 +5,6 @@ candidate casts a *ballot* under its match key, and the largest group of two or
 wins. An entity has only a few ballots, so the vote is taken inside its row and adds no shuffle.
 """
 
-from __future__ import annotations
-
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -15,10 +13,10 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.functions.arrays import first_greatest, largest_group
+from firmweave.functions.arrays import let, most_repeated
 from firmweave.functions.keys import tokens
 from firmweave.functions.text import is_filled
-from firmweave.operators.frames import named, record
+from firmweave.operators.frames import record
 
 # What each kind of evidence adds to an entity's quality score.
 POINTS_PER_SOURCE = 10
@@ -26,8 +24,7 @@ POINTS_PER_DEFINED_CANDIDATE = 1
 POINTS_PER_AGREEING_BALLOT = 2
 
 # Up to this many ballots cannot form two groups, so any ballot that is seconded has won.
-_MAX_PAIRWISE_BALLOTS = 3
-_WORKING_PREFIX = "_vote_"
+_FEW_BALLOTS = 3
 
 
 def longest(value: Column) -> Column:
@@ -74,32 +71,9 @@ class FieldRule:
         """The raw value that a source offers."""
         return F.col(f"{source}_{self.name}")
 
-    def is_contested(self, source: str) -> Column:
-        """Whether both this source and another one offer a candidate."""
-        rivals = (f"{other}_{self.name} IS NOT NULL" for other in self.ballot_order if other != source)
-        return F.expr(f"{source}_{self.name} IS NOT NULL AND ({' OR '.join(rivals) or 'false'})")
-
-    def key_of(self, source: str, value: Column | None = None) -> Column:
-        """The match key of a source's candidate, or of one of its labels."""
-        value = self.candidate(source) if value is None else value
-        return self.key(value, *(F.col(f"{source}_{field}") for field in self.key_context))
-
-    def ballots(self, source: str) -> Column:
-        """All ballots of a source, as an array of (key, source, value)."""
-        candidate = self.candidate(source)
-        values = tokens(candidate, self.separator) if self.separator else F.array(candidate)
-        keyed = F.transform(
-            values, lambda value: record(key=self.key_of(source, value), source=F.lit(source), value=value)
-        )
-        cast = F.filter(keyed, lambda ballot: ballot["key"] != "")
-        return F.when(candidate.isNotNull(), cast).otherwise(F.array())
-
     def match_keys(self, source: str) -> Column:
-        """The keys of a source's ballots, as an array that is empty if it casts none."""
-        if self.separator:
-            return self.ballots(source)["key"]
-        keys = F.array_remove(F.array(F.coalesce(self.key_of(source), F.lit(""))), "")
-        return F.when(self.candidate(source).isNotNull(), keys).otherwise(F.array())
+        """The keys under which a source votes, as an array that is empty if it casts no ballot."""
+        return F.filter(self._ballots(source)["key"], lambda key: key != "")
 
     def most_trusted(self) -> Column:
         """The first candidate in trust order that is not null, or else the empty value."""
@@ -115,6 +89,16 @@ class FieldRule:
         """After the vote: the size of the winning group, or 0 if no two ballots agreed."""
         return F.col(f"{self.name}_similarity")
 
+    @cached_property
+    def agreeing(self) -> Column:
+        """After the vote: the winning ballots in order, each with its ``source`` and ``value``, if any agreed."""
+        return F.col(f"{self.name}_agreeing")
+
+    @cached_property
+    def chosen_ballot(self) -> Column:
+        """After the vote: the winning ballot whose value is taken; null if none agreed."""
+        return F.array_max(self.agreeing)
+
     @cached_property
     def chosen_source(self) -> Column:
         """After the vote: the source that supplied the value, or null if it is the empty value."""
@@ -136,28 +120,70 @@ class FieldRule:
         )
 
     @cached_property
-    def tally(self) -> PairwiseTally:
-        """The expressions that take this rule's vote, built once."""
-        has_few_ballots = not self.separator and len(self.ballot_order) <= _MAX_PAIRWISE_BALLOTS
-        return PairwiseTally(self) if has_few_ballots else GroupingTally(self)
+    def tally(self) -> list[Column]:
+        """The first half of the vote: the columns behind ``defined`` and ``agreeing``."""
+        defined = reduce(operator.add, (self.is_defined(self.candidate(s)).cast("int") for s in self.ballot_order))
+        return [defined.alias(f"{self.name}_defined"), self._winning_group().alias(f"{self.name}_agreeing")]
+
+    @cached_property
+    def outcome(self) -> list[Column]:
+        """The second half of the vote: the field itself and the columns behind ``similarity`` and ``chosen_source``."""
+
+        def without_agreement(part: Callable[[str], Column]) -> Column:
+            trusted, sole = (F.coalesce(*map(part, o)) for o in (self.trust_order or self.ballot_order, self.ballot_order))
+            return F.when(self.defined > 1, trusted).when(self.defined == 1, sole)
+
+        def name_if_offering(source: str) -> Column:
+            return F.when(self.candidate(source).isNotNull(), source)
+
+        value = F.coalesce(self.chosen_ballot["value"], without_agreement(self.candidate), self.empty())
+        source = F.coalesce(self.chosen_ballot["source"], without_agreement(name_if_offering))
+        similarity = F.coalesce(F.array_size(self.agreeing), F.lit(0))
+        return [value.alias(self.name), similarity.alias(f"{self.name}_similarity"), source.alias(f"{self.name}_source")]
+
+    def _ballot(self, source: str, value: Column, label_number: Column | int = 0) -> Column:
+        """Ballots compare by merit and then by earliness, so the greatest of a group is the one to take."""
+        return record(
+            merit=self.prefer(value),
+            source_earliness=F.lit(-self.ballot_order.index(source)),
+            label_earliness=F.lit(-label_number),
+            key=self.key(value, *(F.col(f"{source}_{field}") for field in self.key_context)),
+            source=F.lit(source),
+            value=value,
+        )
+
+    def _ballots(self, source: str) -> Column:
+        candidate = self.candidate(source)
+        values = tokens(candidate, self.separator) if self.separator else F.array(candidate)
+        ballots = F.transform(values, lambda value, number: self._ballot(source, value, number))
+        return F.when(candidate.isNotNull(), ballots).otherwise(F.array())
+
+    def _winning_group(self) -> Column:
+        """Keys and grouping are the costly parts, so each entity gets only as much of them as it needs."""
+        sources = self.ballot_order
+
+        def among_many() -> Column:
+            return let(F.concat(*map(self._ballots, sources)), _largest_group)
 
+        if len(sources) > _FEW_BALLOTS:
+            return among_many()
+        is_contested = F.expr(f"{' + '.join(f'int({source}_{self.name} IS NOT NULL)' for source in sources)} > 1")
+        one_each = (F.when(self.candidate(s).isNotNull(), self._ballot(s, self.candidate(s))) for s in sources)
+        among_few = F.when(is_contested, let(F.array(*one_each), _seconded))
+        if not self.separator:
+            return among_few
+        has_lists = reduce(operator.or_, (self.candidate(source).contains(self.separator) for source in sources))
+        return F.when(has_lists, among_many()).otherwise(among_few)
 
-def vote(entities: DataFrame, rules: Sequence[FieldRule], keep_ballots: bool = False) -> DataFrame:
-    """Add each rule's ``<field>``, ``<field>_defined``, ``<field>_similarity`` and ``<field>_source``.
+
+def vote(entities: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
+    """Add each rule's field, and the evidence that the rule's properties refer to.
 
     The value is the preferred one of the winning group. Without a group it is the most trusted
     candidate if several are defined, the first if one is, and empty if none is.
-
-    Args:
-        keep_ballots: Also add ``<field>_agreeing``, the winning group as an array of (source, value).
     """
-    tallies = [rule.tally for rule in rules]
-    voted = entities
-    for step in zip(*(tally.steps for tally in tallies)):
-        voted = voted.select("*", *(column for columns in step for column in columns))
-    if keep_ballots:
-        voted = voted.withColumns({f"{t.rule.name}_agreeing": t.agreeing_ballots() for t in tallies})
-    return voted.drop(*(name for name in voted.columns if name.startswith(_WORKING_PREFIX)))
+    tallied = entities.select("*", *(column for rule in rules for column in rule.tally))
+    return tallied.select("*", *(column for rule in rules for column in rule.outcome))
 
 
 def source_count(sources: Iterable[str]) -> Column:
@@ -174,122 +200,12 @@ def quality_score(sources: Iterable[str], rules: Iterable[FieldRule]) -> Column:
     return F.expr(" + ".join(points))
 
 
-class PairwiseTally:
-    """The vote among at most three ballots, by comparing their keys, as four successive projections.
+def _seconded(ballots: Column) -> Column:
+    def has_equal(ballot: Column) -> Column:
+        return (ballot["key"] != "") & (F.size(F.array_remove(ballots["key"], ballot["key"])) < F.size(ballots) - 1)
 
-    Each step names its results, so that the next can use them freely without recomputing a key, and
-    no step grows into a generated method too long for the JVM to compile.
-    """
+    return F.filter(ballots, has_equal)
 
-    def __init__(self, rule: FieldRule):
-        self.rule = rule
-        self.candidates = {source: rule.candidate(source) for source in rule.ballot_order}
-        self.keys = {source: self.working(f"{source}_key") for source in rule.ballot_order}
-        self.merits = {source: self.working(f"{source}_merit") for source in rule.ballot_order}
-        steps = self.cast_ballots(), self.rate_winners(), self.choose_source(), self.take_value()
-        self.steps = [named(**step) for step in steps]
-
-    def working(self, label: str) -> str:
-        """The name of an intermediate column."""
-        return f"{_WORKING_PREFIX}{self.rule.name}_{label}"
-
-    def needs_key(self, source: str) -> Column:
-        """Keys are the costly part, and a candidate without a rival has no use for one."""
-        return self.rule.is_contested(source)
-
-    def cast_ballots(self) -> dict[str, Column]:
-        """Step 1: every source's match key, and the number of defined candidates."""
-        rule = self.rule
-        keys = {key: F.when(self.needs_key(source), rule.key_of(source)) for source, key in self.keys.items()}
-        defined = (rule.is_defined(value).cast("int") for value in self.candidates.values())
-        return keys | {f"{rule.name}_defined": reduce(operator.add, defined)}
-
-    def rate_winners(self) -> dict[str, Column]:
-        """Step 2: the merit of each candidate whose key another source has too; null for the rest."""
-        merits = {}
-        for source, key in self.keys.items():
-            rivals = ", ".join(other for other in self.keys.values() if other != key) or "NULL"
-            is_seconded = F.expr(f"{key} <> '' AND {key} IN ({rivals})")
-            merits[self.merits[source]] = F.when(is_seconded, self.rule.prefer(self.candidates[source]))
-        return merits
-
-    def choose_source(self) -> dict[str, Column]:
-        """Step 3: the source whose candidate is taken."""
-        rule = self.rule
-
-        def first_offering(sources: Sequence[str]) -> str:
-            offers = (f"WHEN {source}_{rule.name} IS NOT NULL THEN '{source}'" for source in sources)
-            return f"CASE {' '.join(offers)} END"
-
-        best_merit = f"greatest({', '.join(self.merits.values())}, NULL)"
-        winners = (f"WHEN {merit} = {best_merit} THEN '{source}'" for source, merit in self.merits.items())
-        choice = f"""
-            CASE {" ".join(winners)}
-                 WHEN {rule.name}_defined > 1 THEN {first_offering(rule.trust_order or rule.ballot_order)}
-                 WHEN {rule.name}_defined = 1 THEN {first_offering(rule.ballot_order)}
-            END"""
-        return {self.working("source"): F.expr(choice)}
-
-    def take_value(self) -> dict[str, Column]:
-        """Step 4: the field's value and evidence."""
-        name, chosen = self.rule.name, self.working("source")
-        offers = " ".join(f"WHEN '{source}' THEN {source}_{name}" for source in self.candidates)
-        winners = " + ".join(f"int({merit} IS NOT NULL)" for merit in self.merits.values())
-        return {
-            name: F.coalesce(F.expr(f"CASE {chosen} {offers} END"), self.rule.empty()),
-            f"{name}_similarity": F.expr(winners),
-            f"{name}_source": F.col(chosen),
-        }
-
-    def agreeing_ballots(self) -> Column:
-        """The winning group in ballot order, as an array of (source, value); empty without one."""
-        ballots = (
-            f"IF({merit} IS NOT NULL, struct('{source}' AS source, {source}_{self.rule.name} AS value), NULL)"
-            for source, merit in self.merits.items()
-        )
-        return F.expr(f"array_compact(array({', '.join(ballots)}))")
 
-
-class GroupingTally(PairwiseTally):
-    """The vote among any number of ballots: of many sources, or of candidates that list several labels.
-
-    Grouping an array of ballots costs far more than comparing three keys, so it is only done for the
-    entities that may have more.
-    """
-
-    @cached_property
-    def has_many_ballots(self) -> Column:
-        """Whether the entity's ballots have to be grouped."""
-        if len(self.candidates) > _MAX_PAIRWISE_BALLOTS:
-            return F.lit(True)
-        lists = (value.contains(self.rule.separator) for value in self.candidates.values())
-        return F.coalesce(reduce(operator.or_, lists), F.lit(False))
-
-    @cached_property
-    def group(self) -> Column:
-        """The largest group of ballots; null for entities whose keys are compared pairwise."""
-        return F.col(self.working("group"))
-
-    def needs_key(self, source: str) -> Column:
-        return super().needs_key(source) & ~self.has_many_ballots
-
-    def cast_ballots(self) -> dict[str, Column]:
-        group = largest_group(F.concat(*map(self.rule.ballots, self.candidates)))
-        return super().cast_ballots() | {self.working("group"): F.when(self.has_many_ballots, group)}
-
-    def rate_winners(self) -> dict[str, Column]:
-        preferred = first_greatest(self.group, lambda ballot: self.rule.prefer(ballot["value"]))
-        return super().rate_winners() | {self.working("ballot"): F.when(F.size(self.group) > 1, preferred)}
-
-    def take_value(self) -> dict[str, Column]:
-        ballot = F.col(self.working("ballot"))
-        has_winner = ballot.isNotNull()
-        from_group = ballot["value"], F.size(self.group), ballot["source"]
-        return {
-            name: F.when(has_winner, grouped).otherwise(pairwise)
-            for grouped, (name, pairwise) in zip(from_group, super().take_value().items())
-        }
-
-    def agreeing_ballots(self) -> Column:
-        grouped = F.transform(self.group, lambda ballot: ballot.dropFields("key"))
-        return F.when(F.size(self.group) > 1, grouped).otherwise(super().agreeing_ballots())
+def _largest_group(ballots: Column) -> Column:
+    return let(most_repeated(ballots["key"]), lambda key: F.filter(ballots, lambda ballot: ballot["key"] == key))

@@ -17,7 +17,7 @@ from firmweave.plans.fusion import read_entities
 # A map directory has to get addresses right, and a website gives only a city.
 ADDRESS_TRUST_ORDER = ("listing", "social", "website")
 
-_RAW_FIELDS = ("address", "street_line", "zip_code", "city")
+ADDRESS_FIELDS = ("address", "street_line", "zip_code", "city")
 _STREET = ADDRESS_PARTS.index("street")
 
 
@@ -29,16 +29,14 @@ def address_parts(row: Column) -> Column:
     """
 
     def complete(parsed: Column) -> Column:
-        return F.array(
-            parsed["house_number"],
-            parsed["street"],
-            F.coalesce(parsed["unit"], unit_of(row["street_line"])),
-            F.coalesce(parsed["postcode"], standard_postcode(row["zip_code"])),
-            F.coalesce(parsed["city"], standard_city(row["city"])),
-        )
+        own_columns = {
+            "unit": unit_of(row["street_line"]),
+            "postcode": standard_postcode(row["zip_code"]),
+            "city": standard_city(row["city"]),
+        }
+        return F.array(*(F.coalesce(parsed[i], F.lit(own_columns.get(part))) for i, part in enumerate(ADDRESS_PARTS)))
 
-    line = F.coalesce(null_if_empty(strip(row["address"])), row["street_line"])
-    return let(let(line, parse_address), complete)
+    return let(parse_address(F.coalesce(null_if_empty(strip(row["address"])), row["street_line"])), complete)
 
 
 def fuse_addresses(entities: DataFrame) -> DataFrame:
@@ -48,10 +46,10 @@ def fuse_addresses(entities: DataFrame) -> DataFrame:
     order. ``defined`` counts the sources that say anything, and ``agreeing`` those that fit the result.
     """
     rows = (
-        f"struct('{source}' AS source, {', '.join(f'{source}_{field} AS {field}' for field in _RAW_FIELDS)})"
+        f"struct('{source}' AS source, {', '.join(f'{source}_{field} AS {field}' for field in ADDRESS_FIELDS)})"
         for source in ADDRESS_TRUST_ORDER
     )
-    has_text = f"coalesce({', '.join(f'row.{field}' for field in _RAW_FIELDS)}) IS NOT NULL"
+    has_text = f"coalesce({', '.join(f'row.{field}' for field in ADDRESS_FIELDS)}) IS NOT NULL"
     offers = F.transform(
         F.expr(f"filter(array({', '.join(rows)}), row -> {has_text})"),
         lambda row: record(source=row["source"], parts=address_parts(row)),
@@ -88,7 +86,7 @@ def fuse_addresses(entities: DataFrame) -> DataFrame:
 
 def merge_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the sources' free-text addresses into parts, and fuse them into one postal address per entity."""
-    return fuse_addresses(use_all_cores(read_entities(spark, data_dir, *_RAW_FIELDS)))
+    return fuse_addresses(use_all_cores(read_entities(spark, data_dir, *ADDRESS_FIELDS)))
 
 
 def _fit_together(parts: Column, others: Column) -> Column:

@@ -74,22 +74,23 @@ def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ballots of every winning group, marking the one whose spelling was taken."""
 
-    def group(rule: FieldRule) -> Column:
-        def describe(ballot: Column) -> Column:
+    def winning_ballots(rule: FieldRule) -> Column:
+        def describe(ballot: Column, place: Column) -> Column:
             value = ballot["value"]
-            text, region = (value["country"], value["region"]) if rule is LOCATION else (value, F.lit(None))
-            is_chosen = (ballot["source"] == rule.chosen_source) & (value == F.col(rule.name))
-            return record(source=ballot["source"], value=text, region=region.cast("string"), chosen=is_chosen)
-
-        return record(field=F.lit(rule.name), ballots=F.transform(f"{rule.name}_agreeing", describe))
-
-    return (
-        vote(read_entities(spark, data_dir), COMPANY_RULES, keep_ballots=True)
-        .select("domain", rows_of(map(group, COMPANY_RULES)))
-        .selectExpr("domain", "field", "size(ballots) AS similarity", "posexplode(ballots) AS (place, ballot)")
-        .selectExpr("domain", "field", "place + 1 AS position", "similarity", "ballot.*")
-        .select("domain", "field", "position", "source", "value", "region", "similarity", "chosen")
-    )
+            return record(
+                field=F.lit(rule.name),
+                position=place + 1,
+                source=ballot["source"],
+                value=value["country"] if rule is LOCATION else value,
+                region=value["region"] if rule is LOCATION else F.lit(None).cast("string"),
+                similarity=rule.similarity,
+                chosen=ballot == rule.chosen_ballot,
+            )
+
+        return F.coalesce(F.transform(rule.agreeing, describe), F.array())
+
+    voted = vote(read_entities(spark, data_dir), COMPANY_RULES)
+    return voted.select("domain", F.inline(F.concat(*map(winning_ballots, COMPANY_RULES))))
 
 
 def field_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def link_companies(tables: SourceTables, fields: Sequence[str] = COMPANY_FIELDS)
     return link_on_domain(tables.valid().aligned("domain", *fields))
 
 
+def link_stacked(records: DataFrame) -> DataFrame:
+    """Link valid rows that lie in one table, with their ``source`` and the fused fields."""
+    return link_on_domain(SourceTables.unstack(records.select("source", "domain", *COMPANY_FIELDS)))
+
+
 def vote_and_score(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:
     """Add the fused columns to linked entities, keeping their candidates and the votes' evidence."""
     voted = vote(entities, rules)

@@ -58,7 +58,7 @@ def location_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def legal_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find words that legal names add to site names: legal forms that the name key may not know yet."""
     sites = with_valid_domain(WEBSITE, read_source(spark, data_dir, WEBSITE)).where("legal_name <> site_name")
-    split = use_all_cores(sites.select("root_domain", "legal_name", "site_name"), "root_domain").select(
+    split = use_all_cores(sites.select("root_domain", "legal_name", "site_name")).select(
         "root_domain", *named(legal=words(F.col("legal_name")), site=words(F.col("site_name")))
     )
     extended = split.where("size(site) > 0 AND size(legal) = size(site) + 1 AND slice(legal, 1, size(site)) = site")

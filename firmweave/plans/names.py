@@ -29,8 +29,9 @@ def match_within_postcodes(tables: SourceTables, max_edits: int = MAX_EDITS) ->
 
     items = tables.run(distinct_items)
     # A name is compared once, however many domains use it.
-    names = [items[source].selectExpr(*_AREA, "name AS text").distinct() for source in (SOCIAL, LISTING)]
-    pairs = edit_distance_join(*names, _AREA, max_edits).toDF(*_AREA, "social_name", "listing_name", "edits")
+    names = items.run(lambda _, rows: stage_unless_small(rows.selectExpr(*_AREA, "name AS text").distinct(), "names"))
+    pairs = edit_distance_join(names[SOCIAL], names[LISTING], _AREA, max_edits)
+    pairs = pairs.toDF(*_AREA, "social_name", "listing_name", "edits")
     for source in (SOCIAL, LISTING):
         domains = items[source].toDF(f"{source.name}_domain", *_AREA, f"{source.name}_name")
         pairs = balanced_join(stage_unless_small(pairs, "name-pairs"), domains, [*_AREA, f"{source.name}_name"])

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmweave.operators.ranking import sort_evenly
 from firmweave.plans.fusion import (
     COMPANY_FIELDS,
     FUSED_COLUMNS,
@@ -18,7 +19,7 @@ from firmweave.sources.catalog import SOURCES
 from firmweave.sources.countries import with_country
 from firmweave.sources.csv_files import read_export, write_sorted_csv
 from firmweave.sources.tables import SourceTables, read_table
-from firmweave.workspace import concurrently, new_folder, stage, stage_unless_small
+from firmweave.workspace import concurrently, new_folder, stage_unless_small
 
 UNKNOWN_COUNTRY = "unknown"
 
@@ -39,7 +40,10 @@ def fuse_exports(
 
 
 class CountryTable:
-    """Fused records in Parquet, with one folder per ``country_code``."""
+    """Fused records in Parquet, with one folder per ``country_code``.
+
+    Records are complete before any folder is replaced, so they may be derived from the table itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -61,8 +65,8 @@ class CountryTable:
         return stored.select("country_code", *FUSED_COLUMNS).fillna("", "country_code")
 
     def _write(self, records: DataFrame, overwrite_mode: str) -> None:
-        # Every task writes its own rows; gathering each country in one task would stall on the largest.
-        writer = records.write.option("partitionOverwriteMode", overwrite_mode)
+        # Sorted, each task writes to few folders, while the largest country is still shared among many tasks.
+        writer = sort_evenly(records, ["country_code"]).write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy="country_code")
 
 
@@ -81,8 +85,8 @@ def publish_by_country(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Publish the fused records under ``by_country``, then refresh the largest country alone."""
     table = CountryTable(spark, f"{output_dir or new_folder(spark, 'published')}/by_country")
     countries = read_table(spark, data_dir, "countries")
-    records = stage(with_country_code(fused_companies(spark, data_dir), countries), "fused")
-    table.publish_all(records)
-    if largest := records.groupBy("country_code").count().orderBy(F.desc("count"), "country_code").first():
-        table.publish_one(records, largest.country_code)
+    table.publish_all(with_country_code(fused_companies(spark, data_dir), countries))
+    published = table.read()
+    if largest := published.groupBy("country_code").count().orderBy(F.desc("count"), "country_code").first():
+        table.publish_one(published, largest.country_code)
     return table.read()

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from firmweave.functions.keys import category_keys
 from firmweave.functions.text import fold
 from firmweave.operators.frames import sql
-from firmweave.operators.ranking import number_rows, top_per_group
+from firmweave.operators.ranking import number_rows, sort_evenly, top_per_group
 from firmweave.operators.sampling import sample_per_group
 from firmweave.plans.fusion import VALUE_COLUMNS, fused_companies
-from firmweave.workspace import stage
 
 COMPANIES_PER_SEGMENT = 10
 SAMPLE_PER_SCORE = 20
@@ -29,7 +28,7 @@ def best_per_domain(fused: DataFrame) -> DataFrame:
 
 def sort_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all fused records, best first."""
-    return stage(fused_companies(spark, data_dir), "fused").orderBy(*best_first())
+    return sort_evenly(fused_companies(spark, data_dir), best_first())
 
 
 def ranked_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +74,27 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the coverage and the scores of the fused records by region, by country and overall."""
     places = fused_companies(spark, data_dir).withColumns({"country": fold("country"), "region": fold("region")})
+    areas = [("country", "region"), ("country",), ()]
+    per_score = (f"sum(IF(domain IS NULL, {count}, 0)) AS {count}" for count in ("records", "with_phone"))
+    # Each area gets one row per score, and one without a score that counts its domains.
+    histograms = (
+        places.groupingSets([(*area, by) for area in areas for by in ("score", "domain")], *areas[0], "score", "domain")
+        .agg(*sql("count(*) AS records", "count_if(phone <> '') AS with_phone"))
+        .groupBy(*areas[0], "score")
+        .agg(*sql("count(domain) AS domains", *per_score))
+    )
+    in_area = "PARTITION BY country, region"
+    is_upper_half = f"2 * sum(records) OVER ({in_area} ORDER BY score) >= sum(records) OVER ({in_area})"
     measures = sql(
-        "count(*) AS records",
-        "count(DISTINCT domain) AS domains",
-        "count_if(phone <> '') AS with_phone",
-        "avg(score) AS mean_score",
-        "int(percentile_disc(0.5) WITHIN GROUP (ORDER BY score)) AS median_score",
+        "sum(records) AS records",
+        "sum(domains) AS domains",
+        "sum(with_phone) AS with_phone",
+        "sum(score * records) / sum(records) AS mean_score",
+        "min(score) FILTER (WHERE is_upper_half) AS median_score",
     )
     level = "CASE WHEN country IS NULL THEN 'all' WHEN region IS NULL THEN 'country' ELSE 'region' END AS level"
-    return places.rollup("country", "region").agg(*measures).selectExpr(level, "*")
+    report = histograms.withColumn("is_upper_half", F.expr(is_upper_half)).groupBy(*areas[0]).agg(*measures)
+    return report.selectExpr(level, "*")
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

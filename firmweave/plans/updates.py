@@ -1,122 +1,59 @@
 """Keep the sources and the fused records current from the change feeds, and record what changed."""
 
-from collections.abc import Callable, Iterator
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.operators.frames import small_table, sql, union_all
+from firmweave.operators.frames import sql, union_all
 from firmweave.operators.ranking import scan_groups
 from firmweave.operators.skew import look_up
-from firmweave.plans.fusion import FUSED_COLUMNS, FUSED_SCHEMA, fuse, link_companies, vote_and_score
-from firmweave.sources import feeds
-from firmweave.sources.batch_tables import AppendTable, KeyedTable
-from firmweave.sources.catalog import SOURCES, Source
-from firmweave.sources.feeds import HOLDS_RECORD, VERSION, latest_changes, read_feeds, usable_messages
+from firmweave.plans.fusion import COMPANY_FIELDS, FUSED_COLUMNS, FUSED_SCHEMA, fuse_entities, link_stacked, vote_and_score
+from firmweave.sizing import is_small
+from firmweave.sources.batch_tables import KeyedTable
+from firmweave.sources.catalog import SOURCES
+from firmweave.sources.feeds import (
+    HOLDS_RECORD,
+    STACKED_KEY,
+    deciding_messages,
+    read_feeds,
+    stack_messages,
+    stack_records,
+    usable_messages,
+)
+from firmweave.sources.record_store import INITIAL_BATCH, FeedProgress, RecordStore
 from firmweave.sources.tables import SourceTables
-from firmweave.workspace import concurrently, new_folder, stage, stage_unless_small, store
+from firmweave.workspace import new_folder, stage, stage_unless_small, store
 
 BATCHES_PER_RUN = 3
-INITIAL_BATCH = 0
-
 
-class StoredSources:
-    """Copies of the three sources, with all their columns, into which change messages are merged.
 
-    A changed record remembers the message that decided it, and a deleted one stays as a marker, so that
-    an older message arriving later changes nothing.
-    """
+class StoredFusion:
+    """The table ``fused``, in which a batch replaces all records of the domains that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._tables = {
-            s: KeyedTable(spark, f"{folder}/{s.name}", f"{s.schema}, {feeds.DECISION_SCHEMA}", s.record_key)
-            for s in SOURCES
-        }
-
-    def load(self, tables: SourceTables) -> None:
-        """Store the sources as they are before any change."""
-        tables.run(lambda source, rows: self._tables[source].load(INITIAL_BATCH, rows))
-
-    def merge(self, batch: int, messages: SourceTables) -> SourceTables:
-        """Apply a batch of messages, and return those that changed a record."""
-
-        def merge_feed(source: Source, feed: DataFrame) -> DataFrame:
-            table, key = self._tables[source], source.record_key
-            decided = table.read(before=batch).where("update_id IS NOT NULL").selectExpr(*key, f"{VERSION} AS known")
-            offered = latest_changes(source, feed).join(decided, key, "left")
-            return table.replace(batch, offered.where(f"known IS NULL OR {VERSION} > known").drop("known"))
-
-        return messages.run(merge_feed)
-
-    def read(self) -> SourceTables:
-        """The current rows, each with the ``update_id`` that decided it, or null if it never changed."""
-        return SourceTables(
-            {s: table.read().where(HOLDS_RECORD).select(*s.columns, "update_id") for s, table in self._tables.items()}
-        )
-
-
-class FeedProgress:
-    """Hands out the feeds in batches by ``received_at``, and remembers between runs how far it has come.
-
-    A batch counts as done only once it has been applied in full. After a stop, the next run repeats it
-    under the same number, which overwrites whatever the first attempt left.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._log = AppendTable(spark, path, "received_micros bigint")
-
-    def start(self, load: Callable[[], object]) -> None:
-        """Make the initial load, unless an earlier run completed it."""
-        if not self._log.batches():
-            load()
-            self._record(INITIAL_BATCH, None)
-
-    def catch_up(self, messages: SourceTables, apply: Callable[[int, SourceTables], object], batches: int) -> None:
-        """Apply the messages received since the last run, in up to ``batches`` equal spans of time."""
-        done = self._log.batches()[-1]
-        for batch, (start, end) in enumerate(self._spans(messages, done, batches), done + 1):
-            apply(batch, messages.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"))
-            self._record(batch, end)
+        self._folder = folder
+        self._table = KeyedTable(spark, f"{folder}/fused", FUSED_SCHEMA, ["domain"])
 
-    def _spans(self, messages: SourceTables, done: int, batches: int) -> Iterator[tuple[int, int]]:
-        """Spans share their borders, so a message logged just after a run, in the same instant, is not missed."""
-        times = messages.stacked(keep=("unix_micros(received_at) AS time",))
-        first, last = times.selectExpr("min(time)", "max(time)").first()
-        if done != INITIAL_BATCH:
-            first = self._log.read_batches([done]).first().received_micros
-        if last is not None and last >= first:
-            borders = sorted({first + (last - first) * step // batches for step in range(batches)})
-            yield from zip(borders, [*borders[1:], last])
+    def load(self, records: DataFrame) -> None:
+        """Fuse the stacked source records as they are before any change."""
+        self._table.load(INITIAL_BATCH, fuse_entities(link_stacked(records)))
 
-    def _record(self, batch: int, received_micros: int | None) -> None:
-        self._log.append(batch, small_table(self._log.spark, [(received_micros,)], self._log.schema))
+    def revise(self, batch: int, changes: DataFrame, records: RecordStore | KeyedTable) -> None:
+        """Fuse afresh the domains of ``changes``, which have already been applied to the stacked ``records``."""
+        touched = changes.select("domain").distinct()
+        if not is_small(touched):
+            touched = store(touched, f"{self._folder}/last_touched")
+        affected = store(records.read(only=touched).where(HOLDS_RECORD), f"{self._folder}/last_affected")
+        self._table.replace(batch, fuse_entities(link_stacked(affected)), touched)
 
+    def read(self) -> DataFrame:
+        """The fused records after the last complete batch."""
+        return self._table.read()
 
-def fused_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored fused records, in which a batch replaces all records of the domains that it touches."""
-    return KeyedTable(spark, f"{output_dir}/fused", FUSED_SCHEMA, ["domain"])
 
-
-def touched_domains(changes: SourceTables) -> DataFrame:
-    """The distinct domains of some changed records."""
-    return changes.stacked("domain").select("domain").distinct()
-
-
-def after_changes(tables: SourceTables, changes: SourceTables) -> SourceTables:
-    """The sources with each changed record replaced or removed; ``changes`` has one message per record."""
-
-    def apply(source: Source, rows: DataFrame) -> DataFrame:
-        untouched = look_up(rows, changes[source].select(*source.record_key), source.record_key, "left_anti")
-        return untouched.unionByName(changes[source].where(HOLDS_RECORD).select(*rows.columns))
-
-    return tables.transform(apply)
-
-
-def compare_fused(before: SourceTables, after: SourceTables) -> DataFrame:
-    """For each domain whose fused records differ between two states of the sources: how, and by how many."""
+def compare_fused(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each domain whose fused records differ between two states of the stacked records: how, and by how many."""
     states = {"before": before, "after": after}
-    entities = union_all(link_companies(tables).withColumn("state", F.lit(name)) for name, tables in states.items())
+    entities = union_all(link_stacked(records).withColumn("state", F.lit(name)) for name, records in states.items())
     copies = vote_and_score(entities).groupBy(*FUSED_COLUMNS).agg(
         *sql(*(f"count_if(state = '{name}') AS `{name}`" for name in states))
     )
@@ -138,8 +75,8 @@ def record_versions(messages: SourceTables) -> DataFrame:
     """One row per version of each record, valid from its message until the record's next one."""
     fields = ("address", "name", "phone")
     scanned = scan_groups(
-        feeds.stack_messages(messages, *fields).distinct(),
-        keys=feeds.STACKED_KEY,
+        stack_messages(messages, *fields).distinct(),
+        keys=STACKED_KEY,
         order=["changed_at", "update_id"],
         running_counts={"version": F.expr(HOLDS_RECORD)},
         next_values={"valid_to": F.col("changed_at")},
@@ -157,11 +94,17 @@ def apply_source_updates(
     A later run on the same ``output_dir`` goes on where this one stopped.
     """
     output_dir = output_dir or new_folder(spark, "updated")
-    sources, progress = StoredSources(spark, f"{output_dir}/sources"), FeedProgress(spark, f"{output_dir}/progress")
-    progress.start(lambda: sources.load(SourceTables.read(spark, data_dir)))
-    progress.catch_up(read_feeds(spark, data_dir), sources.merge, batches)
-    fields = ("domain", "address", "name", "category", "phone", "country", "region")
-    return sources.read().stacked(*fields, keep=("update_id",))
+    stores = {s: RecordStore(spark, f"{output_dir}/sources/{s.name}", s.schema, s.record_key) for s in SOURCES}
+
+    def load() -> None:
+        SourceTables.read(spark, data_dir).run(lambda source, rows: stores[source].load(rows))
+
+    def apply(batch: int, feeds: SourceTables) -> None:
+        feeds.transform(usable_messages).run(lambda source, messages: stores[source].merge(batch, messages))
+
+    FeedProgress(spark, f"{output_dir}/progress").catch_up(read_feeds(spark, data_dir), load, apply, batches)
+    current = SourceTables({source: stored.read() for source, stored in stores.items()})
+    return current.stacked("domain", "address", "name", "category", "phone", "country", "region", keep=("update_id",))
 
 
 def incremental_fusion(
@@ -172,29 +115,29 @@ def incremental_fusion(
     A later run on the same ``output_dir`` goes on where this one stopped.
     """
     output_dir = output_dir or new_folder(spark, "incremental")
-    sources, progress = StoredSources(spark, f"{output_dir}/sources"), FeedProgress(spark, f"{output_dir}/progress")
-    fused = fused_table(spark, output_dir)
+    initial = stack_records(SourceTables.read(spark, data_dir).valid(), *COMPANY_FIELDS)
+    records = RecordStore(spark, f"{output_dir}/records", initial.schema.toNullable().toDDL(), STACKED_KEY)
+    fused = StoredFusion(spark, output_dir)
 
     def load() -> None:
-        tables = SourceTables.read(spark, data_dir)
-        concurrently(spark, [partial(sources.load, tables), lambda: fused.load(INITIAL_BATCH, fuse(tables))])
+        fused.load(records.load(initial))
 
-    def apply(batch: int, messages: SourceTables) -> None:
-        touched = stage_unless_small(touched_domains(sources.merge(batch, messages)), "touched")
-        fused.replace(batch, fuse(sources.read().on_domains(touched)), touched)
+    def apply(batch: int, feeds: SourceTables) -> None:
+        fused.revise(batch, records.merge(batch, stack_messages(feeds, *COMPANY_FIELDS)), records)
 
-    progress.start(load)
-    progress.catch_up(read_feeds(spark, data_dir), apply, batches)
+    FeedProgress(spark, f"{output_dir}/progress").catch_up(read_feeds(spark, data_dir), load, apply, batches)
     return fused.read()
 
 
 def fused_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell consumers which domains to refresh: those whose fused records the feeds add, remove or change."""
-    changes = read_feeds(spark, data_dir).run(lambda s, feed: stage(latest_changes(s, feed), f"{s.name}-changes"))
-    touched = stage_unless_small(touched_domains(changes), "touched")
-    before = SourceTables.read(spark, data_dir).on_domains(touched)
-    before = before.run(lambda source, rows: stage(rows, f"{source.name}-before"))
-    return compare_fused(before, after_changes(before, changes))
+    messages = stack_messages(read_feeds(spark, data_dir), *COMPANY_FIELDS)
+    changes = stage(deciding_messages(messages, STACKED_KEY), "changes")
+    touched = stage_unless_small(changes.select("domain").distinct(), "touched")
+    records = stack_records(SourceTables.read(spark, data_dir), *COMPANY_FIELDS)
+    before = stage(look_up(records, touched, ["domain"], "left_semi"), "before")
+    unchanged = look_up(before, changes.select(*STACKED_KEY), STACKED_KEY, "left_anti")
+    return compare_fused(before, stage(union_all([unchanged, changes.where(HOLDS_RECORD)]), "after"))
 
 
 def source_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

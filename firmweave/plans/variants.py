@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firmweave.functions import keys
 from firmweave.functions.domains import repair_domain
+from firmweave.operators.frames import computed_once
 from firmweave.operators.skew import look_up
 from firmweave.operators.voting import vote
 from firmweave.plans.fusion import (
@@ -55,8 +56,7 @@ def merge_international_phones(tables: SourceTables, countries: DataFrame) -> Da
 
 def with_repaired_domain(source: Source, rows: DataFrame) -> DataFrame:
     """A source's rows with each padded, capitalised or URL-shaped domain reduced to its bare host."""
-    # As a generator the repair runs once per row; a plain column would be repeated in every later filter.
-    return rows.withColumn(source.domain, F.explode(F.array(repair_domain(F.col(source.domain)))))
+    return rows.withColumn(source.domain, computed_once(repair_domain(F.col(source.domain))))
 
 
 def split_conflicting(entities: DataFrame) -> DataFrame:

@@ -77,10 +77,16 @@ class KeyedTable:
         stored = self._changes.append(batch, union_all(changes).withColumn("_batch", F.expr(f"{batch}L")))
         return stored.where("_is_row").select(*rows.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table after its last complete batch, or as it was ``before`` a given one."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table after its last complete batch, or as it was ``before`` a given one.
+
+        Args:
+            only: Distinct values of some key columns. Other rows are left out before any are compared.
+        """
         snapshots, pending = self._parts(before)
         snapshot, changes = self._snapshots.read_batches(snapshots), self._changes.read_batches(pending)
+        if only is not None:
+            snapshot, changes = (look_up(part, only, only.columns, "left_semi") for part in (snapshot, changes))
         if not pending:
             return snapshot
         last_change = changes.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))

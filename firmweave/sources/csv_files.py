@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from firmweave.operators.ranking import sort_evenly
 from firmweave.sources.catalog import Source
-from firmweave.workspace import checkpoint, stage
+from firmweave.workspace import checkpoint
 
 
 def read_csv(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
@@ -35,7 +36,7 @@ def write_sorted_csv(
         single_file: All tasks share the sorting either way. For a single file, one task then copies
             their output in order; otherwise each writes a part, and the parts' names give the order.
     """
-    ordered = stage(rows, "unsorted").orderBy(*order)
+    ordered = sort_evenly(rows, order)
     if single_file:
         ordered = checkpoint(ordered).coalesce(1)
     ordered.write.csv(folder, mode="overwrite", header=True)

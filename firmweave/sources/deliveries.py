@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import ascii_lower
+from firmweave.operators.frames import computed_once
 from firmweave.operators.skew import look_up, use_all_cores, with_group_totals
 from firmweave.sources.catalog import SOURCES, Source
 from firmweave.workspace import stage_unless_small
@@ -30,13 +31,13 @@ def check_headers(files: DataFrame) -> DataFrame:
     """
     separator = _by_source({source: f"'{source.separator}'" for source in SOURCES})
     expected = _by_source({source: f"array{source.columns}" for source in SOURCES})
-    first_line = F.regexp_extract("content", r"\A((?:[^\r\n]++|\r(?!\n))*+)", 1)
+    first_line = F.substring_index(F.substring_index("content", "\r\n", 1), "\n", 1)
     names = F.split(ascii_lower("first_line"), F.expr(f"coalesce({separator}, '{_DEFAULT_SEPARATOR}')"))
     unquoted = F.transform(names, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
     missing = f"filter({expected}, wanted -> size(header) - size(array_remove(header, wanted)) <> 1)"
     return (
         files.withColumn("first_line", first_line)
-        .withColumn("header", F.when(F.col("first_line") != "", unquoted).otherwise(F.array()))
+        .withColumn("header", computed_once(F.when(F.col("first_line") != "", unquoted).otherwise(F.array())))
         .withColumn("missing_columns", F.expr(f"array_join({missing}, ',')"))
         .selectExpr(
             *files.columns,
@@ -77,10 +78,8 @@ def read_records(files: DataFrame, source: Source) -> DataFrame:
     places = ", ".join(f"int(array_position(header, '{column}')) - 1" for column in source.columns)
     located = _accepted(files, source).selectExpr("*", f"array({places}) AS places")
     records = _explode_records(located, source, "places")
-    raw = records.selectExpr(
-        "file_id", *(f"get(fields, places[{i}]) AS `{column}`" for i, column in enumerate(source.columns))
-    )
-    return raw.selectExpr("file_id", *(f"{_field_value(f'`{column}`')} AS `{column}`" for column in source.columns))
+    values = (rf"""replace(get(fields, places[{i}]), r'\"', '"')""" for i in range(len(source.columns)))
+    return records.selectExpr("file_id", *(f"nullif({value}, '')" for value in values)).toDF("file_id", *source.columns)
 
 
 def _by_source(values: dict[Source, str]) -> str:
@@ -108,14 +107,7 @@ def _records(source: Source) -> Column:
 
 
 def _fields(source: Source) -> Column:
-    """The fields of ``record``, still in their quotes."""
+    """The fields of ``record`` without their enclosing quotes. Inner quotes are still escaped."""
     separator = re.escape(source.separator)
-    terminated = F.concat("record", F.lit(source.separator))
-    return F.regexp_extract_all(terminated, F.lit(rf'((?:"{_QUOTED_TEXT}")?+[^{separator}]*+){separator}'), 1)
-
-
-def _field_value(field: str) -> str:
-    """SQL for the text of a raw field; null if there is none."""
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
-    inside = rf"""replace(substr({field}, 2, length({field}) - 2), r'\"', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {is_quoted} THEN {inside} ELSE {field} END"""
+    field = rf'"?+((?<="){_QUOTED_TEXT}|[^{separator}]*+)[^{separator}]*+{separator}'
+    return F.regexp_extract_all(F.concat("record", F.lit(source.separator)), F.lit(field), 1)

@@ -4,7 +4,7 @@ A message holds a whole new record or deletes one. Messages may be replayed, lat
 the one that decides a record is the one with the greatest ``changed_at``, then ``update_id``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from firmweave.sources.catalog import SOURCES, Source
 from firmweave.sources.tables import SourceTables, with_valid_domain
 
 # What must be remembered of the deciding message in order to judge later ones.
-DECISION_COLUMNS = ("update_id", "change_type", "changed_at")
-DECISION_SCHEMA = "update_id bigint, change_type string, changed_at timestamp"
+DECISION_COLUMNS = {"update_id": "bigint", "change_type": "string", "changed_at": "timestamp"}
+DECISION_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in DECISION_COLUMNS.items())
 
 # What names a record among the stacked messages of all feeds.
 STACKED_KEY = ("source", "domain", "branch")
@@ -56,17 +56,22 @@ def usable_messages(source: Source, messages: DataFrame) -> DataFrame:
     return with_valid_domain(source, messages).dropna(subset=source.record_key)
 
 
-def stack_messages(feeds: SourceTables, *fields: str) -> DataFrame:
-    """The usable messages of all feeds in one table: the stacked key, common ``fields`` and the decision.
+def stack_records(tables: SourceTables, *fields: str, keep: Iterable[str] = ()) -> DataFrame:
+    """The rows of all sources in one table: the stacked key, common ``fields`` and the columns to ``keep``.
 
-    ``branch`` is the address in a source where that is part of the key, and '' in the others.
+    ``branch`` is the address in a source where that is part of a record's key, and '' in the others.
     """
 
-    def align(source: Source, messages: DataFrame) -> DataFrame:
+    def align(source: Source, rows: DataFrame) -> DataFrame:
         branch = "address AS branch" if source.shares_domains else "'' AS branch"
-        return source.align(usable_messages(source, messages), "domain", *fields, keep=(branch, *DECISION_COLUMNS))
+        return source.align(rows, "domain", *fields, keep=(branch, *keep))
+
+    return tables.per_source(align)
+
 
-    return feeds.per_source(align)
+def stack_messages(feeds: SourceTables, *fields: str) -> DataFrame:
+    """The usable messages of all feeds as stacked records, with the decision's columns."""
+    return stack_records(feeds.transform(usable_messages), *fields, keep=DECISION_COLUMNS)
 
 
 def deciding_messages(messages: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,9 +82,3 @@ def deciding_messages(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     others = (f"`{column}`" for column in messages.columns if column not in key)
     latest = F.expr(f"max_by(struct({', '.join(others)}), {VERSION}) AS latest")
     return messages.groupBy(*key).agg(latest).select(*key, "latest.*")
-
-
-def latest_changes(source: Source, messages: DataFrame) -> DataFrame:
-    """For each record that usable messages name, the deciding one: the record and the decision's columns."""
-    usable = usable_messages(source, messages).select(*source.columns, *DECISION_COLUMNS)
-    return deciding_messages(usable, source.record_key)

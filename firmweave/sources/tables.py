@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.domains import is_valid_domain
 from firmweave.operators.frames import union_all
-from firmweave.operators.skew import look_up
 from firmweave.sources.catalog import SOURCE_NAMES, SOURCES, Source
 from firmweave.workspace import concurrently
 
@@ -84,10 +83,6 @@ class SourceTables:
         """Only the rows whose domain is well formed."""
         return self.transform(with_valid_domain)
 
-    def on_domains(self, domains: DataFrame) -> SourceTables:
-        """Only the rows whose domain is in a one-column table of distinct domains."""
-        return self.transform(lambda s, rows: look_up(rows, domains.toDF(s.domain), [s.domain], "left_semi"))
-
     def aligned(self, *fields: str) -> SourceTables:
         """Only the given common fields, under their common names."""
         return self.transform(lambda source, rows: source.align(rows, *fields))

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.operators.skew import look_up
-from firmweave.plans.fusion import COMPANY_FIELDS, fuse_entities, link_on_domain
-from firmweave.plans.updates import fused_table
+from firmweave.plans.fusion import COMPANY_FIELDS
+from firmweave.plans.updates import StoredFusion
 from firmweave.sources.batch_tables import KeyedTable
 from firmweave.sources.catalog import LISTING
 from firmweave.sources.feeds import (
     HOLDS_RECORD,
     STACKED_KEY,
     deciding_messages,
-    latest_changes,
     stack_messages,
     stream_feeds,
+    usable_messages,
 )
-from firmweave.sources.tables import SourceTables
 from firmweave.streaming.runner import run_stream
-from firmweave.workspace import new_folder, store
+from firmweave.workspace import new_folder
 
 
 def stream_latest_records(
@@ -25,7 +23,8 @@ def stream_latest_records(
 ) -> DataFrame:
     """Keep the current version of every listing in the table ``listings``, despite replays and disorder."""
     output_dir = output_dir or new_folder(spark, "latest-records")
-    decided = latest_changes(LISTING, stream_feeds(spark, data_dir, LISTING)[LISTING])
+    messages = usable_messages(LISTING, stream_feeds(spark, data_dir, LISTING)[LISTING])
+    decided = deciding_messages(messages, LISTING.record_key)
     listings = KeyedTable(spark, f"{output_dir}/listings", decided.schema.toDDL(), LISTING.record_key)
     run_stream(decided, listings.replace, output_dir, every)
     return listings.read().where(HOLDS_RECORD).select("update_id", "changed_at", *LISTING.columns)
@@ -42,13 +41,10 @@ def stream_fusion(
     output_dir = output_dir or new_folder(spark, "stream-fusion")
     decided = deciding_messages(stack_messages(stream_feeds(spark, data_dir), *COMPANY_FIELDS), STACKED_KEY)
     records = KeyedTable(spark, f"{output_dir}/records", decided.schema.toDDL(), STACKED_KEY)
-    fused = fused_table(spark, output_dir)
+    fused = StoredFusion(spark, output_dir)
 
     def revise(batch: int, changed: DataFrame) -> None:
-        touched = records.replace(batch, changed).select("domain").distinct()
-        affected = look_up(records.read().where(HOLDS_RECORD), touched, ["domain"], "left_semi")
-        affected = store(affected.select("source", "domain", *COMPANY_FIELDS), f"{output_dir}/last_affected")
-        fused.replace(batch, fuse_entities(link_on_domain(SourceTables.unstack(affected))), touched)
+        fused.revise(batch, records.replace(batch, changed), records)
 
     run_stream(decided, revise, output_dir, every)
     return fused.read()

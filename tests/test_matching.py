@@ -79,7 +79,7 @@ def test_near_duplicate_names_on_the_sample(spark, sample_dir):
 def test_only_small_blocks_are_paired(large_spark):
     members = small_table(large_spark, [(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "c"), (6, "c")], "id int, block string")
     pairs, crowded = divide_blocks(members)
-    assert bag(pairs) == {(2, 3): 1}
+    assert bag(pairs, "a.id", "b.id") == {(2, 3): 1}
     assert sorted(crowded.collect()) == [(4, "c", 4), (5, "c", 4), (6, "c", 4)]
 
 

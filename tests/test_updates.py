@@ -9,11 +9,12 @@ from firmweave import sizing
 from firmweave.definitions import definition
 from firmweave.jobs import accepts, all_jobs
 from firmweave.operators.frames import small_table
-from firmweave.plans.updates import StoredSources, apply_source_updates, incremental_fusion
+from firmweave.plans.updates import apply_source_updates, incremental_fusion
 from firmweave.sources.batch_tables import AppendTable, KeyedTable
 from firmweave.sources.catalog import SOCIAL
-from firmweave.sources.feeds import read_feeds
-from firmweave.sources.tables import SourceTables
+from firmweave.sources.feeds import read_feeds, usable_messages
+from firmweave.sources.record_store import RecordStore
+from firmweave.sources.tables import read_source
 from firmweave.streaming.confirmations import stream_phone_confirmations
 from firmweave.streaming.current import stream_latest_records
 from firmweave.streaming.ingest import IngestedTables, stream_export_ingest
@@ -67,17 +68,19 @@ def test_keyed_table_replaces_keys_and_folds_its_changes(any_spark, tmp_path):
 
 
 def test_applying_a_batch_again_changes_nothing(spark, tables, tmp_path):
-    data_dir, sources = tables(**awkward_rows(seed=3)), StoredSources(spark, str(tmp_path / "sources"))
-    sources.load(SourceTables.read(spark, data_dir))
-    sources.merge(1, read_feeds(spark, data_dir))
-    once = bag(sources.read().per_source(lambda _, rows: rows))
-    assert sources.merge(2, read_feeds(spark, data_dir)).stacked("domain").count() == 0
-    assert bag(sources.read().per_source(lambda _, rows: rows)) == once
+    data_dir = tables(**awkward_rows(seed=3))
+    messages = usable_messages(SOCIAL, read_feeds(spark, data_dir)[SOCIAL])
+    records = RecordStore(spark, str(tmp_path / "records"), SOCIAL.schema, SOCIAL.record_key)
+    records.load(read_source(spark, data_dir, SOCIAL))
+    assert records.merge(1, messages).count() > 0
+    once = bag(records.read())
+    assert records.merge(2, messages).count() == 0
+    assert bag(records.read()) == once
 
 
 @pytest.mark.parametrize(
     ("job", "writes"),
-    [(apply_source_updates, 2), (apply_source_updates, 9), (incremental_fusion, 9)],
+    [(apply_source_updates, 2), (apply_source_updates, 9), (incremental_fusion, 5)],
     ids=["during the load", "within a batch", "before a batch is logged"],
 )
 def test_batch_updates_resume_after_a_stop(spark, tables, tmp_path, monkeypatch, job, writes):
