@@ -1,7 +1,9 @@
 """The command line: list the jobs, run one on a folder of tables, or fuse three CSV exports."""
 
 import argparse
+import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -10,13 +12,19 @@ from firmweave.plans.publishing import fuse_exports
 from firmweave.sources.catalog import SOURCE_NAMES, MissingColumnsError
 from firmweave.workspace import store
 
+# The options of "run" that only some jobs take, each with the kind of job that does.
+_SPECIAL_OPTIONS = {"every": "a streaming job", "as_of": "a job that looks back in time"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command. Spark's own settings come from ``spark-submit`` or its defaults."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "every", None) and not accepts(all_jobs()[options.job], "every"):
-        parser.error(f"{options.job} is not a streaming job, so --every does not apply.")
+    for name, kind in _SPECIAL_OPTIONS.items():
+        if getattr(options, name, None) and not accepts(all_jobs()[options.job], name):
+            parser.error(f"{options.job} is not {kind}, so --{name.replace('_', '-')} does not apply.")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("firmweave").setLevel(logging.INFO)
     try:
         options.command(options)
     except MissingColumnsError as error:
@@ -33,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--output", required=True, help="the folder for the table 'result' and the job's own tables")
     run.add_argument("--every", help="keep a streaming job running at an interval such as '5 minutes'")
+    run.add_argument("--as-of", type=_instant, help="the time to look back to, in ISO format; UTC unless it says")
     run.set_defaults(command=_run_job)
 
     fuse = commands.add_parser("fuse", help="fuse three CSV exports into one ranked CSV file")
@@ -52,7 +61,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    offered = {"output_dir": options.output, "every": options.every}
+    offered = {"output_dir": options.output} | {name: getattr(options, name) for name in _SPECIAL_OPTIONS}
     wanted = {name: value for name, value in offered.items() if accepts(job, name)}
     store(job(_session(options.job), options.data, **wanted), f"{options.output}/result").show()
 
@@ -62,5 +71,10 @@ def _fuse(options: argparse.Namespace) -> None:
     fuse_exports(_session("fuse"), *exports, options.result, single_file=not options.parts)
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _session(task: str) -> SparkSession:
     return SparkSession.builder.appName(f"firmweave {task}").getOrCreate()

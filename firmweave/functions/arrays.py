@@ -12,25 +12,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def most_repeated(keys: Column) -> Column:
-    """The non-empty key that occurs most often, the earliest on ties; null if none occurs twice.
+    """The element that occurs most often, the earliest on ties; null if none occurs twice.
 
-    Sorting first singles out the repeated keys, so a value stuffed with thousands of different labels
-    does not have each of them counted in turn.
+    Sorting turns repeats into runs, so one pass finds the longest even in a value stuffed with labels.
     """
 
-    def repeated(ordered: Column) -> Column:
-        def is_second_of_run(key: Column, index: Column) -> Column:
-            return (key == F.get(ordered, index - 1)) & ~key.eqNullSafe(F.get(ordered, index - 2)) & (key != "")
+    def earliest_of_longest_runs(ordered: Column) -> Column:
+        def longest_so_far(length: Column, index: Column) -> Column:
+            return F.when(ordered[index] == F.get(ordered, index - length), length + 1).otherwise(length)
 
-        return F.filter(ordered, is_second_of_run)
+        def earliest(length: Column) -> Column:
+            tied = F.filter(ordered, lambda key, index: key == F.get(ordered, index + length - 1))
+            return F.when(length > 1, F.array_intersect(keys, tied)[0])
 
-    def winner(cast: Column) -> Column:
-        def standing(key: Column) -> Column:
-            return F.struct(F.size(F.array_remove(cast, key)), F.array_position(cast, key), key.alias("key"))
+        indices = F.transform(ordered, lambda _, index: index)
+        return let(F.aggregate(indices, F.lit(1), longest_so_far), earliest)
 
-        return F.array_min(F.transform(let(F.sort_array(cast), repeated), standing))["key"]
-
-    return let(keys, winner)
+    return let(F.sort_array(keys), earliest_of_longest_runs)
 
 
 def first_greatest(items: Column, merit: Callable[[Column], Column]) -> Column:

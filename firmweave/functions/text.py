@@ -34,15 +34,18 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def nfkc(text: Column) -> Column:
-    """Unicode normal form NFKC, from the ICU library inside Spark. ASCII text skips the call."""
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+def normalised(text: Column, split_accents: bool = False) -> Column:
+    """Unicode normal form NFKC, or NFKD with ``split_accents``, from the ICU library that comes with Spark."""
+    method = "decompose" if split_accents else "compose"
+    converted = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(True))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(~is_ascii, converted).otherwise(text)
 
 
-def words(text: Column) -> Column:
+def words(text: Column, keep_accents: bool = True) -> Column:
     """The words of a text in any script, in order: normalised, lower-case, letters and numbers only."""
-    cleaned = F.regexp_replace(F.lower(nfkc(text)), r"[^\x00-\x20\p{L}\p{N}]+", "")
+    lowered = F.lower(normalised(text, split_accents=not keep_accents))
+    cleaned = F.regexp_replace(lowered, r"[^\x00-\x20\p{L}\p{N}]+", "")
     return F.array_remove(F.split(cleaned, r"[\x00-\x20]+"), "")
 
 

@@ -8,18 +8,22 @@ nothing else.
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.operators.frames import small_table
 from firmweave.operators.voting import FieldRule
 from firmweave.plans.evidence import contested_keys
-from firmweave.plans.fusion import read_entities
-from firmweave.plans.rules import LOCATION, NAME, PHONE
+from firmweave.plans.fusion import fuse_entities, read_entities
+from firmweave.plans.rules import COMPANY_RULES, LOCATION, NAME, PHONE
 from firmweave.sources.catalog import SOURCE_NAMES
+from firmweave.workspace import stage_unless_small
 
 ITERATIONS = 10
 WEIGHED_RULES = (NAME, PHONE, LOCATION)
+# Trusts that are equal in this many digits differ only by the order of a sum.
+_TRUST_DIGITS = 9
 
 # For each source, a number that it shares with the sources it agrees with; None if it cast no ballot.
 Pattern = tuple[int | None, ...]
@@ -63,9 +67,23 @@ def estimate_trust(patterns: Mapping[Pattern, int], iterations: int = ITERATIONS
     return [(source, ballots[source], trust[source]) for source in ballots]
 
 
+def with_learned_trust(rule: FieldRule, patterns: Mapping[Pattern, int]) -> FieldRule:
+    """The rule with its sources in the order of their estimated trust. Its own order settles ties."""
+    trust = {source: round(value, _TRUST_DIGITS) for source, _, value in estimate_trust(patterns)}
+    order = sorted(rule.trust_order or rule.ballot_order, key=lambda source: -trust.get(source, 0))
+    return replace(rule, trust_order=tuple(order))
+
+
 def source_trust_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each source's reliability for names, phones and locations, to check the fixed trust orders."""
     entities = read_entities(spark, data_dir, *(rule.name for rule in WEIGHED_RULES))
     patterns = count_patterns(entities, WEIGHED_RULES)
     rows = [(field, *estimate) for field in patterns for estimate in estimate_trust(patterns[field])]
     return small_table(spark, rows, "field string, source string, ballots bigint, trust double")
+
+
+def fuse_by_learned_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuse as usual, but settle conflicts of names, phones and locations for the source that proved most reliable."""
+    entities = stage_unless_small(read_entities(spark, data_dir), "entities")
+    patterns = count_patterns(entities, WEIGHED_RULES)
+    return fuse_entities(entities, [with_learned_trust(rule, patterns.get(rule.name, {})) for rule in COMPANY_RULES])

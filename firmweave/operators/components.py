@@ -6,6 +6,7 @@ logarithmically many passes, each on a smaller table (Bögeholz, Brand and Todor
 connected component analysis", 2020).
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -18,6 +19,8 @@ from firmweave.operators.skew import look_up, with_group_totals
 from firmweave.sizing import LAST_EDGES
 from firmweave.workspace import stage, stage_unless_small
 
+logger = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected edges (``a``, ``b``) with its ``component`` and that one's ``size``.
@@ -30,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(stage(_lowest_neighbours(edges, seed), "merges"))
         edges = stage(_contract(edges, merges[-1]), "edges")
         edges_left = edges.count()
+        logger.info("Pass %d left %d edges between components.", seed + 1, edges_left)
         if edges_left <= LAST_EDGES.of(edges.sparkSession):
             break
 

@@ -5,32 +5,36 @@ table's other columns as ``<table>_<column>``, which are null where the table ha
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import union_all
 from firmweave.operators.skew import SALT, HotKeys, find_hot_keys, with_salt
+from firmweave.workspace import concurrently
 
 
-def link(tables: Mapping[str, DataFrame], key: str, ambiguous: str | None = None) -> DataFrame:
+def link(
+    tables: Mapping[str, DataFrame], key: str, ambiguous: str | None = None, admit: Column | None = None
+) -> DataFrame:
     """One entity for every combination of one row from each table that has the key.
 
-    Rows without a key are left out. With an ambiguous table and two others, every row is shuffled
-    just once.
+    With an ambiguous table and two others, every row is shuffled just once.
 
     Args:
         tables: Two or more tables by name.
         ambiguous: The table, if any, in which a repeated key does not identify one thing. Each of
             its rows with such a key becomes an entity alone, with ``set_aside`` true.
+        admit: A condition on the key. Rows that fail it are left out, as are those without a key.
+            Unlike a filter on the tables, it is not evaluated again in the search for hot keys.
     """
     if len(tables) < 2:
         raise ValueError("Linking needs at least two tables.")
     carried = {name: [column for column in rows.columns if column != key] for name, rows in tables.items()}
-    sides = {name: _pack(rows, key, carried[name], name) for name, rows in tables.items()}
-    linkable = {name: rows for name, rows in tables.items() if name != ambiguous}
-    repeated = find_hot_keys(linkable, F.col(key))
-    shared = find_hot_keys({ambiguous: tables[ambiguous]}, F.col(key)) if ambiguous else HotKeys(F.col(key))
+    admitted = F.isnotnull(key) if admit is None else F.isnotnull(key) & admit
+    sides = {name: _pack(rows.where(admitted), key, carried[name], name) for name, rows in tables.items()}
+    repeated, shared = _hot_keys(tables, key, ambiguous)
     if repeated or shared:
         linked = _link_salted(sides, key, ambiguous, repeated, shared)
     else:
@@ -49,7 +53,16 @@ def rows_with_own_key(rows: DataFrame, key: str) -> DataFrame:
 def _pack(rows: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
     """The key and the rest of the row as one struct, which tells an absent row from a row of nulls."""
     fields = ", ".join(f"`{column}`" for column in columns)
-    return rows.where(f"`{key}` IS NOT NULL").selectExpr(f"`{key}`", f"struct({fields}) AS {name}")
+    return rows.selectExpr(f"`{key}`", f"struct({fields}) AS {name}")
+
+
+def _hot_keys(tables: Mapping[str, DataFrame], key: str, ambiguous: str | None) -> list[HotKeys]:
+    """The keys that are hot where repeats multiply, and those that are hot in the ambiguous table."""
+    linkable = {name: rows for name, rows in tables.items() if name != ambiguous}
+    if not ambiguous:
+        return [find_hot_keys(linkable, F.col(key)), HotKeys(F.col(key))]
+    searches = (partial(find_hot_keys, group, F.col(key)) for group in (linkable, {ambiguous: tables[ambiguous]}))
+    return concurrently(tables[ambiguous].sparkSession, searches)
 
 
 def _link(sides: Mapping[str, DataFrame], on: Sequence[str], ambiguous: str | None) -> DataFrame:

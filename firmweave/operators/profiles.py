@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import shape
-from firmweave.operators.frames import sql, totals_table
+from firmweave.operators.frames import sql, totals_table, union_all
 from firmweave.operators.ranking import top_per_group
 
 # A decimal number in ASCII digits between blanks. A plain cast would also take "NaN", "1d" and "0x1p3".
@@ -19,7 +19,10 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def summarise(table: DataFrame) -> DataFrame:
-    """Row and value counts, the extreme values, and the mean and deviation of the values that are numbers."""
+    """Row and value counts, the extreme values, and the mean and deviation of the values that are numbers.
+
+    Only one row per task is shuffled.
+    """
 
     def statistics(column: str) -> dict[str, str]:
         return {
@@ -31,19 +34,63 @@ def summarise(table: DataFrame) -> DataFrame:
             "stddev": f"stddev_samp(`{column} as number`)",
         }
 
-    def number(column: str) -> str:
-        value = f"try_cast(`{column}` AS DOUBLE)"
-        # Most text starts with a character above the digits, which spares it the pattern.
-        is_finite = f"`{column}` < ':' AND `{column}` RLIKE r'{_NUMBER}' AND abs({value}) < double('inf')"
-        return f"IF({is_finite}, {value}, NULL) AS `{column} as number`"
-
-    return _per_column(table.selectExpr("*", *map(number, table.columns)), table.columns, statistics)
+    numbers = (f"{_as_number(column)} AS `{column} as number`" for column in table.columns)
+    return _per_column(table.selectExpr("*", *numbers), table.columns, statistics)
+
+
+def describe(table: DataFrame) -> DataFrame:
+    """What ``summarise`` gives, and the exact number of ``distinct_values``, from a single scan.
+
+    Equal values are counted first, so each is compared and parsed once. Values that are equally frequent
+    then form a stratum, and the strata's moments are combined with their rows as weights. A column of n
+    rows has fewer than the square root of 2n strata.
+    """
+    strata = (
+        _count_cells(_cells(table))
+        .selectExpr("*", f"{_as_number('value')} AS number")
+        .groupBy("column_number", F.col("row_count").alias("frequency"))
+        .agg(
+            *sql(
+                "sum(row_count) AS rows",
+                "count(value) AS values",
+                "min(value) AS least",
+                "max(value) AS greatest",
+                "sum(row_count) FILTER (WHERE number IS NOT NULL) AS numbers",
+                "avg(number) AS own_mean",
+                "var_pop(number) AS variance",
+            )
+        )
+    )
+    in_column = "OVER (PARTITION BY column_number)"
+    squares = "sum(numbers * (variance + pow(own_mean - mean, 2)))"
+    # An empty stratum for each column keeps the columns of an empty table in the report.
+    return (
+        union_all([strata, _column_numbers(table)])
+        .selectExpr("*", f"sum(numbers * own_mean) {in_column} / sum(numbers) {in_column} AS mean")
+        .groupBy("column_number")
+        .agg(
+            _column_name(table),
+            *sql(
+                "coalesce(sum(rows), 0) AS row_count",
+                "coalesce(sum(frequency * values), 0) AS non_null",
+                "coalesce(sum(values), 0) AS distinct_values",
+                "min(least) AS min_value",
+                "max(greatest) AS max_value",
+                "max(mean) AS mean",
+                f"sqrt(try_divide({squares}, sum(numbers) - 1)) AS stddev",
+            ),
+        )
+        .drop("column_number")
+    )
 
 
 def count_distinct(table: DataFrame) -> DataFrame:
     """The exact number of ``distinct_values`` in each column, nulls apart."""
-    values = _cells(table).where("value IS NOT NULL").distinct()
-    return _per_column(values, table.columns, lambda name: {"distinct_values": f"count_if(column_name = '{name}')"})
+
+    def statistics(column: str) -> dict[str, str]:
+        return {"distinct_values": f"count_if(column_number = {table.columns.index(column)})"}
+
+    return _per_column(_cells(table).where("value IS NOT NULL").distinct(), table.columns, statistics)
 
 
 def estimate_distinct(table: DataFrame) -> DataFrame:
@@ -72,8 +119,8 @@ def estimate_lengths(table: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 
 def count_values(table: DataFrame) -> DataFrame:
     """The ``row_count`` of each non-null ``value`` of each column."""
-    cells = _cells(table).where("value IS NOT NULL")
-    return cells.groupBy("column_name", "value").agg(F.expr("count(*) AS row_count"))
+    counted = _count_cells(_cells(table).where("value IS NOT NULL"))
+    return counted.select(_column_name(table), "value", "row_count")
 
 
 def top_values(table: DataFrame, limit: int) -> DataFrame:
@@ -90,8 +137,28 @@ def value_shapes(table: DataFrame) -> DataFrame:
     )
 
 
+def _as_number(column: str) -> str:
+    """SQL for a column's text as a finite number, or null."""
+    value = f"try_cast(`{column}` AS DOUBLE)"
+    # Most text starts with a character above the digits, which spares it the pattern.
+    return f"IF(`{column}` < ':' AND `{column}` RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)"
+
+
 def _cells(table: DataFrame) -> DataFrame:
-    return table.unpivot([], table.columns, "column_name", "value")
+    """One row per cell. Its column goes by number, which is cheaper to hash and shuffle than a name."""
+    return table.select(F.posexplode(F.array(*table.columns)).alias("column_number", "value"))
+
+
+def _count_cells(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("column_number", "value").agg(F.expr("count(*) AS row_count"))
+
+
+def _column_numbers(table: DataFrame) -> DataFrame:
+    return table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr("int(id) AS column_number")
+
+
+def _column_name(table: DataFrame) -> Column:
+    return F.lit(table.columns)[F.col("column_number")].alias("column_name")
 
 
 def _per_column(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], dict[str, str]]) -> DataFrame:

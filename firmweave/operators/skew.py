@@ -5,6 +5,7 @@ on one side, which is nearly all that fusion consists of. So hot keys are found
 salted here. The sample only decides where rows are sent; it never changes a result.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ _MAX_HOT_KEYS_PER_TASK = 4
 # Spark reads a Parquet row group in one task, and row groups are commonly this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+logger = logging.getLogger(__name__)
+
 
 class HotKey(NamedTuple):
     """A value whose rows in ``table``, the table with most of them, are divided among ``salts`` tasks."""
@@ -123,6 +126,8 @@ def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> HotKeys:
         for candidate in candidates
         if candidate.load >= hot_load
     ]
+    if found:
+        logger.info("Spreading %d hot keys of %s; the hottest is %s.", len(found), ", ".join(tables), found[0])
     return HotKeys(key, found)
 
 

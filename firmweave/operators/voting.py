@@ -8,7 +8,7 @@ wins. An entity has only a few ballots, so the vote is taken inside its row and
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,43 +73,43 @@ class FieldRule:
 
     def match_keys(self, source: str) -> Column:
         """The keys under which a source votes, as an array that is empty if it casts no ballot."""
-        return F.filter(self._ballots(source)["key"], lambda key: key != "")
+        return _cast_keys(_ballots(self, source))
 
     def most_trusted(self) -> Column:
         """The first candidate in trust order that is not null, or else the empty value."""
         return F.coalesce(*map(self.candidate, self.trust_order or self.ballot_order), self.empty())
 
-    @cached_property
+    @property
     def defined(self) -> Column:
         """After the vote: how many candidates said anything."""
         return F.col(f"{self.name}_defined")
 
-    @cached_property
+    @property
     def similarity(self) -> Column:
         """After the vote: the size of the winning group, or 0 if no two ballots agreed."""
         return F.col(f"{self.name}_similarity")
 
-    @cached_property
+    @property
     def agreeing(self) -> Column:
         """After the vote: the winning ballots in order, each with its ``source`` and ``value``, if any agreed."""
         return F.col(f"{self.name}_agreeing")
 
-    @cached_property
+    @property
     def chosen_ballot(self) -> Column:
         """After the vote: the winning ballot whose value is taken; null if none agreed."""
         return F.array_max(self.agreeing)
 
-    @cached_property
+    @property
     def chosen_source(self) -> Column:
         """After the vote: the source that supplied the value, or null if it is the empty value."""
         return F.col(f"{self.name}_source")
 
-    @cached_property
+    @property
     def is_conflict(self) -> Column:
         """After the vote: whether several sources said something and none agreed."""
         return (self.defined > 1) & (self.similarity == 0)
 
-    @cached_property
+    @property
     def decision(self) -> Column:
         """After the vote: how it was decided, as 'agreed', 'trusted', 'sole' or 'empty'."""
         return (
@@ -119,62 +119,6 @@ class FieldRule:
             .otherwise("empty")
         )
 
-    @cached_property
-    def tally(self) -> list[Column]:
-        """The first half of the vote: the columns behind ``defined`` and ``agreeing``."""
-        defined = reduce(operator.add, (self.is_defined(self.candidate(s)).cast("int") for s in self.ballot_order))
-        return [defined.alias(f"{self.name}_defined"), self._winning_group().alias(f"{self.name}_agreeing")]
-
-    @cached_property
-    def outcome(self) -> list[Column]:
-        """The second half of the vote: the field itself and the columns behind ``similarity`` and ``chosen_source``."""
-
-        def without_agreement(part: Callable[[str], Column]) -> Column:
-            trusted, sole = (F.coalesce(*map(part, o)) for o in (self.trust_order or self.ballot_order, self.ballot_order))
-            return F.when(self.defined > 1, trusted).when(self.defined == 1, sole)
-
-        def name_if_offering(source: str) -> Column:
-            return F.when(self.candidate(source).isNotNull(), source)
-
-        value = F.coalesce(self.chosen_ballot["value"], without_agreement(self.candidate), self.empty())
-        source = F.coalesce(self.chosen_ballot["source"], without_agreement(name_if_offering))
-        similarity = F.coalesce(F.array_size(self.agreeing), F.lit(0))
-        return [value.alias(self.name), similarity.alias(f"{self.name}_similarity"), source.alias(f"{self.name}_source")]
-
-    def _ballot(self, source: str, value: Column, label_number: Column | int = 0) -> Column:
-        """Ballots compare by merit and then by earliness, so the greatest of a group is the one to take."""
-        return record(
-            merit=self.prefer(value),
-            source_earliness=F.lit(-self.ballot_order.index(source)),
-            label_earliness=F.lit(-label_number),
-            key=self.key(value, *(F.col(f"{source}_{field}") for field in self.key_context)),
-            source=F.lit(source),
-            value=value,
-        )
-
-    def _ballots(self, source: str) -> Column:
-        candidate = self.candidate(source)
-        values = tokens(candidate, self.separator) if self.separator else F.array(candidate)
-        ballots = F.transform(values, lambda value, number: self._ballot(source, value, number))
-        return F.when(candidate.isNotNull(), ballots).otherwise(F.array())
-
-    def _winning_group(self) -> Column:
-        """Keys and grouping are the costly parts, so each entity gets only as much of them as it needs."""
-        sources = self.ballot_order
-
-        def among_many() -> Column:
-            return let(F.concat(*map(self._ballots, sources)), _largest_group)
-
-        if len(sources) > _FEW_BALLOTS:
-            return among_many()
-        is_contested = F.expr(f"{' + '.join(f'int({source}_{self.name} IS NOT NULL)' for source in sources)} > 1")
-        one_each = (F.when(self.candidate(s).isNotNull(), self._ballot(s, self.candidate(s))) for s in sources)
-        among_few = F.when(is_contested, let(F.array(*one_each), _seconded))
-        if not self.separator:
-            return among_few
-        has_lists = reduce(operator.or_, (self.candidate(source).contains(self.separator) for source in sources))
-        return F.when(has_lists, among_many()).otherwise(among_few)
-
 
 def vote(entities: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Add each rule's field, and the evidence that the rule's properties refer to.
@@ -182,8 +126,9 @@ def vote(entities: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     The value is the preferred one of the winning group. Without a group it is the most trusted
     candidate if several are defined, the first if one is, and empty if none is.
     """
-    tallied = entities.select("*", *(column for rule in rules for column in rule.tally))
-    return tallied.select("*", *(column for rule in rules for column in rule.outcome))
+    for step in (_tally, _decide):
+        entities = entities.select("*", *(column for rule in rules for column in step(rule)))
+    return entities
 
 
 def source_count(sources: Iterable[str]) -> Column:
@@ -200,12 +145,87 @@ def quality_score(sources: Iterable[str], rules: Iterable[FieldRule]) -> Column:
     return F.expr(" + ".join(points))
 
 
-def _seconded(ballots: Column) -> Column:
-    def has_equal(ballot: Column) -> Column:
-        return (ballot["key"] != "") & (F.size(F.array_remove(ballots["key"], ballot["key"])) < F.size(ballots) - 1)
+# Both steps are cached, since a stream would otherwise build the same expressions for every batch.
+@lru_cache
+def _tally(rule: FieldRule) -> list[Column]:
+    """Count the defined candidates and find the winning group."""
+    defined = reduce(operator.add, (rule.is_defined(rule.candidate(s)).cast("int") for s in rule.ballot_order))
+    return [defined.alias(f"{rule.name}_defined"), _winning_group(rule).alias(f"{rule.name}_agreeing")]
+
+
+@lru_cache
+def _decide(rule: FieldRule) -> list[Column]:
+    """Take the best ballot of the winning group, or do without agreement."""
+
+    def without_agreement(part: Callable[[str], Column]) -> Column:
+        trusted = F.coalesce(*map(part, rule.trust_order or rule.ballot_order))
+        sole = F.coalesce(*map(part, rule.ballot_order))
+        return F.when(rule.defined > 1, trusted).when(rule.defined == 1, sole)
+
+    def name_if_offering(source: str) -> Column:
+        return F.expr(f"IF({source}_{rule.name} IS NOT NULL, '{source}', NULL)")
+
+    value = F.coalesce(rule.chosen_ballot["value"], without_agreement(rule.candidate), rule.empty())
+    source = F.coalesce(rule.chosen_ballot["source"], without_agreement(name_if_offering))
+    similarity = F.coalesce(F.array_size(rule.agreeing), F.lit(0))
+    return [value.alias(rule.name), source.alias(f"{rule.name}_source"), similarity.alias(f"{rule.name}_similarity")]
+
+
+def _winning_group(rule: FieldRule) -> Column:
+    """Keys and grouping are the costly parts, so each entity gets only as much of them as it needs."""
+    if len(rule.ballot_order) > _FEW_BALLOTS:
+        return _largest_group(rule)
+    if not rule.separator:
+        return _seconded_ballots(rule)
+    has_lists = reduce(operator.or_, (rule.candidate(s).contains(rule.separator) for s in rule.ballot_order))
+    return F.when(has_lists, _largest_group(rule)).otherwise(_seconded_ballots(rule))
+
+
+def _seconded_ballots(rule: FieldRule) -> Column:
+    """The winning group among a few sources with one ballot each. A lone candidate is not even keyed."""
+
+    def seconded(ballots: Column) -> Column:
+        def has_equal(ballot: Column) -> Column:
+            others = F.array_remove(ballots["key"], ballot["key"])
+            return (ballot["key"] != "") & (F.size(others) < len(rule.ballot_order) - 1)
+
+        return F.filter(ballots, has_equal)
+
+    offers = {source: rule.candidate(source) for source in rule.ballot_order}
+    is_contested = reduce(operator.add, (offer.isNotNull().cast("int") for offer in offers.values())) > 1
+    one_each = (F.when(offer.isNotNull(), _ballot(rule, source, offer)) for source, offer in offers.items())
+    return F.when(is_contested, let(F.array(*one_each), seconded))
+
+
+def _largest_group(rule: FieldRule) -> Column:
+    """The winning group among any number of ballots."""
+
+    def largest(ballots: Column) -> Column:
+        winner = most_repeated(_cast_keys(ballots))
+        return let(winner, lambda key: F.filter(ballots, lambda ballot: ballot["key"] == key))
+
+    return let(F.concat(*(_ballots(rule, source) for source in rule.ballot_order)), largest)
+
+
+def _ballots(rule: FieldRule, source: str) -> Column:
+    """A source's ballots in written order, including those whose key is empty."""
+    candidate = rule.candidate(source)
+    values = tokens(candidate, rule.separator) if rule.separator else F.array(candidate)
+    ballots = F.transform(values, lambda value, number: _ballot(rule, source, value, number))
+    return F.when(candidate.isNotNull(), ballots).otherwise(F.array())
+
 
-    return F.filter(ballots, has_equal)
+def _ballot(rule: FieldRule, source: str, value: Column, label_number: Column | int = 0) -> Column:
+    """Ballots compare by merit and then by earliness, so the greatest of a group is the one to take."""
+    return record(
+        merit=rule.prefer(value),
+        source_earliness=F.lit(-rule.ballot_order.index(source)),
+        label_earliness=F.lit(-label_number),
+        key=rule.key(value, *(F.col(f"{source}_{field}") for field in rule.key_context)),
+        source=F.lit(source),
+        value=value,
+    )
 
 
-def _largest_group(ballots: Column) -> Column:
-    return let(most_repeated(ballots["key"]), lambda key: F.filter(ballots, lambda ballot: ballot["key"] == key))
+def _cast_keys(ballots: Column) -> Column:
+    return F.filter(ballots["key"], lambda key: key != "")

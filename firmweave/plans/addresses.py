@@ -7,9 +7,8 @@ address leads, and its gaps are filled only from sources that contradict it in n
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmweave.functions.addresses import ADDRESS_PARTS, parse_address, standard_city, standard_postcode, unit_of
+from firmweave.functions.addresses import ADDRESS_FIELDS, ADDRESS_PARTS, address_parts
 from firmweave.functions.arrays import first_greatest, let
-from firmweave.functions.text import null_if_empty, strip
 from firmweave.operators.frames import record
 from firmweave.operators.skew import use_all_cores
 from firmweave.plans.fusion import read_entities
@@ -17,28 +16,9 @@ from firmweave.plans.fusion import read_entities
 # A map directory has to get addresses right, and a website gives only a city.
 ADDRESS_TRUST_ORDER = ("listing", "social", "website")
 
-ADDRESS_FIELDS = ("address", "street_line", "zip_code", "city")
 _STREET = ADDRESS_PARTS.index("street")
 
 
-def address_parts(row: Column) -> Column:
-    """An array of the ``ADDRESS_PARTS`` of one source row, completed from its own columns.
-
-    Args:
-        row: A struct of the common fields ``address``, ``street_line``, ``zip_code`` and ``city``.
-    """
-
-    def complete(parsed: Column) -> Column:
-        own_columns = {
-            "unit": unit_of(row["street_line"]),
-            "postcode": standard_postcode(row["zip_code"]),
-            "city": standard_city(row["city"]),
-        }
-        return F.array(*(F.coalesce(parsed[i], F.lit(own_columns.get(part))) for i, part in enumerate(ADDRESS_PARTS)))
-
-    return let(parse_address(F.coalesce(null_if_empty(strip(row["address"])), row["street_line"])), complete)
-
-
 def fuse_addresses(entities: DataFrame) -> DataFrame:
     """Each entity's ``domain``, address parts and whole ``address``, with '' for what is unknown.
 

@@ -71,6 +71,25 @@ def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.selectExpr("domain", "field", *(f"{s}_value" for s in SOURCE_NAMES), "value AS chosen")
 
 
+def outvoted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that lost a vote, beside the winner: the corrections to send back to each source."""
+
+    def correction(rule: FieldRule, source: str) -> Column:
+        has_lost = (rule.similarity > 0) & ~F.array_contains(rule.agreeing["source"], source)
+        described = record(
+            field=F.lit(rule.name),
+            source=F.lit(source),
+            value=_as_text(rule, rule.candidate(source)),
+            chosen=_as_text(rule, F.col(rule.name)),
+            similarity=rule.similarity,
+        )
+        return F.when(has_lost & (F.size(rule.match_keys(source)) > 0), described)
+
+    contested = read_entities(spark, data_dir).where(source_count(SOURCE_NAMES) > 1)
+    corrections = rows_of(correction(rule, source) for rule, source in product(COMPANY_RULES, SOURCE_NAMES))
+    return vote(contested, COMPANY_RULES).select("domain", corrections).where("field IS NOT NULL")
+
+
 def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ballots of every winning group, marking the one whose spelling was taken."""
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from firmweave.functions.domains import is_valid_domain
 from firmweave.operators import voting
 from firmweave.operators.linking import link
 from firmweave.operators.voting import FieldRule, source_count, vote
@@ -17,15 +18,15 @@ FUSED_COLUMNS = ("domain", *VALUE_COLUMNS, "score")
 FUSED_SCHEMA = ", ".join(f"{column} {'int' if column == 'score' else 'string'}" for column in FUSED_COLUMNS)
 
 
-def link_on_domain(aligned: SourceTables) -> DataFrame:
+def link_on_domain(aligned: SourceTables, admit: Column | None = None) -> DataFrame:
     """Link rows that are already in common columns. Listings that share a domain each stand alone."""
     ambiguous = next((source.name for source, _ in aligned.items() if source.shares_domains), None)
-    return link({source.name: rows for source, rows in aligned.items()}, "domain", ambiguous)
+    return link({source.name: rows for source, rows in aligned.items()}, "domain", ambiguous, admit)
 
 
 def link_companies(tables: SourceTables, fields: Sequence[str] = COMPANY_FIELDS) -> DataFrame:
     """Link the rows with a valid domain, carrying only ``fields`` through the shuffle."""
-    return link_on_domain(tables.valid().aligned("domain", *fields))
+    return link_on_domain(tables.aligned("domain", *fields), admit=is_valid_domain("domain"))
 
 
 def link_stacked(records: DataFrame) -> DataFrame:

@@ -18,14 +18,6 @@ def count_rows(tables: SourceTables) -> DataFrame:
     return tables.per_source(lambda _, rows: rows.selectExpr("count(*) AS row_count"))
 
 
-def profile(tables: SourceTables) -> DataFrame:
-    """For every column of every source: its counts, extreme values, and the mean and deviation of numbers."""
-    summary = tables.per_source(lambda _, rows: profiles.summarise(rows))
-    distinct = tables.per_source(lambda _, rows: profiles.count_distinct(rows))
-    statistics = ("row_count", "non_null", "distinct_values", "min_value", "max_value", "mean", "stddev")
-    return summary.join(distinct, ["source", "column_name"]).select("source", "column_name", *statistics)
-
-
 def profile_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the rows with a valid domain, and write a few of them to ``preview/<source>``."""
     output_dir = output_dir or new_folder(spark, "profile")
@@ -37,7 +29,7 @@ def profile_sources(spark: SparkSession, data_dir: str, output_dir: str | None =
         return store(preview.coalesce(1), f"{output_dir}/preview/{source.name}")
 
     tables.run(write_preview)
-    return profile(tables)
+    return tables.per_source(lambda _, rows: profiles.describe(rows))
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

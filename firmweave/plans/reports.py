@@ -1,6 +1,6 @@
 """Rankings, look-ups and quality reports over the fused records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmweave.functions.keys import category_keys
@@ -13,6 +13,8 @@ from firmweave.plans.fusion import VALUE_COLUMNS, fused_companies
 COMPANIES_PER_SEGMENT = 10
 SAMPLE_PER_SCORE = 20
 
+_AREA = ("country", "region")
+
 
 def best_first() -> list[Column | str]:
     """The order of fused records: highest score first, then by their text, so that it is reproducible."""
@@ -26,6 +28,49 @@ def best_per_domain(fused: DataFrame) -> DataFrame:
     return chosen.selectExpr("domain", "best.record.*", "-best.rank AS score", "records")
 
 
+def kept_by_threshold(fused: DataFrame) -> DataFrame:
+    """For each ``score``, its records, and the records and domains that have this score or a higher one.
+
+    A domain is kept from its best score downwards, so it is counted once, there. Both windows run over
+    one row per score, of which there are a few dozen.
+    """
+    per_domain = fused.groupBy("domain", "score").count()
+    flagged = per_domain.withColumn("is_best", F.col("score") == F.max("score").over(Window.partitionBy("domain")))
+    per_score = flagged.groupBy("score").agg(F.sum("count").alias("records"), F.count_if("is_best").alias("domains"))
+    from_the_top = Window.orderBy(F.desc("score"))
+    records_kept = F.sum("records").over(from_the_top)
+    return per_score.select(
+        "score",
+        "records",
+        records_kept.alias("records_kept"),
+        (records_kept / F.sum("records").over(Window.partitionBy())).alias("share_kept"),
+        F.sum("domains").over(from_the_top).alias("domains_kept"),
+    )
+
+
+def quality_by_area(fused: DataFrame) -> DataFrame:
+    """Counts and the mean and median score for each region, each country and everything.
+
+    The exact median is read off a histogram of the scores, so no area's records are ever gathered.
+    """
+    area = Window.partitionBy(*_AREA)
+    reaches_half = 2 * F.sum("records").over(area.orderBy("score")) >= F.sum("records").over(area)
+    level = F.when(F.isnull("country"), "all").when(F.isnull("region"), "country").otherwise("region")
+    return (
+        _area_histograms(fused)
+        .withColumn("reaches_half", reaches_half)
+        .groupBy(*_AREA)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("domains").alias("domains"),
+            F.sum("with_phone").alias("with_phone"),
+            (F.sum(F.col("score") * F.col("records")) / F.sum("records")).alias("mean_score"),
+            F.min(F.when(F.col("reaches_half"), F.col("score"))).alias("median_score"),
+        )
+        .select(level.alias("level"), "*")
+    )
+
+
 def sort_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all fused records, best first."""
     return sort_evenly(fused_companies(spark, data_dir), best_first())
@@ -54,49 +99,34 @@ def top_companies_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many records and domains each score would keep if it were the threshold.
-
-    A domain is kept from its best score downwards, so it is counted once, there. Both windows run over
-    one row per score, of which there are a few dozen.
-    """
-    per_domain = fused_companies(spark, data_dir).groupBy("domain", "score").count()
-    flagged = per_domain.selectExpr("*", "score = max(score) OVER (PARTITION BY domain) AS is_best")
-    per_score = flagged.groupBy("score").agg(*sql("sum(count) AS records", "count_if(is_best) AS domains"))
-    return per_score.selectExpr(
-        "score",
-        "records",
-        "sum(records) OVER (ORDER BY score DESC) AS records_kept",
-        "sum(records) OVER (ORDER BY score DESC) / sum(records) OVER () AS share_kept",
-        "sum(domains) OVER (ORDER BY score DESC) AS domains_kept",
-    )
+    """Show how many records and domains each score would keep if it were the threshold."""
+    return kept_by_threshold(fused_companies(spark, data_dir))
 
 
 def quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the coverage and the scores of the fused records by region, by country and overall."""
-    places = fused_companies(spark, data_dir).withColumns({"country": fold("country"), "region": fold("region")})
-    areas = [("country", "region"), ("country",), ()]
-    per_score = (f"sum(IF(domain IS NULL, {count}, 0)) AS {count}" for count in ("records", "with_phone"))
-    # Each area gets one row per score, and one without a score that counts its domains.
-    histograms = (
-        places.groupingSets([(*area, by) for area in areas for by in ("score", "domain")], *areas[0], "score", "domain")
-        .agg(*sql("count(*) AS records", "count_if(phone <> '') AS with_phone"))
-        .groupBy(*areas[0], "score")
-        .agg(*sql("count(domain) AS domains", *per_score))
-    )
-    in_area = "PARTITION BY country, region"
-    is_upper_half = f"2 * sum(records) OVER ({in_area} ORDER BY score) >= sum(records) OVER ({in_area})"
-    measures = sql(
-        "sum(records) AS records",
-        "sum(domains) AS domains",
-        "sum(with_phone) AS with_phone",
-        "sum(score * records) / sum(records) AS mean_score",
-        "min(score) FILTER (WHERE is_upper_half) AS median_score",
-    )
-    level = "CASE WHEN country IS NULL THEN 'all' WHEN region IS NULL THEN 'country' ELSE 'region' END AS level"
-    report = histograms.withColumn("is_upper_half", F.expr(is_upper_half)).groupBy(*areas[0]).agg(*measures)
-    return report.selectExpr(level, "*")
+    return quality_by_area(fused_companies(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw twenty fused records at every score, for checking by hand whether scores reflect accuracy."""
     return sample_per_group(fused_companies(spark, data_dir), ["score"], SAMPLE_PER_SCORE)
+
+
+def _area_histograms(fused: DataFrame) -> DataFrame:
+    """For each area, a row per score with its ``records`` and ``with_phone``, and a row with its ``domains``.
+
+    Grouping by score and by domain side by side lets the fused records be computed just once.
+    """
+    groupings = [(*area, by) for area in (_AREA, _AREA[:1], ()) for by in ("score", "domain")]
+    return (
+        fused.withColumns({column: fold(column) for column in _AREA})
+        .groupingSets(groupings, *_AREA, "score", "domain")
+        .agg(*sql("count(*) AS records", "count_if(phone <> '') AS with_phone"))
+        .groupBy(*_AREA, "score")
+        .agg(
+            F.count("domain").alias("domains"),
+            F.expr("sum(IF(score IS NULL, 0, records)) AS records"),
+            F.expr("sum(IF(score IS NULL, 0, with_phone)) AS with_phone"),
+        )
+    )

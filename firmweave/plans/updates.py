@@ -1,12 +1,21 @@
 """Keep the sources and the fused records current from the change feeds, and record what changed."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import sql, union_all
+from firmweave.operators.membership import rows_with_keys, rows_without_keys
 from firmweave.operators.ranking import scan_groups
-from firmweave.operators.skew import look_up
-from firmweave.plans.fusion import COMPANY_FIELDS, FUSED_COLUMNS, FUSED_SCHEMA, fuse_entities, link_stacked, vote_and_score
+from firmweave.plans.fusion import (
+    COMPANY_FIELDS,
+    FUSED_COLUMNS,
+    FUSED_SCHEMA,
+    fuse_entities,
+    link_stacked,
+    vote_and_score,
+)
 from firmweave.sizing import is_small
 from firmweave.sources.batch_tables import KeyedTable
 from firmweave.sources.catalog import SOURCES
@@ -24,6 +33,7 @@ from firmweave.sources.tables import SourceTables
 from firmweave.workspace import new_folder, stage, stage_unless_small, store
 
 BATCHES_PER_RUN = 3
+LOOK_BACK_MICROS = timedelta(days=7) // timedelta(microseconds=1)
 
 
 class StoredFusion:
@@ -50,6 +60,12 @@ class StoredFusion:
         return self._table.read()
 
 
+def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stacked records after each key's deciding message has replaced or deleted all its rows."""
+    untouched = rows_without_keys(records, changes.select(*STACKED_KEY))
+    return untouched.unionByName(changes.where(HOLDS_RECORD).select(*records.columns))
+
+
 def compare_fused(before: DataFrame, after: DataFrame) -> DataFrame:
     """For each domain whose fused records differ between two states of the stacked records: how, and by how many."""
     states = {"before": before, "after": after}
@@ -135,9 +151,24 @@ def fused_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = stage(deciding_messages(messages, STACKED_KEY), "changes")
     touched = stage_unless_small(changes.select("domain").distinct(), "touched")
     records = stack_records(SourceTables.read(spark, data_dir), *COMPANY_FIELDS)
-    before = stage(look_up(records, touched, ["domain"], "left_semi"), "before")
-    unchanged = look_up(before, changes.select(*STACKED_KEY), STACKED_KEY, "left_anti")
-    return compare_fused(before, stage(union_all([unchanged, changes.where(HOLDS_RECORD)]), "after"))
+    before = stage(rows_with_keys(records, touched), "before")
+    return compare_fused(before, stage(apply_changes(before, changes), "after"))
+
+
+def fused_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Fuse the sources as they stood at a past time, by default a week before the latest change.
+
+    Every change made up to that time counts, even if its message was received later.
+    """
+    messages = stack_messages(read_feeds(spark, data_dir), *COMPANY_FIELDS)
+    if as_of is None:
+        (latest,) = messages.selectExpr("coalesce(max(unix_micros(changed_at)), 0)").first()
+        cutoff = F.timestamp_micros(F.lit(latest - LOOK_BACK_MICROS))
+    else:
+        cutoff = F.lit(as_of)
+    changes = stage(deciding_messages(messages.where(F.col("changed_at") <= cutoff), STACKED_KEY), "changes")
+    records = stack_records(SourceTables.read(spark, data_dir).valid(), *COMPANY_FIELDS)
+    return fuse_entities(link_stacked(stage_unless_small(apply_changes(records, changes), "records")))
 
 
 def source_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

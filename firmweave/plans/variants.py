@@ -15,17 +15,19 @@ from firmweave.plans.fusion import (
     COMPANY_FIELDS,
     FUSED_COLUMNS,
     fuse,
+    fuse_entities,
     link_on_domain,
     merge_field,
     read_entities,
     vote_and_score,
 )
+from firmweave.plans.listings import collapse_duplicates
 from firmweave.plans.rules import CITY, COMPANY_RULES, INTERNATIONAL_PHONE, NAME, PHONE, POSTCODE, STRICT_LOCATION
 from firmweave.sizing import INLINE_WORDS
 from firmweave.sources.catalog import SOURCE_NAMES, Source
 from firmweave.sources.countries import with_country
 from firmweave.sources.tables import SourceTables, read_table
-from firmweave.workspace import stage
+from firmweave.workspace import stage, stage_unless_small
 
 
 def merge_names_in_any_script(tables: SourceTables, legal_forms: DataFrame) -> DataFrame:
@@ -123,3 +125,14 @@ def split_conflicting_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuse_repaired_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue the rows whose domain is a URL, capitalised or padded, and then fuse as usual."""
     return fuse(SourceTables.read(spark, data_dir).transform(with_repaired_domain))
+
+
+def fuse_deduplicated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse repeated scrapes before fusing, so that a place scraped twice is linked rather than set aside."""
+
+    def prepare(source: Source, rows: DataFrame) -> DataFrame:
+        if not source.shares_domains:
+            return source.align(rows, "domain", *COMPANY_FIELDS)
+        return stage_unless_small(source.align(collapse_duplicates(rows), "domain", *COMPANY_FIELDS), "places")
+
+    return fuse_entities(link_on_domain(SourceTables.read(spark, data_dir).valid().transform(prepare)))

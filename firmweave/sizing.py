@@ -24,6 +24,10 @@ class Limit:
 SMALL_INPUT_BYTES = Limit("spark.firmweave.smallInputBytes", 8 * 2**20)
 # A key with fewer rows than this is never divided among tasks.
 HOT_KEY_ROWS = Limit("spark.firmweave.hotKeyRows", 20_000)
+# A table is screened by a Bloom filter before a join with keys that are this many times smaller.
+FILTER_RATIO = Limit("spark.firmweave.filterRatio", 8)
+# Such a filter has at most this many 64-bit words. It stays sharp up to about eight keys per word.
+FILTER_WORDS = Limit("spark.firmweave.filterWords", 2**21)
 # A block of candidates with more members than this is divided further before they are compared.
 CROWDED_BLOCK_ROWS = Limit("spark.firmweave.crowdedBlockRows", 48)
 # What is left of a graph after contraction is finished in one task if it has at most this many edges.

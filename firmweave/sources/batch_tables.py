@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import small_table, union_all
-from firmweave.operators.skew import look_up
-from firmweave.workspace import matching_paths
+from firmweave.operators.membership import rows_with_keys, rows_without_keys
+from firmweave.workspace import COMPLETION_MARKER, matching_paths, store
 
 
 class AppendTable:
@@ -22,12 +22,11 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write a batch's rows, replacing any earlier attempt at it, and return them as stored."""
-        rows.write.parquet(self._folder(batch), mode="overwrite")
-        return self.read_batches([batch])
+        return store(rows, self._folder(batch))
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in order, or of those ``before`` a given one."""
-        markers = matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self._folder('*')}/{COMPLETION_MARKER}")
         numbers = sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
@@ -86,17 +85,23 @@ class KeyedTable:
         snapshots, pending = self._parts(before)
         snapshot, changes = self._snapshots.read_batches(snapshots), self._changes.read_batches(pending)
         if only is not None:
-            snapshot, changes = (look_up(part, only, only.columns, "left_semi") for part in (snapshot, changes))
+            snapshot, changes = rows_with_keys(snapshot, only), rows_with_keys(changes, only)
         if not pending:
             return snapshot
         last_change = changes.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
         current = changes.where("_is_row")
         if len(pending) > 1:
-            current = look_up(current, last_change, [*self.key, "_batch"], "left_semi")
+            current = rows_with_keys(current, last_change)
         if snapshots:
-            current = union_all([current, look_up(snapshot, last_change, self.key, "left_anti")])
+            current = union_all([current, rows_without_keys(snapshot, last_change.select(*self.key))])
         return current.select(*snapshot.columns)
 
+    def read_unresolved(self, before: int | None = None) -> DataFrame:
+        """The current rows mixed with some that have been replaced. Unlike ``read``, this needs no join."""
+        snapshots, pending = self._parts(before)
+        snapshot = self._snapshots.read_batches(snapshots)
+        return snapshot.union(self._changes.read_batches(pending).where("_is_row").select(*snapshot.columns))
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches of changes since."""
         latest = self._snapshots.batches(before)[-1:]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.text import ascii_lower
 from firmweave.operators.frames import computed_once
-from firmweave.operators.skew import look_up, use_all_cores, with_group_totals
+from firmweave.operators.membership import rows_without_keys
+from firmweave.operators.skew import use_all_cores, with_group_totals
 from firmweave.sources.catalog import SOURCES, Source
 from firmweave.workspace import stage_unless_small
 
@@ -53,13 +54,13 @@ def check_headers(files: DataFrame) -> DataFrame:
 def without_repeats(files: DataFrame) -> DataFrame:
     """Of the files with equal source and content, keep the one with the lowest id.
 
-    Only digests and ids are grouped; the contents then stay where they are unless the repeats are many.
+    Only digests and ids are grouped; the contents stay where they are.
     """
     digests = files.selectExpr("file_id", "source", "sha2(content, 256) AS digest")
     digests = stage_unless_small(digests, "digests")
     copies = with_group_totals(digests, ["source", "digest"], first_id=F.min("file_id"))
     repeats = stage_unless_small(copies.where("file_id > first_id").select("file_id"), "repeats")
-    return look_up(files, repeats, ["file_id"], "left_anti")
+    return rows_without_keys(files, repeats)
 
 
 def split_records(files: DataFrame, source: Source) -> DataFrame:

@@ -20,7 +20,6 @@ DECISION_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in DECISION_COLU
 # What names a record among the stacked messages of all feeds.
 STACKED_KEY = ("source", "domain", "branch")
 
-VERSION = "struct(changed_at, update_id)"
 IS_DELETE = "change_type <=> 'delete'"
 HOLDS_RECORD = f"NOT ({IS_DELETE})"
 
@@ -74,11 +73,14 @@ def stack_messages(feeds: SourceTables, *fields: str) -> DataFrame:
     return stack_records(feeds.transform(usable_messages), *fields, keep=DECISION_COLUMNS)
 
 
-def deciding_messages(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+def deciding_messages(messages: DataFrame, key: Sequence[str], tie_break: str | None = None) -> DataFrame:
     """The latest message of each key, a delete too. Works on streams as well as tables.
 
     Each task reduces its own messages first, so a record that changes all the time is no hot key.
+
+    Args:
+        tie_break: A column whose greater value decides between copies of one message.
     """
-    others = (f"`{column}`" for column in messages.columns if column not in key)
-    latest = F.expr(f"max_by(struct({', '.join(others)}), {VERSION}) AS latest")
-    return messages.groupBy(*key).agg(latest).select(*key, "latest.*")
+    version = F.struct("changed_at", "update_id", *([tie_break] if tie_break else []))
+    others = F.struct(*(column for column in messages.columns if column not in key))
+    return messages.groupBy(*key).agg(F.max_by(others, version).alias("latest")).select(*key, "latest.*")

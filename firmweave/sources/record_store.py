@@ -1,16 +1,19 @@
 """Stored records into which the change feeds are merged, batch by batch."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.operators.frames import small_table
+from firmweave.operators.frames import small_table, union_all
 from firmweave.sources.batch_tables import AppendTable, KeyedTable
-from firmweave.sources.feeds import DECISION_COLUMNS, DECISION_SCHEMA, HOLDS_RECORD, VERSION, deciding_messages
+from firmweave.sources.feeds import DECISION_COLUMNS, DECISION_SCHEMA, HOLDS_RECORD, deciding_messages
 from firmweave.sources.tables import SourceTables
 
 INITIAL_BATCH = 0
 
+logger = logging.getLogger(__name__)
+
 
 class RecordStore:
     """The current version of each record.
@@ -30,10 +33,12 @@ class RecordStore:
 
     def merge(self, batch: int, messages: DataFrame) -> DataFrame:
         """Apply a batch of usable messages, and return those that changed a record."""
-        key, stored = self._table.key, self._table.read(before=batch)
-        known = stored.where("update_id IS NOT NULL").selectExpr(*key, f"{VERSION} AS known")
-        offered = deciding_messages(messages.select(*stored.columns), key).join(known, key, "left")
-        return self._table.replace(batch, offered.where(f"known IS NULL OR {VERSION} > known").drop("known"))
+        key, stored = self._table.key, self._table.read_unresolved(before=batch)
+        # Earlier decisions compete with the new messages, and win against replays of themselves.
+        earlier = stored.where("update_id IS NOT NULL").selectExpr(*key, *DECISION_COLUMNS, "true AS is_stored")
+        offered = messages.selectExpr(*stored.columns, "false AS is_stored")
+        decided = deciding_messages(union_all([offered, earlier]), key, tie_break="is_stored")
+        return self._table.replace(batch, decided.where("NOT is_stored").drop("is_stored"))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current records, or ``only`` those with given values in some key columns."""
@@ -79,3 +84,4 @@ class FeedProgress:
 
     def _record(self, batch: int, received_micros: int | None) -> None:
         self._log.append(batch, small_table(self._log.spark, [(received_micros,)], self._log.schema))
+        logger.info("Recorded batch %d as done in %s.", batch, self._log.path)

@@ -1,5 +1,6 @@
 """Run a stream into tables that are written batch by batch."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def run_stream(
     stream: DataFrame, write_batch: Callable[[int, DataFrame], object], output_dir: str, every: str | None
@@ -21,10 +24,15 @@ def run_stream(
     After a stop, Spark repeats the unfinished batch with the same number and the same rows, so a
     ``write_batch`` that overwrites its earlier attempt stores every row exactly once.
     """
+
+    def write(rows: DataFrame, batch: int) -> None:
+        write_batch(batch, rows)
+        logger.info("Stored micro-batch %d in %s.", batch, output_dir)
+
     settings = stream.sparkSession.conf
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch: write_batch(batch, rows))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**{"processingTime": every} if every else {"availableNow": True})
     )

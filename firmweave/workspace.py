@@ -16,6 +16,10 @@ from firmweave.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table counts as complete once this file is in its folder. Some clusters are set not to write it.
+COMPLETION_MARKER = "_SUCCESS"
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 Result = TypeVar("Result")
 
 
@@ -45,13 +49,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.option(_WRITE_MARKER, True).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
     """The Parquet table at ``path``, computed and stored first unless an earlier run completed it."""
-    return spark.read.parquet(path) if matching_paths(spark, f"{path}/_SUCCESS") else store(compute(), path)
+    is_complete = matching_paths(spark, f"{path}/{COMPLETION_MARKER}")
+    return spark.read.parquet(path) if is_complete else store(compute(), path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

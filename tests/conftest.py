@@ -12,6 +12,8 @@ from tests.tables import write_tables
 LARGE_DATA_SETTINGS = {
     sizing.SMALL_INPUT_BYTES.setting: 0,
     sizing.HOT_KEY_ROWS.setting: 2,
+    sizing.FILTER_RATIO.setting: 0,
+    sizing.FILTER_WORDS.setting: 3,
     sizing.CROWDED_BLOCK_ROWS.setting: 2,
     sizing.LAST_EDGES.setting: 0,
     sizing.INLINE_WORDS.setting: 0,
