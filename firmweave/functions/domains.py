@@ -21,6 +21,8 @@ _WHOLE_DOMAIN = rf"\A(?:(?=[^.]*+[.][^.]*+[.]){LABEL})*+(?:{LABEL})?{ENDING}\z"
 _WORD = f"[{string.ascii_lowercase}{string.digits}]+"
 _PLAIN_DOMAIN = rf"\A{_WORD}(?:[.-]{_WORD})*\z"
 _LONGEST_PLAIN_DOMAIN = 61
+# Likewise, most values plainly need no repair.
+_PLAIN_HOST = rf"\A(?!www[.])[{string.ascii_lowercase}{string.digits}.-]*+(?<![.])\z"
 
 
 @cache
@@ -35,4 +37,5 @@ def repair_domain(domain: Column) -> Column:
     """The bare host of a padded, capitalised or URL-shaped value; values without one stay as they are."""
     compact = ascii_lower(F.regexp_replace(domain, r"[\x00-\x20]+", ""))
     host = F.rtrim(F.regexp_extract(compact, r"\A(?:https?://)?(?:www[.])?([^/?#:]*)", 1), F.lit("."))
-    return F.when(host.contains("."), host).otherwise(domain)
+    is_bare = domain.rlike(_PLAIN_HOST)
+    return F.when(~is_bare & host.contains("."), host).otherwise(domain)

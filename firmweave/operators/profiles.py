@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmweave.functions.text import shape
@@ -14,8 +14,6 @@ _NUMBER = r"\A[\x00-\x20]*+[+-]?(?:\d++(?:[.]\d*+)?|[.]\d++)(?:[eE][+-]?\d++)?[\
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Quantiles are right to within one part in this many of the rows.
-_QUANTILE_ACCURACY = 2_000
 
 
 def summarise(table: DataFrame) -> DataFrame:
@@ -61,12 +59,12 @@ def describe(table: DataFrame) -> DataFrame:
             )
         )
     )
-    in_column = "OVER (PARTITION BY column_number)"
+    column = Window.partitionBy("column_number")
     squares = "sum(numbers * (variance + pow(own_mean - mean, 2)))"
-    # An empty stratum for each column keeps the columns of an empty table in the report.
     return (
         union_all([strata, _column_numbers(table)])
-        .selectExpr("*", f"sum(numbers * own_mean) {in_column} / sum(numbers) {in_column} AS mean")
+        .withColumn("weight", F.col("numbers") / F.sum("numbers").over(column))
+        .withColumn("mean", F.sum(F.col("weight") * F.col("own_mean")).over(column))
         .groupBy("column_number")
         .agg(
             _column_name(table),
@@ -105,16 +103,20 @@ def estimate_distinct(table: DataFrame) -> DataFrame:
     return _per_column(table, table.columns, statistics)
 
 
-def estimate_lengths(table: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Approximate percentiles of each column's value lengths, such as ``p50``, and the exact ``max_length``."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+def length_percentiles(table: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of each column's value lengths, such as ``p50``, and the ``max_length``.
 
-    def statistics(column: str) -> dict[str, str]:
-        quantiles = f"percentile_approx(length(`{column}`), array({shares}), {_QUANTILE_ACCURACY})"
-        percentiles = {f"p{percent}": f"{quantiles}[{i}]" for i, percent in enumerate(percents)}
-        return percentiles | {"max_length": f"max(length(`{column}`))"}
-
-    return _per_column(table, table.columns, statistics)
+    Lengths are small whole numbers, so their histogram is as compact as a quantile sketch, and exact too.
+    """
+    lengths = _cells(table).select("column_number", F.length("value").alias("length")).dropna()
+    histogram = union_all([lengths.groupBy("column_number", "length").count(), _column_numbers(table)])
+    column = Window.partitionBy("column_number")
+    cumulative = histogram.withColumns(
+        {"so_far": F.sum("count").over(column.orderBy("length")), "total": F.sum("count").over(column)}
+    )
+    percentiles = (f"min(length) FILTER (WHERE 100 * so_far >= {p} * total) AS p{p}" for p in percents)
+    measures = sql(*percentiles, "max(length) AS max_length")
+    return cumulative.groupBy("column_number").agg(_column_name(table), *measures).drop("column_number")
 
 
 def count_values(table: DataFrame) -> DataFrame:
@@ -154,6 +156,7 @@ def _count_cells(cells: DataFrame) -> DataFrame:
 
 
 def _column_numbers(table: DataFrame) -> DataFrame:
+    """One row per column, which keeps a column without values in a report."""
     return table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr("int(id) AS column_number")
 
 

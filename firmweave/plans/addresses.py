@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.functions.addresses import ADDRESS_FIELDS, ADDRESS_PARTS, address_parts
-from firmweave.functions.arrays import first_greatest, let
+from firmweave.functions.arrays import first_greatest
 from firmweave.operators.frames import record
 from firmweave.operators.skew import use_all_cores
 from firmweave.plans.fusion import read_entities

@@ -11,7 +11,7 @@ from firmweave.operators.ranking import top_per_group
 from firmweave.operators.skew import look_up
 from firmweave.plans.fusion import fuse_entities, link_companies
 from firmweave.sources.tables import SourceTables
-from firmweave.workspace import stage, stage_unless_small
+from firmweave.workspace import concurrently, stage, stage_unless_small
 
 # A number held by more domains than this is a switchboard or a placeholder, and connects nothing.
 MAX_DOMAINS_PER_PHONE = 10
@@ -69,5 +69,11 @@ def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one master record per business from the fused records of all its domains."""
     tables = SourceTables.read(spark, data_dir)
-    records = stage_unless_small(fuse_entities(link_companies(tables).where("NOT set_aside")), "fused")
-    return golden_records(with_cluster(records, connected_domains(phones_held(tables))))
+
+    def fuse_linked() -> DataFrame:
+        return stage_unless_small(fuse_entities(link_companies(tables).where("NOT set_aside")), "fused")
+
+    def connect() -> DataFrame:
+        return connected_domains(phones_held(tables))
+
+    return golden_records(with_cluster(*concurrently(spark, [fuse_linked, connect])))

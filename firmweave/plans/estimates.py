@@ -1,4 +1,4 @@
-"""Profiles from sketches. No rows are shuffled, so they suit routine use on very large inputs."""
+"""Profiles from sketches and histograms. No rows are shuffled, so they suit routine use on very large inputs."""
 
 from itertools import combinations, product
 
@@ -38,8 +38,8 @@ def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and extreme value lengths of every column, to expose stuffed or shifted fields."""
-    return SourceTables.read(spark, data_dir).per_source(lambda _, rows: profiles.estimate_lengths(rows))
+    """Find the typical and extreme value lengths of every column, to expose stuffed or shifted fields."""
+    return SourceTables.read(spark, data_dir).per_source(lambda _, rows: profiles.length_percentiles(rows))
 
 
 def approx_heavy_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,9 @@ def link_companies(tables: SourceTables, fields: Sequence[str] = COMPANY_FIELDS)
     return link_on_domain(tables.aligned("domain", *fields), admit=is_valid_domain("domain"))
 
 
-def link_stacked(records: DataFrame) -> DataFrame:
-    """Link valid rows that lie in one table, with their ``source`` and the fused fields."""
-    return link_on_domain(SourceTables.unstack(records.select("source", "domain", *COMPANY_FIELDS)))
+def link_stacked(records: DataFrame, *carried: str) -> DataFrame:
+    """Link valid rows that lie in one table, with their ``source``, the fused fields and any ``carried`` columns."""
+    return link_on_domain(SourceTables.unstack(records.select("source", "domain", *COMPANY_FIELDS, *carried)))
 
 
 def vote_and_score(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:

@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 from firmweave.operators.frames import sql, union_all
 from firmweave.operators.membership import rows_with_keys, rows_without_keys
 from firmweave.operators.ranking import scan_groups
-from firmweave.plans.fusion import (
-    COMPANY_FIELDS,
-    FUSED_COLUMNS,
-    FUSED_SCHEMA,
-    fuse_entities,
-    link_stacked,
-    vote_and_score,
-)
-from firmweave.sizing import is_small
-from firmweave.sources.batch_tables import KeyedTable
+from firmweave.plans.fusion import COMPANY_FIELDS, FUSED_COLUMNS, fuse_entities, link_stacked, vote_and_score
+from firmweave.plans.stored_fusion import StoredFusion
 from firmweave.sources.catalog import SOURCES
 from firmweave.sources.feeds import (
     HOLDS_RECORD,
@@ -28,7 +20,7 @@ from firmweave.sources.feeds import (
     stack_records,
     usable_messages,
 )
-from firmweave.sources.record_store import INITIAL_BATCH, FeedProgress, RecordStore
+from firmweave.sources.record_store import FeedProgress, RecordStore
 from firmweave.sources.tables import SourceTables
 from firmweave.workspace import new_folder, stage, stage_unless_small, store
 
@@ -36,30 +28,6 @@ BATCHES_PER_RUN = 3
 LOOK_BACK_MICROS = timedelta(days=7) // timedelta(microseconds=1)
 
 
-class StoredFusion:
-    """The table ``fused``, in which a batch replaces all records of the domains that it touches."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._table = KeyedTable(spark, f"{folder}/fused", FUSED_SCHEMA, ["domain"])
-
-    def load(self, records: DataFrame) -> None:
-        """Fuse the stacked source records as they are before any change."""
-        self._table.load(INITIAL_BATCH, fuse_entities(link_stacked(records)))
-
-    def revise(self, batch: int, changes: DataFrame, records: RecordStore | KeyedTable) -> None:
-        """Fuse afresh the domains of ``changes``, which have already been applied to the stacked ``records``."""
-        touched = changes.select("domain").distinct()
-        if not is_small(touched):
-            touched = store(touched, f"{self._folder}/last_touched")
-        affected = store(records.read(only=touched).where(HOLDS_RECORD), f"{self._folder}/last_affected")
-        self._table.replace(batch, fuse_entities(link_stacked(affected)), touched)
-
-    def read(self) -> DataFrame:
-        """The fused records after the last complete batch."""
-        return self._table.read()
-
-
 def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     """The stacked records after each key's deciding message has replaced or deleted all its rows."""
     untouched = rows_without_keys(records, changes.select(*STACKED_KEY))
@@ -126,7 +94,7 @@ def apply_source_updates(
 def incremental_fusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES_PER_RUN
 ) -> DataFrame:
-    """Keep the table ``fused`` current by fusing again only the domains that each batch of changes touches.
+    """Keep the table ``fused`` current by fusing again only what each batch of changes can have altered.
 
     A later run on the same ``output_dir`` goes on where this one stopped.
     """

@@ -40,9 +40,9 @@ class RecordStore:
         decided = deciding_messages(union_all([offered, earlier]), key, tie_break="is_stored")
         return self._table.replace(batch, decided.where("NOT is_stored").drop("is_stored"))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current records, or ``only`` those with given values in some key columns."""
-        return self._table.read(only=only).where(HOLDS_RECORD)
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The records as they are now or were ``before`` a batch; all, or ``only`` those with given key values."""
+        return self._table.read(before, only).where(HOLDS_RECORD)
 
 
 class FeedProgress:

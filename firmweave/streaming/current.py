@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.plans.fusion import COMPANY_FIELDS
-from firmweave.plans.updates import StoredFusion
+from firmweave.plans.stored_fusion import StoredFusion
 from firmweave.sources.batch_tables import KeyedTable
 from firmweave.sources.catalog import LISTING
 from firmweave.sources.feeds import (

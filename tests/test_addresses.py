@@ -18,7 +18,8 @@ def test_addresses_are_completed_but_never_mixed(spark, tables):
         ],
         social=[
             {"domain": "agreed.test", "address": "12 mill street, elm, 00123, northland"},
-            *({"domain": f"{name}.test", "address": OAK} for name in ("completed", "conflict", "outvoted", "street-first")),
+            *({"domain": f"{name}.test", "address": OAK} for name in ("completed", "conflict", "outvoted")),
+            {"domain": "street-first.test", "address": OAK},
             {"domain": "columns.test", "city": "ELM ", "zip_code": "a1k 2r3"},
             {"domain": "nothing.test", "address": ""},
         ],

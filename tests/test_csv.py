@@ -21,7 +21,8 @@ from tests.tables import bag, csv_text, delivery
 @pytest.fixture
 def exports(tmp_path: Path) -> list[str]:
     social = [{"domain": "a.test", "name": ' Acme "One" ', "description": "two\nlines", "phone": "007"}]
-    listing = [{"domain": "a.test", "name": "Acme, One"}, *[{"domain": "b.test", "name": "Branch"}] * 2, {"domain": "B"}]
+    branch = {"domain": "b.test", "name": "Branch"}
+    listing = [{"domain": "a.test", "name": "Acme, One"}, branch, branch, {"domain": "B"}]
     website = [{"root_domain": "c.test", "legal_name": "", "site_name": "Sea, Side", "phone": "01"}]
     texts = [
         csv_text(SOCIAL, social),
@@ -93,7 +94,8 @@ def test_deliveries_read_back_exactly(spark, tables, source):
         rows = [{c: "".join(chance.choices(pieces, k=chance.randrange(4))) for c in source.columns} for _ in range(20)]
         rows[0]["phone"] = 'very "long", ' * 20_000
         header = chance.sample([*source.columns, "extra"], len(source.columns) + 1)
-        files.append(delivery(file_id, source.name, csv_text(source, rows, header, chance.choice(["\n", "\r\n", "\n\n"]))))
+        line_end = chance.choice(["\n", "\r\n", "\n\n"])
+        files.append(delivery(file_id, source.name, csv_text(source, rows, header, line_end)))
         expected.update((file_id, *(row[column] or None for column in source.columns)) for row in rows)
     assert bag(read_records(read_table(spark, tables(export_files=files), DELIVERIES), source)) == expected
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmweave.functions import domains, keys, text
 from firmweave.functions.addresses import parse_address
-from firmweave.functions.similarity import containment, jaccard, trigrams
+from firmweave.functions.similarity import containment, edit_similarity, jaccard, trigrams
 from firmweave.operators.frames import small_table
 
 
@@ -53,8 +53,9 @@ def test_domain_with_very_many_labels(spark):
 
 def test_repair_domain(spark):
     repaired = [" Shop.EXAMPLE\t", "HTTPS://www.shop.example:80/a?b#c", "sh op.example..", "www.shop.example"]
-    kept = ["n/a", "www.localhost", "NONE", "", None, "ftp://shop.example", "\N{KELVIN SIGN}iosk.example"]
-    assert_maps(spark, domains.repair_domain, dict.fromkeys(repaired, "shop.example") | {value: value for value in kept})
+    kept = ["a.test", "n/a", "www.localhost", "NONE", "", None, "ftp://shop.example", "\N{KELVIN SIGN}iosk.example"]
+    assert_maps(spark, domains.repair_domain, dict.fromkeys(repaired, "shop.example"))
+    assert_maps(spark, domains.repair_domain, {value: value for value in kept})
 
 
 def test_name_words(spark):
@@ -98,6 +99,11 @@ def test_words_are_normalised_like_python_does_it(spark):
     assert evaluate(spark, text.words, values) == [list(filter(None, own)) for own in cleaned]
 
 
+def test_words_without_accents(spark):
+    cases = {"Café CAFE\u0301 ｃａｆé": ["cafe"] * 3, "Über-Straße": ["uberstraße"], None: None}
+    assert_maps(spark, lambda value: text.words(value, keep_accents=False), cases)
+
+
 def test_shape(spark):
     assert_maps(spark, text.shape, {"+1 (555) é-Ab": "+9 (999) é-aa", "": "", "５": "５"})
 
@@ -114,6 +120,11 @@ def test_set_similarities(spark):
     assert_maps(spark, against_abc(containment), {"a d": 0.5, "": None, None: None})
 
 
+def test_edit_similarity(spark):
+    cases = {"acme": 1.0, "ac🙂e": 0.75, "acmeacme": 0.5, "": None, None: None}
+    assert_maps(spark, lambda value: edit_similarity(value, F.lit("acme")), cases)
+
+
 @pytest.mark.parametrize(
     ("address", "parts"),
     [

@@ -12,6 +12,8 @@ from firmweave.learning.entity_resolution import learned_entity_resolution
 from firmweave.learning.logistic import LogisticModel
 from firmweave.learning.match_weights import FIELDS, unsupervised_match_weights
 from firmweave.learning.pair_matcher import learned_pair_matcher
+from firmweave.learning.source_trust import fuse_by_learned_trust
+from firmweave.plans.fusion import fused_companies
 from firmweave.sources.catalog import SOURCE_NAMES
 from tests.tables import bag
 
@@ -94,11 +96,24 @@ def test_fitted_match_weights_are_stored(spark, sample_dir, tmp_path):
     assert all(0 < row.u < row.m < 1 and 0.2 < row.match_share < 0.6 for row in weights)
 
 
+def test_conflicts_go_to_the_source_that_proved_reliable(spark, tables):
+    domains = [f"firm{number}.test" for number in range(5)]
+    data_dir = tables(
+        social=[{"domain": domain, "name": "Wrong"} for domain in [*domains, "open.test"]],
+        listing=[{"domain": domain, "name": "Right"} for domain in domains],
+        website=[{"root_domain": domain, "site_name": "Right"} for domain in [*domains, "open.test"]],
+    )
+    assert bag(fused_companies(spark, data_dir), "name") == {("Right",): 5, ("Wrong",): 1}
+    assert bag(fuse_by_learned_trust(spark, data_dir), "name") == {("Right",): 6}
+
+
 def test_places_are_resolved_whatever_their_domains(any_spark, sample, tables):
     # The companies, addresses and numbers are made up.
     mill, oak, elm = (f"{n} {s} St, 0012{n} {s}ton, Northland" for n, s in enumerate(["Mill", "Oak", "Elm"], 1))
     bakery = {"name": "Quorvex Bakery", "phone": "+280 555 010101", "address": mill}
     chain = {"name": "Zandor Tyres", "phone": "+280 555 020202", "domain": "zandor.test"}
+    page = bakery | {"name": "Quorvex Bakery Ltd", "domain": "quorvex.test", "categories": "Cakes|bread"}
+    site = {"site_name": "quorvéx bakery | fresh daily", "phone": "0555 010101", "main_city": "millton"}
     data_dir = tables(
         pair_reviews=sample("pair_reviews"),
         listing=[
@@ -107,8 +122,8 @@ def test_places_are_resolved_whatever_their_domains(any_spark, sample, tables):
             chain | {"address": oak},
             chain | {"address": elm},
         ],
-        social=[bakery | {"name": "Quorvex Bakery Ltd", "domain": "quorvex.test", "categories": "Cakes|bread"}, chain, {}],
-        website=[{"site_name": "quorvex bakery", "phone": "0555 010101", "main_city": "millton", "root_domain": "quorvex.test"}],
+        social=[page, chain, {}],
+        website=[site | {"root_domain": "quorvex.test"}],
     )
     places = learned_entity_resolution(any_spark, data_dir).collect()
     assert sorted((place.name.lower()[:7], place.row_count, place.sources) for place in places) == [
@@ -119,7 +134,8 @@ def test_places_are_resolved_whatever_their_domains(any_spark, sample, tables):
         ("zandor ", 2, 2),
     ]
     fused = max(places, key=lambda place: place.row_count)
-    assert (fused.domain, fused.category.lower(), fused.address, fused.city) == ("quorvex.test", "bread", mill, "Millton")
+    assert (fused.domain, fused.category.lower()) == ("quorvex.test", "bread")
+    assert (fused.address, fused.city) == (mill, "Millton")
 
 
 def test_resolved_places_agree_with_the_domains_that_were_not_shown(spark, sample_dir, sample, tmp_path):

@@ -66,8 +66,8 @@ def test_look_up_equals_a_plain_join(any_spark, how):
 
 
 def test_balanced_join_equals_a_plain_join(any_spark):
-    left = small_table(any_spark, [(k, n) for k, count in ((1, 50), (2, 3), (3, 20)) for n in range(count)], "k int, a int")
-    right = small_table(any_spark, [(k, 0) for k, count in ((1, 2), (2, 50), (3, 20)) for _ in range(count)], "k int, b int")
+    left = small_table(any_spark, enumerate([1] * 50 + [2] * 3 + [3] * 20), "a int, k int")
+    right = small_table(any_spark, [(1, 0)] * 2 + [(2, 0)] * 50 + [(3, 0)] * 20, "k int, b int")
     assert bag(balanced_join(left, right, ["k"])) == bag(left.join(right, "k"))
 
 

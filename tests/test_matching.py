@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from firmweave import sizing
-from firmweave.operators.blocking import divide_blocks
+from firmweave.operators.blocking import divide_blocks, pairs_by_agreement
 from firmweave.operators.components import connected_components
 from firmweave.operators.edit_join import edit_distance_join
 from firmweave.operators.frames import small_table
@@ -77,12 +77,37 @@ def test_near_duplicate_names_on_the_sample(spark, sample_dir):
 
 
 def test_only_small_blocks_are_paired(large_spark):
-    members = small_table(large_spark, [(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "c"), (6, "c")], "id int, block string")
+    members = small_table(large_spark, enumerate("abbccc", 1), "id int, block string")
     pairs, crowded = divide_blocks(members)
     assert bag(pairs, "a.id", "b.id") == {(2, 3): 1}
     assert sorted(crowded.collect()) == [(4, "c", 4), (5, "c", 4), (6, "c", 4)]
 
 
+def test_no_agreement_goes_unheard(any_spark):
+    chance, keys = random.Random(0), ("brand", "phone", "building", "city")
+    records = [[chance.choice([None, 0, 0, chance.randrange(12)]) for _ in keys] for _ in range(250)]
+    table = small_table(any_spark, [(n, *own) for n, own in enumerate(records)], f"id int, {' int, '.join(keys)} int")
+    grounds = [{"brand"}, {"building", "city"}]
+    proposed = bag(pairs_by_agreement(table, grounds, veto="building"))
+    partners = defaultdict(set)
+    for a, b in proposed:
+        partners[a] |= {a, b}
+        partners[b] |= {a, b}
+
+    def agreement(a: int, b: int) -> set[str]:
+        return {key for key, x, y in zip(keys, records[a], records[b]) if x is not None and x == y}
+
+    def is_due(a: int, b: int) -> bool:
+        buildings = {records[number][keys.index("building")] for number in (a, b)} - {None}
+        return len(buildings) < 2 and any(ground <= agreement(a, b) for ground in grounds)
+
+    due = [pair for pair in combinations(range(len(records)), 2) if is_due(*pair)]
+    for a, b in due:
+        assert any(agreement(a, b) <= agreement(a, third) for third in partners[a] & partners[b])
+    assert set(proposed.values()) == {1}
+    assert len(proposed) < len(due)
+
+
 def components_by_hand(edges: list[tuple[str, str]]) -> Counter:
     groups = defaultdict(set)
     for a, b in edges:

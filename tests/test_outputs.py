@@ -22,7 +22,8 @@ def test_every_row_is_accepted_or_quarantined(spark, sample_dir, tables, tmp_pat
     quarantine_invalid_domains(spark, tables(social=[{"domain": "old.test"}, {}]), str(tmp_path))
     quarantine_invalid_domains(spark, sample_dir, str(tmp_path))
     for source, rows in SourceTables.read(spark, sample_dir).items():
-        accepted, rejected = (spark.read.parquet(f"{tmp_path}/{kind}/{source.name}") for kind in ("accepted", "quarantined"))
+        accepted = spark.read.parquet(f"{tmp_path}/accepted/{source.name}")
+        rejected = spark.read.parquet(f"{tmp_path}/quarantined/{source.name}")
         assert bag(accepted) + bag(rejected.drop("reason")) == bag(rows)
         assert set(bag(rejected, "reason")) == {("missing",), ("malformed",)}
 

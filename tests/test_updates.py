@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from firmweave import sizing
+from firmweave.cli import main
 from firmweave.definitions import definition
 from firmweave.jobs import accepts, all_jobs
 from firmweave.operators.frames import small_table
@@ -104,6 +105,19 @@ def test_a_domain_is_unlinked_and_linked_again_without_touching_others(spark, ta
     assert set(bag(spark.read.parquet(f"{tmp_path}/fused/changes"), "domain")) == {("a.test",)}
 
 
+def test_a_change_on_a_platform_rewrites_only_that_tenant(any_spark, tables, tmp_path):
+    tenants = [{"domain": "platform.test", "address": str(n // 3), "name": f"Tenant {n // 3}"} for n in range(90)]
+    data_dir = tables(
+        listing=[*tenants, {"domain": "platform.test"}],
+        social=[{"domain": "platform.test", "name": "Platform"}],
+        listing_updates=[message(1, 0, domain="platform.test", address="7", name="Renamed")],
+    )
+    fused = incremental_fusion(any_spark, data_dir, str(tmp_path))
+    assert_same_table(fused, run_sql(definition("incremental_fusion"), data_dir))
+    rewritten = any_spark.read.parquet(f"{tmp_path}/fused/changes").where("name IS NOT NULL")
+    assert bag(rewritten, "name") == {("Renamed",): 1, ("Platform",): 1}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_streams_resume_after_a_stop(spark, tables, tmp_path: Path, monkeypatch, name):
     rows, job = awkward_rows(seed=5), all_jobs()[name]
@@ -122,10 +136,27 @@ def test_streams_resume_after_a_stop(spark, tables, tmp_path: Path, monkeypatch,
     assert session.streams.active == []
 
 
+@pytest.mark.parametrize(
+    ("as_of", "names"),
+    [("2025-02-01", ["First"]), ("2025-03-01T01:00", ["Second"]), ("2025-03-01T01:00-01:00", [])],
+)
+def test_fusing_a_past_state_counts_late_messages(spark, tables, tmp_path, as_of, names):
+    data_dir = tables(
+        social=[{"domain": "a.test", "name": "First"}],
+        social_updates=[
+            message(1, 1, delay=500, domain="a.test", name="Second"),
+            message(2, 2, "delete", domain="a.test"),
+        ],
+    )
+    main(["run", "fused_as_of", f"--data={data_dir}", f"--output={tmp_path}", f"--as-of={as_of}"])
+    assert [row.name for row in spark.read.parquet(f"{tmp_path}/result").collect()] == names
+
+
 def test_only_a_newer_upsert_undoes_a_delete(spark, tables, tmp_path):
     def names_after(update_id: int, hour: int, change_type: str) -> list[str]:
         change = message(update_id, hour, change_type, domain="a.test", address="1", name=f"version {update_id}")
-        return [row.name for row in stream_latest_records(spark, tables(listing_updates=[change]), str(tmp_path)).collect()]
+        current = stream_latest_records(spark, tables(listing_updates=[change]), str(tmp_path))
+        return [row.name for row in current.collect()]
 
     assert names_after(5, 10, "delete") == []
     assert names_after(4, 10, "upsert") == []

@@ -101,6 +101,7 @@ def test_any_number_of_sources(spark, source_count, separator):
 def test_stuffed_category_is_read_to_its_end(spark):
     stuffed = "|".join(f"label {number}" for number in range(100_000))
     assert outcomes(spark, CATEGORY, [(stuffed, "LABEL 99999", None)], SOURCE_NAMES) == [("label 99999", 2, 2)]
+    assert outcomes(spark, CATEGORY, [(stuffed, stuffed, "LABEL 99999")], SOURCE_NAMES) == [("label 99999", 3, 3)]
 
 
 def test_scores(any_spark, tables):
@@ -117,7 +118,7 @@ def test_scores(any_spark, tables):
         listing=[{"domain": domain, **listing} for domain in ("sl.test", "slw.test", "lw.test", "all.test")],
         website=[
             {"root_domain": "slw.test", "legal_name": "Bright Spark Ltd", "site_name": "Home", **site},
-            *({"root_domain": domain, "site_name": "bright spark", **site} for domain in ("w.test", "lw.test", "all.test")),
+            *({"root_domain": f"{name}.test", "site_name": "bright spark", **site} for name in ("w", "lw", "all")),
         ],
     )
     assert sorted(bag(fused_companies(any_spark, data_dir), "score", "domain", "name", "category", "phone")) == [
