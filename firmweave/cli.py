@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from firmweave.errors import FirmweaveError
 from firmweave.jobs import accepts, all_jobs, summary
 from firmweave.plans.publishing import fuse_exports
-from firmweave.sources.catalog import SOURCE_NAMES, MissingColumnsError
+from firmweave.sources.catalog import SOURCE_NAMES
 from firmweave.workspace import store
 
 # The options of "run" that only some jobs take, each with the kind of job that does.
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("firmweave").setLevel(logging.INFO)
     try:
         options.command(options)
-    except MissingColumnsError as error:
+    except FirmweaveError as error:
         parser.exit(1, f"{error}\n")
 
 

@@ -1,12 +1,12 @@
 """Learn to tell a company chain from a hosting platform by how alike the listings on its domain are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.functions.keys import multilingual_name_words, phone_key
 from firmweave.functions.text import fold
 from firmweave.learning.logistic import DECISION_THRESHOLD, LogisticModel, balanced_accuracy
-from firmweave.operators.frames import named, sql
+from firmweave.operators.frames import sql
 from firmweave.operators.skew import use_all_cores
 from firmweave.sources.catalog import LISTING
 from firmweave.sources.tables import read_source, read_table, with_valid_domain
@@ -16,15 +16,7 @@ _PENALTY = 0.01
 # A shorter word turns up inside unrelated domains by chance.
 _BRAND_LENGTH = 4
 
-# What a listing may have in common with others, each as SQL for an array of values.
-_TRAITS = {
-    "listings": "array('any')",
-    "brand": f"array(IF(exists(words, word -> length(word) >= {_BRAND_LENGTH} AND contains(domain, word)), 'own', ''))",
-    "name": "array(array_join(words, ' '))",
-    "category": "array(category)",
-    "phone": "array(phone)",
-    "word": "coalesce(words, array())",
-}
+# The order of a domain's size, how often its names spell it, and how often its listings are alike in each trait.
 _FEATURES = (
     "round(ln(listings))",
     "round(brand / listings, 1)",
@@ -35,14 +27,14 @@ _FEATURES = (
 def domain_traits(listings: DataFrame) -> DataFrame:
     """For each shared domain, its ``listings`` and how many of them have the commonest value of each trait."""
     rows = use_all_cores(with_valid_domain(LISTING, listings).select("domain", "name", "category", "phone"))
-    cleaned = named(words=multilingual_name_words(F.col("name")), category=fold("category"), phone=phone_key("phone"))
+    traits = _traits()
     values = (
-        rows.select("domain", *cleaned)
-        .selectExpr("domain", f"posexplode(array({', '.join(_TRAITS.values())})) AS (trait, values)")
-        .selectExpr("domain", "trait", "explode(values) AS value")
+        rows.withColumn("words", multilingual_name_words(F.col("name")))
+        .select("domain", F.posexplode(F.array(*traits.values())).alias("trait", "values"))
+        .select("domain", "trait", F.explode("values").alias("value"))
         .where("value <> ''")
     )
-    commonest = sql(*(f"max(IF(trait = {i}, count, 0)) AS {trait}" for i, trait in enumerate(_TRAITS)))
+    commonest = sql(*(f"max(IF(trait = {number}, count, 0)) AS {trait}" for number, trait in enumerate(traits)))
     return values.groupBy(*values.columns).count().groupBy("domain").agg(*commonest).where("listings > 1")
 
 
@@ -61,3 +53,16 @@ def learned_domain_kind(spark: SparkSession, data_dir: str, output_dir: str | No
     judged = classified.join(reviews.where("holdout"), "domain")
     store(balanced_accuracy(judged, "kind = 'chain'", "predicted_kind = 'chain'"), f"{output_dir}/quality")
     return classified
+
+
+def _traits() -> dict[str, Column]:
+    """What a listing with the name ``words`` may have in common with others, each as an array of values."""
+    spells_domain = F.exists("words", lambda word: (F.length(word) >= _BRAND_LENGTH) & F.contains("domain", word))
+    return {
+        "listings": F.array(F.lit("any")),
+        "brand": F.array(F.when(spells_domain, "own")),
+        "name": F.array(F.array_join("words", " ")),
+        "category": F.array(fold("category")),
+        "phone": F.array(phone_key("phone")),
+        "word": F.col("words"),
+    }

@@ -36,22 +36,7 @@ class NaiveBayesModel:
     def fit(cls, examples: DataFrame, path: str) -> NaiveBayesModel:
         """Count examples with a ``label`` and an array of distinct ``features``, storing the model at ``path``."""
         counts = stage(_explode_features(examples, "label").groupBy("feature", "label").count(), "feature-counts")
-        labels = with_group_totals(counts.where(f"feature = {_ALWAYS}"), ["feature"], total=F.sum("count"))
-        shares = stage_unless_small(labels.selectExpr("label", "count / total AS share"), "label-shares")
-        totalled = with_group_totals(
-            look_up(counts, shares, ["label"]),
-            ["feature"],
-            total=F.sum("count"),
-            information=F.expr("sum(count * ln(count / share))"),
-            likeliest=F.expr("min(struct(-count, label))"),
-        )
-        is_telling = f"information / total - ln(total) >= {_MIN_DIVERGENCE}"
-        is_default = f"feature = {_ALWAYS} AND label = likeliest.label"
-        weight = f"bigint({_UNITS_PER_NAT} * ln(1 + count / ({_SMOOTHING} * share)))"
-        weights = totalled.where(f"{is_telling} OR {is_default}").selectExpr(
-            "feature", "label", "share", f"IF(feature = {_ALWAYS}, 0, {weight}) AS weight"
-        )
-        return cls(store(weights, path))
+        return cls(store(_telling_weights(look_up(counts, _label_shares(counts), ["label"])), path))
 
     def predict(self, items: DataFrame) -> DataFrame:
         """The likeliest ``label`` and its ``confidence`` for each distinct ``id`` with an array of ``features``.
@@ -71,3 +56,26 @@ class NaiveBayesModel:
 
 def _explode_features(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(column, f"explode(array_union(array({_ALWAYS}), features)) AS feature")
+
+
+def _label_shares(counts: DataFrame) -> DataFrame:
+    """Each ``label`` with its ``share`` of the examples."""
+    labels = with_group_totals(counts.where(f"feature = {_ALWAYS}"), ["feature"], total=F.sum("count"))
+    return stage_unless_small(labels.selectExpr("label", "count / total AS share"), "label-shares")
+
+
+def _telling_weights(counts: DataFrame) -> DataFrame:
+    """Weigh the pairs of the features that tell labels apart, and keep the commonest label as a default."""
+    totalled = with_group_totals(
+        counts,
+        ["feature"],
+        total=F.sum("count"),
+        information=F.expr("sum(count * ln(count / share))"),
+        likeliest=F.expr("min(struct(-count, label))"),
+    )
+    is_telling = f"information / total - ln(total) >= {_MIN_DIVERGENCE}"
+    is_default = f"feature = {_ALWAYS} AND label = likeliest.label"
+    weight = f"bigint({_UNITS_PER_NAT} * ln(1 + count / ({_SMOOTHING} * share)))"
+    return totalled.where(f"{is_telling} OR {is_default}").selectExpr(
+        "feature", "label", "share", f"IF(feature = {_ALWAYS}, 0, {weight}) AS weight"
+    )

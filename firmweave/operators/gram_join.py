@@ -10,28 +10,19 @@ MinHash bands put similar texts into common blocks. Two exact filters then keep
 The remaining candidates are measured exactly.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.arrays import let
+from firmweave.functions.minhash import trigram_sketch
 from firmweave.functions.similarity import GRAM_LENGTH, jaccard, trigrams
 from firmweave.operators.blocking import divide_blocks
 from firmweave.operators.frames import computed_once
 from firmweave.operators.skew import balanced_join, look_up, use_all_cores
 from firmweave.workspace import stage, stage_unless_small
 
-# The chance that one band brings together a pair that only just qualifies. Lower means more bands
-# and fewer false candidates.
-_BAND_RECALL = 0.25
 # Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
-_CODE_POINT_BITS = 21
-# A trigram's hash leaves room in 64 bits for the number of its text, so that one sort finds the repeats.
-_HASH_BITS = 40
 
 
 def similar_texts(texts: DataFrame, min_similarity: float, recall: float = 0.99) -> DataFrame:
@@ -43,81 +34,39 @@ def similar_texts(texts: DataFrame, min_similarity: float, recall: float = 0.99)
     """
     if not (0 < min_similarity < 1 and 0 < recall < 1):
         raise ValueError("The similarity and the recall must lie strictly between 0 and 1.")
+    sketched = stage(_sketch_distinct(texts, min_similarity, recall), "texts")
+    measured = _measure(_candidates(sketched, min_similarity), sketched)
+    return measured.where(F.col("similarity") >= min_similarity)
+
+
+def _sketch_distinct(texts: DataFrame, min_similarity: float, recall: float) -> DataFrame:
+    """Each distinct ``text`` with an ``id`` and the columns of its sketch."""
     distinct = use_all_cores(texts.where(F.length("text") >= GRAM_LENGTH).select("text").distinct(), "text")
     # Sorting makes a retried task number its rows alike.
     numbered = distinct.sortWithinPartitions("text").withColumn("id", F.monotonically_increasing_id())
-    sketched = numbered.withColumn("sketch", _sketch(min_similarity, recall)).select("id", "text", "sketch.*")
-    sketched = stage(sketched, "texts")
+    sketch = trigram_sketch("text", min_similarity, recall)
+    return numbered.withColumn("sketch", sketch).select("id", "text", "sketch.*")
 
+
+def _candidates(sketched: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct ids (``a``, ``b``) that share a block and pass both filters."""
     pairs, crowded = divide_blocks(sketched.selectExpr("id", "size", "bitmap", "explode(blocks) AS block"))
     if not crowded.isEmpty():
         pairs = pairs.unionByName(_pairs_in_crowded_blocks(crowded, sketched, min_similarity))
-
     # Every differing bit stands for a trigram that only one of the texts has.
     differing_share = (1 - min_similarity) / (1 + min_similarity) + _SLACK
     close = pairs.where(f"bit_count(a.bitmap ^ b.bitmap) <= {differing_share}D * (a.size + b.size)")
-    candidates = close.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
-    for end in "ab":
-        text = sketched.selectExpr(f"id AS {end}", f"text AS text_{end}")
-        candidates = balanced_join(stage_unless_small(candidates, "candidates"), text, [end])
-
-    similarity = let(F.array(trigrams("text_a"), trigrams("text_b")), lambda grams: jaccard(grams[0], grams[1]))
-    measured = candidates.select(
-        F.least("text_a", "text_b").alias("text_a"),
-        F.greatest("text_a", "text_b").alias("text_b"),
-        computed_once(similarity).alias("similarity"),
-    )
-    return measured.where(F.col("similarity") >= min_similarity)
+    return close.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b").distinct()
 
 
-def _sketch(min_similarity: float, recall: float) -> Column:
-    """For ``text``: the ``size`` of its set of trigrams, their ``bitmap``, and its ``blocks``, one per band."""
-    band_size = max(1, round(math.log(_BAND_RECALL, min_similarity)))
-    bands = math.ceil(math.log(1 - recall, 1 - min_similarity**band_size))
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, band_size), dtype=np.uint64) | 1
-
-    def scramble(values: np.ndarray) -> np.ndarray:
-        for multiplier in multipliers[0, 0], multipliers[-1, -1]:
-            values = (values ^ (values >> 31)) * multiplier
-        return values ^ (values >> 29)
-
-    def gram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Every text's distinct trigrams as hashes, one text after the other, and how many each text has."""
-        letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        owners = np.arange(len(texts)).repeat([len(text) - GRAM_LENGTH + 1 for text in texts])
-        starts = np.arange(len(owners)) + (GRAM_LENGTH - 1) * owners
-        grams = sum(letters[starts + place] << (_CODE_POINT_BITS * place) for place in range(GRAM_LENGTH))
-        owned = np.sort((owners.astype(np.uint64) << _HASH_BITS) | (scramble(grams) % 2**_HASH_BITS))
-        owned = owned[np.append(True, owned[1:] != owned[:-1])]
-        return owned % 2**_HASH_BITS, np.bincount((owned >> _HASH_BITS).astype(np.int64))
-
-    @F.arrow_udf("size int, bitmap bigint, blocks array<bigint>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        grams, sizes = gram_sets(texts.to_pylist())
-        firsts = np.cumsum(sizes) - sizes
-        bitmaps = np.bitwise_xor.reduceat(np.uint64(1) << (grams % 64), firsts)
-        blocks = np.zeros((bands, len(sizes)), dtype=np.uint64)
-        for band, place in np.ndindex(multipliers.shape):
-            blocks[band] = scramble(blocks[band] + np.minimum.reduceat(grams * multipliers[band, place], firsts))
-        per_text = pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * bands, blocks.T.ravel().view(np.int64))
-        columns = [sizes.astype(np.int32), bitmaps.view(np.int64), per_text]
-        return pa.StructArray.from_arrays(columns, ["size", "bitmap", "blocks"])
-
-    return sketch("text")
-
-
-def _pairs_in_crowded_blocks(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _pairs_in_crowded_blocks(members: DataFrame, sketched: DataFrame, min_similarity: float) -> DataFrame:
     """The members (``a``, ``b``) that share both a block and one of their rarest trigrams.
 
     A qualifying pair has so many trigrams in common that the rarest of those must come early in both
     texts, and earlier still in the text with fewer.
     """
-    crowd = members.groupBy("id").agg(F.collect_list("block").alias("blocks")).join(texts.drop("blocks"), "id")
-    crowd = stage(crowd.withColumn("grams", trigrams("text")).drop("text"), "crowd")
-    grams = crowd.selectExpr("id", "explode(grams) AS gram")
-    counted = look_up(grams, stage_unless_small(grams.groupBy("gram").count(), "gram-counts"), ["gram"])
-    rarest_first = counted.groupBy("id").agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
-    ranked = stage(crowd.drop("grams").join(rarest_first, "id"), "ranked-grams")
+    crowd = members.groupBy("id").agg(F.collect_list("block").alias("blocks")).join(sketched.drop("blocks"), "id")
+    ranked = stage(_with_rarest_grams_first(crowd), "ranked-grams")
 
     def prefixes(name: str, least_common_share: float) -> DataFrame:
         early = f"slice(grams, 1, int(size * {1 - least_common_share + _SLACK}D) + 1)"
@@ -126,3 +75,25 @@ def _pairs_in_crowded_blocks(members: DataFrame, texts: DataFrame, min_similarit
 
     smaller, larger = prefixes("a", 2 * min_similarity / (1 + min_similarity)), prefixes("b", min_similarity)
     return balanced_join(smaller, larger, ["part"]).where("(a.size, a.id) < (b.size, b.id)").drop("part")
+
+
+def _with_rarest_grams_first(texts: DataFrame) -> DataFrame:
+    """Replace each ``text`` with its ``grams``, ordered by how many of the texts have them."""
+    texts = stage(texts.withColumn("grams", trigrams("text")).drop("text"), "crowd")
+    grams = texts.selectExpr("id", "explode(grams) AS gram")
+    counted = look_up(grams, stage_unless_small(grams.groupBy("gram").count(), "gram-counts"), ["gram"])
+    rarest_first = counted.groupBy("id").agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+    return texts.drop("grams").join(rarest_first, "id")
+
+
+def _measure(candidates: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Fetch both texts of each candidate pair and work out their true similarity."""
+    for end in "ab":
+        text = sketched.selectExpr(f"id AS {end}", f"text AS text_{end}")
+        candidates = balanced_join(stage_unless_small(candidates, "candidates"), text, [end])
+    similarity = let(F.array(trigrams("text_a"), trigrams("text_b")), lambda grams: jaccard(grams[0], grams[1]))
+    return candidates.select(
+        F.least("text_a", "text_b").alias("text_a"),
+        F.greatest("text_a", "text_b").alias("text_b"),
+        computed_once(similarity).alias("similarity"),
+    )

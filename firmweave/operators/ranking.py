@@ -38,6 +38,7 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """
     places = {_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = stage(sort_evenly(rows, order).withColumns(places), "sorted")
+    # Places are consecutive within a range, and its last one is to become the number of rows so far.
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy(_SLICE))
     offset_per_task = placed.groupBy(_SLICE).agg((rows_so_far - F.max("_place")).alias("_offset"))
     numbered = placed.join(F.broadcast(offset_per_task), _SLICE)

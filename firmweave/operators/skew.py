@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import named, union_all
@@ -100,30 +100,18 @@ def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> HotKeys:
     """
     if is_small(*tables.values()):
         return HotKeys(key)
-    keys = union_all(rows.select(*named(key=key, side=F.lit(name))) for name, rows in tables.items())
+    keys = union_all(rows.select(*named(key=key, table=F.lit(name))) for name, rows in tables.items())
     least_rows, tasks = max(2, HOT_KEY_ROWS.of(keys.sparkSession)), shuffle_partitions(keys.sparkSession)
     rate = min(1.0, _SIGHTINGS / least_rows)
-    load = " * ".join(f"IF(`{name}` > 1, `{name}` / {rate}D, 1)" for name in tables)
-    heaviest = (
-        keys.sample(rate, seed=1)
-        .where("key IS NOT NULL")
-        .rollup("key")
-        .agg(*(F.expr(f"count_if(side = '{name}') AS `{name}`") for name in tables))
-        .selectExpr("*", f"{load} AS load")
-        .orderBy(F.isnotnull("key"), F.desc("load"))
-        .take(1 + _MAX_HOT_KEYS_PER_TASK * tasks)
-    )
-    if not heaviest:
-        return HotKeys(key)
-    total, *candidates = heaviest
-    hot_load = max(least_rows, _HOT_SHARE_OF_TASK * sum(total[name] for name in tables) / rate / tasks)
+    all_rows, heaviest = _heaviest_keys(keys, list(tables), rate, _MAX_HOT_KEYS_PER_TASK * tasks)
+    hot_load = max(least_rows, _HOT_SHARE_OF_TASK * all_rows / tasks)
     found = [
         HotKey(
             value=candidate.key,
-            table=max(tables, key=candidate.__getitem__),
+            table=max(tables, key=candidate.asDict().get),
             salts=min(math.ceil(_SALTS_WHEN_JUST_HOT * candidate.load / hot_load), _MAX_SALTS_PER_TASK * tasks),
         )
-        for candidate in candidates
+        for candidate in heaviest
         if candidate.load >= hot_load
     ]
     if found:
@@ -175,6 +163,17 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if leaves_cores_idle else rows
 
 
+def _heaviest_keys(keys: DataFrame, tables: Sequence[str], rate: float, limit: int) -> tuple[float, list[Row]]:
+    """Estimate the number of all rows, and list the keys of greatest ``load`` with their sightings in each table."""
+    # A key that is seen once may well occur only once, so that sighting is not scaled up.
+    load = " * ".join(f"IF(`{name}` > 1, `{name}` / {rate}D, 1)" for name in tables)
+    sightings = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    counted = keys.sample(rate, seed=1).where("key IS NOT NULL").rollup("key").agg(*sightings)
+    # The rollup's grand total has no key, which puts it first.
+    ranked = counted.selectExpr("*", f"{load} AS load").orderBy(F.isnotnull("key"), F.desc("load")).take(1 + limit)
+    return sum(total[name] for total in ranked[:1] for name in tables) / rate, ranked[1:]
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return left.join(right, list(on), how)

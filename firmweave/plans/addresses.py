@@ -25,15 +25,6 @@ def fuse_addresses(entities: DataFrame) -> DataFrame:
     The leading ``source`` is one that names a street, has the most support and is most trusted, in that
     order. ``defined`` counts the sources that say anything, and ``agreeing`` those that fit the result.
     """
-    rows = (
-        f"struct('{source}' AS source, {', '.join(f'{source}_{field} AS {field}' for field in ADDRESS_FIELDS)})"
-        for source in ADDRESS_TRUST_ORDER
-    )
-    has_text = f"coalesce({', '.join(f'row.{field}' for field in ADDRESS_FIELDS)}) IS NOT NULL"
-    offers = F.transform(
-        F.expr(f"filter(array({', '.join(rows)}), row -> {has_text})"),
-        lambda row: record(source=row["source"], parts=address_parts(row)),
-    )
 
     def support(parts: Column) -> Column:
         return F.size(F.filter("offers", lambda offer: _fit_together(offer["parts"], parts)))
@@ -41,15 +32,11 @@ def fuse_addresses(entities: DataFrame) -> DataFrame:
     def merit(offer: Column) -> Column:
         return record(has_street=offer["parts"][_STREET].isNotNull(), support=support(offer["parts"]))
 
-    def fill(parts: Column, offer: Column) -> Column:
-        filled = F.zip_with(parts, offer["parts"], lambda own, other: F.coalesce(own, other))
-        return F.when(_fit_together(parts, offer["parts"]), filled).otherwise(parts)
-
     lines = "concat_ws(' ', house_number, street)", "'Unit ' || unit", "concat_ws(' ', postcode, city)"
     return (
-        entities.select("domain", F.filter(offers, lambda o: F.exists(o["parts"], F.isnotnull)).alias("offers"))
+        entities.select("domain", _offers().alias("offers"))
         .withColumn("lead", first_greatest(F.col("offers"), merit))
-        .withColumn("parts", F.aggregate("offers", F.col("lead.parts"), fill))
+        .withColumn("parts", F.aggregate("offers", F.col("lead.parts"), _fill_gaps))
         .withColumns({part: F.col("parts")[i] for i, part in enumerate(ADDRESS_PARTS)})
         .withColumn("agreeing", support(F.col("parts")))
         .selectExpr(
@@ -69,6 +56,23 @@ def merge_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse_addresses(use_all_cores(read_entities(spark, data_dir, *ADDRESS_FIELDS)))
 
 
+def _offers() -> Column:
+    """An array of the ``source`` and ``parts`` of each of an entity's addresses, the most trusted first."""
+    rows = (
+        record(source=F.lit(source), **{field: F.col(f"{source}_{field}") for field in ADDRESS_FIELDS})
+        for source in ADDRESS_TRUST_ORDER
+    )
+    with_text = F.filter(F.array(*rows), lambda row: F.coalesce(*(row[field] for field in ADDRESS_FIELDS)).isNotNull())
+    parsed = F.transform(with_text, lambda row: record(source=row["source"], parts=address_parts(row)))
+    return F.filter(parsed, lambda offer: F.exists(offer["parts"], F.isnotnull))
+
+
+def _fill_gaps(parts: Column, offer: Column) -> Column:
+    """Complete an address from an offer, unless the two contradict each other."""
+    filled = F.zip_with(parts, offer["parts"], lambda own, other: F.coalesce(own, other))
+    return F.when(_fit_together(parts, offer["parts"]), filled).otherwise(parts)
+
+
 def _fit_together(parts: Column, others: Column) -> Column:
     """Whether two addresses are equal in every part that both give."""
     differences = F.zip_with(parts, others, lambda own, other: F.coalesce(own != other, F.lit(False)))

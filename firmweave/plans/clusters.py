@@ -45,9 +45,10 @@ def with_cluster(rows: DataFrame, connected: DataFrame) -> DataFrame:
 
 def golden_records(records: DataFrame) -> DataFrame:
     """One master record per ``cluster`` of fused records: for each field, the value with the most score."""
-    offers = ", ".join(f"array({', '.join(columns)})" for columns in _GOLDEN_FIELDS)
+    offers = F.posexplode(F.array(*(F.array(*columns) for columns in _GOLDEN_FIELDS))).alias("field", "value")
+    # Adding up equal values first keeps a business with very many records from being gathered in one task.
     support = (
-        records.selectExpr("cluster", "cluster_size", "score", f"posexplode(array({offers})) AS (field, value)")
+        records.select("cluster", "cluster_size", "score", offers)
         .groupBy("cluster", "cluster_size", "field", "value")
         .agg(*sql("sum(score) AS weight", "count(*) AS records", "max(score) AS best_score"))
     )
@@ -55,8 +56,10 @@ def golden_records(records: DataFrame) -> DataFrame:
     for field, columns in enumerate(_GOLDEN_FIELDS):
         best = f"min(struct(-weight, value)) FILTER (WHERE field = {field} AND NOT array_contains(value, ''))"
         chosen += [f"coalesce({best}.value[{i}], '') AS {column}" for i, column in enumerate(columns)]
+    # Every record offers every field, so any one field's offers count the records.
+    record_count = "sum(records) FILTER (WHERE field = 0) AS records"
     return support.groupBy("cluster", F.col("cluster_size").alias("domains")).agg(
-        *sql("sum(records) FILTER (WHERE field = 0) AS records", *chosen, "max(best_score) AS best_score")
+        *sql(record_count, *chosen, "max(best_score) AS best_score")
     )
 
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmweave.errors import SetupError
 from firmweave.operators.ranking import sort_evenly
 from firmweave.plans.fusion import (
     COMPANY_FIELDS,
@@ -19,7 +20,7 @@ from firmweave.sources.catalog import SOURCES
 from firmweave.sources.countries import with_country
 from firmweave.sources.csv_files import read_export, write_sorted_csv
 from firmweave.sources.tables import SourceTables, read_table
-from firmweave.workspace import concurrently, new_folder, stage_unless_small
+from firmweave.workspace import concurrently, lies_within, new_folder, stage_unless_small
 
 UNKNOWN_COUNTRY = "unknown"
 
@@ -32,7 +33,11 @@ def fuse_exports(
     A missing column stops the job before ``result_dir`` is touched. Otherwise the folder is replaced, so
     running the job again, even after an interruption, leaves one complete result.
     """
-    reads = (partial(read_export, spark, *export) for export in zip((social, listing, website), SOURCES))
+    locations = (social, listing, website)
+    for location in locations:
+        if lies_within(spark, location, result_dir):
+            raise SetupError(f"The result would replace {result_dir}, which holds the export {location}.")
+    reads = (partial(read_export, spark, location, source) for location, source in zip(locations, SOURCES))
     exports = SourceTables(dict(zip(SOURCES, concurrently(spark, reads))))
     # Linking reads its input twice, and CSV has to be parsed whole each time.
     parsed = exports.valid().aligned("domain", *COMPANY_FIELDS).run(lambda s, rows: stage_unless_small(rows, s.name))

@@ -5,9 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-
-class MissingColumnsError(ValueError):
-    """A table or export does not hold each of its source's columns exactly once."""
+from firmweave.errors import MissingColumnsError
 
 
 @dataclass(frozen=True, eq=False)

@@ -5,10 +5,13 @@ reader cannot honour, so files are divided into records and fields by column exp
 """
 
 import re
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmweave.functions.arrays import let
 from firmweave.functions.text import ascii_lower
 from firmweave.operators.frames import computed_once
 from firmweave.operators.membership import rows_without_keys
@@ -30,24 +33,14 @@ def check_headers(files: DataFrame) -> DataFrame:
     A file is accepted when its header names each column of its source exactly once, in any order and
     ASCII case. For a file of an unknown source, nothing can be said to be missing or extra.
     """
-    separator = _by_source({source: f"'{source.separator}'" for source in SOURCES})
-    expected = _by_source({source: f"array{source.columns}" for source in SOURCES})
-    first_line = F.substring_index(F.substring_index("content", "\r\n", 1), "\n", 1)
-    names = F.split(ascii_lower("first_line"), F.expr(f"coalesce({separator}, '{_DEFAULT_SEPARATOR}')"))
-    unquoted = F.transform(names, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
-    missing = f"filter({expected}, wanted -> size(header) - size(array_remove(header, wanted)) <> 1)"
+    expected, header = _expected_columns(), F.col("header")
+    missing = F.filter(expected, lambda column: F.size(header) - F.size(F.array_remove(header, column)) != 1)
+    extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
     return (
-        files.withColumn("first_line", first_line)
-        .withColumn("header", computed_once(F.when(F.col("first_line") != "", unquoted).otherwise(F.array())))
-        .withColumn("missing_columns", F.expr(f"array_join({missing}, ',')"))
-        .selectExpr(
-            *files.columns,
-            "header",
-            "missing_columns <=> '' AS accepted",
-            "missing_columns",
-            f"""IF(missing_columns IS NOT NULL,
-                   size(filter(header, name -> NOT array_contains({expected}, name))), NULL) AS extra_columns""",
-        )
+        files.withColumn("header", computed_once(_header_names()))
+        .withColumn("missing_columns", F.array_join(missing, ","))
+        .withColumn("extra_columns", F.when(expected.isNotNull(), F.size(extra)))
+        .withColumn("accepted", F.col("missing_columns").eqNullSafe(""))
     )
 
 
@@ -83,9 +76,27 @@ def read_records(files: DataFrame, source: Source) -> DataFrame:
     return records.selectExpr("file_id", *(f"nullif({value}, '')" for value in values)).toDF("file_id", *source.columns)
 
 
-def _by_source(values: dict[Source, str]) -> str:
-    cases = (f"WHEN '{source.name}' THEN {value}" for source, value in values.items())
-    return f"CASE source {' '.join(cases)} END"
+def _by_source(setting: Callable[[Source], object]) -> Column:
+    """A setting of the file's source; null for an unknown source."""
+    return F.coalesce(*(F.when(F.expr(f"source = '{source.name}'"), F.lit(setting(source))) for source in SOURCES))
+
+
+@cache
+def _expected_columns() -> Column:
+    return _by_source(lambda source: list(source.columns))
+
+
+@cache
+def _header_names() -> Column:
+    """The names in the first line of ``content``, in lower case and without enclosing quotes."""
+    first_line = F.substring_index(F.substring_index("content", "\r\n", 1), "\n", 1)
+    separator = F.coalesce(_by_source(lambda source: source.separator), F.lit(_DEFAULT_SEPARATOR))
+
+    def names(line: Column) -> Column:
+        quoted = F.when(line != "", F.split(ascii_lower(line), separator)).otherwise(F.array())
+        return F.transform(quoted, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
+
+    return let(first_line, names)
 
 
 def _accepted(files: DataFrame, source: Source) -> DataFrame:
@@ -103,6 +114,7 @@ def _records(source: Source) -> Column:
     if not source.multiline:
         return F.array_remove(F.split("content", r"\r?\n"), "")
     separator = re.escape(source.separator)
+    # A field may open with quoted text, in which anything goes. It then runs to a separator or a line end.
     field = rf'(?:"{_QUOTED_TEXT}")?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
     return F.regexp_extract_all("content", F.lit(rf"(?!\r?\n|\z){field}(?:{separator}{field})*+"), 0)
 
@@ -110,5 +122,6 @@ def _records(source: Source) -> Column:
 def _fields(source: Source) -> Column:
     """The fields of ``record`` without their enclosing quotes. Inner quotes are still escaped."""
     separator = re.escape(source.separator)
+    # After an opening quote the value is the quoted text, and otherwise all up to the next separator.
     field = rf'"?+((?<="){_QUOTED_TEXT}|[^{separator}]*+)[^{separator}]*+{separator}'
     return F.regexp_extract_all(F.concat("record", F.lit(source.separator)), F.lit(field), 1)

@@ -12,6 +12,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from firmweave.errors import SetupError
 from firmweave.sizing import is_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="firmweave-"))
     return context.getCheckpointDir()
 
@@ -47,6 +48,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether anything that exists at ``location`` would be lost if ``folder`` were replaced."""
+    file_system, path = _locate(spark, folder)
+    prefix = file_system.makeQualified(path).toString().rstrip("/")
+    return any(f"{found}/".startswith(f"{prefix}/") for found in matching_paths(spark, location))
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
     rows.write.option(_WRITE_MARKER, True).parquet(path, mode="overwrite")

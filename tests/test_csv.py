@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from firmweave.cli import main
+from firmweave.errors import MissingColumnsError
 from firmweave.plans.landing import export_schema_check, fuse_delivered_exports, ragged_export_records
 from firmweave.plans.publishing import fuse_exports
-from firmweave.sources.catalog import LISTING, SOCIAL, SOURCES, WEBSITE, MissingColumnsError
+from firmweave.sources.catalog import LISTING, SOCIAL, SOURCES, WEBSITE
 from firmweave.sources.csv_files import read_export, write_sorted_csv
 from firmweave.sources.deliveries import DELIVERIES, read_records
 from firmweave.sources.tables import read_table
@@ -85,6 +86,13 @@ def test_command_line_fuses_exports(spark, exports, tmp_path):
     assert len(csv_files(tmp_path / "result")[0]) == 5
 
 
+def test_a_result_folder_that_holds_an_export_is_refused(spark, exports, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["fuse", *(f"--{s.name}={path}" for s, path in zip(SOURCES, exports)), f"--result={tmp_path}/new/.."])
+    assert "holds the export" in capsys.readouterr().err
+    assert all(Path(export).exists() for export in exports)
+
+
 @pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
 def test_deliveries_read_back_exactly(spark, tables, source):
     chance = random.Random(0)

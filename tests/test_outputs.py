@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from firmweave import workspace
 from firmweave.cli import main
+from firmweave.errors import MissingColumnsError, SetupError
 from firmweave.jobs import all_jobs
 from firmweave.operators.frames import small_table
 from firmweave.plans.listings import split_shared_listings
 from firmweave.plans.profiling import PREVIEW_ROWS, profile_sources
 from firmweave.plans.publishing import CountryTable, publish_by_country
 from firmweave.plans.validation import quarantine_invalid_domains
-from firmweave.sources.catalog import LISTING, SOURCES, MissingColumnsError
+from firmweave.sources.catalog import LISTING, SOURCES
 from firmweave.sources.tables import SourceTables
 from tests.tables import bag
 
@@ -73,7 +74,7 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+    with pytest.raises(SetupError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(spark)
 
 
