@@ -5,11 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.functions.domains import is_valid_domain
-from firmweave.operators.frames import union_all
-from firmweave.plans.fusion import COMPANY_FIELDS, fuse_entities, link_on_domain
-from firmweave.sources.catalog import LISTING, SOCIAL, SOURCES, WEBSITE, Source
-from firmweave.sources.deliveries import DELIVERIES, check_headers, read_records, split_records, without_repeats
-from firmweave.sources.tables import SourceTables, read_table
+from firmweave.plans.fusion import COMPANY_FIELDS, fuse_entities, link_stacked
+from firmweave.sources.catalog import LISTING, SOCIAL, WEBSITE, align_mixed
+from firmweave.sources.deliveries import (
+    DELIVERIES,
+    check_headers,
+    read_mixed_records,
+    read_records,
+    split_records,
+    without_repeats,
+)
+from firmweave.sources.tables import read_table
 from firmweave.workspace import concurrently, new_folder, stage, store
 
 
@@ -20,10 +26,10 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def fuse_deliveries(files: DataFrame) -> DataFrame:
     """Fuse the records of all accepted deliveries. A repeated file counts once, or its listings would look shared."""
-    distinct = without_repeats(files)
-    records = SourceTables({source: read_records(distinct, source) for source in SOURCES})
-    parsed = records.aligned("domain", *COMPANY_FIELDS).run(lambda source, rows: stage(rows, source.name))
-    return fuse_entities(link_on_domain(parsed.where(is_valid_domain("domain"))))
+    records = align_mixed(read_mixed_records(without_repeats(files)), "domain", *COMPANY_FIELDS)
+    # Linking reads one source at a time, and in sorted files it can skip the others.
+    parsed = stage(records.sortWithinPartitions("source"), "records")
+    return fuse_entities(link_stacked(parsed.where(is_valid_domain("domain"))))
 
 
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +55,9 @@ def read_website_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the delivered records with too few or too many fields, which reading silently pads or cuts."""
-    files = read_table(spark, data_dir, DELIVERIES)
-
-    def field_counts(source: Source) -> DataFrame:
-        counts = "size(header) AS header_fields", "size(fields) AS record_fields"
-        return split_records(files, source).selectExpr("file_id", "record_no", f"'{source.name}' AS source", *counts)
-
-    return union_all(map(field_counts, SOURCES)).where("header_fields <> record_fields")
+    records = split_records(read_table(spark, data_dir, DELIVERIES))
+    counted = records.selectExpr("file_id", "record_no", "source", "header_fields", "size(fields) AS record_fields")
+    return counted.where("header_fields <> record_fields")
 
 
 def fuse_delivered_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

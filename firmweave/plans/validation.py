@@ -8,7 +8,7 @@ from firmweave.functions.text import fold, null_if_empty
 from firmweave.sources.catalog import Source
 from firmweave.sources.countries import with_country, with_region_code
 from firmweave.sources.tables import SourceTables, read_table, with_valid_domain
-from firmweave.workspace import new_folder, store
+from firmweave.workspace import new_folder, store_all
 
 
 def with_invalid_domain(source: Source, rows: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def quarantine(tables: SourceTables, output_dir: str) -> SourceTables:
     """Replace ``accepted/<source>`` and ``quarantined/<source>``, and return the quarantined rows."""
 
     def divide(source: Source, rows: DataFrame) -> DataFrame:
-        store(with_valid_domain(source, rows), f"{output_dir}/accepted/{source.name}")
-        return store(with_invalid_domain(source, rows), f"{output_dir}/quarantined/{source.name}")
+        halves = {"accepted": with_valid_domain(source, rows), "quarantined": with_invalid_domain(source, rows)}
+        return store_all({f"{output_dir}/{name}/{source.name}": half for name, half in halves.items()})[-1]
 
     return tables.run(divide)
 

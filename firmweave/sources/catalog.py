@@ -167,3 +167,14 @@ WEBSITE = Source(
 SOURCES = (SOCIAL, LISTING, WEBSITE)
 SOURCE_NAMES = tuple(source.name for source in SOURCES)
 COMMON_FIELDS = frozenset(field for source in SOURCES for field in source.fields)
+ALL_COLUMNS = tuple(dict.fromkeys(column for source in SOURCES for column in source.columns))
+
+
+def align_mixed(rows: DataFrame, *fields: str) -> DataFrame:
+    """Select ``source`` and common fields from a table that holds the rows and columns of all sources."""
+
+    def by_source(field: str) -> str:
+        cases = " ".join(f"WHEN '{source.name}' THEN {source.expression(field)}" for source in SOURCES)
+        return f"CASE source {cases} END AS {field}"
+
+    return rows.selectExpr("source", *map(by_source, fields))

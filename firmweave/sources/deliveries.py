@@ -1,7 +1,8 @@
 """CSV deliveries that have landed in a table, one whole file per row.
 
 The table has ``file_id``, ``source`` and ``content``. Every file has its own header, which Spark's CSV
-reader cannot honour, so files are divided into records and fields by column expressions instead.
+reader cannot honour, so files are divided into records and fields by column expressions instead. These
+choose the dialect row by row, so one scan serves all sources.
 """
 
 import re
@@ -12,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.arrays import let
-from firmweave.functions.text import ascii_lower
-from firmweave.operators.frames import computed_once
+from firmweave.functions.text import ascii_lower, null_if_empty
+from firmweave.operators.frames import computed_once, sql
 from firmweave.operators.membership import rows_without_keys
 from firmweave.operators.skew import use_all_cores, with_group_totals
-from firmweave.sources.catalog import SOURCES, Source
+from firmweave.sources.catalog import ALL_COLUMNS, SOURCES, Source
 from firmweave.workspace import stage_unless_small
 
 DELIVERIES = "export_files"
@@ -33,7 +34,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     A file is accepted when its header names each column of its source exactly once, in any order and
     ASCII case. For a file of an unknown source, nothing can be said to be missing or extra.
     """
-    expected, header = _expected_columns(), F.col("header")
+    expected, header = _by_source(_columns), F.col("header")
     missing = F.filter(expected, lambda column: F.size(header) - F.size(F.array_remove(header, column)) != 1)
     extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
     return (
@@ -56,34 +57,54 @@ def without_repeats(files: DataFrame) -> DataFrame:
     return rows_without_keys(files, repeats)
 
 
-def split_records(files: DataFrame, source: Source) -> DataFrame:
-    """The records of a source's accepted files: ``file_id``, ``header``, ``record_no`` and raw ``fields``.
+def split_records(files: DataFrame) -> DataFrame:
+    """The accepted files' records: ``file_id``, ``source``, ``record_no`` and raw ``fields``.
 
-    Records are numbered from 1 within their file, counting neither the header nor empty lines.
+    Records are numbered from 1 within their file, counting neither the header nor empty lines. Each carries
+    its file's number of ``header_fields``, and the ``places`` of ``ALL_COLUMNS`` among those, or -1.
     """
-    return _explode_records(_accepted(files, source), source, "header")
+    accepted = check_headers(use_all_cores(files.select("file_id", "source", "content"), "file_id")).where("accepted")
+    layout = sql(
+        "size(header) AS header_fields",
+        f"transform(array{ALL_COLUMNS}, name -> int(array_position(header, name)) - 1) AS places",
+    )
+    carried = ("file_id", "source", "header_fields", "places")
+    return (
+        accepted.select("*", *layout)
+        .select(*carried, F.posexplode(_by_source(_records)).alias("record_no", "record"))
+        .where("record_no > 0")
+        .select(*carried, "record_no", _by_source(_fields).alias("fields"))
+    )
 
 
-def read_records(files: DataFrame, source: Source) -> DataFrame:
-    """The records of a source's accepted files as ``file_id`` and the source's columns.
+def read_mixed_records(files: DataFrame) -> DataFrame:
+    """The accepted files' records as ``file_id``, ``source`` and the columns of all sources.
 
     Short records are padded with nulls and long ones are cut. Empty fields, quoted or not, are null.
     """
-    places = ", ".join(f"int(array_position(header, '{column}')) - 1" for column in source.columns)
-    located = _accepted(files, source).selectExpr("*", f"array({places}) AS places")
-    records = _explode_records(located, source, "places")
-    values = (rf"""replace(get(fields, places[{i}]), r'\"', '"')""" for i in range(len(source.columns)))
-    return records.selectExpr("file_id", *(f"nullif({value}, '')" for value in values)).toDF("file_id", *source.columns)
+    values = F.transform("fields", lambda field: null_if_empty(F.replace(field, F.lit('\\"'), F.lit('"'))))
+    columns = (f"get(values, places[{number}]) AS `{column}`" for number, column in enumerate(ALL_COLUMNS))
+    return split_records(files).withColumn("values", values).selectExpr("file_id", "source", *columns)
 
 
-def _by_source(setting: Callable[[Source], object]) -> Column:
-    """A setting of the file's source; null for an unknown source."""
-    return F.coalesce(*(F.when(F.expr(f"source = '{source.name}'"), F.lit(setting(source))) for source in SOURCES))
+def records_of(mixed: DataFrame, source: Source) -> DataFrame:
+    """One source's share of mixed records, as ``file_id`` and its own columns."""
+    return mixed.where(F.col("source") == source.name).select("file_id", *source.columns)
+
+
+def read_records(files: DataFrame, source: Source) -> DataFrame:
+    """The records of one source's accepted files. The other sources' files are dropped as they are scanned."""
+    return records_of(read_mixed_records(files), source)
 
 
 @cache
-def _expected_columns() -> Column:
-    return _by_source(lambda source: list(source.columns))
+def _by_source(value: Callable[[Source], object]) -> Column:
+    """A constant or an expression that depends on the row's source; null for an unknown source."""
+    return F.coalesce(*(F.when(F.col("source") == source.name, F.lit(value(source))) for source in SOURCES))
+
+
+def _columns(source: Source) -> list[str]:
+    return list(source.columns)
 
 
 @cache
@@ -99,16 +120,6 @@ def _header_names() -> Column:
     return let(first_line, names)
 
 
-def _accepted(files: DataFrame, source: Source) -> DataFrame:
-    own = files.where(F.col("source") == source.name).select("file_id", "source", "content")
-    return check_headers(use_all_cores(own, "file_id")).where("accepted")
-
-
-def _explode_records(files: DataFrame, source: Source, carried: str) -> DataFrame:
-    records = files.select("file_id", carried, F.posexplode(_records(source)).alias("record_no", "record"))
-    return records.where("record_no > 0").select("file_id", carried, "record_no", _fields(source).alias("fields"))
-
-
 def _records(source: Source) -> Column:
     """The non-empty records of ``content``, the header first."""
     if not source.multiline:

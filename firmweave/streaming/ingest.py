@@ -9,8 +9,8 @@ from firmweave.operators.frames import sql, union_all
 from firmweave.plans.landing import rejected_files
 from firmweave.plans.validation import with_invalid_domain
 from firmweave.sources.batch_tables import AppendTable
-from firmweave.sources.catalog import SOURCES, Source
-from firmweave.sources.deliveries import DELIVERIES, DELIVERY_SCHEMA, check_headers, read_records
+from firmweave.sources.catalog import SOURCES
+from firmweave.sources.deliveries import DELIVERIES, DELIVERY_SCHEMA, check_headers, read_mixed_records, records_of
 from firmweave.sources.feeds import stream_table
 from firmweave.sources.tables import with_valid_domain
 from firmweave.streaming.runner import run_stream
@@ -34,17 +34,16 @@ class IngestedTables:
 
     def ingest(self, batch: int, files: DataFrame) -> None:
         """Store every record of a batch of deliveries in its source's table or in the quarantine."""
-
-        def load(source: Source) -> None:
-            records = store(read_records(files, source), f"{self.folder}/last_parsed/{source.name}")
-            self.stored[source].append(batch, with_valid_domain(source, records))
-            self.quarantined[source].append(batch, with_invalid_domain(source, records))
-
-        def note_files() -> None:
-            self.rejected.append(batch, rejected_files(files))
-            self.log.append(batch, check_headers(files).select("file_id", "source", "accepted"))
-
-        concurrently(self.spark, [note_files, *(partial(load, source) for source in SOURCES)])
+        parsed = store(read_mixed_records(files), f"{self.folder}/last_parsed")
+        additions = {
+            self.rejected: rejected_files(files),
+            self.log: check_headers(files).select("file_id", "source", "accepted"),
+        }
+        for source in SOURCES:
+            records = records_of(parsed, source)
+            additions[self.stored[source]] = with_valid_domain(source, records)
+            additions[self.quarantined[source]] = with_invalid_domain(source, records)
+        concurrently(self.spark, (partial(table.append, batch, rows) for table, rows in additions.items()))
 
     def account(self) -> DataFrame:
         """For each file that was delivered, whether it was accepted and how many records are stored where."""

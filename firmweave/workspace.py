@@ -5,8 +5,9 @@ Whatever a job reads more than once is written there, so it outlives the executo
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_all(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Store several tables side by side, each at the path that is its key, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, (partial(store, rows, path) for path, rows in tables.items()))
+
+
 def store_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
     """The Parquet table at ``path``, computed and stored first unless an earlier run completed it."""
     is_complete = matching_paths(spark, f"{path}/{COMPLETION_MARKER}")

@@ -1,7 +1,12 @@
 """Fusing made-up addresses."""
 
+import pytest
+
+from firmweave.functions.addresses import ADDRESS_PARTS, parse_address, standard_city, standard_postcode
 from firmweave.plans.addresses import merge_address
 from firmweave.plans.fusion import read_entities
+from firmweave.sources.catalog import LISTING, SOCIAL
+from firmweave.sources.tables import read_source
 from tests.tables import bag
 
 MILL, OAK = "12 Mill St, 00123 Elm, Northland", "3 oak road, port ash, 00999, northland"
@@ -47,3 +52,12 @@ def test_nearly_every_sample_entity_gets_a_whole_address(spark, sample_dir):
         "count_if('' NOT IN (house_number, street, postcode, city))", "count_if(street <> '')"
     ).first()
     assert complete > 0.97 * with_street > 0.85 * merged.count()
+
+
+@pytest.mark.parametrize("source", [SOCIAL, LISTING], ids=lambda source: source.name)
+def test_parsed_parts_equal_the_columns_that_were_not_shown(spark, sample_dir, source):
+    rows = read_source(spark, sample_dir, source).where("address RLIKE '[a-z]'")
+    for part, own in (("postcode", standard_postcode("zip_code")), ("city", standard_city("city"))):
+        parsed = parse_address("address")[ADDRESS_PARTS.index(part)]
+        outcomes = bag(rows.where(own.isNotNull()).select(parsed == own))
+        assert outcomes[True,] > 0.99 * outcomes.total()

@@ -108,6 +108,11 @@ def test_deliveries_read_back_exactly(spark, tables, source):
     assert bag(read_records(read_table(spark, tables(export_files=files), DELIVERIES), source)) == expected
 
 
+def test_reading_one_source_skips_the_other_files_in_the_scan(spark, sample_dir, capsys):
+    read_records(read_table(spark, sample_dir, DELIVERIES), WEBSITE).explain("formatted")
+    assert "EqualTo(source,website)" in capsys.readouterr().out
+
+
 def test_header_verdicts(spark, tables):
     header = ";".join(WEBSITE.columns)
     contents = [f'{header.upper()};x;"x";\r\n1', f"{header};tld", header.replace(";tld", "; tld"), "", f"\n{header}"]
