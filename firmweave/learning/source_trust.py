@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmweave.operators.frames import small_table
 from firmweave.operators.voting import FieldRule
 from firmweave.plans.evidence import contested_keys
-from firmweave.plans.fusion import fuse_entities, read_entities
+from firmweave.plans.fusion import fuse_entities, read_contested, read_entities
 from firmweave.plans.rules import COMPANY_RULES, LOCATION, NAME, PHONE
 from firmweave.sources.catalog import SOURCE_NAMES
 from firmweave.workspace import stage_unless_small
@@ -76,7 +76,7 @@ def with_learned_trust(rule: FieldRule, patterns: Mapping[Pattern, int]) -> Fiel
 
 def source_trust_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each source's reliability for names, phones and locations, to check the fixed trust orders."""
-    entities = read_entities(spark, data_dir, *(rule.name for rule in WEIGHED_RULES))
+    entities = read_contested(spark, data_dir, *(rule.name for rule in WEIGHED_RULES))
     patterns = count_patterns(entities, WEIGHED_RULES)
     rows = [(field, *estimate) for field in patterns for estimate in estimate_trust(patterns[field])]
     return small_table(spark, rows, "field string, source string, ballots bigint, trust double")

@@ -16,7 +16,11 @@ from firmweave.workspace import concurrently
 
 
 def link(
-    tables: Mapping[str, DataFrame], key: str, ambiguous: str | None = None, admit: Column | None = None
+    tables: Mapping[str, DataFrame],
+    key: str,
+    ambiguous: str | None = None,
+    admit: Column | None = None,
+    keep_set_aside: bool = True,
 ) -> DataFrame:
     """One entity for every combination of one row from each table that has the key.
 
@@ -28,6 +32,7 @@ def link(
             its rows with such a key becomes an entity alone, with ``set_aside`` true.
         admit: A condition on the key. Rows that fail it are left out, as are those without a key.
             Unlike a filter on the tables, it is not evaluated again in the search for hot keys.
+        keep_set_aside: If false, those entities are left out, and a hot key's are not even shuffled.
     """
     if len(tables) < 2:
         raise ValueError("Linking needs at least two tables.")
@@ -35,10 +40,14 @@ def link(
     admitted = F.isnotnull(key) if admit is None else F.isnotnull(key) & admit
     sides = {name: _pack(rows.where(admitted), key, carried[name], name) for name, rows in tables.items()}
     repeated, shared = _hot_keys(tables, key, ambiguous)
+    if shared and not keep_set_aside:
+        sides[ambiguous], shared = sides[ambiguous].where(~shared.matches()), HotKeys(F.col(key))
     if repeated or shared:
         linked = _link_salted(sides, key, ambiguous, repeated, shared)
     else:
         linked = _link(sides, [key], ambiguous)
+    if not keep_set_aside:
+        linked = linked.where("NOT set_aside")
     flags = (f"{name} IS NOT NULL AS in_{name}" for name in tables)
     values = (f"{name}.`{column}` AS `{name}_{column}`" for name in tables for column in carried[name])
     return linked.selectExpr(f"`{key}`", "set_aside", *flags, *values)

@@ -74,7 +74,7 @@ def cluster_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables.read(spark, data_dir)
 
     def fuse_linked() -> DataFrame:
-        return stage_unless_small(fuse_entities(link_companies(tables).where("NOT set_aside")), "fused")
+        return stage_unless_small(fuse_entities(link_companies(tables, keep_set_aside=False)), "fused")
 
     def connect() -> DataFrame:
         return connected_domains(phones_held(tables))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.frames import record, rows_of, totals_table
 from firmweave.operators.voting import FieldRule, source_count, vote
-from firmweave.plans.fusion import COMPANY_FIELDS, FUSED_COLUMNS, read_entities, vote_and_score
+from firmweave.plans.fusion import COMPANY_FIELDS, FUSED_COLUMNS, read_contested, read_entities, vote_and_score
 from firmweave.plans.rules import COMPANY_RULES, LOCATION
 from firmweave.sources.catalog import SOURCE_NAMES
 
@@ -61,13 +61,13 @@ def best_agreed_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that trust order decided, with the source that prevailed and among how many."""
-    trusted = decisions(read_entities(spark, data_dir), only=lambda rule: rule.is_conflict)
+    trusted = decisions(read_contested(spark, data_dir), only=lambda rule: rule.is_conflict)
     return trusted.select("domain", "field", "value", "source", "defined")
 
 
 def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for review every field on which no two sources agreed, with all the candidates."""
-    conflicts = decisions(read_entities(spark, data_dir), only=lambda rule: rule.is_conflict)
+    conflicts = decisions(read_contested(spark, data_dir), only=lambda rule: rule.is_conflict)
     return conflicts.selectExpr("domain", "field", *(f"{s}_value" for s in SOURCE_NAMES), "value AS chosen")
 
 
@@ -85,7 +85,7 @@ def outvoted_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return F.when(has_lost & (F.size(rule.match_keys(source)) > 0), described)
 
-    contested = read_entities(spark, data_dir).where(source_count(SOURCE_NAMES) > 1)
+    contested = read_contested(spark, data_dir)
     corrections = rows_of(correction(rule, source) for rule, source in product(COMPANY_RULES, SOURCE_NAMES))
     return vote(contested, COMPANY_RULES).select("domain", corrections).where("field IS NOT NULL")
 
@@ -132,7 +132,7 @@ def source_agreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for field, (a, b) in product(COMPANY_FIELDS, combinations(SOURCE_NAMES, 2))
     )
-    matrix = totals_table(contested_keys(read_entities(spark, data_dir)), cells)
+    matrix = totals_table(contested_keys(read_contested(spark, data_dir)), cells)
     return matrix.withColumn("rate", F.try_divide("agreeing", "compared"))
 
 

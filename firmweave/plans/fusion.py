@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.functions.domains import is_valid_domain
 from firmweave.operators import voting
@@ -18,20 +18,29 @@ FUSED_COLUMNS = ("domain", *VALUE_COLUMNS, "score")
 FUSED_SCHEMA = ", ".join(f"{column} {'int' if column == 'score' else 'string'}" for column in FUSED_COLUMNS)
 
 
-def link_on_domain(aligned: SourceTables, admit: Column | None = None) -> DataFrame:
-    """Link rows that are already in common columns. Listings that share a domain each stand alone."""
+def link_on_domain(aligned: SourceTables, validate: bool = True, keep_set_aside: bool = True) -> DataFrame:
+    """Link rows that are already in common columns. Listings that share a domain each stand alone.
+
+    Args:
+        validate: Whether rows with a malformed domain have yet to be dropped.
+        keep_set_aside: Whether the listings that stand alone are wanted.
+    """
     ambiguous = next((source.name for source, _ in aligned.items() if source.shares_domains), None)
-    return link({source.name: rows for source, rows in aligned.items()}, "domain", ambiguous, admit)
+    admit = is_valid_domain("domain") if validate else None
+    return link({source.name: rows for source, rows in aligned.items()}, "domain", ambiguous, admit, keep_set_aside)
 
 
-def link_companies(tables: SourceTables, fields: Sequence[str] = COMPANY_FIELDS) -> DataFrame:
+def link_companies(
+    tables: SourceTables, fields: Sequence[str] = COMPANY_FIELDS, keep_set_aside: bool = True
+) -> DataFrame:
     """Link the rows with a valid domain, carrying only ``fields`` through the shuffle."""
-    return link_on_domain(tables.aligned("domain", *fields), admit=is_valid_domain("domain"))
+    return link_on_domain(tables.aligned("domain", *fields), keep_set_aside=keep_set_aside)
 
 
 def link_stacked(records: DataFrame, *carried: str) -> DataFrame:
     """Link valid rows that lie in one table, with their ``source``, the fused fields and any ``carried`` columns."""
-    return link_on_domain(SourceTables.unstack(records.select("source", "domain", *COMPANY_FIELDS, *carried)))
+    tables = SourceTables.unstack(records.select("source", "domain", *COMPANY_FIELDS, *carried))
+    return link_on_domain(tables, validate=False)
 
 
 def vote_and_score(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:
@@ -62,6 +71,12 @@ def read_entities(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame
     return link_companies(SourceTables.read(spark, data_dir), fields or COMPANY_FIELDS)
 
 
+def read_contested(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Like ``read_entities``, but only the entities in which two or more sources meet."""
+    linked = link_companies(SourceTables.read(spark, data_dir), fields or COMPANY_FIELDS, keep_set_aside=False)
+    return linked.where(source_count(SOURCE_NAMES) > 1)
+
+
 def fused_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse the three sources into one scored record per entity."""
     return fuse(SourceTables.read(spark, data_dir))

@@ -13,8 +13,8 @@ PRESENCE_FLAGS = tuple(f"in_{source}" for source in SOURCE_NAMES)
 
 def link_whole_records(tables: SourceTables) -> DataFrame:
     """Join the sources' valid rows on their domain with all columns. Listings that share one are left out."""
-    keyed = tables.valid().transform(lambda source, rows: rows.withColumnRenamed(source.domain, "domain"))
-    return link_on_domain(keyed).where("NOT set_aside").drop("set_aside")
+    keyed = tables.transform(lambda source, rows: rows.withColumnRenamed(source.domain, "domain"))
+    return link_on_domain(keyed, keep_set_aside=False).drop("set_aside")
 
 
 def candidates(tables: SourceTables, rule: FieldRule) -> DataFrame:

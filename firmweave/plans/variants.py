@@ -32,7 +32,7 @@ from firmweave.workspace import stage, stage_unless_small
 
 def merge_names_in_any_script(tables: SourceTables, legal_forms: DataFrame) -> DataFrame:
     """Vote on names by their Unicode words, ignoring every ``word`` of ``legal_forms`` as well."""
-    names = tables.valid().aligned("domain", "name")
+    names = tables.aligned("domain", "name")
     limit = INLINE_WORDS.of(legal_forms.sparkSession)
     words = [form.word for form in legal_forms.select("word").take(limit + 1)]
     if len(words) <= limit:
@@ -51,7 +51,7 @@ def merge_names_in_any_script(tables: SourceTables, legal_forms: DataFrame) -> D
 
 def merge_international_phones(tables: SourceTables, countries: DataFrame) -> DataFrame:
     """Vote on phones after expanding each national number with the dial code of its own row's country."""
-    phones = tables.valid().aligned("domain", "phone", "country")
+    phones = tables.aligned("domain", "phone", "country")
     dialled = phones.transform(lambda _, rows: with_country(rows, countries, "dial_code").drop("country"))
     return merge_field(link_on_domain(dialled), INTERNATIONAL_PHONE)
 
@@ -135,4 +135,4 @@ def fuse_deduplicated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
             return source.align(rows, "domain", *COMPANY_FIELDS)
         return stage_unless_small(source.align(collapse_duplicates(rows), "domain", *COMPANY_FIELDS), "places")
 
-    return fuse_entities(link_on_domain(SourceTables.read(spark, data_dir).valid().transform(prepare)))
+    return fuse_entities(link_on_domain(SourceTables.read(spark, data_dir).transform(prepare)))

@@ -50,6 +50,7 @@ class KeyedTable:
 
     It consists of a snapshot and the changes since. Once ``max_changes`` batches have gathered, they
     are folded into a new snapshot; folders with a lower number than that are no longer read.
+    Only the rows of the first snapshot may have a null in their key, and no batch can replace those.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 16):

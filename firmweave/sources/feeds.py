@@ -40,7 +40,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) ->
     """Stream ``<data_dir>/<name>.parquet``: a folder in which new files keep landing, or a single file."""
     # A stream accepts a single file only if it is named by a pattern.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark)).parquet(pattern)
+    # By default Spark ignores a file that is dated a week before the newest one, as a restored file may be.
+    options = {"maxFilesPerTrigger": FILES_PER_BATCH.of(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def stream_feeds(spark: SparkSession, data_dir: str, *sources: Source) -> SourceTables:

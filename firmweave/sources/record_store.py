@@ -1,11 +1,11 @@
 """Stored records into which the change feeds are merged, batch by batch."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.operators.frames import small_table, union_all
+from firmweave.operators.frames import small_table, sql, union_all
 from firmweave.sources.batch_tables import AppendTable, KeyedTable
 from firmweave.sources.feeds import DECISION_COLUMNS, DECISION_SCHEMA, HOLDS_RECORD, deciding_messages
 from firmweave.sources.tables import SourceTables
@@ -48,12 +48,13 @@ class RecordStore:
 class FeedProgress:
     """Hands out the feeds in batches by ``received_at``, and remembers between runs how far it has come.
 
-    A batch counts as done only once it has been applied in full. After a stop, the next run repeats it
-    under the same number, which overwrites whatever the first attempt left.
+    Each feed has its own mark, since one may land later than another. A batch counts as done only once it
+    has been applied in full. After a stop, the next run repeats it under the same number, which overwrites
+    whatever the first attempt left.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = AppendTable(spark, path, "received_micros bigint")
+        self._log = AppendTable(spark, path, "source string, received_micros bigint")
 
     def catch_up(
         self, feeds: SourceTables, load: Callable[[], None], apply: Callable[[int, SourceTables], None], batches: int
@@ -62,26 +63,36 @@ class FeedProgress:
 
         Args:
             load: Makes the initial load. It is skipped if an earlier run completed it.
-            apply: Takes a batch's number and its messages.
+            apply: Takes a batch's number and its messages. It must not mind getting a message twice.
         """
+        if batches < 1:
+            raise ValueError("A run needs at least one batch.")
         if not self._log.batches():
             load()
-            self._record(INITIAL_BATCH, None)
+            self._record(INITIAL_BATCH, {})
         done = self._log.batches()[-1]
-        for batch, (start, end) in enumerate(self._spans(feeds, done, batches), done + 1):
-            apply(batch, feeds.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"))
-            self._record(batch, end)
-
-    def _spans(self, feeds: SourceTables, done: int, batches: int) -> Iterator[tuple[int, int]]:
-        """Spans share their borders, so a message logged just after a run, in the same instant, is not missed."""
-        times = feeds.stacked(keep=("unix_micros(received_at) AS time",))
-        first, last = times.selectExpr("min(time)", "max(time)").first()
-        if done != INITIAL_BATCH:
-            first = self._log.read_batches([done]).first().received_micros
-        if last is not None and last >= first:
-            borders = sorted({first + (last - first) * step // batches for step in range(batches)})
-            yield from zip(borders, [*borders[1:], last])
-
-    def _record(self, batch: int, received_micros: int | None) -> None:
-        self._log.append(batch, small_table(self._log.spark, [(received_micros,)], self._log.schema))
+        marks = dict(self._log.read_batches([done]).collect())
+        waiting = feeds.transform(lambda source, messages: _received_since(messages, marks.get(source.name)))
+        times = waiting.stacked(keep=("unix_micros(received_at) AS time",))
+        extents = times.groupBy("source").agg(*sql("min(time) AS first", "max(time) AS last")).collect()
+        if not extents:
+            return
+        spans = _equal_spans(min(feed.first for feed in extents), max(feed.last for feed in extents), batches)
+        for batch, (start, end) in enumerate(spans, done + 1):
+            apply(batch, waiting.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"))
+            marks |= {feed.source: min(feed.last, end) for feed in extents if feed.first <= end}
+            self._record(batch, marks)
+
+    def _record(self, batch: int, marks: Mapping[str, int]) -> None:
+        self._log.append(batch, small_table(self._log.spark, marks.items(), self._log.schema).coalesce(1))
         logger.info("Recorded batch %d as done in %s.", batch, self._log.path)
+
+
+def _received_since(messages: DataFrame, mark: int | None) -> DataFrame:
+    """The mark's own instant is read again, so a message logged in it just after a run is not missed."""
+    return messages if mark is None else messages.where(f"received_at >= timestamp_micros({mark})")
+
+
+def _equal_spans(first: int, last: int, count: int) -> Iterator[tuple[int, int]]:
+    starts = sorted({first + (last - first) * step // count for step in range(count)})
+    return zip(starts, [*starts[1:], last])

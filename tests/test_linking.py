@@ -38,8 +38,12 @@ def test_link_makes_every_combination(any_spark, names, ambiguous):
         for name in names:
             rows[name] += [(key, chance.randrange(9)) for _ in range(60 if name == hot else others)]
 
-    linked = link({name: small_table(any_spark, own, "k int, v int") for name, own in rows.items()}, "k", ambiguous)
-    assert bag(linked, "k", "set_aside", *(f"{name}_v" for name in names)) == link_by_hand(rows, ambiguous)
+    tables = {name: small_table(any_spark, own, "k int, v int") for name, own in rows.items()}
+    columns, expected = ("k", "set_aside", *(f"{name}_v" for name in names)), link_by_hand(rows, ambiguous)
+    assert bag(link(tables, "k", ambiguous), *columns) == expected
+
+    narrowed = link(tables, "k", ambiguous, admit=F.col("k") % 5 > 0, keep_set_aside=False)
+    assert bag(narrowed, *columns) == {entity: n for entity, n in expected.items() if entity[0] % 5 and not entity[1]}
 
 
 def test_a_row_of_nulls_is_still_present(spark):

@@ -1,5 +1,6 @@
 """Batch tables, and the jobs and streams that must survive stops, replays and disorder."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -92,6 +93,19 @@ def test_batch_updates_resume_after_a_stop(spark, tables, tmp_path, monkeypatch,
     assert_same_table(job(spark, data_dir, str(tmp_path), batches=2), run_sql(definition(job.__name__), data_dir))
 
 
+def test_a_feed_that_lags_behind_the_others_is_caught_up(spark, tables, tmp_path):
+    data_dir = tables(
+        social_updates=[message(1, 100, domain="a.test")], website_updates=[message(1, 1, root_domain="b.test")]
+    )
+    apply_source_updates(spark, data_dir, str(tmp_path), batches=1)
+    tables(
+        listing_updates=[message(1, 0, domain="c.test", address="1")],
+        website_updates=[message(2, 2, root_domain="d.test")],
+    )
+    current = apply_source_updates(spark, data_dir, str(tmp_path), batches=2)
+    assert sorted(row.domain for row in current.collect()) == ["a.test", "b.test", "c.test", "d.test"]
+
+
 def test_a_domain_is_unlinked_and_linked_again_without_touching_others(spark, tables, tmp_path):
     def scores_after(*messages: dict) -> list[tuple[str, int]]:
         fused = incremental_fusion(spark, tables(listing_updates=list(messages)), str(tmp_path), batches=1)
@@ -163,6 +177,14 @@ def test_only_a_newer_upsert_undoes_a_delete(spark, tables, tmp_path):
     assert names_after(6, 10, "upsert") == ["version 6"]
 
 
+def test_a_stream_takes_a_file_that_arrives_with_an_old_date(spark, tables, tmp_path):
+    data_dir = tables(listing_updates=[message(1, 0, domain="a.test", address="1")])
+    stream_latest_records(spark, data_dir, str(tmp_path))
+    tables(listing_updates=[message(2, 0, domain="b.test", address="1")])
+    os.utime(max(Path(data_dir, "listing_updates.parquet").iterdir()), (1, 1))
+    assert stream_latest_records(spark, data_dir, str(tmp_path)).count() == 2
+
+
 def test_confirmations_reach_exactly_three_days(spark, tables):
     hours = [-500_000, *range(0, 300, 24), 72.001]
     data_dir = tables(
