@@ -121,7 +121,7 @@ def test_set_similarities(spark):
 
 
 def test_edit_similarity(spark):
-    cases = {"acme": 1.0, "ac🙂e": 0.75, "acmeacme": 0.5, "": None, None: None}
+    cases = {"acme": 1.0, "ac🙂e": 0.75, "acmeacme": 0.5, "acme" * 50_000: 0.0, "": None, None: None}
     assert_maps(spark, lambda value: edit_similarity(value, F.lit("acme")), cases)
 
 

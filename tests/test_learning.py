@@ -145,3 +145,4 @@ def test_resolved_places_agree_with_the_domains_that_were_not_shown(spark, sampl
     lone = members.groupBy("source", "domain").agg({"place_id": "min", "*": "count"}).where("`count(1)` = 1")
     pages, listings = (lone.where(f"source = '{s}'").select("domain", "`min(place_id)`") for s in ("social", "listing"))
     assert mean(page == listing for _, page, listing in pages.join(listings, "domain").collect()) > 0.9
+    assert spark.read.parquet(f"{tmp_path}/domain_agreement").first().together > 0.8
