@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -61,27 +62,28 @@ class HotKeys:
 
     def one_salt(self) -> Column:
         """A salt for a hot row. It comes from the row's place in its partition, so copies are spread too."""
-        return F.pmod(F.hash(F.monotonically_increasing_id()), self._salt_count())
+        return F.pmod(F.hash(F.monotonically_increasing_id()), self._salt_count)
 
     def salts(self, table: str) -> Column:
         """Where a row must go: to one salt if its table holds most of a hot key, else to all of them."""
         return (
             F.when(~self.matches(), F.array(F.lit(0)))
             .when(self.held_by(table), F.array(self.one_salt()))
-            .otherwise(F.sequence(F.lit(0), self._salt_count() - 1))
+            .otherwise(F.sequence(F.lit(0), self._salt_count - 1))
         )
 
     def in_fixed_order(self, rows: DataFrame, table: str) -> DataFrame:
         """Order the rows that will be spread by content, so that a retried task gives each the same salt."""
         if all(hot.table != table for hot in self.found):
             return rows
-        # A hash skips nulls, so it needs the row as text too in order to tell where they are.
+        # A hash skips nulls, so it needs the row as JSON too in order to tell where they are.
         content = F.struct(*rows.columns)
-        return rows.sortWithinPartitions(F.when(self.held_by(table), F.xxhash64(content, content.cast("string"))))
+        return rows.sortWithinPartitions(F.when(self.held_by(table), F.xxhash64(content, F.to_json(content))))
 
     def _is_among(self, values: list) -> Column:
         return self.key.isNotNull() & self.key.isin(values)
 
+    @cached_property
     def _salt_count(self) -> Column:
         entries = [F.lit(item) for hot in self.found for item in (hot.value, hot.salts)]
         return F.create_map(*entries)[self.key] if entries else F.lit(1)

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from firmweave import sizing
 from firmweave.operators.frames import small_table
 from firmweave.operators.linking import link, rows_with_own_key
-from firmweave.operators.skew import balanced_join, find_hot_keys, look_up, with_group_totals
+from firmweave.operators.skew import (
+    SALT,
+    HotKey,
+    HotKeys,
+    balanced_join,
+    find_hot_keys,
+    look_up,
+    with_group_totals,
+    with_salt,
+)
 from tests.conftest import session_with
 from tests.tables import bag
 
@@ -75,6 +84,19 @@ def test_balanced_join_equals_a_plain_join(any_spark):
     assert bag(balanced_join(left, right, ["k"])) == bag(left.join(right, "k"))
 
 
+def test_a_retried_task_gives_every_row_the_same_salt(spark):
+    hot = HotKeys(F.col("k"), [HotKey(value=1, table="rows", salts=8)])
+    rows = [(k, a, b) for k in (1, 2) for a, b in product([None, "", "x", "null"], repeat=2)] * 5
+
+    def salted(arrival_seed: int) -> DataFrame:
+        """After an executor is lost, a task may be handed its rows in another order."""
+        arrived = small_table(spark, random.Random(arrival_seed).sample(rows, len(rows)), "k int, a string, b string")
+        return with_salt(hot.in_fixed_order(arrived.coalesce(1), "rows"), hot.salts("rows"))
+
+    assert bag(salted(1)) == bag(salted(2))
+    assert len(bag(salted(1).where("k = 1"), SALT)) == 8
+
+
 @pytest.fixture(scope="module")
 def skewed(spark) -> DataFrame:
     """Rows of which a third are copies of one, in a session that neither broadcasts nor merges its 24 tasks."""

@@ -1,6 +1,8 @@
 """Batch tables, and the jobs and streams that must survive stops, replays and disorder."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -22,7 +24,7 @@ from firmweave.streaming.current import stream_latest_records
 from firmweave.streaming.ingest import IngestedTables, stream_export_ingest
 from tests.comparison import assert_same_table, run_sql
 from tests.conftest import session_with
-from tests.tables import awkward_rows, bag, csv_text, delivery, message
+from tests.tables import awkward_rows, bag, csv_text, delivery, message, write_tables
 
 STREAMS = [name for name, job in all_jobs().items() if accepts(job, "every")]
 
@@ -185,6 +187,27 @@ def test_a_stream_takes_a_file_that_arrives_with_an_old_date(spark, tables, tmp_
     assert stream_latest_records(spark, data_dir, str(tmp_path)).count() == 2
 
 
+def test_a_running_stream_picks_up_new_files(spark, tables, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 2})
+    data_dir = tables(listing_updates=[message(1, 0, domain="a.test", address="1")])
+    arriving = write_tables(tmp_path / "arriving", listing_updates=[message(2, 0, domain="b.test", address="1")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_latest_records, session, data_dir, str(tmp_path), every="200 milliseconds")
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in session.streams.active:
+            try:
+                query.processAllAvailable()
+                (file,) = Path(arriving, "listing_updates.parquet").iterdir()
+                file.rename(Path(data_dir, "listing_updates.parquet", "late.parquet"))
+                query.processAllAvailable()
+                # The first wait may end with a search for files that had begun before this one landed.
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_confirmations_reach_exactly_three_days(spark, tables):
     hours = [-500_000, *range(0, 300, 24), 72.001]
     data_dir = tables(
