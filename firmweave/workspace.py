@@ -3,11 +3,15 @@
 Whatever a job reads more than once is written there, so it outlives the executors that made it.
 """
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +26,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETION_MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_LIBRARY_ARCHIVE = "firmweave-library.zip"
+_shipping = threading.Lock()
+
 Result = TypeVar("Result")
 
 
@@ -49,10 +56,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with the scheme of the file system on which Spark would look for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
 def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether anything that exists at ``location`` would be lost if ``folder`` were replaced."""
-    file_system, path = _locate(spark, folder)
-    prefix = file_system.makeQualified(path).toString().rstrip("/")
+    prefix = qualified(spark, folder)
     return any(f"{found}/".startswith(f"{prefix}/") for found in matching_paths(spark, location))
 
 
@@ -107,6 +119,25 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, even where it is not installed."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A library that is no folder was itself loaded from an archive that came with the application.
+        if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        file_system, path = _locate(spark, f"{new_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}")
+        stream = file_system.create(path)
+        stream.write(content.getvalue())
+        stream.close()
+        file_system.deleteOnExit(path.getParent())
+        spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
