@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, learning, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(member) and member.__module__ == entry.name and _is_job(member):
-                    jobs[name] = member
+            jobs |= jobs_of(importlib.import_module(entry.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module itself defines, by name."""
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: job for name, job in functions.items() if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def accepts(job: Job, option: str) -> bool:
     """Whether a job has an optional parameter, such as ``output_dir``."""
     return option in inspect.signature(job).parameters
