@@ -27,7 +27,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the lines that are on too many pages of its source."""
-    return remove_boilerplate(read_table(spark, data_dir, "documents"), host=F.col("source"))
+    documents = read_table(spark, data_dir, "documents")
+    return remove_boilerplate(documents.select("doc_id", "source", "text"), host=F.col("source"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
