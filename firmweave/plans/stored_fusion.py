@@ -13,12 +13,11 @@ from firmweave.operators.frames import union_all
 from firmweave.operators.membership import rows_without_keys
 from firmweave.operators.ranking import top_per_group
 from firmweave.plans.fusion import FUSED_COLUMNS, FUSED_SCHEMA, link_stacked, vote_and_score
-from firmweave.sizing import is_small
 from firmweave.sources.batch_tables import KeyedTable
 from firmweave.sources.catalog import LISTING
 from firmweave.sources.feeds import HOLDS_RECORD, STACKED_KEY
 from firmweave.sources.record_store import INITIAL_BATCH, RecordStore
-from firmweave.workspace import store
+from firmweave.workspace import stage, stage_unless_small
 
 _LINKED_PART = "linked"
 _IS_LISTING = f"source = '{LISTING.name}'"
@@ -28,7 +27,6 @@ class StoredFusion:
     """The table ``fused`` in a folder. Source records are given to it stacked, in the fused fields."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
         self._table = KeyedTable(spark, f"{folder}/fused", f"{FUSED_SCHEMA}, part string", ["domain", "part"])
 
     def load(self, records: DataFrame) -> None:
@@ -37,13 +35,11 @@ class StoredFusion:
 
     def revise(self, batch: int, changes: DataFrame, records: RecordStore | KeyedTable) -> None:
         """Bring the table in line with the messages that changed the stored ``records`` in a batch."""
-        domains = changes.select("domain").distinct()
-        if not is_small(domains):
-            domains = store(domains, f"{self._folder}/last_touched")
+        domains = stage_unless_small(changes.select("domain").distinct(), "touched")
         earlier = records.read(before=batch, only=domains).where(HOLDS_RECORD)
         unchanged = rows_without_keys(earlier, changes.select(*STACKED_KEY))
         affected = union_all([_bearing_on_changes(unchanged), changes.withColumn("is_witness", F.lit(False))])
-        affected = store(affected, f"{self._folder}/last_affected")
+        affected = stage(affected, "affected")
 
         linked_parts = domains.withColumn("part", F.lit(_LINKED_PART))
         lone_parts = affected.where(f"{_IS_LISTING} AND NOT is_witness").select("domain", _part_at("branch"))

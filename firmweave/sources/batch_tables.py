@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.frames import small_table, union_all
 from firmweave.operators.membership import rows_with_keys, rows_without_keys
-from firmweave.workspace import COMPLETION_MARKER, matching_paths, store
+from firmweave.workspace import COMPLETION_MARKER, matching_paths, remove_own_folder, store
 
 
 class AppendTable:
@@ -19,10 +19,19 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
+        self._written: set[int] = set()
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write a batch's rows, replacing any earlier attempt at it, and return them as stored."""
-        return store(rows, self._folder(batch))
+        stored = store(rows, self._folder(batch))
+        self._written.add(batch)
+        return stored
+
+    def expire(self, before: int) -> None:
+        """Remove the batches ``before`` a given one that this object wrote. Those of other runs are never touched."""
+        for batch in [batch for batch in self._written if batch < before]:
+            remove_own_folder(self.spark, self._folder(batch))
+            self._written.remove(batch)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches in order, or of those ``before`` a given one."""
@@ -49,7 +58,8 @@ class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it touches, and rewrites no others.
 
     It consists of a snapshot and the changes since. Once ``max_changes`` batches have gathered, they
-    are folded into a new snapshot; folders with a lower number than that are no longer read.
+    are folded into a new snapshot; folders with a lower number than that are no longer read. A run keeps
+    the snapshot before for readers that are under way, and removes what it wrote itself before that one.
     Only the rows of the first snapshot may have a null in their key, and no batch can replace those.
     """
 
@@ -68,9 +78,12 @@ class KeyedTable:
         Args:
             touched: Further keys whose earlier rows go, even if ``rows`` has none to replace them.
         """
-        _, pending = self._parts(before=batch)
+        snapshots, pending = self._parts(before=batch)
         if len(pending) >= self.max_changes:
             self.load(pending[-1], self.read(before=batch))
+            for superseded in snapshots:
+                self._snapshots.expire(before=superseded)
+                self._changes.expire(before=superseded + 1)
         changes = [rows.withColumn("_is_row", F.lit(True))]
         if touched is not None:
             changes.append(touched.select(*self.key, F.lit(False).alias("_is_row")))
@@ -103,6 +116,11 @@ class KeyedTable:
         snapshot = self._snapshots.read_batches(snapshots)
         return snapshot.union(self._changes.read_batches(pending).where("_is_row").select(*snapshot.columns))
 
+    def last_batch(self) -> int | None:
+        """The number of the last complete batch, if there is any."""
+        snapshots, pending = self._parts(None)
+        return max([*snapshots, *pending], default=None)
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches of changes since."""
         latest = self._snapshots.batches(before)[-1:]

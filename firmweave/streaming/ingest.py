@@ -14,7 +14,7 @@ from firmweave.sources.deliveries import DELIVERIES, DELIVERY_SCHEMA, check_head
 from firmweave.sources.feeds import stream_table
 from firmweave.sources.tables import with_valid_domain
 from firmweave.streaming.runner import run_stream
-from firmweave.workspace import concurrently, new_folder, store
+from firmweave.workspace import concurrently, new_folder, stage
 
 
 class IngestedTables:
@@ -24,7 +24,7 @@ class IngestedTables:
         def table(name: str, schema: str) -> AppendTable:
             return AppendTable(spark, f"{folder}/{name}", schema)
 
-        self.spark, self.folder = spark, folder
+        self.spark = spark
         self.stored = {s: table(f"tables/{s.name}", f"file_id bigint, {s.schema}") for s in SOURCES}
         self.quarantined = {
             s: table(f"quarantine/{s.name}", f"file_id bigint, {s.schema}, reason string") for s in SOURCES
@@ -34,7 +34,7 @@ class IngestedTables:
 
     def ingest(self, batch: int, files: DataFrame) -> None:
         """Store every record of a batch of deliveries in its source's table or in the quarantine."""
-        parsed = store(read_mixed_records(files), f"{self.folder}/last_parsed")
+        parsed = stage(read_mixed_records(files), "parsed")
         additions = {
             self.rejected: rejected_files(files),
             self.log: check_headers(files).select("file_id", "source", "accepted"),

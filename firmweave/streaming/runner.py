@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from firmweave.workspace import temporary_tables
+
 # Used unless the session sets them. State that never expires belongs on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,11 +24,13 @@ def run_stream(
     """Hand each micro-batch's number and its new or updated rows to ``write_batch``.
 
     After a stop, Spark repeats the unfinished batch with the same number and the same rows, so a
-    ``write_batch`` that overwrites its earlier attempt stores every row exactly once.
+    ``write_batch`` that overwrites its earlier attempt stores every row exactly once. What it stages is
+    removed after each batch.
     """
 
     def write(rows: DataFrame, batch: int) -> None:
-        write_batch(batch, rows)
+        with temporary_tables(rows.sparkSession):
+            write_batch(batch, rows)
         logger.info("Stored micro-batch %d in %s.", batch, output_dir)
 
     settings = stream.sparkSession.conf

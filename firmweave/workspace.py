@@ -8,8 +8,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from pathlib import Path
 from typing import Any, TypeVar
@@ -28,6 +30,8 @@ _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _LIBRARY_ARCHIVE = "firmweave-library.zip"
 _shipping = threading.Lock()
+# The folders that were made inside the innermost ``temporary_tables`` block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 Result = TypeVar("Result")
 
@@ -56,6 +60,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file that is not blank, read without a Spark job. The file may be compressed."""
+    file_system, path = _locate(spark, file)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream, codec = file_system.open(path), codecs.getCodec(path)
+    content = codec.createInputStream(stream) if codec else stream
+    with closing(spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(content, "UTF-8"))) as reader:
+        return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location in full, with the scheme of the file system on which Spark would look for it."""
     file_system, path = _locate(spark, location)
@@ -68,9 +82,13 @@ def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
     return any(f"{found}/".startswith(f"{prefix}/") for found in matching_paths(spark, location))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
-    rows.write.option(_WRITE_MARKER, True).parquet(path, mode="overwrite")
+def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows`` and return it as stored.
+
+    Args:
+        partition_by: A column for each of whose values the table gets a folder. It is read back as the last.
+    """
+    rows.write.option(_WRITE_MARKER, True).parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -82,19 +100,26 @@ def store_all(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
 
 def store_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
     """The Parquet table at ``path``, computed and stored first unless an earlier run completed it."""
-    is_complete = matching_paths(spark, f"{path}/{COMPLETION_MARKER}")
-    return spark.read.parquet(path) if is_complete else store(compute(), path)
+    if matching_paths(spark, f"{path}/{COMPLETION_MARKER}"):
+        return spark.read.parquet(path)
+    with temporary_tables(spark):
+        return store(compute(), path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping column pruning and size statistics.
 
-    The folder made for them is removed when the application ends.
+    The folder made for them is removed when the application ends, or an enclosing ``temporary_tables`` block.
     """
-    folder = new_folder(rows.sparkSession, label)
-    staged = store(rows, folder)
-    file_system, path = _locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(path)
+    return stage_outcome(rows.sparkSession, lambda: rows, label)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what a computation gives, and at once remove whatever it staged on the way there."""
+    folder = new_folder(spark, label)
+    with temporary_tables(spark):
+        staged = store(compute(), folder)
+    _remove_later(spark, folder)
     return staged
 
 
@@ -104,18 +129,40 @@ def stage_unless_small(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, keeping their partitions and the order in them."""
+    """Like ``stage``, but keeps the rows' partitions and the order in them."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _remove_later(rows.sparkSession, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block whatever was staged in it, so that a long run does not pile up working tables."""
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
@@ -138,6 +185,12 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
 
 
+def _remove_later(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    _temporary_folders.get([]).append(folder)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
