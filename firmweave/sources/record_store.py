@@ -1,17 +1,23 @@
 """Stored records into which the change feeds are merged, batch by batch."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmweave.operators.frames import small_table, sql, union_all
-from firmweave.sources.batch_tables import AppendTable, KeyedTable
+from firmweave.operators.membership import rows_with_keys, rows_without_keys
+from firmweave.sources.batch_tables import KeyedTable
 from firmweave.sources.feeds import DECISION_COLUMNS, DECISION_SCHEMA, HOLDS_RECORD, deciding_messages
 from firmweave.sources.tables import SourceTables
+from firmweave.workspace import stage, stage_unless_small, temporary_tables
 
 INITIAL_BATCH = 0
 
+# A file that is written again under the same name counts as a new one.
+_FILE_ID = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+
 logger = logging.getLogger(__name__)
 
 
@@ -34,8 +40,9 @@ class RecordStore:
     def merge(self, batch: int, messages: DataFrame) -> DataFrame:
         """Apply a batch of usable messages, and return those that changed a record."""
         key, stored = self._table.key, self._table.read_unresolved(before=batch)
-        # Earlier decisions compete with the new messages, and win against replays of themselves.
-        earlier = stored.where("update_id IS NOT NULL").selectExpr(*key, *DECISION_COLUMNS, "true AS is_stored")
+        decisions = stored.where("update_id IS NOT NULL").selectExpr(*key, *DECISION_COLUMNS, "true AS is_stored")
+        # Earlier decisions on the batch's keys compete with the new messages, and win against replays of themselves.
+        earlier = rows_with_keys(decisions, stage_unless_small(messages.select(*key).distinct(), "batch-keys"))
         offered = messages.selectExpr(*stored.columns, "false AS is_stored")
         decided = deciding_messages(union_all([offered, earlier]), key, tie_break="is_stored")
         return self._table.replace(batch, decided.where("NOT is_stored").drop("is_stored"))
@@ -46,53 +53,50 @@ class RecordStore:
 
 
 class FeedProgress:
-    """Hands out the feeds in batches by ``received_at``, and remembers between runs how far it has come.
+    """Hands out the feeds' new files in batches, and remembers between runs which files it has consumed.
 
-    Each feed has its own mark, since one may land later than another. A batch counts as done only once it
-    has been applied in full. After a stop, the next run repeats it under the same number, which overwrites
-    whatever the first attempt left.
+    ``received_at`` only divides the new messages into batches, so one that lands late is applied however old its
+    stamp is. A batch counts as done once it has been applied in full, and a file once all its batches are. After a
+    stop, the next run goes on under the unfinished batch's number, which overwrites whatever that attempt left.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = AppendTable(spark, path, "source string, received_micros bigint")
+        self._spark, self._path = spark, path
+        self._consumed = KeyedTable(spark, path, "file string", ["file"])
 
     def catch_up(
         self, feeds: SourceTables, load: Callable[[], None], apply: Callable[[int, SourceTables], None], batches: int
     ) -> None:
-        """Apply the messages received since the last run, in up to ``batches`` equal spans of time.
+        """Apply the messages of the files that landed since the last run, in up to ``batches`` equal spans of time.
 
         Args:
+            feeds: The messages, read straight from their files.
             load: Makes the initial load. It is skipped if an earlier run completed it.
             apply: Takes a batch's number and its messages. It must not mind getting a message twice.
         """
         if batches < 1:
             raise ValueError("A run needs at least one batch.")
-        if not self._log.batches():
+        no_files = small_table(self._spark, [], "file string")
+        if self._consumed.last_batch() is None:
             load()
-            self._record(INITIAL_BATCH, {})
-        done = self._log.batches()[-1]
-        marks = dict(self._log.read_batches([done]).collect())
-        waiting = feeds.transform(lambda source, messages: _received_since(messages, marks.get(source.name)))
-        times = waiting.stacked(keep=("unix_micros(received_at) AS time",))
-        extents = times.groupBy("source").agg(*sql("min(time) AS first", "max(time) AS last")).collect()
-        if not extents:
+            self._consumed.load(INITIAL_BATCH, no_files)
+        filed = feeds.transform(lambda _, messages: messages.withColumn("file", F.expr(_FILE_ID)))
+        times = filed.stacked(keep=("file", "unix_micros(received_at) AS time"))
+        extents = times.groupBy("file").agg(*sql("min(time) AS first", "max(time) AS last"))
+        landed = stage(rows_without_keys(extents, self._consumed.read()), "landed-files")
+        first, last = landed.selectExpr("min(first)", "max(last)").first()
+        if first is None:
             return
-        spans = _equal_spans(min(feed.first for feed in extents), max(feed.last for feed in extents), batches)
-        for batch, (start, end) in enumerate(spans, done + 1):
-            apply(batch, waiting.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"))
-            marks |= {feed.source: min(feed.last, end) for feed in extents if feed.first <= end}
-            self._record(batch, marks)
-
-    def _record(self, batch: int, marks: Mapping[str, int]) -> None:
-        self._log.append(batch, small_table(self._log.spark, marks.items(), self._log.schema).coalesce(1))
-        logger.info("Recorded batch %d as done in %s.", batch, self._log.path)
-
-
-def _received_since(messages: DataFrame, mark: int | None) -> DataFrame:
-    """The mark's own instant is read again, so a message logged in it just after a run is not missed."""
-    return messages if mark is None else messages.where(f"received_at >= timestamp_micros({mark})")
+        waiting = filed.transform(lambda _, messages: rows_with_keys(messages, landed.select("file")).drop("file"))
+        for batch, (start, end) in enumerate(_equal_spans(first, last, batches), self._consumed.last_batch() + 1):
+            in_span = f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+            with temporary_tables(self._spark):
+                apply(batch, waiting.where(in_span))
+            self._consumed.replace(batch, landed.select("file") if end == last else no_files)
+            logger.info("Recorded batch %d as done in %s.", batch, self._path)
 
 
 def _equal_spans(first: int, last: int, count: int) -> Iterator[tuple[int, int]]:
+    """Ranges that cover ``first`` to ``last`` without overlap, each with both its ends."""
     starts = sorted({first + (last - first) * step // count for step in range(count)})
-    return zip(starts, [*starts[1:], last])
+    return zip(starts, [*(start - 1 for start in starts[1:]), last])

@@ -9,6 +9,7 @@ from firmweave.functions.domains import is_valid_domain
 from firmweave.functions.similarity import keys_agree
 from firmweave.functions.text import null_if_empty
 from firmweave.operators.frames import named, sql, union_all
+from firmweave.operators.membership import rows_with_keys
 from firmweave.operators.ranking import top_per_group
 from firmweave.operators.skew import look_up
 from firmweave.operators.voting import FieldRule
@@ -19,7 +20,7 @@ from firmweave.sources.catalog import LISTING, SOCIAL
 from firmweave.sources.feeds import HOLDS_RECORD, IS_DELETE, stream_feeds, usable_messages
 from firmweave.sources.tables import read_source
 from firmweave.streaming.runner import run_stream
-from firmweave.workspace import new_folder, store, store_once
+from firmweave.workspace import new_folder, stage, stage_unless_small, store_once
 
 LATE_AFTER_MICROS = timedelta(hours=1) // timedelta(microseconds=1)
 
@@ -38,7 +39,7 @@ def check_against(messages: DataFrame, best_records: DataFrame) -> DataFrame:
         return keys_agree(sent, fused).alias(f"{rule.name}_agrees")
 
     known = best_records.selectExpr("domain", "name AS fused_name", "phone AS fused_phone", "score AS fused_score")
-    compared = look_up(messages, known, ["domain"])
+    compared = look_up(messages, _on_domains_of(messages, known), ["domain"])
     return compared.select("update_id", "domain", "fused_name", "fused_score", agrees(NAME), agrees(PHONE))
 
 
@@ -93,7 +94,7 @@ def stream_check_against_fused(
     verdicts = AppendTable(spark, f"{output_dir}/verdicts", _VERDICT_SCHEMA)
 
     def judge(batch: int, messages: DataFrame) -> None:
-        verdicts.append(batch, check_against(store(messages, f"{output_dir}/last_messages"), best_records))
+        verdicts.append(batch, check_against(stage(messages, "messages"), best_records))
 
     run_stream(distinct, judge, output_dir, every)
     return verdicts.read()
@@ -116,11 +117,16 @@ def stream_shared_domains(
     alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, ["domain"])
 
     def alert(batch: int, seen: DataFrame) -> None:
-        seen = store(seen, f"{output_dir}/last_seen")
-        watched = sightings.replace(batch, look_up(seen, listed.where("shared"), ["domain"], "left_anti"))
-        known = union_all([sightings.read(), listed.where("NOT shared AND address IS NOT NULL")])
-        touched = look_up(known, watched.select("domain").distinct(), ["domain"], "left_semi")
-        alerts.replace(batch, shared_since(touched))
+        seen = stage(seen, "seen")
+        touched = _on_domains_of(seen, listed)
+        watched = sightings.replace(batch, look_up(seen, touched.where("shared"), ["domain"], "left_anti"))
+        known = [sightings.read(only=watched.select("domain").distinct()), touched.where("NOT shared").dropna()]
+        alerts.replace(batch, shared_since(union_all(known)))
 
     run_stream(first_seen, alert, output_dir, every)
     return alerts.read()
+
+
+def _on_domains_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that a batch can meet. Picking them first keeps the rest of the table out of its shuffles."""
+    return stage_unless_small(rows_with_keys(stored, batch.select("domain").distinct()), "touched")

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -14,16 +15,19 @@ from firmweave.definitions import definition
 from firmweave.jobs import accepts, all_jobs
 from firmweave.operators.frames import small_table
 from firmweave.plans.updates import apply_source_updates, incremental_fusion
+from firmweave.sources import record_store
 from firmweave.sources.batch_tables import AppendTable, KeyedTable
 from firmweave.sources.catalog import SOCIAL
 from firmweave.sources.feeds import read_feeds, usable_messages
 from firmweave.sources.record_store import RecordStore
 from firmweave.sources.tables import read_source
+from firmweave.streaming import runner
 from firmweave.streaming.confirmations import stream_phone_confirmations
 from firmweave.streaming.current import stream_latest_records
 from firmweave.streaming.ingest import IngestedTables, stream_export_ingest
 from tests.comparison import assert_same_table, run_sql
 from tests.conftest import session_with
+from tests.metrics import counted_shuffles
 from tests.tables import awkward_rows, bag, csv_text, delivery, message, write_tables
 
 STREAMS = [name for name, job in all_jobs().items() if accepts(job, "every")]
@@ -68,7 +72,30 @@ def test_keyed_table_replaces_keys_and_folds_its_changes(any_spark, tmp_path):
             table.replace(batch, rows(change), touched=rows(dict.fromkeys(change, [0])))
         state |= change
         assert bag(table.read()) == bag(rows(state))
-    assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=0", "batch=2", "batch=4"]
+    assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=2", "batch=4"]
+
+
+def test_a_long_run_keeps_few_folders_and_still_resumes(spark, tmp_path, monkeypatch):
+    def write(table: KeyedTable, batch: int) -> None:
+        table.replace(batch, small_table(spark, [(batch % 7, batch)], "k int, v int"))
+
+    def folders(part: str) -> set[Path]:
+        return set(tmp_path.glob(f"{part}/batch=*"))
+
+    first_run, second_run = (KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], max_changes=5) for _ in range(2))
+    for batch in range(50):
+        write(first_run, batch)
+        assert len(folders("snapshots")) <= 2
+        assert len(folders("changes")) <= 2 * 5
+    stop_after_write(monkeypatch, 1)
+    with pytest.raises(SimulatedStop):
+        write(first_run, 50)
+
+    left_behind = folders("*")
+    for batch in range(50, 62):
+        write(second_run, batch)
+    assert bag(second_run.read()) == {(batch % 7, batch): 1 for batch in range(55, 62)}
+    assert left_behind < folders("*")
 
 
 def test_applying_a_batch_again_changes_nothing(spark, tables, tmp_path):
@@ -108,6 +135,58 @@ def test_a_feed_that_lags_behind_the_others_is_caught_up(spark, tables, tmp_path
     assert sorted(row.domain for row in current.collect()) == ["a.test", "b.test", "c.test", "d.test"]
 
 
+@pytest.mark.parametrize("job", [apply_source_updates, incremental_fusion])
+def test_messages_that_land_after_newer_ones_are_applied(spark, tables, tmp_path, job):
+    pages = [{"domain": "deleted.test"}, {"domain": "kept.test"}]
+    data_dir = tables(social=pages, social_updates=[message(1, 100, domain="a.test", name="Newer")])
+    job(spark, data_dir, str(tmp_path), batches=1)
+    late = [message(2, 99, domain="b.test"), message(3, 5, "delete", domain="deleted.test")]
+    tables(social_updates=[*late, message(4, 50, domain="a.test", name="Older")])
+    caught_up = job(spark, data_dir, str(tmp_path), batches=2)
+    assert sorted(row.domain for row in caught_up.collect()) == ["a.test", "b.test", "kept.test"]
+    assert_same_table(caught_up, run_sql(definition(job.__name__), data_dir))
+
+    written = set(tmp_path.rglob("batch=*"))
+    job(spark, data_dir, str(tmp_path))
+    assert set(tmp_path.rglob("batch=*")) == written
+
+
+def test_a_feed_file_that_is_written_again_is_read_again(spark, tables, tmp_path):
+    first, second = message(1, 9, domain="a.test"), message(2, 1, domain="b.test")
+    data_dir = tables(social_updates=[first])
+    apply_source_updates(spark, data_dir, str(tmp_path), batches=1)
+    longer = write_tables(tmp_path / "longer", social_updates=[first, second])
+    file = "social_updates.parquet/000.parquet"
+    Path(data_dir, file).write_bytes(Path(longer, file).read_bytes())
+    assert apply_source_updates(spark, data_dir, str(tmp_path), batches=1).count() == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["apply_source_updates", "incremental_fusion", "stream_check_against_fused", "stream_shared_domains"]
+)
+def test_a_batch_shuffles_no_more_against_a_large_store(spark, tmp_path, monkeypatch, name):
+    # With these settings the large store cannot be broadcast.
+    settings = {sizing.SMALL_INPUT_BYTES.setting: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session, job = session_with(spark, settings | {"spark.sql.shuffle.partitions": 2}), all_jobs()[name]
+    costs = []
+    # Every batch, and nothing else, runs in a block of temporary tables.
+    for module in (record_store, runner):
+        monkeypatch.setattr(module, "temporary_tables", partial(counted_shuffles, costs=costs))
+
+    def cost_of_one_message(stored: int) -> int:
+        folder, records = tmp_path / str(stored), [{"domain": f"firm{n}.test", "address": "1"} for n in range(stored)]
+        history = [message(number, 0, **record) for number, record in enumerate(records)]
+        write_tables(folder, social=records, listing=records)
+        data_dir = write_tables(folder, social_updates=history, listing_updates=history)
+        job(session, data_dir, f"{folder}/out")
+        news = [message(stored, 1, domain="firm7.test", address="2")]
+        write_tables(folder, social_updates=news, listing_updates=news)
+        job(session, data_dir, f"{folder}/out")
+        return costs[-1]
+
+    assert cost_of_one_message(20_000) < cost_of_one_message(20) + 50
+
+
 def test_a_domain_is_unlinked_and_linked_again_without_touching_others(spark, tables, tmp_path):
     def scores_after(*messages: dict) -> list[tuple[str, int]]:
         fused = incremental_fusion(spark, tables(listing_updates=list(messages)), str(tmp_path), batches=1)
