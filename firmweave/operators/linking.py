@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import union_all
-from firmweave.operators.skew import SALT, HotKeys, find_hot_keys, with_salt
+from firmweave.operators.skew import SALT, HotKeys, find_hot_keys, keep_apart, with_salt
 from firmweave.workspace import concurrently
 
 
@@ -133,6 +133,10 @@ def _link_salted(
         if name == ambiguous:
             hot, salts = shared, F.when(shared.matches(), F.array(-1 - shared.one_salt())).otherwise(salts)
         salted[name] = with_salt(hot.in_fixed_order(rows, name), salts)
+    if repeated:
+        # The first table and the ambiguous one are shuffled together, into as many tasks as what they are joined with.
+        _, *joined = (name for name in sides if name != ambiguous)
+        salted |= {name: keep_apart(salted[name], [key]) for name in joined}
 
     # Copies are not entities: neither those set aside, nor those that met none of the spread rows.
     is_copy = F.when(F.col("set_aside"), F.col(SALT) > 0)

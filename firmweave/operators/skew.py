@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import named, union_all
-from firmweave.sizing import HOT_KEY_ROWS, input_bytes, is_small, shuffle_partitions
+from firmweave.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES, input_bytes, is_small, shuffle_partitions
 
 SALT = "_salt"
 
@@ -78,7 +78,8 @@ class HotKeys:
             return rows
         # A hash skips nulls, so it needs the row as JSON too in order to tell where they are.
         content = F.struct(*rows.columns)
-        return rows.sortWithinPartitions(F.when(self.held_by(table), F.xxhash64(content, F.to_json(content))))
+        spread = rows.where(self.held_by(table)).sortWithinPartitions(F.xxhash64(content, F.to_json(content)))
+        return spread.union(rows.where(~self.held_by(table)))
 
     def _is_among(self, values: list) -> Column:
         return self.key.isNotNull() & self.key.isin(values)
@@ -97,14 +98,16 @@ def key_hash(columns: Sequence[str]) -> Column:
 def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> HotKeys:
     """Look in a sample for the values of ``key`` that would overload a task joining the named tables.
 
-    A key's load is the product of its rows in the tables, so a few thousand rows on each of two sides
-    are hot as well. Small inputs are not sampled.
+    A key's load is the number of rows that it puts out: the product of its rows in the tables. A few thousand
+    rows on each of two sides are therefore hot however small the tables are, and only a single small table
+    needs no search. The smaller the input, the more of it is sampled, up to all.
     """
-    if is_small(*tables.values()):
+    if len(tables) == 1 and is_small(*tables.values()):
         return HotKeys(key)
     keys = union_all(rows.select(*named(key=key, table=F.lit(name))) for name, rows in tables.items())
     least_rows, tasks = max(2, HOT_KEY_ROWS.of(keys.sparkSession)), shuffle_partitions(keys.sparkSession)
-    rate = min(1.0, _SIGHTINGS / least_rows)
+    affordable_rate = SMALL_INPUT_BYTES.of(keys.sparkSession) / max(1, input_bytes(keys))
+    rate = min(1.0, max(_SIGHTINGS / least_rows, affordable_rate))
     all_rows, heaviest = _heaviest_keys(keys, list(tables), rate, _MAX_HOT_KEYS_PER_TASK * tasks)
     hot_load = max(least_rows, _HOT_SHARE_OF_TASK * all_rows / tasks)
     found = [
@@ -123,7 +126,15 @@ def find_hot_keys(tables: Mapping[str, DataFrame], key: Column) -> HotKeys:
 
 def with_salt(rows: DataFrame, salts: Column) -> DataFrame:
     """One copy of each row for each of its salts."""
-    return rows.withColumn(SALT, salts).withColumn(SALT, F.explode(SALT))
+    return rows.withColumn(SALT, F.explode(salts))
+
+
+def keep_apart(salted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Shuffle a side of a many-to-many join into a fixed number of tasks.
+
+    Adaptive execution sizes tasks by their input, and would merge the salts of a key that is hot only in its output.
+    """
+    return salted.repartition(shuffle_partitions(salted.sparkSession), *on, SALT)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -132,7 +143,10 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     Both sides are read twice, so stage them first if they are costly to compute.
     """
     hot = find_hot_keys({"left": left, "right": right}, key_hash(on))
-    return _salted_join(left, right, on, "inner", hot)
+    if not hot:
+        return left.join(right, list(on))
+    salted_left, salted_right = (keep_apart(side, on) for side in _salted_sides(left, right, hot))
+    return salted_left.join(salted_right, [*on, SALT]).drop(SALT)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -179,6 +193,10 @@ def _heaviest_keys(keys: DataFrame, tables: Sequence[str], rate: float, limit: i
 def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return left.join(right, list(on), how)
-    salted_left = with_salt(hot.in_fixed_order(left, "left"), hot.salts("left"))
-    salted_right = with_salt(hot.in_fixed_order(right, "right"), hot.salts("right"))
+    salted_left, salted_right = _salted_sides(left, right, hot)
     return salted_left.join(salted_right, [*on, SALT], how).drop(SALT)
+
+
+def _salted_sides(left: DataFrame, right: DataFrame, hot: HotKeys) -> list[DataFrame]:
+    sides = {"left": left, "right": right}
+    return [with_salt(hot.in_fixed_order(rows, name), hot.salts(name)) for name, rows in sides.items()]

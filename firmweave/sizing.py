@@ -20,7 +20,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Below this stored size an input fits one task: it may be broadcast and is not searched for hot keys.
+# Below this stored size an input fits one task: it may be broadcast, and its keys are counted, not sampled.
 SMALL_INPUT_BYTES = Limit("spark.firmweave.smallInputBytes", 8 * 2**20)
 # A key with fewer rows than this is never divided among tasks.
 HOT_KEY_ROWS = Limit("spark.firmweave.hotKeyRows", 20_000)

@@ -21,6 +21,7 @@ from firmweave.operators.skew import (
     with_group_totals,
     with_salt,
 )
+from firmweave.workspace import stage
 from tests.conftest import session_with
 from tests.tables import bag
 
@@ -136,3 +137,20 @@ def test_no_task_gets_the_hot_third(skewed, operation):
     keys = skewed.sparkSession.range(1000).selectExpr("id AS k", "id AS w")
     assert largest_task_share(skewed.repartition("k")) > 0.33
     assert largest_task_share(operation(skewed, keys)) < 0.1
+
+
+@pytest.mark.parametrize(
+    "operation",
+    [
+        lambda rows, keys: link({"a": rows, "b": keys, "c": rows}, "k", ambiguous="b"),
+        lambda rows, keys: link({"a": keys, "b": rows, "c": rows}, "k"),
+        lambda rows, keys: balanced_join(rows, rows.toDF("k", "w"), ["k"]),
+    ],
+    ids=["link beside a shared key", "plain link", "join"],
+)
+def test_a_key_that_is_hot_only_in_its_output_is_split_by_default(spark, operation):
+    rows = stage(spark.range(0, 4000, 1, 1).selectExpr("IF(id < 3000, 'none', string(id)) AS k", "id AS v"), "rows")
+    tasks = operation(rows, rows.where("v >= 2999")).groupBy(F.spark_partition_id())
+    counts = [count for _, count, _ in tasks.agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    assert sum(counts) == 3000 * 3000 + 1000
+    assert max(counts) < sum(counts) / 4
