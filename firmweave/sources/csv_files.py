@@ -1,15 +1,21 @@
 """CSV files on disk: the sources' exports coming in, and ranked results going out."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from firmweave.functions.text import strip
+from firmweave.operators.frames import union_all
 from firmweave.operators.ranking import sort_evenly
 from firmweave.sources.catalog import Source
-from firmweave.workspace import checkpoint
+from firmweave.workspace import checkpoint, concurrently, first_line
 
 
-def read_csv(spark: SparkSession, location: str, **options: str | bool) -> DataFrame:
+def read_csv(spark: SparkSession, location: str | list[str], **options: str | bool) -> DataFrame:
     """Read headed CSV with every field as text, so that leading zeros survive. An empty field is null.
 
     If ``location`` holds several files, one whose header differs from the first stops the job, since
@@ -19,9 +25,9 @@ def read_csv(spark: SparkSession, location: str, **options: str | bool) -> DataF
 
 
 def read_export(spark: SparkSession, location: str, source: Source, **options: str | bool) -> DataFrame:
-    """Read a source's export in its own dialect and bind the columns by name."""
-    dialect = {"sep": source.separator, "multiLine": source.multiline}
-    return source.bind(read_csv(spark, location, **dialect | options))
+    """Read a source's export in its own dialect and bind the columns by name. Its files may order them differently."""
+    dialect = {"sep": source.separator, "multiLine": source.multiline} | options
+    return union_all(source.bind(read_csv(spark, files, **dialect)) for files in _files_by_header(spark, location))
 
 
 def write_sorted_csv(
@@ -29,8 +35,9 @@ def write_sorted_csv(
 ) -> DataFrame:
     """Replace ``folder`` with the rows as headed CSV in the given order, and return them as written.
 
-    Text is written without the blanks at its ends, and missing text reads back as ''. The rows are
-    complete before the folder is touched, so a failure in computing them leaves an earlier result alone.
+    Text is written without the blanks at its ends, and missing text as ''. The rows are complete before the
+    folder is touched, so a failure in computing them leaves an earlier result alone. What is returned are the
+    sorted rows themselves, still divided among tasks: the file is not parsed again.
 
     Args:
         single_file: All tasks share the sorting either way. For a single file, one task then copies
@@ -38,7 +45,17 @@ def write_sorted_csv(
     """
     ordered = sort_evenly(rows, order)
     if single_file:
-        ordered = checkpoint(ordered).coalesce(1)
-    ordered.write.csv(folder, mode="overwrite", header=True)
-    written = rows.sparkSession.read.csv(folder, rows.schema, header=True, multiLine=True, lineSep="\n")
-    return written.fillna("")
+        ordered = checkpoint(ordered)
+    (ordered.coalesce(1) if single_file else ordered).write.csv(folder, mode="overwrite", header=True)
+    return ordered.withColumns({name: strip(name) for name, kind in rows.dtypes if kind == "string"}).fillna("")
+
+
+def _files_by_header(spark: SparkSession, location: str) -> list[list[str]]:
+    """Patterns for the files at a location, in groups that have one header each. Empty files belong to none."""
+    files = [unquote(file) for file in spark.read.text(location).inputFiles()]
+    groups = defaultdict(list)
+    if len(files) > 1:
+        for file, header in zip(files, concurrently(spark, (partial(first_line, spark, file) for file in files))):
+            if header:
+                groups[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    return list(groups.values()) if len(groups) > 1 else [[location]]

@@ -1,14 +1,17 @@
 """CSV files and deliveries. The broken ones are made up for the tests."""
 
 import csv
+import gzip
 import random
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import pytest
 
 from firmweave.cli import main
 from firmweave.errors import MissingColumnsError
+from firmweave.operators.frames import small_table
 from firmweave.plans.landing import export_schema_check, fuse_delivered_exports, ragged_export_records
 from firmweave.plans.publishing import fuse_exports
 from firmweave.sources.catalog import LISTING, SOCIAL, SOURCES, WEBSITE
@@ -65,11 +68,34 @@ def test_missing_column_stops_the_job_and_spares_the_last_result(spark, exports,
     assert csv_files(tmp_path / "result") == before
 
 
-def test_files_of_one_export_must_have_the_same_header(spark, tmp_path):
-    for name, header in (("a.csv", LISTING.columns), ("b.csv", LISTING.columns[::-1])):
-        (tmp_path / name).write_text(csv_text(LISTING, [{"domain": "a.test"}], list(header)))
-    with pytest.raises(Exception, match="header"):
-        read_export(spark, str(tmp_path), LISTING).collect()
+@pytest.mark.parametrize("source", SOURCES, ids=lambda source: source.name)
+def test_files_of_one_export_may_order_their_columns_differently(spark, tmp_path, source):
+    def content(number: int, header: Sequence[str]) -> bytes:
+        return csv_text(source, [{source.domain: f"{number}.test", "phone": f"0{number}"}], list(header)).encode()
+
+    (tmp_path / "plain.csv").write_bytes(content(1, source.columns))
+    # Spark's multi-line reader takes brackets in a file's name for a pattern, however the file is given to it.
+    odd_name = "odd name 100%.csv" if source.multiline else "odd [name] 100%.csv"
+    (tmp_path / odd_name).write_bytes(content(2, source.columns[::-1]))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content(3, source.columns[::-1])))
+    (tmp_path / "empty.csv").touch()
+    assert bag(read_export(spark, str(tmp_path), source), source.domain, "phone") == {
+        (f"{number}.test", f"0{number}"): 1 for number in (1, 2, 3)
+    }
+    (tmp_path / "short.csv").write_bytes(content(4, source.columns[1:]))
+    with pytest.raises(MissingColumnsError, match=source.columns[0]):
+        read_export(spark, str(tmp_path), source)
+
+
+def test_the_returned_rows_equal_the_single_file_but_stay_divided(spark, tmp_path):
+    chance, session = random.Random(0), session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    pieces = ["a", " ", "\t", "\x00", "\xa0", ",", '"', "\n", "\r\n", "é🙂", "#"]
+    values = [None, *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(500))]
+    rows = small_table(session, enumerate(values), "n int, value string")
+    returned = write_sorted_csv(rows, str(tmp_path / "sorted"), ["n"])
+    parsed = session.read.csv(str(tmp_path / "sorted"), rows.schema, header=True, multiLine=True, lineSep="\n")
+    assert returned.rdd.getNumPartitions() > 1
+    assert returned.collect() == parsed.fillna("").collect()
 
 
 @pytest.mark.parametrize(("single_file", "files"), [(True, 1), (False, 8)])
