@@ -16,6 +16,7 @@ from firmweave.plans.publishing import CountryTable, publish_by_country
 from firmweave.plans.validation import quarantine_invalid_domains
 from firmweave.sources.catalog import LISTING, SOURCES
 from firmweave.sources.tables import SourceTables
+from tests.metrics import counted_shuffles
 from tests.tables import bag
 
 
@@ -32,8 +33,15 @@ def test_every_row_is_accepted_or_quarantined(spark, sample_dir, tables, tmp_pat
 def test_listings_are_split_into_two_tables(spark, tables, tmp_path):
     data_dir = tables(listing=[{"domain": domain} for domain in ("a.test", "b.test", "b.test", "BAD", "BAD", None)])
     split_shared_listings(spark, data_dir, str(tmp_path))
-    assert bag(spark.read.parquet(f"{tmp_path}/unique"), "domain") == {("a.test",): 1}
-    assert bag(spark.read.parquet(f"{tmp_path}/shared"), "domain") == {("b.test",): 2}
+    assert bag(spark.read.parquet(f"{tmp_path}/listings/shared=false"), "domain") == {("a.test",): 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/listings/shared=true"), "domain") == {("b.test",): 2}
+
+
+def test_listings_are_shuffled_once_to_be_split(large_spark, tables):
+    data_dir = tables(listing=[{"domain": f"firm{number % 10}.test", "name": str(number)} for number in range(20_000)])
+    with counted_shuffles(large_spark, costs := []):
+        split_shared_listings(large_spark, data_dir)
+    assert costs[0] < 1.1 * 20_000
 
 
 def test_profile_writes_previews_of_valid_rows(spark, tables, tmp_path):
@@ -70,6 +78,16 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in workspace.stage(spark.range(3), "numbers").inputFiles())
 
 
+def test_temporary_tables_go_with_their_block(spark):
+    outside = workspace.stage(spark.range(3), "outside")
+    with workspace.temporary_tables(spark):
+        (inside,) = workspace.concurrently(spark, [lambda: workspace.stage(outside, "inside")])
+        files = inside.inputFiles()
+        assert all(workspace.matching_paths(spark, file) for file in files)
+    assert not any(workspace.matching_paths(spark, file) for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -82,7 +100,7 @@ def test_command_line_lists_and_runs_jobs(spark, tables, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
     main(["run", "split_shared_listings", f"--data={tables(listing=[{'domain': 'a.test'}])}", f"--output={tmp_path}"])
-    assert [spark.read.parquet(f"{tmp_path}/{table}").count() for table in ("result", "unique")] == [1, 1]
+    assert [spark.read.parquet(f"{tmp_path}/{table}").count() for table in ("result", "listings")] == [1, 1]
 
 
 def test_command_line_refuses_an_interval_for_a_batch_job(capsys):
