@@ -12,6 +12,8 @@ from firmweave.operators.ranking import top_per_group
 # A decimal number in ASCII digits between blanks. A plain cast would also take "NaN", "1d" and "0x1p3".
 _NUMBER = r"\A[\x00-\x20]*+[+-]?(?:\d++(?:[.]\d*+)?|[.]\d++)(?:[eE][+-]?\d++)?[\x00-\x20]*+\z"
 
+# A longer value is counted by its SHA-256 digest, which has one byte more and so cannot equal a shorter value.
+_LONGEST_PLAIN_VALUE = 31
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -37,58 +39,21 @@ def summarise(table: DataFrame) -> DataFrame:
 
 
 def describe(table: DataFrame) -> DataFrame:
-    """What ``summarise`` gives, and the exact number of ``distinct_values``, from a single scan.
-
-    Equal values are counted first, so each is compared and parsed once. Values that are equally frequent
-    then form a stratum, and the strata's moments are combined with their rows as weights. A column of n
-    rows has fewer than the square root of 2n strata.
-    """
-    strata = (
-        _count_cells(_cells(table))
-        .selectExpr("*", f"{_as_number('value')} AS number")
-        .groupBy("column_number", F.col("row_count").alias("frequency"))
-        .agg(
-            *sql(
-                "sum(row_count) AS rows",
-                "count(value) AS values",
-                "min(value) AS least",
-                "max(value) AS greatest",
-                "sum(row_count) FILTER (WHERE number IS NOT NULL) AS numbers",
-                "avg(number) AS own_mean",
-                "var_pop(number) AS variance",
-            )
-        )
-    )
-    column = Window.partitionBy("column_number")
-    squares = "sum(numbers * (variance + pow(own_mean - mean, 2)))"
-    return (
-        union_all([strata, _column_numbers(table)])
-        .withColumn("weight", F.col("numbers") / F.sum("numbers").over(column))
-        .withColumn("mean", F.sum(F.col("weight") * F.col("own_mean")).over(column))
-        .groupBy("column_number")
-        .agg(
-            _column_name(table),
-            *sql(
-                "coalesce(sum(rows), 0) AS row_count",
-                "coalesce(sum(frequency * values), 0) AS non_null",
-                "coalesce(sum(values), 0) AS distinct_values",
-                "min(least) AS min_value",
-                "max(greatest) AS max_value",
-                "max(mean) AS mean",
-                f"sqrt(try_divide({squares}, sum(numbers) - 1)) AS stddev",
-            ),
-        )
-        .drop("column_number")
-    )
+    """What ``summarise`` gives, with the exact number of ``distinct_values`` after ``non_null``."""
+    summary = summarise(table)
+    counts, values = summary.columns[:3], summary.columns[3:]
+    return summary.join(count_distinct(table), "column_name").select(*counts, "distinct_values", *values)
 
 
 def count_distinct(table: DataFrame) -> DataFrame:
-    """The exact number of ``distinct_values`` in each column, nulls apart."""
+    """The exact number of ``distinct_values`` in each column, nulls apart. No value is shuffled at over 32 bytes."""
 
     def statistics(column: str) -> dict[str, str]:
         return {"distinct_values": f"count_if(column_number = {table.columns.index(column)})"}
 
-    return _per_column(_cells(table).where("value IS NOT NULL").distinct(), table.columns, statistics)
+    shortened = f"IF(octet_length(value) > {_LONGEST_PLAIN_VALUE}, unhex(sha2(value, 256)), binary(value))"
+    distinct = _cells(table).where("value IS NOT NULL").selectExpr("column_number", shortened).distinct()
+    return _per_column(distinct, table.columns, statistics)
 
 
 def estimate_distinct(table: DataFrame) -> DataFrame:
@@ -121,8 +86,8 @@ def length_percentiles(table: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
 def count_values(table: DataFrame) -> DataFrame:
     """The ``row_count`` of each non-null ``value`` of each column."""
-    counted = _count_cells(_cells(table).where("value IS NOT NULL"))
-    return counted.select(_column_name(table), "value", "row_count")
+    counted = _cells(table).where("value IS NOT NULL").groupBy("column_number", "value").count()
+    return counted.select(_column_name(table), "value", F.col("count").alias("row_count"))
 
 
 def top_values(table: DataFrame, limit: int) -> DataFrame:
@@ -151,10 +116,6 @@ def _cells(table: DataFrame) -> DataFrame:
     return table.select(F.posexplode(F.array(*table.columns)).alias("column_number", "value"))
 
 
-def _count_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("column_number", "value").agg(F.expr("count(*) AS row_count"))
-
-
 def _column_numbers(table: DataFrame) -> DataFrame:
     """One row per column, which keeps a column without values in a report."""
     return table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr("int(id) AS column_number")
