@@ -45,6 +45,25 @@ def test_addresses_are_completed_but_never_mixed(spark, tables):
     ]
 
 
+def test_layouts_of_one_address_agree_and_own_columns_prevail(spark, tables):
+    data_dir = tables(
+        listing=[
+            {"domain": "quarter.test", "address": "4410 63 St NW, Elmton, XA X6E 5S8, Northland"},
+            {"domain": "house.test", "address": "Rose House, 12 Mill St, 00123 Elm, Northland"},
+            {"domain": "district.test", "address": "3 Oak Rd, Old Town, Zone 7", "city": "elm", "zip_code": "00123"},
+        ],
+        social=[
+            {"domain": "quarter.test", "address": "4410 63 street nw, x6e5s8, elmton, xa, northland, hills"},
+            {"domain": "house.test", "address": "12 Mill St Elm 00123", "zip_code": "n/a"},
+        ],
+    )
+    assert sorted(bag(merge_address(spark, data_dir), "domain", "address", "agreeing")) == [
+        ("district.test", "3 Oak Road, 00123 Elm", 1),
+        ("house.test", "12 Mill Street, 00123 Elm", 2),
+        ("quarter.test", "4410 63 Street NW, X6E5S8 Elmton", 2),
+    ]
+
+
 def test_nearly_every_sample_entity_gets_a_whole_address(spark, sample_dir):
     merged = merge_address(spark, sample_dir)
     assert bag(merged, "domain") == bag(read_entities(spark, sample_dir), "domain")
