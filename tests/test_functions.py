@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmweave.functions import domains, keys, text
 from firmweave.functions.addresses import parse_address
-from firmweave.functions.similarity import containment, edit_similarity, jaccard, trigrams
+from firmweave.functions.similarity import containment, jaccard, spelling_similarity, trigrams
 from firmweave.operators.frames import small_table
 
 
@@ -120,9 +120,16 @@ def test_set_similarities(spark):
     assert_maps(spark, against_abc(containment), {"a d": 0.5, "": None, None: None})
 
 
-def test_edit_similarity(spark):
-    cases = {"acme": 1.0, "ac🙂e": 0.75, "acmeacme": 0.5, "acme" * 50_000: 0.0, "": None, None: None}
-    assert_maps(spark, lambda value: edit_similarity(value, F.lit("acme")), cases)
+def test_spelling_similarity(spark):
+    cases = {"acme": 1.0, "ac🙂e": 0.5, "x": 0.0, "acme" * 50_000: 12 / 14, "": None, None: None}
+    assert_maps(spark, lambda value: spelling_similarity(value, F.lit("acme")), cases)
+
+
+def test_spelling_similarity_falls_gradually_at_any_length(spark):
+    original = "".join(chr(0x4E00 + place) for place in range(1000))
+    altered = ["x" * edits + original[edits:] for edits in (64, 65, 500)]
+    similarities = evaluate(spark, lambda value: spelling_similarity(value, F.lit(original)), altered)
+    assert similarities == pytest.approx([0.963, 0.963, 0.663], abs=0.002)
 
 
 @pytest.mark.parametrize(
@@ -135,6 +142,18 @@ def test_edit_similarity(spark):
         ("Flat 3a, 10-12 St Anne Sq, Elm", ("10-12", "St Anne Square", "3A", None, "Elm")),
         ("1 5th Ave Suite\xa0200, Elm, XA 00123-4567", ("1", "5th Avenue", "200", "00123-4567", "Elm")),
         ("Mühlweg 5, 00123 Süden", ("5", "Mühlweg", None, "00123", "Süden")),
+        ("4410 63 street nw, x6e5s8, elmton, xa, northland, hills", ("4410", "63 Street NW", None, "X6E5S8", "Elmton")),
+        ("4410 63 St NW, Elmton, XA X6E 5S8, Northland", ("4410", "63 Street NW", None, "X6E5S8", "Elmton")),
+        ("4410 63 St. North-West · In Elm Park", ("4410", "63 Street NW", None, None, None)),
+        ("Rose House, 12 Mill St, 00123 Elm, Northland", ("12", "Mill Street", None, "00123", "Elm")),
+        ("Rose Court, Floor 2, 12 Mill St, Elm", ("12", "Mill Street", None, None, "Elm")),
+        ("Rose House, Mühlweg 5, 00123 Süden", ("5", "Mühlweg", None, "00123", "Süden")),
+        ("12 Mill St Elm 00123", ("12", "Mill Street", None, "00123", "Elm")),
+        ("12 Old Court Rd SW 00123 Port Ash", ("12", "Old Court Road SW", None, "00123", "Port Ash")),
+        ("12 Mill St 00123", ("12", "Mill Street", None, "00123", None)),
+        ("Mühlweg 5 00123 Süden", ("5", "Mühlweg", None, "00123", "Süden")),
+        ("Mill St 12, Elm", ("12", "Mill Street", None, None, "Elm")),
+        ("Broadway, 00123 Elm", (None, "Broadway", None, "00123", "Elm")),
         ("9 Flat Rock Rd", ("9", "Flat Rock Road", None, None, None)),
         ("Steady Unity Lane", (None, "Steady Unity Lane", None, None, None)),
         (" , ", (None,) * 5),

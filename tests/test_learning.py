@@ -6,16 +6,25 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
+from firmweave import sizing
 from firmweave.learning.category_fill import learned_category_fill
 from firmweave.learning.domain_kind import learned_domain_kind
-from firmweave.learning.entity_resolution import learned_entity_resolution
+from firmweave.learning.entity_resolution import (
+    distinct_profiles,
+    distinct_records,
+    learned_entity_resolution,
+    propose_pairs,
+)
 from firmweave.learning.logistic import LogisticModel
 from firmweave.learning.match_weights import FIELDS, unsupervised_match_weights
 from firmweave.learning.pair_matcher import learned_pair_matcher
 from firmweave.learning.source_trust import fuse_by_learned_trust
 from firmweave.plans.fusion import fused_companies
 from firmweave.sources.catalog import SOURCE_NAMES
-from tests.tables import bag
+from firmweave.sources.tables import SourceTables
+from firmweave.workspace import stage
+from tests.conftest import session_with
+from tests.tables import bag, write_tables
 
 
 @pytest.fixture
@@ -138,6 +147,55 @@ def test_places_are_resolved_whatever_their_domains(any_spark, sample, tables):
     assert (fused.address, fused.city) == (mill, "Millton")
 
 
+def test_whole_names_short_phones_and_misspelt_streets_find_their_partners(spark, sample, tables):
+    # The companies, addresses and numbers are made up.
+    data_dir = tables(
+        pair_reviews=sample("pair_reviews"),
+        listing=[
+            {"name": "Quorvex Bakery", "phone": "+280 555 010101", "address": "1 Mill St, 00121 Millton"},
+            {"name": "Hulmet Dental", "phone": "+280 555 0202", "address": "2 Oak St, 00122 Oakton"},
+            {"name": "Zandor Tyres", "phone": "+280 555 030303", "address": "3 Harbour Rd, 00123 Elmton"},
+            {"name": "Velmar Supply Ltd.", "address": "4410 63 St NW, Elmton, XA X6E 5S8, Northland"},
+        ],
+        social=[
+            {"name": "Hulmet Dental", "phone": "555 0202"},
+            {"name": "Zandor Tyres", "phone": "+280 555 030303", "address": "3 harbuor road, elmton, 00123"},
+            {"name": "Velmar Supply", "address": "4410 63 street nw, x6e5s8, elmton, xa, northland, hills"},
+        ],
+        website=[{"site_name": "Home | Quorvex Bakery", "phone": "0555 010101", "main_city": "millton"}],
+    )
+    assert bag(learned_entity_resolution(spark, data_dir), "row_count", "sources") == {(2, 2): 4}
+
+
+def chain_and_placeholder(size: int) -> dict[str, list[dict]]:
+    """A made-up chain with one switchboard, and as many shops with a placeholder number, each in two sources."""
+    branch = {"name": "Zandor Tyres", "phone": "+280 555 020202"}
+    places = [branch | {"address": f"{n} Mill St, {n:05} Town{'abcdefg'[n % 7]}"} for n in range(1, size + 1)]
+    places += [{"name": f"Shop{n}", "phone": "123456789", "address": f"{n} Oak Rd, 00123 Elm"} for n in range(size)]
+    sites = [{"root_domain": f"{n}.test", "site_name": branch["name"], "phone": branch["phone"]} for n in range(size)]
+    return {"listing": [place | {"category": "Shop"} for place in places], "social": places, "website": sites}
+
+
+def test_places_do_not_depend_on_block_sizes(spark, sample, tables):
+    data_dir = tables(pair_reviews=sample("pair_reviews"), **chain_and_placeholder(500))
+
+    def places(rows: int):
+        session = session_with(spark, {sizing.CROWDED_BLOCK_ROWS.setting: rows, sizing.HOT_KEY_ROWS.setting: rows})
+        return sorted(learned_entity_resolution(session, data_dir).collect())
+
+    resolved = places(48)
+    assert places(2) == resolved == places(100_000)
+    assert sorted(place.row_count for place in resolved) == [2] * 999 + [502]
+
+
+def test_proposed_pairs_grow_in_proportion_to_a_chain(spark, tmp_path):
+    def pairs(size: int) -> int:
+        tables = SourceTables.read(spark, write_tables(tmp_path / str(size), **chain_and_placeholder(size)))
+        return propose_pairs(stage(distinct_profiles(distinct_records(tables)), "profiles")).count()
+
+    assert pairs(2000) <= 4 * pairs(500) < 20 * 2000
+
+
 def test_resolved_places_agree_with_the_domains_that_were_not_shown(spark, sample_dir, sample, tmp_path):
     places = learned_entity_resolution(spark, sample_dir, str(tmp_path))
     assert sum(place.row_count for place in places.collect()) == sum(len(sample(name)) for name in SOURCE_NAMES)
@@ -146,3 +204,11 @@ def test_resolved_places_agree_with_the_domains_that_were_not_shown(spark, sampl
     pages, listings = (lone.where(f"source = '{s}'").select("domain", "`min(place_id)`") for s in ("social", "listing"))
     assert mean(page == listing for _, page, listing in pages.join(listings, "domain").collect()) > 0.9
     assert spark.read.parquet(f"{tmp_path}/domain_agreement").first().together > 0.8
+
+    place_of = {(r.source, r.domain, r.name, r.phone, r.address): r.place_id for r in members.collect()}
+    outcomes = []
+    for review in (r for r in sample("row_reviews") if r["holdout"] and r["same_place"] is not None):
+        a, b = (tuple(review[f"{end}_{c}"] for c in ("source", "domain", "name", "phone", "address")) for end in "ab")
+        if a in place_of and b in place_of:
+            outcomes.append((review["same_place"], place_of[a] == place_of[b]))
+    assert mean_recall(outcomes) > 0.88

@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from firmweave import sizing
-from firmweave.operators.blocking import divide_blocks, pairs_by_agreement
+from firmweave.operators.blocking import Ground, divide_blocks, pairs_by_agreement, pairs_with_sole_holder
 from firmweave.operators.components import connected_components
 from firmweave.operators.edit_join import edit_distance_join
 from firmweave.operators.frames import small_table
@@ -83,29 +83,28 @@ def test_only_small_blocks_are_paired(large_spark):
     assert sorted(crowded.collect()) == [(4, "c", 4), (5, "c", 4), (6, "c", 4)]
 
 
-def test_no_agreement_goes_unheard(any_spark):
-    chance, keys = random.Random(0), ("brand", "phone", "building", "city")
-    records = [[chance.choice([None, 0, 0, chance.randrange(12)]) for _ in keys] for _ in range(250)]
-    table = small_table(any_spark, [(n, *own) for n, own in enumerate(records)], f"id int, {' int, '.join(keys)} int")
-    grounds = [{"brand"}, {"building", "city"}]
-    proposed = bag(pairs_by_agreement(table, grounds, veto="building"))
-    partners = defaultdict(set)
-    for a, b in proposed:
-        partners[a] |= {a, b}
-        partners[b] |= {a, b}
-
-    def agreement(a: int, b: int) -> set[str]:
-        return {key for key, x, y in zip(keys, records[a], records[b]) if x is not None and x == y}
-
-    def is_due(a: int, b: int) -> bool:
-        buildings = {records[number][keys.index("building")] for number in (a, b)} - {None}
-        return len(buildings) < 2 and any(ground <= agreement(a, b) for ground in grounds)
-
-    due = [pair for pair in combinations(range(len(records)), 2) if is_due(*pair)]
-    for a, b in due:
-        assert any(agreement(a, b) <= agreement(a, third) for third in partners[a] & partners[b])
-    assert set(proposed.values()) == {1}
-    assert len(proposed) < len(due)
+def test_every_pair_with_a_ground_is_proposed(any_spark):
+    chance = random.Random(0)
+
+    def value() -> int | None:
+        return chance.choice([None, 0, 0, chance.randrange(12)])
+
+    records = [(number, value(), value(), chance.choice([None, [], [1], [1, 2], [2, 3]])) for number in range(250)]
+    table = small_table(any_spark, records, "id int, brand int, city int, phones array<int>")
+    grounds = [Ground(("brand", "city")), Ground(("brand", "phones"), if_either="city IS NULL")]
+    due = Counter(
+        (a, b)
+        for (a, brand, city, phones), (b, other_brand, other_city, other_phones) in combinations(records, 2)
+        if brand is not None and brand == other_brand
+        if (set(phones or ()) & set(other_phones or ()) if None in (city, other_city) else city == other_city)
+    )
+    assert bag(pairs_by_agreement(table, grounds).distinct()) == due
+
+
+def test_a_weak_key_is_followed_only_to_its_sole_holder(any_spark):
+    rows = [("own", None), ("own", 1), ("own", 1), ("chain", None), ("chain", 1), ("chain", 2), ("own", None)]
+    table = small_table(any_spark, [(n, *row) for n, row in enumerate(rows)], "id int, name string, house int")
+    assert sorted(bag(pairs_with_sole_holder(table, [("name",)], "house"))) == [(0, 1), (0, 2), (1, 6), (2, 6)]
 
 
 def components_by_hand(edges: list[tuple[str, str]]) -> Counter:
