@@ -20,9 +20,13 @@ MAX_DOMAINS_PER_PHONE = 10
 _GOLDEN_FIELDS = (("category",), ("country", "region"), ("phone",), ("name",))
 
 
-def phones_held(tables: SourceTables) -> DataFrame:
-    """The distinct pairs of ``domain`` and ``phone_key`` among the linkable rows; the key may be missing."""
-    rows = tables.valid().aligned("domain", "phone")
+def phone_rows(tables: SourceTables) -> SourceTables:
+    """What clustering needs of the sources: the ``domain`` and ``phone`` of the valid rows."""
+    return tables.valid().aligned("domain", "phone")
+
+
+def phones_held(rows: SourceTables) -> DataFrame:
+    """The distinct pairs of ``domain`` and ``phone_key`` among the linkable phone rows; the key may be missing."""
     linkable = rows.per_source(lambda s, own: rows_with_own_key(own, "domain") if s.shares_domains else own)
     return linkable.select("domain", phone_key("phone").alias("phone_key")).distinct()
 
@@ -43,6 +47,12 @@ def with_cluster(rows: DataFrame, connected: DataFrame) -> DataFrame:
     return look_up(rows, connected, ["domain"]).withColumns(defaults)
 
 
+def cluster_domains(rows: SourceTables) -> DataFrame:
+    """Each ``domain`` of the linkable phone rows, with its ``cluster`` and ``cluster_size``."""
+    held = stage(phones_held(rows), "phones-held")
+    return with_cluster(held.select("domain").distinct(), connected_domains(held))
+
+
 def golden_records(records: DataFrame) -> DataFrame:
     """One master record per ``cluster`` of fused records: for each field, the value with the most score."""
     offers = F.posexplode(F.array(*(F.array(*columns) for columns in _GOLDEN_FIELDS))).alias("field", "value")
@@ -65,8 +75,7 @@ def golden_records(records: DataFrame) -> DataFrame:
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the domains of one business, following shared phone numbers through any number of steps."""
-    held = stage(phones_held(SourceTables.read(spark, data_dir)), "phones-held")
-    return with_cluster(held.select("domain").distinct(), connected_domains(held))
+    return cluster_domains(phone_rows(SourceTables.read(spark, data_dir)))
 
 
 def cluster_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +86,6 @@ def cluster_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
         return stage_unless_small(fuse_entities(link_companies(tables, keep_set_aside=False)), "fused")
 
     def connect() -> DataFrame:
-        return connected_domains(phones_held(tables))
+        return connected_domains(phones_held(phone_rows(tables)))
 
     return golden_records(with_cluster(*concurrently(spark, [fuse_linked, connect])))

@@ -34,6 +34,12 @@ def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(changes.where(HOLDS_RECORD).select(*records.columns))
 
 
+def updated_records(tables: SourceTables, messages: DataFrame, *fields: str) -> DataFrame:
+    """The valid rows of the sources, stacked in the given fields, as the stacked ``messages`` leave them."""
+    changes = stage(deciding_messages(messages, STACKED_KEY), "changes")
+    return stage_unless_small(apply_changes(stack_records(tables.valid(), *fields), changes), "records")
+
+
 def compare_fused(before: DataFrame, after: DataFrame) -> DataFrame:
     """For each domain whose fused records differ between two states of the stacked records: how, and by how many."""
     states = {"before": before, "after": after}
@@ -134,9 +140,8 @@ def fused_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
         cutoff = F.timestamp_micros(F.lit(latest - LOOK_BACK_MICROS))
     else:
         cutoff = F.lit(as_of)
-    changes = stage(deciding_messages(messages.where(F.col("changed_at") <= cutoff), STACKED_KEY), "changes")
-    records = stack_records(SourceTables.read(spark, data_dir).valid(), *COMPANY_FIELDS)
-    return fuse_entities(link_stacked(stage_unless_small(apply_changes(records, changes), "records")))
+    until_then = messages.where(F.col("changed_at") <= cutoff)
+    return fuse_entities(link_stacked(updated_records(SourceTables.read(spark, data_dir), until_then, *COMPANY_FIELDS)))
 
 
 def source_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -57,18 +57,19 @@ def without_repeats(files: DataFrame) -> DataFrame:
     return rows_without_keys(files, repeats)
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The accepted files' records: ``file_id``, ``source``, ``record_no`` and raw ``fields``.
+def split_records(files: DataFrame, *file_columns: str) -> DataFrame:
+    """The accepted files' records: ``file_id``, ``source``, any ``file_columns``, ``record_no`` and raw ``fields``.
 
     Records are numbered from 1 within their file, counting neither the header nor empty lines. Each carries
     its file's number of ``header_fields``, and the ``places`` of ``ALL_COLUMNS`` among those, or -1.
     """
-    accepted = check_headers(use_all_cores(files.select("file_id", "source", "content"), "file_id")).where("accepted")
+    dealt = use_all_cores(files.select("file_id", "source", *file_columns, "content"), "file_id")
+    accepted = check_headers(dealt).where("accepted")
     layout = sql(
         "size(header) AS header_fields",
         f"transform(array{ALL_COLUMNS}, name -> int(array_position(header, name)) - 1) AS places",
     )
-    carried = ("file_id", "source", "header_fields", "places")
+    carried = ("file_id", "source", *file_columns, "header_fields", "places")
     return (
         accepted.select("*", *layout)
         .select(*carried, F.posexplode(_by_source(_records)).alias("record_no", "record"))
@@ -77,14 +78,15 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def read_mixed_records(files: DataFrame) -> DataFrame:
-    """The accepted files' records as ``file_id``, ``source`` and the columns of all sources.
+def read_mixed_records(files: DataFrame, *file_columns: str) -> DataFrame:
+    """The accepted files' records in the columns of all sources, after those by which ``split_records`` places them.
 
     Short records are padded with nulls and long ones are cut. Empty fields, quoted or not, are null.
     """
     values = F.transform("fields", lambda field: null_if_empty(F.replace(field, F.lit('\\"'), F.lit('"'))))
     columns = (f"get(values, places[{number}]) AS `{column}`" for number, column in enumerate(ALL_COLUMNS))
-    return split_records(files).withColumn("values", values).selectExpr("file_id", "source", *columns)
+    records = split_records(files, *file_columns).withColumn("values", values)
+    return records.selectExpr("file_id", "source", *file_columns, "record_no", *columns)
 
 
 def records_of(mixed: DataFrame, source: Source) -> DataFrame:

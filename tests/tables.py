@@ -19,6 +19,7 @@ _PAIR_COLUMNS = (
     *(f"social_{column}" for column in ("name", "categories", "phone", "address")),
     *(f"listing_{column}" for column in ("name", "category", "phone", "address")),
 )
+_ROW_COLUMNS = tuple(f"{side}_{column}" for side in "ab" for column in ("source", "domain", "name", "phone", "address"))
 _REGIONS = pa.list_(pa.struct({"region_code": _TEXT, "region_name": _TEXT}))
 
 SCHEMAS = {
@@ -26,6 +27,7 @@ SCHEMAS = {
     **{f"{source.name}_updates": _ENVELOPE | dict.fromkeys(source.columns, _TEXT) for source in SOURCES},
     "export_files": {"file_id": _ID, "source": _TEXT, "delivered_at": _TIME, "content": _TEXT},
     "pair_reviews": {"review_id": _ID, **dict.fromkeys(_PAIR_COLUMNS, _TEXT), "same_place": _FLAG, "holdout": _FLAG},
+    "row_reviews": {"review_id": _ID, **dict.fromkeys(_ROW_COLUMNS, _TEXT), "same_place": _FLAG, "holdout": _FLAG},
     "domain_reviews": {"domain": _TEXT, "kind": _TEXT, "holdout": _FLAG},
     "countries": {"country_code": _TEXT, "country_name": _TEXT, "dial_code": _TEXT, "regions": _REGIONS},
     "legal_forms": {"word": _TEXT, "lang": _TEXT},
@@ -51,9 +53,9 @@ def message(update_id: int, hour: float, change_type: str = "upsert", delay: flo
     return dict(update_id=update_id, change_type=change_type, changed_at=changed_at, received_at=received_at, **record)
 
 
-def delivery(file_id: int, source: str, content: str) -> dict:
-    """A row of the landing area."""
-    return {"file_id": file_id, "source": source, "delivered_at": START, "content": content}
+def delivery(file_id: int, source: str, content: str, hour: float = 0) -> dict:
+    """A row of the landing area, delivered ``hour`` hours after the start."""
+    return {"file_id": file_id, "source": source, "delivered_at": START + timedelta(hours=hour), "content": content}
 
 
 def csv_text(source: Source, rows: list[dict], header: list[str] | None = None, line_end: str = "\n") -> str:
@@ -181,6 +183,12 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             {"domain": f"firm{n}.example", "kind": chance.choice(["chain", "platform", "other"]), "holdout": n % 4 == 0}
             for n in range(60)
         ],
+        "row_reviews": [
+            {"review_id": number, "same_place": chance.choice([True, False, None]), "holdout": number % 2 == 0}
+            | {column: value(column[2:]) for column in _ROW_COLUMNS}
+            | {f"{side}_source": chance.choice(SOURCES).name for side in "ab"}
+            for number in range(400)
+        ],
         "countries": [
             {"country_code": "007", "country_name": "northland", "dial_code": "280", "regions": [*hills, None]},
             {"country_code": "x/b", "country_name": "süden", "dial_code": "281", "regions": None},
