@@ -51,7 +51,7 @@ class ChosenPaths:
             raise ValueError("The threshold must lie in (0, 1], the recall in (0, 1), and a bucket must hold a pair.")
 
     def candidates(self, sets: DataFrame) -> DataFrame:
-        """Groups of possibly similar sets, each an ``id`` with a ``signature``, as distinct rows of ``anchor`` and ``id``.
+        """Group the sets that may be similar by their ``signature``, as distinct rows of ``anchor`` and ``id``.
 
         Any two sets with the same anchor are candidates, so the rows grow with a group's size and not with its pairs.
         """
@@ -78,8 +78,8 @@ class ChosenPaths:
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
         """The chance that a pair at the threshold agrees in 0, 1, 2 and so on of its signature's tokens."""
-        total, chance = SIGNATURE_TOKENS, self.threshold
-        return np.array([math.comb(total, k) * float(chance) ** k * (1 - chance) ** (total - k) for k in range(total + 1)])
+        total, chance = SIGNATURE_TOKENS, float(self.threshold)
+        return np.array([math.comb(total, k) * chance**k * (1 - chance) ** (total - k) for k in range(total + 1)])
 
     @cached_property
     def _least_agreement(self) -> int:

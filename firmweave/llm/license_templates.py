@@ -102,7 +102,7 @@ _MPL = """
 """
 
 TEMPLATES = (
-    *(Template(key, citation.format(name)) for key, names in _NAMES.items() for name in names for citation in _CITATIONS),
+    *(Template(key, citation.format(name)) for key in _NAMES for name in _NAMES[key] for citation in _CITATIONS),
     Template("AGPL-3.0", _GNU.format(name="GNU Affero General Public License", version="3")),
     Template("Apache-2.0", _APACHE),
     Template("BSD-2-Clause", _BSD.format("")),

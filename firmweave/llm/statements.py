@@ -49,7 +49,8 @@ BENCHMARK_LEAKS_SQL = r"""
         UNION ALL SELECT 'item', item_id, text FROM benchmark
     ),
     shingles AS (
-        SELECT DISTINCT side, id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run
+        SELECT DISTINCT
+            side, id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run
         FROM (SELECT *, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts)
     ),
     items AS (SELECT id AS item_id, run, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item')

@@ -68,7 +68,8 @@ def encode(record: Record) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(http) + len(record.payload),
     }
-    return gzip.compress(b"".join((_head("WARC/1.1", headers), http, record.payload, _BLANK_LINE)), _GZIP_LEVEL, mtime=0)
+    data = b"".join((_head("WARC/1.1", headers), http, record.payload, _BLANK_LINE))
+    return gzip.compress(data, _GZIP_LEVEL, mtime=0)
 
 
 def decode(stored: bytes) -> Record:

@@ -3,7 +3,6 @@
 import io
 import struct
 import zlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,12 +55,14 @@ def list_members(package: pa.NativeFile) -> list[Member]:
     members, place = [], 0
     while place < len(directory):
         flags, method, stored_size, size, *lengths, header_offset = _CENTRAL_HEADER.read(directory, place)
-        name, extra, _ = struct.unpack_from("{}s{}s{}s".format(*lengths), directory, place + _CENTRAL_HEADER.fields.size)
+        place += _CENTRAL_HEADER.fields.size
+        name, extra, _ = struct.unpack_from("{}s{}s{}s".format(*lengths), directory, place)
+        place += sum(lengths)
         if flags & _ENCRYPTED:
             raise ArchiveError("The package is encrypted.")
         _, stored_size, header_offset = _widened([size, stored_size, header_offset], extra)
-        members.append(Member(name.decode("utf-8" if flags & _UTF8_NAME else "cp437"), method, stored_size, header_offset))
-        place += _CENTRAL_HEADER.fields.size + sum(lengths)
+        encoding = "utf-8" if flags & _UTF8_NAME else "cp437"
+        members.append(Member(name.decode(encoding), method, stored_size, header_offset))
     return members
 
 

@@ -89,7 +89,7 @@ def test_a_member_beyond_four_gibibytes_is_found(tmp_path):
         assert (member.header_offset, open_member(stored, member).read()) == (5 * 2**30, b"away")
 
 
-@pytest.mark.parametrize("content", [b"", b"PK\x05\x06", b"no archive" * 9, b"PK\x05\x06" + bytes(8) + b"\x09" + bytes(9)])
+@pytest.mark.parametrize("content", [b"", b"PK\x05\x06", b"no archive" * 9, b"PK\x05\x06--------\x09" + bytes(9)])
 def test_damaged_directories_are_refused(content):
     with pytest.raises(ArchiveError):
         members_of(content)
@@ -132,9 +132,9 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["odd pages", "no pages"])
 def test_the_job_reports_full_payloads_for_revisits(spark, tmp_path, pages):
     small_table(spark, pages, PAGE_SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
-    originals = {7: 3, 9: 3, 5: 4}
+    revisits = {7: ("revisit", 3), 9: ("revisit", 3), 5: ("revisit", 4)}
     assert bag(archive_pages(spark, str(tmp_path))) == Counter(
-        (key, len((html or "").encode()), digest(html), "revisit" if key in originals else "response", originals.get(key))
+        (key, len((html or "").encode()), digest(html), *revisits.get(key, ("response", None)))
         for key, _, html in pages
     )
 

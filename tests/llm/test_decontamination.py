@@ -40,7 +40,8 @@ def test_whole_and_partial_items_equal_brute_force(any_spark):
         for item_id, item in enumerate(wanted)
         if 5 * len(item & own) >= 4 * len(item)
     )
-    found = find_contamination(documents(any_spark, enumerate(texts)), benchmark(any_spark, enumerate(map(" ".join, items))))
+    tests = benchmark(any_spark, enumerate(map(" ".join, items)))
+    found = find_contamination(documents(any_spark, enumerate(texts)), tests)
     assert_no_python_in(found)
     assert bag(found) == expected
     assert 50 < len(expected) < len(texts)

@@ -26,7 +26,8 @@ def speak(seed: object, count: int = 120) -> str:
 def write_corpus(spark, folder: Path, rows: list[tuple]) -> str:
     table = documents(spark, [(*row, -1) for row in rows], "lang string, source string, n_chars long")
     with_clashing_columns(table).coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, [(0, speak("item", 20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = small_table(spark, [(0, speak("item", 20))], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

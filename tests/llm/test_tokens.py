@@ -70,7 +70,8 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark, sample_dir):
     limits = [*range(300), 2048, lengths[-1] - 1, lengths[-1], 10**7]
     assert bag(truncated_totals(sums, limits)) == {(limit, *effect(limit)): 1 for limit in limits}
     shares = [0.001, 0.25, 0.5, 0.9995, 1]
-    assert dict(length_quantiles(sums, shares).collect()) == {q: lengths[math.ceil(q * len(lengths)) - 1] for q in shares}
+    quantiles = {share: lengths[math.ceil(share * len(lengths)) - 1] for share in shares}
+    assert dict(length_quantiles(sums, shares).collect()) == quantiles
 
 
 def test_empty_table(spark):
