@@ -4,12 +4,13 @@ The whole corpus is packed as one: pieces are counted by length, ``packing_plan`
 n-th piece of each length takes the n-th slot of that length. The result does not depend on partitioning.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +19,12 @@ from firmweave.llm.columns import restored, set_aside
 from firmweave.llm.packing_plan import Pattern, plan_sequences
 from firmweave.llm.tokens import Vocabulary
 from firmweave.operators.frames import small_table
-from firmweave.operators.ranking import scan_groups
 from firmweave.workspace import stage
 
 CAPACITY = 2048
 
+# Pieces are ranked in parts of about equal size: this many parts, unless those would have fewer pieces than this.
+_PARTS, _LEAST_PART = 2**16, 128
 _ID = np.dtype("<u4")
 _PIECE = "piece int, start long, length long, ids binary"
 _SLOTS = "length long, first_rank long, last_rank long, first_sequence long, copies long, first_offset long"
@@ -53,8 +55,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
-    Pieces need a ``doc_id``, a ``piece`` number and a ``length``. Equal lengths take their slots in the order of
-    ``doc_id`` and ``piece``, nulls first, and repeated rows each take one. Other columns are passed on, but for
+    Pieces need a ``doc_id``, a ``piece`` number and a ``length``. Equal lengths take their slots in an order that
+    the first two fix, even if null, and repeated rows each take one. Other columns are passed on, but for
     namesakes of the results. They are stored and shuffled once, so drop ``ids`` if only the layout is wanted.
     No pieces give no rows.
 
@@ -68,11 +70,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}.")
     slots = small_table(pieces.sparkSession, _slots(plan_sequences(counts, capacity)), _SLOTS)
-
-    ranked = scan_groups(stored, ["length"], ["order"], {"rank": F.lit(True)})
-    placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
+    placed = _rank_within_length(stored, counts).join(F.broadcast(slots), "length")
     return restored(
-        placed,
+        placed.where("rank BETWEEN first_rank AND last_rank"),
         sequence_id=F.expr("first_sequence + (rank - first_rank) DIV copies"),
         offset=F.expr("first_offset + (rank - first_rank) % copies * length"),
     )
@@ -99,6 +99,19 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int
     return [doc_ids.take(owner), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), contents]
 
 
+def _rank_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 1. A frequent length is dealt by hash into parts that follow each other."""
+    part_size = max(_LEAST_PART, sum(counts.values()) / _PARTS)
+    shares = ((length, math.ceil(count / part_size)) for length, count in counts.items())
+    dealt = pieces.join(F.broadcast(small_table(pieces.sparkSession, shares, "length long, parts long")), "length")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("order"), "parts"))
+    earlier = F.sum(F.count("*")).over(Window.partitionBy("length").orderBy("part")) - F.count("*")
+    # At most one row for each length and each of the _PARTS.
+    starts = dealt.groupBy("length", "part").agg(earlier.alias("earlier"))
+    numbered = dealt.withColumn("place", F.row_number().over(Window.partitionBy("length", "part").orderBy("order")))
+    return numbered.join(F.broadcast(starts), ["length", "part"]).withColumn("rank", F.expr("earlier + place"))
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, which pieces of that length it takes and where it puts them."""
     taken, first_sequence = Counter(), 0
