@@ -15,7 +15,7 @@ from firmweave.llm.decontamination import remove_contaminated
 from firmweave.llm.jaccard_join import remove_near_duplicates
 from firmweave.llm.jobs import packing_layout, predict_languages
 from firmweave.sources.tables import read_table
-from firmweave.workspace import stage, store_once
+from firmweave.workspace import stage_outcome, store_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +67,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         compute = partial(apply, spark, docs, sf_dir)
-        docs = store_once(spark, compute, f"{output_dir}/{name}") if output_dir else stage(compute(), name)
+        docs = store_once(spark, compute, f"{output_dir}/{name}") if output_dir else stage_outcome(spark, compute, name)
     return docs
