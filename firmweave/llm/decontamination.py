@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmweave.llm.columns import ROUNDING, plain_words, restored, set_aside
 from firmweave.operators.frames import computed_once
-from firmweave.operators.membership import rows_with_keys
+from firmweave.operators.membership import rows_with_keys, rows_without_keys, screen
 from firmweave.operators.skew import balanced_join, look_up
 from firmweave.sizing import is_small
 from firmweave.workspace import stage
@@ -64,7 +64,7 @@ def remove_contaminated(
     """The rows, with all their columns and repeats, in whose text ``find_contamination`` finds no item."""
     matches = _matches(documents, benchmark, min_containment, shingle_words, miss_chance)
     contaminated = stage(matches.select("document").distinct(), "contaminated")
-    return restored(look_up(set_aside(documents, document=_key("doc_id")), contaminated, ["document"], "left_anti"))
+    return restored(rows_without_keys(set_aside(documents, document=_key("doc_id")), contaminated))
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, width: int, miss_chance: float) -> DataFrame:
@@ -128,8 +128,8 @@ def _search(signatures: DataFrame, items: DataFrame) -> DataFrame:
     if is_small(index):
         hits = signatures.join(F.broadcast(index), "hash")
     else:
-        indexed = rows_with_keys(signatures, index.select("hash").distinct())
-        hits = balanced_join(stage(indexed, "indexed-hashes"), index, ["hash"])
+        plausible, _ = screen(signatures, index.select("hash"))
+        hits = balanced_join(stage(plausible, "plausible-hashes"), index, ["hash"])
     pairs = stage(hits.groupBy("document", "ceiling", "item").agg(F.count("*").alias("hits")), "hits")
     sized = look_up(pairs, items.select("item", "hashes", "needed"), ["item"], "inner")
     return sized.where("hits + size(filter(hashes, h -> h > ceiling)) >= needed").select("document", "item")

@@ -84,7 +84,7 @@ class WordEncoder(Encoder):
             self._forget()
         if not len(self._words):
             self._check_spacing()
-        # Searching this way round builds the hash table on the few words at hand, not on the whole memo.
+        # Searching in this direction builds the hash table on the few words at hand, not on the whole memo.
         matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         known = np.flatnonzero(matches >= 0)
         places = np.full(len(words), -1)
