@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.skew import look_up, with_group_totals
+from firmweave.operators.skew import look_up
 from firmweave.sizing import LAST_EDGES
 from firmweave.workspace import stage, stage_unless_small
 
@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merged in reversed(merges):
         onward = look_up(merged, roots.selectExpr("node AS root", "root AS last_root"), ["root"])
         roots = stage_unless_small(onward.selectExpr("node", "coalesce(last_root, root) AS root"), "roots")
-    return with_group_totals(roots, ["root"], component=F.min("node"), size=F.count("*")).drop("root")
+    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return look_up(roots, components, ["root"]).drop("root")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
