@@ -26,10 +26,12 @@ from firmweave.operators.frames import union_all
 from firmweave.operators.skew import look_up, with_group_totals
 from firmweave.workspace import stage
 
-# The first buckets hold far too many sets to be worth counting, so this many splits are made before any shuffle.
-_BLIND_SPLITS = 3
-# The first wave of runs is sized for this depth. If a run goes deeper, another wave follows.
-_EXPECTED_DEPTH = 8
+# Splitting needs no shuffle but counting does, so buckets are counted only after this many splits in a row.
+_SPLITS_PER_LEVEL = 3
+# The first wave of runs is sized for this depth. Only the sets that go deeper take part in further waves.
+_EXPECTED_DEPTH = 9
+# How the misses allowed are shared: by the screen on signatures, and by the first and the further waves each.
+_SCREEN_SHARE, _WAVE_SHARE = 1 / 4, 3 / 8
 
 logger = logging.getLogger(__name__)
 
@@ -55,25 +57,29 @@ class ChosenPaths:
 
         Any two sets with the same anchor are candidates, so the rows grow with a group's size and not with its pairs.
         """
-        found, runs, depth = [], 0, _EXPECTED_DEPTH
+        sets, found, runs, depth = sets.select("id", "signature"), [], 0, _EXPECTED_DEPTH
         while runs < (needed := self.runs_needed(depth)):
-            groups, reached = self._run(sets.select("id", "signature"), range(runs, needed))
-            logger.info("Runs %d to %d ended at depth %d.", runs + 1, needed, reached)
+            groups, levels = self._run(sets, range(runs, needed))
+            logger.info("Runs %d to %d ended at depth %d.", runs + 1, needed, max(levels))
             found.append(groups)
-            runs, depth = needed, max(depth, reached)
+            if not runs and max(levels) > depth:
+                deep = levels[depth + _SPLITS_PER_LEVEL]
+                sets = stage(deep.select("id", "signature").distinct(), "deep-sets")
+            runs, depth = needed, max(depth, *levels)
         return union_all(found).distinct()
 
     def runs_needed(self, depth: int) -> int:
         """How many runs reach the recall for a pair at the threshold, even if it has to survive ``depth`` splits."""
-        agreement = np.arange(SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS
+        agreement = np.arange(self._least_agreement, SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS
         extra_chance, children = math.modf(1 / self.threshold)
-        survival = (np.arange(SIGNATURE_TOKENS + 1) >= self._least_agreement).astype(float)
+        survival = np.ones(len(agreement))
         for _ in range(depth):
             lost = 1 - agreement * survival
             survival = 1 - lost**children * (1 - extra_chance + extra_chance * lost)
-        if self._agreement_chances @ (survival > 0) <= self.recall:
+        if not survival.all():
             raise ValueError("Signatures are too short for this recall at so low a threshold.")
-        return next(runs for runs in count(1) if self._agreement_chances @ (1 - (1 - survival) ** runs) >= self.recall)
+        chances, allowed = self._agreement_chances[self._least_agreement :], _WAVE_SHARE * (1 - self.recall)
+        return next(runs for runs in count(1) if chances @ (1 - survival) ** runs <= allowed)
 
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
@@ -83,36 +89,36 @@ class ChosenPaths:
 
     @cached_property
     def _least_agreement(self) -> int:
-        """Signatures look alike from this many equal tokens. That spends at most a quarter of the misses allowed."""
-        return int(np.searchsorted(np.cumsum(self._agreement_chances), (1 - self.recall) / 4, side="right"))
-
-    def _run(self, sets: DataFrame, runs: range) -> tuple[DataFrame, int]:
-        """Do some runs side by side, level by level. Gives their groups and the depth of their deepest bucket."""
-        members = sets.withColumn("path", F.explode(F.lit(list(runs))))
-        for _ in range(_BLIND_SPLITS):
-            members = self._split(members)
+        """Signatures look alike from this many equal tokens."""
+        return int(np.searchsorted(np.cumsum(self._agreement_chances), _SCREEN_SHARE * (1 - self.recall), side="right"))
+
+    def _run(self, sets: DataFrame, runs: range) -> tuple[DataFrame, dict[int, DataFrame]]:
+        """Do some runs side by side, level by level. Gives their groups, and the buckets' members at each depth."""
+        members = self._descend(sets.withColumn("path", F.explode(F.lit(list(runs)))))
         # Nearly every set is alone by now, so only the others fetch their signatures.
         shared = with_group_totals(members.select("id", "path"), ["path"], members=F.count("*")).where("members > 1")
         paths = stage(shared.groupBy("id").agg(F.collect_list("path").alias("paths")), "shared-paths")
         members = look_up(sets, paths, ["id"], "inner").select("id", "signature", F.explode("paths").alias("path"))
 
-        small, dense = [], []
-        for depth in count(_BLIND_SPLITS):
-            members = stage(members, "buckets")
+        small, dense, levels = [], [], {}
+        for depth in count(_SPLITS_PER_LEVEL, _SPLITS_PER_LEVEL):
+            levels[depth] = members = stage(members, "buckets")
             crowded = stage(self._crowded_buckets(members), "crowded")
             if crowded.isEmpty():
-                return union_all([self._brute_force(union_all([*small, members])), *dense]), depth
+                return union_all([self._brute_force(union_all([*small, members])), *dense]), levels
             marked = look_up(members, crowded, ["path"])
             small.append(marked.where("is_dense IS NULL").select(*members.columns))
             dense.append(marked.where("is_dense").select("anchor", "id"))
-            members = self._split(marked.where("NOT is_dense"))
+            members = self._descend(marked.where("NOT is_dense"))
 
-    def _split(self, members: DataFrame) -> DataFrame:
-        """Move each set into one child of its bucket for every token position that the bucket samples."""
+    def _descend(self, members: DataFrame) -> DataFrame:
+        """Go down a level. Each split moves a set into one child for every token position that its bucket samples."""
         children = f"int({1 / self.threshold}D + pmod(xxhash64(path), 65536) / 65536)"
         token = _token("signature", f"int(pmod(xxhash64(path, child), {SIGNATURE_TOKENS}))")
-        sampled = members.selectExpr("id", "signature", "path", f"explode(sequence(1, {children})) AS child")
-        return sampled.selectExpr("id", "signature", f"xxhash64(path, child, {token}) AS path")
+        for _ in range(_SPLITS_PER_LEVEL):
+            sampled = members.selectExpr("id", "signature", "path", f"explode(sequence(1, {children})) AS child")
+            members = sampled.selectExpr("id", "signature", f"xxhash64(path, child, {token}) AS path")
+        return members
 
     def _crowded_buckets(self, members: DataFrame) -> DataFrame:
         """Each ``path`` with too many members, its smallest id as ``anchor``, and whether it ``is_dense``."""

@@ -2,33 +2,27 @@
 
 1. Each text is sketched once, and documents with equal sets of shingles are represented by one of them.
 2. ``chosen_path`` proposes groups of candidates among those sets.
-3. Connected groups are cut into blocks of bounded size. A tile, one pair of blocks, gets the texts that have a
-   candidate on its other side and compares them exactly. Every pair belongs to one tile, so it is counted once.
-4. Tiles report counts and a spanning forest instead of pairs, so no table grows with the square of a group.
-
-Counting the links among n different near copies does take n ** 2 comparisons. They are spread evenly over tiles.
+3. ``verification`` finds the true links among them, and reports counts and a spanning forest instead of pairs.
+4. The forest's connected components are the classes.
 """
 
-import numpy as np
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.llm.chosen_path import ChosenPaths
-from firmweave.llm.columns import ROUNDING, restored, set_aside
-from firmweave.llm.shingle_sets import first_reachable, intersection_sizes, set_digest, shingle_set, signature
+from firmweave.llm.columns import restored, set_aside
+from firmweave.llm.shingle_sets import set_digest, shingle_set, signature
+from firmweave.llm.verification import verified_links
 from firmweave.operators.components import connected_components
+from firmweave.operators.frames import sql
 from firmweave.operators.membership import rows_with_keys, rows_without_keys
-from firmweave.operators.skew import balanced_join, look_up, with_group_totals
-from firmweave.sizing import Limit, shuffle_partitions
-from firmweave.workspace import ship_library, stage
+from firmweave.operators.skew import look_up
+from firmweave.workspace import ship_library, stage, stage_outcome
 
 SHINGLE_WORDS = 5
-# A block holds about this many shingles. It bounds a task's memory and never changes a result.
-BLOCK_SHINGLES = Limit("spark.firmweave.blockShingles", 2**19)
-
-# A shorter set weighs this much all the same, which also bounds the number of sets in a block.
-_LEAST_WEIGHT = 2048
 
 
 def jaccard_classes(
@@ -47,18 +41,18 @@ def jaccard_classes(
         For each ``doc_id``, the smallest id that links connect it with as ``class_id``, and ``n_links``, the number of
         other documents that it is linked to directly, copies included.
     """
-    ship_library(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_library(spark)
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     sketches = stage(_sketches(texts, shingle_words), "sketches")
-    sets = stage(_distinct_sets(sketches), "sets")
-    visits = _visits(stage(search.candidates(sets), "candidates"), sets)
-    forest = stage(_compare_in_tiles(texts, visits, search.threshold, shingle_words), "forest")
-
-    classes = connected_components(forest.selectExpr("id AS a", "root AS b")).selectExpr("node AS id", "component")
-    linked = forest.groupBy("id").agg(F.sum("links").alias("links")).join(classes, "id")
-    shared = sets.select("id", "digest", "copies").join(linked, "id", "left").where("copies > 1 OR links > 0")
-    verdicts = shared.selectExpr("digest", "coalesce(component, id) AS class", "copies - 1 + zeroifnull(links) AS links")
-    judged = look_up(sketches.select("doc_id", "digest"), stage(verdicts, "classes"), ["digest"])
+
+    def link_sets() -> DataFrame:
+        sets = stage(_distinct_sets(sketches), "sets")
+        candidates = stage_outcome(spark, partial(search.candidates, sets), "candidates")
+        verify = partial(verified_links, texts.toDF("id", "text"), sets, candidates, search.threshold, shingle_words)
+        return _classes(stage_outcome(spark, verify, "forest"), sets)
+
+    judged = look_up(sketches.select("doc_id", "digest"), stage_outcome(spark, link_sets, "classes"), ["digest"])
     return judged.selectExpr("doc_id", "coalesce(class, doc_id) AS class_id", "zeroifnull(links) AS n_links")
 
 
@@ -80,7 +74,7 @@ def remove_near_duplicates(
 
 
 def _sketches(texts: DataFrame, width: int) -> DataFrame:
-    """One row for each ``doc_id``, with its set's ``digest``, ``size`` and ``signature``; null for a null text."""
+    """For each ``doc_id``, its ``text_hash`` and its set's ``digest``, ``size`` and ``signature``."""
 
     def sketch(text: str) -> tuple[str, int, bytes]:
         shingles = shingle_set(text, width)
@@ -91,47 +85,20 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
         sketches = [sketch(text.as_py()) if text.is_valid else (None, None, None) for text in batch]
         return pa.array(sketches, pa.struct({"digest": pa.string(), "size": pa.int32(), "signature": pa.binary()}))
 
-    sketched = texts.select("doc_id", sketch_all("text").alias("sketch"))
-    return sketched.groupBy("doc_id").agg(F.max("sketch").alias("sketch")).select("doc_id", "sketch.*")
+    sketched = texts.select("doc_id", sketch_all("text").alias("sketch"), F.xxhash64("text").alias("text_hash"))
+    one_each = sketched.groupBy("doc_id").agg(F.max(F.struct("sketch", "text_hash")).alias("chosen"))
+    return one_each.select("doc_id", "chosen.text_hash", "chosen.sketch.*")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """Each set once, under the smallest ``id`` of its ``copies``."""
     copies = sketches.where("digest IS NOT NULL").groupBy("digest", "size", "signature")
-    return copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-
-
-def _visits(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each candidate's own ``block``, and the blocks of its ``partners``."""
-    regions = connected_components(candidates.selectExpr("anchor AS a", "id AS b")).selectExpr("node AS id", "component")
-    members = stage(sets.drop("signature").join(regions, "id"), "regions")
-    weighed = with_group_totals(members, ["component"], weight=F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))))
-    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES.of(sets.sparkSession))
-    block = F.xxhash64("component", F.pmod(F.xxhash64("id"), blocks))
-    placed = stage(weighed.select("id", "digest", "copies", block.alias("block")).join(candidates, "id"), "blocks")
-    reach = placed.selectExpr("anchor", "block AS partner").distinct()
-    visits = balanced_join(placed, reach, ["anchor"]).groupBy("id", "digest", "copies", "block")
-    return stage(visits.agg(F.collect_set("partner").alias("partners")), "visits")
-
-
-def _compare_in_tiles(texts: DataFrame, visits: DataFrame, threshold: float, width: int) -> DataFrame:
-    """For each tile and each ``id`` with ``links`` there, how many documents those reach, and its tree's ``root``."""
-
-    def compare(blocks: tuple[pa.Scalar, pa.Scalar], tile: pa.Table) -> pa.Table:
-        sets = [shingle_set(text.as_py(), width) for text in tile["text"]]
-        # Of the texts under one id, only the one that was sketched takes part, and only once.
-        rows = {digest: row for row, digest in enumerate(tile["digest"].to_pylist()) if digest == set_digest(sets[row])}
-        tile, sets = tile.take(list(rows.values())), [sets[row] for row in rows.values()]
-        sizes, shared = np.array([len(shingles) for shingles in sets]), intersection_sizes(sets)
-        side = np.arange(len(sets)) if blocks[0] == blocks[1] else tile["block"].to_numpy()
-        linked = (shared + ROUNDING >= threshold * (sizes[:, None] + sizes - shared)) & (side[:, None] != side)
-        links = linked @ tile["copies"].to_numpy()
-        found = {"id": tile["id"], "root": tile["id"].take(first_reachable(linked)), "links": links}
-        return pa.table(found).filter(links > 0)
-
-    wanted = rows_with_keys(texts.withColumnRenamed("doc_id", "id"), visits.select("id")).distinct()
-    sent = look_up(wanted, visits, ["id"], "inner").withColumn("partner", F.explode("partners")).drop("partners")
-    tiled = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    # The count is fixed because a tile's work is out of all proportion to its bytes.
-    tiles = tiled.repartition(shuffle_partitions(texts.sparkSession), "low", "high").groupBy("low", "high")
-    return tiles.applyInArrow(compare, visits.selectExpr("id", "id AS root", "copies AS links").schema)
+    return copies.agg(*sql("min(doc_id) AS id", "min_by(text_hash, doc_id) AS text_hash", "count(*) AS copies"))
+
+
+def _classes(forest: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``class`` and ``links`` of each ``digest`` that has copies or partners."""
+    trees = connected_components(forest.selectExpr("id AS a", "root AS b")).selectExpr("node AS id", "component")
+    linked = look_up(forest.groupBy("id").agg(F.sum("links").alias("links")), trees, ["id"])
+    shared = look_up(sets.select("id", "digest", "copies"), linked, ["id"]).where("copies > 1 OR links > 0")
+    return shared.selectExpr("digest", "coalesce(component, id) AS class", "copies - 1 + zeroifnull(links) AS links")

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from firmweave.llm.chosen_path import ChosenPaths
-from firmweave.llm.jaccard_join import BLOCK_SHINGLES, jaccard_classes, remove_near_duplicates
+from firmweave.llm.jaccard_join import jaccard_classes, remove_near_duplicates
 from firmweave.llm.jobs import link_near_duplicates
 from firmweave.llm.shingle_sets import TOKEN, intersection_sizes, shingle_set, signature
+from firmweave.llm.verification import BLOCK_SHINGLES
 from firmweave.operators.frames import small_table
 from firmweave.workspace import ship_library
 from tests.conftest import LARGE_DATA_SETTINGS, session_with
@@ -22,6 +23,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
+from tests.metrics import counted_shuffles
 from tests.tables import bag
 
 
@@ -101,13 +103,15 @@ def test_pairs_exactly_at_the_threshold_are_found_with_the_target_recall(spark):
     assert len(groups) >= 0.9 * 1500
 
 
-def test_candidates_of_a_large_group_grow_with_its_size_not_its_pairs(spark):
-    chance = random.Random(2)
+def test_a_large_group_of_near_copies_costs_in_proportion_to_its_size(spark):
+    chance, session, costs = random.Random(2), session_with(spark, {BLOCK_SHINGLES.setting: 10_000}), []
     template = words(chance, 300)
-    candidates = ChosenPaths().candidates(signatures(spark, [edited(chance, template, 1) for _ in range(1500)]))
-    anchors_per_set = bag(candidates, "id")
-    assert len(anchors_per_set) == 1500
-    assert anchors_per_set.total() < 10 * 1500
+    for size in (500, 2000):
+        texts = (" ".join(edited(chance, template, 1 + number % 3)) for number in range(size))
+        with counted_shuffles(session, costs):
+            found = bag(jaccard_classes(documents(session, enumerate(texts))), "class_id", "n_links")
+        assert found == {(0, size - 1): size}
+    assert costs[1] < 5 * costs[0]
 
 
 def test_deeper_or_surer_searches_take_more_runs():
