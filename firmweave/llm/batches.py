@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Splitting a text takes about twenty times its size, so a batch is worked on in slices of about this many bytes.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class Parts(NamedTuple):

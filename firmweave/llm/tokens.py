@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -18,7 +19,7 @@ from firmweave.workspace import ship_library
 
 _IDS = pa.list_(pa.uint32())
 # A worker forgets the words that it has encoded once they and their ids take this much memory.
-_MEMO_BYTES = 64 * 2**20
+_MEMO_BYTES = 32 * 2**20
 # The tokenizer keeps about a hundred bytes for every token of a call, so it gets only this many texts at once.
 _TEXTS_PER_CALL = 256
 _SPACING_PROBE = " It's  2 o'clock,\n\tsaid Zoë . "
@@ -58,6 +59,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the tokenizer's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -93,6 +96,8 @@ class WordEncoder(Encoder):
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, super().encode(words.take(new))])
+        # Arrow would otherwise hold on to the memory of every outgrown memo.
+        pa.default_memory_pool().release_unused()
         return places
 
     def _forget(self) -> None:
