@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import named, union_all
-from firmweave.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES, input_bytes, is_small, shuffle_partitions
+from firmweave.sizing import (
+    HOT_KEY_ROWS,
+    SMALL_INPUT_BYTES,
+    fits_broadcast,
+    input_bytes,
+    is_small,
+    never_broadcast,
+    shuffle_partitions,
+)
 
 SALT = "_salt"
 
@@ -150,16 +158,16 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with one row per key: by broadcast if it is stored small, else with salted hot keys.
+    """Join a table with one row per key: by broadcast if it is measured to fit, else with salted hot keys.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A look-up cannot be a {how} join.")
-    if is_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, on, how, find_hot_keys({"left": rows}, key_hash(on)))
+    return _salted_join(rows, never_broadcast(table), on, how, find_hot_keys({"left": rows}, key_hash(on)))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

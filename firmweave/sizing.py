@@ -6,6 +6,7 @@ A choice made here never changes a result.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,8 @@ class Limit:
 
 # Below this stored size an input fits one task: it may be broadcast, and its keys are counted, not sampled.
 SMALL_INPUT_BYTES = Limit("spark.firmweave.smallInputBytes", 8 * 2**20)
+# What is computed from such an input is broadcast only if its rows, written out in full, take less than this.
+BROADCAST_BYTES = Limit("spark.firmweave.broadcastBytes", 64 * 2**20)
 # A key with fewer rows than this is never divided among tasks.
 HOT_KEY_ROWS = Limit("spark.firmweave.hotKeyRows", 20_000)
 # A table is screened by a Bloom filter before a join with keys that are this many times smaller.
@@ -52,3 +55,19 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(*frames: DataFrame) -> bool:
     """Whether the frames together read so little that one task could hold all of it."""
     return sum(map(input_bytes, frames)) < SMALL_INPUT_BYTES.of(frames[0].sparkSession)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether every executor can hold ``table``.
+
+    Small files can decompress or explode into a large table, so the rows that come of them are measured too.
+    """
+    if not is_small(table):
+        return False
+    [(content_bytes,)] = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    return (content_bytes or 0) < BROADCAST_BYTES.of(table.sparkSession)
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep Spark, which goes by the size of its files, from broadcasting a table that was measured as too large."""
+    return table.hint("merge") if is_small(table) else table
