@@ -96,6 +96,46 @@ def test_field_agreement(gives):
     gives("field_agreement", [("a.test", *ballot) for ballot in ballots])
 
 
+def test_resolve_field(gives):
+    def entity(domain: str, **decided: tuple) -> list[tuple]:
+        blanks = {"name": "", "category": "", "phone": "", "location": " / "}
+        return [(domain, field, *decided.get(field, (blank, "empty", 0, 0))) for field, blank in blanks.items()]
+
+    expected = [
+        ("a.test", "name", "Acme Ltd", "agreed", 3, 2),
+        ("a.test", "category", "Bar", "agreed", 3, 2),
+        ("a.test", "phone", "(123)", "agreed", 3, 2),
+        ("a.test", "location", " NORTHLAND / Hills", "agreed", 3, 3),
+        *entity("b.test", name=("Beta", "trusted", 2, 0), phone=("5", "sole", 1, 0)) * 2,
+        *entity("c.test", name=("One", "sole", 1, 0)),
+        *entity("c.test", name=("Two", "sole", 1, 0), phone=("9", "sole", 1, 0)),
+        *entity("c.test"),
+        *entity("d.test"),
+    ]
+    gives("resolve_field", expected)
+
+
+def test_best_agreed_value(gives):
+    # The longer name wins. The categories and the phones are equally long, so ballot order decides.
+    expected = [
+        ("a.test", "name", "Acme Ltd", "social", 2),
+        ("a.test", "category", "Bar", "social", 2),
+        ("a.test", "phone", "(123)", "listing", 2),
+        ("a.test", "location", " NORTHLAND / Hills", "website", 3),
+    ]
+    gives("best_agreed_value", expected)
+
+
+def test_priority_fallback(gives):
+    gives("priority_fallback", [("b.test", "name", "Beta", "social", 2)] * 2)
+
+
+def test_outvoted_values(gives):
+    # The page's second label, Inn, lost too, but the page itself was among the winners.
+    losers = [("name", "Home", "Acme Ltd"), ("category", "Pub", "Bar"), ("phone", "7", "(123)")]
+    gives("outvoted_values", [("a.test", field, "website", value, chosen, 2) for field, value, chosen in losers])
+
+
 def test_field_conflicts(gives):
     gives("field_conflicts", [("b.test", "name", "Beta", None, "Gamma", "Beta")] * 2)
 
