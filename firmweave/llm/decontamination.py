@@ -16,7 +16,7 @@ from firmweave.llm.columns import ROUNDING, plain_words, restored, set_aside
 from firmweave.operators.frames import computed_once
 from firmweave.operators.membership import rows_with_keys, rows_without_keys, screen
 from firmweave.operators.skew import balanced_join, look_up
-from firmweave.sizing import is_small
+from firmweave.sizing import fits_broadcast, never_broadcast
 from firmweave.workspace import stage
 
 SHINGLE_WORDS = 5
@@ -125,11 +125,11 @@ def _signatures(texts: DataFrame, width: int, depth: float) -> DataFrame:
 def _search(signatures: DataFrame, items: DataFrame) -> DataFrame:
     """The pairs that share a hash, unless the signature already shows that too much of the item is missing."""
     index = stage(items.select("item", F.explode("hashes").alias("hash")), "item-index")
-    if is_small(index):
+    if fits_broadcast(index):
         hits = signatures.join(F.broadcast(index), "hash")
     else:
         plausible, _ = screen(signatures, index.select("hash"))
-        hits = balanced_join(stage(plausible, "plausible-hashes"), index, ["hash"])
+        hits = balanced_join(stage(plausible, "plausible-hashes"), never_broadcast(index), ["hash"])
     pairs = stage(hits.groupBy("document", "ceiling", "item").agg(F.count("*").alias("hits")), "hits")
     sized = look_up(pairs, items.select("item", "hashes", "needed"), ["item"], "inner")
     return sized.where("hits + size(filter(hashes, h -> h > ceiling)) >= needed").select("document", "item")
