@@ -22,6 +22,8 @@ MAX_TEMPLATE_CHARS = 8 * 2**20
 _CLASS_GROWTH = 1.25
 # Where a text is divided into paragraphs, into lines and into sentences.
 _BORDERS = (r"\n[ \t\r]*\n", r"\n", r"[.!?]\s|\n")
+# A template of this many words may be laid out in any way, so it is also sought wherever its opening words stand.
+_LONG_TEMPLATE_WORDS, _OPENING_WORDS = 20, 3
 
 
 def scan_licenses(
@@ -29,6 +31,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licences that each ``text`` states, whether as a whole or in any paragraph, line or sentence.
 
+    A long template may span several paragraphs of a longer text. So wherever its first three words stand, as many
+    words as it has are a passage too, which is reported in lower case and without punctuation.
+
     Case, punctuation, comment marks and spacing are ignored. A passage is credited to the one template that it
     resembles most, from ``min_dice`` on; a tie goes to the first licence by name. A text that is null, empty or
     without a match gives no row, as does an empty table. Rows with the same ``doc_id``, null included, are reported
@@ -40,7 +45,7 @@ def scan_licenses(
     if not 0 < min_dice <= 1 or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"min_dice must lie in (0, 1], and templates may have {MAX_TEMPLATE_CHARS} characters in all.")
     known = _templates(documents.sparkSession, templates, min_dice)
-    passages = _passages(documents, _cue_words(known)).withColumn("size_class", _size_class(F.size("bigrams")))
+    passages = _passages(documents, known).withColumn("size_class", _size_class(F.size("bigrams")))
     classes = F.sequence(_size_class(F.col("fewest")), _size_class(F.col("most")))
     candidates = passages.join(F.broadcast(known.withColumn("size_class", F.explode(classes))), "size_class")
     dice = F.expr("2 * size(array_intersect(bigrams, wording)) / (size(bigrams) + size(wording))")
@@ -65,11 +70,16 @@ def _size_class(size: Column) -> Column:
 
 
 def _templates(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> DataFrame:
-    """Each template's bigrams as ``wording``, and the ``fewest`` and ``most`` that a matching passage can have."""
+    """Each template's ``opening`` words, its ``length`` in words and its bigrams as ``wording``.
+
+    A matching passage has from ``fewest`` to ``most`` bigrams.
+    """
     worded = small_table(spark, templates, "license string, text string").withColumn("words", plain_words("text"))
     spread = (2 - min_dice) / min_dice
-    return _with_bigrams(worded).select(
+    outline = {"opening": F.array_join(F.slice("words", 1, _OPENING_WORDS), " "), "length": F.size("words")}
+    return _with_bigrams(worded.withColumns(outline)).select(
         "license",
+        *outline,
         F.col("bigrams").alias("wording"),
         F.ceil(F.size("bigrams") / spread - ROUNDING).cast("int").alias("fewest"),
         F.floor(F.size("bigrams") * spread + ROUNDING).alias("most"),
@@ -87,14 +97,33 @@ def _cue_words(known: DataFrame) -> list[str]:
     return [row.cue for row in known.selectExpr(f"explode({cues}) AS cue").distinct().collect()]
 
 
-def _passages(documents: DataFrame, cues: list[str]) -> DataFrame:
-    """Each ``passage`` that has a cue word, with its ``bigrams``."""
+def _windows(words: Column, known: DataFrame) -> Column:
+    """The runs of ``words`` that open like a long template, each as long as that template or up to the text's end."""
+    long_templates = known.where(F.col("length") >= _LONG_TEMPLATE_WORDS)
+    openings = dict(long_templates.groupBy("opening").agg(F.collect_set("length")).collect())
+    if not openings:
+        return F.array()
+    lengths = F.create_map(*(F.lit(item) for entry in openings.items() for item in entry))
+    first_words = sorted({opening.split()[0] for opening in openings})
+
+    def windows_from(start: Column) -> Column:
+        fitting = F.coalesce(lengths[F.array_join(F.slice(words, start, _OPENING_WORDS), " ")], F.array())
+        return F.transform(fitting, lambda length: F.array_join(F.slice(words, start, length), " "))
+
+    starts = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(first_words), place + 1)))
+    return F.flatten(F.transform(starts, windows_from))
+
+
+def _passages(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``passage`` that has a cue word of the ``known`` templates, with its ``bigrams``."""
+    cues = _cue_words(known)
 
     def has_cue(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(cues))
 
-    pieces = F.array_distinct(F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS)))
-    cued = documents.select("doc_id", "text").where(has_cue(plain_words("text")))
-    passages = cued.select("doc_id", F.explode(pieces).alias("passage"))
+    words = F.col("words")
+    pieces = F.concat(F.array("text"), *(F.split("text", border) for border in _BORDERS), _windows(words, known))
+    cued = documents.select("doc_id", "text", computed_once(plain_words("text")).alias("words")).where(has_cue(words))
+    passages = cued.select("doc_id", F.explode(F.array_distinct(pieces)).alias("passage"))
     worded = passages.withColumn("words", computed_once(plain_words("passage")))
-    return _with_bigrams(worded.where(has_cue(F.col("words"))))
+    return _with_bigrams(worded.where(has_cue(words)))

@@ -8,17 +8,38 @@ import pytest
 from firmweave.llm.jobs import find_licenses
 from firmweave.llm.license_templates import TEMPLATES, Template
 from firmweave.llm.licenses import scan_licenses
-from tests.llm.corpus import assert_no_python_in, documents, prose, runs, sample_rows, with_clashing_columns, words
+from tests.llm.corpus import (
+    assert_no_python_in,
+    documents,
+    plain_words,
+    prose,
+    runs,
+    sample_rows,
+    with_clashing_columns,
+    words,
+)
 from tests.tables import bag
 
 MIT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+LONG_TEMPLATES = {template: own for template in TEMPLATES if len(own := plain_words(template.text)) >= 20}
+
+
+def passages_by_hand(text: str) -> set[str]:
+    own = plain_words(text)
+    windows = (
+        " ".join(own[start : start + len(wording)])
+        for wording in LONG_TEMPLATES.values()
+        for start in range(len(own))
+        if own[start : start + 3] == wording[:3]
+    )
+    return {text, *re.split(r"\n[ \t\r]*\n", text), *text.split("\n"), *re.split(r"[.!?]\s|\n", text), *windows}
 
 
 def scan_by_hand(texts: dict[int, str], min_dice: float) -> Counter:
     """Compare every passage with every template."""
     wordings, best = [(template.license, runs(template.text, 2)) for template in TEMPLATES], {}
     for doc_id, text in texts.items():
-        for passage in {text, *re.split(r"\n[ \t\r]*\n", text), *text.split("\n"), *re.split(r"[.!?]\s|\n", text)}:
+        for passage in passages_by_hand(text):
             own = runs(passage, 2)
             loss, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in wordings)
             if -loss >= min_dice:
@@ -48,6 +69,13 @@ def test_notices_and_full_texts_are_recognised(spark):
     ]
 
 
+def test_licences_in_several_paragraphs_are_found_inside_longer_texts(spark):
+    texts = ["\n\n".join([prose(1, 200), *textwrap.wrap(text, 70), prose(2, 200)]) for _, text in LONG_TEMPLATES]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    expected = [(doc_id, template.license, 1.0) for doc_id, template in enumerate(LONG_TEMPLATES)]
+    assert bag(found, "doc_id", "license", "dice") == Counter(expected)
+
+
 def test_size_bounds_and_ties_keep_what_just_reaches_the_threshold(spark):
     templates = [Template(name, "a b c d e f g") for name in ("Second", "First")] + [Template("Wordless", "?")]
     texts = ["a b c d", "a b c d e", "a b c d e f g h i j", "a b c d e f g h i j k"]
