@@ -26,7 +26,10 @@ SHINGLE_WORDS = 5
 
 
 def jaccard_classes(
-    documents: DataFrame, search: ChosenPaths = ChosenPaths(), shingle_words: int = SHINGLE_WORDS
+    documents: DataFrame,
+    search: ChosenPaths = ChosenPaths(),
+    shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Join ``documents`` with themselves on the Jaccard similarity of the shingles of their whole ``text``.
 
@@ -37,6 +40,9 @@ def jaccard_classes(
     Rows with the same ``doc_id`` are one document; if their texts differ, one is chosen by its hash. Rows with a null
     id are left out and other columns are ignored. An empty table gives no rows.
 
+    Args:
+        count_links: If false, ``n_links`` is left out, and the near copies of one original need not meet each other.
+
     Returns:
         For each ``doc_id``, the smallest id that links connect it with as ``class_id``, and ``n_links``, the number of
         other documents that it is linked to directly, copies included.
@@ -49,11 +55,14 @@ def jaccard_classes(
     def link_sets() -> DataFrame:
         sets = stage(_distinct_sets(sketches), "sets")
         candidates = stage_outcome(spark, partial(search.candidates, sets), "candidates")
-        verify = partial(verified_links, texts.toDF("id", "text"), sets, candidates, search.threshold, shingle_words)
+        verify = partial(
+            verified_links, texts.toDF("id", "text"), sets, candidates, search.threshold, shingle_words, count_links
+        )
         return _classes(stage_outcome(spark, verify, "forest"), sets)
 
     judged = look_up(sketches.select("doc_id", "digest"), stage_outcome(spark, link_sets, "classes"), ["digest"])
-    return judged.selectExpr("doc_id", "coalesce(class, doc_id) AS class_id", "zeroifnull(links) AS n_links")
+    classes = judged.selectExpr("doc_id", "coalesce(class, doc_id) AS class_id", "zeroifnull(links) AS n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def remove_near_duplicates(
@@ -63,7 +72,7 @@ def remove_near_duplicates(
 
     Of rows that repeat this id, one stays. Rows with a null id all stay.
     """
-    classes = jaccard_classes(documents, search, shingle_words)
+    classes = jaccard_classes(documents, search, shingle_words, count_links=False)
     repeats = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     affected = classes.join(repeats, "doc_id", "left").where("doc_id <> class_id OR rows > 1")
     affected = stage(affected.selectExpr("doc_id", "doc_id = class_id AS stays"), "duplicates")

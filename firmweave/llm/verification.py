@@ -6,6 +6,9 @@ that have a candidate on its other side and compares them all. Every pair belong
 A region of many blocks is mostly one template with small edits. Jaccard distance obeys the triangle inequality, so the
 sets within half the allowed distance of that template, the region's core, are all linked and need no comparing. The
 work on a core is therefore linear. Only the other members have to meet every block that holds a candidate of theirs.
+
+If only classes are wanted, a core need not be linked throughout. It is then everything that is linked to the region's
+hub, the member most like the template, and so takes in copies at the whole allowed distance.
 """
 
 import numpy as np
@@ -31,20 +34,23 @@ _WEIGHT = "sum(greatest(size, 2048)) AS weight"
 _TEMPLATE_VOTERS = 15
 
 
-def verified_links(texts: DataFrame, sets: DataFrame, candidates: DataFrame, threshold: float, width: int) -> DataFrame:
+def verified_links(
+    texts: DataFrame, sets: DataFrame, candidates: DataFrame, threshold: float, width: int, count_links: bool = True
+) -> DataFrame:
     """Find all links of ``threshold`` or more among the candidates, as counts and a spanning forest.
 
     Args:
         texts: Each ``id`` and ``text``.
         sets: Each distinct set's ``id``, ``size`` and ``copies``, and the ``text_hash`` of the text that gave it.
         candidates: Rows of ``anchor`` and ``id``. Sets with the same anchor are compared.
+        count_links: If false, the forest is as complete, but ``links`` only tells whether a set has any.
 
     Returns:
         Rows of an ``id``, a ``root`` that it is connected with, and a share of its ``links``. The shares add up to the
         copies of all the sets that it is linked to.
     """
     members = stage(_region_members(texts, sets, candidates), "members")
-    cores = _cores(members, threshold, width)
+    cores = _cores(members, threshold, width, all_linked=count_links)
     marked = look_up(members, cores.selectExpr("id", "true AS in_core"), ["id"]).fillna(False, "in_core")
     visits = stage(_visits(marked.select("id", "region", "size", "in_core"), candidates), "visits")
     totals = cores.groupBy("region").agg(F.min("id").alias("root"), F.sum("copies").alias("documents"))
@@ -61,33 +67,41 @@ def _region_members(texts: DataFrame, sets: DataFrame, candidates: DataFrame) ->
     return fetched.where("xxhash64(text) = text_hash").drop("text_hash").distinct()
 
 
-def _cores(members: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The ``id``, ``region`` and ``copies`` of the members that are close to the template of a large region."""
+def _cores(members: DataFrame, threshold: float, width: int, all_linked: bool) -> DataFrame:
+    """The ``id``, ``region`` and ``copies`` in each large region's core, which is ``all_linked`` or only connected."""
     weights = members.groupBy("region").agg(F.expr(_WEIGHT))
     large = stage(weights.where(F.col("weight") > BLOCK_SHINGLES.of(members.sparkSession)).select("region"), "large")
     if large.isEmpty():
         return members.select("id", "region", "copies").limit(0)
+    voters = top_per_group(rows_with_keys(members, large), ["region"], [F.xxhash64("id")], _TEMPLATE_VOTERS)
+    rated, least = _likeness_to(voters, members, width), (1 + threshold) / 2
+    if not all_linked:
+        hubs = rated.groupBy("region").agg(F.expr("min_by(id, struct(-likeness, id)) AS id")).select("id")
+        rated, least = _likeness_to(rows_with_keys(members, stage(hubs, "hubs")), members, width), threshold
+    return rated.where(F.col("likeness") + ROUNDING >= least).drop("likeness")
+
+
+def _likeness_to(voters: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """In each region that has voters, every member's Jaccard ``likeness`` to the shingles that most of them have."""
 
-    def vote(voters: pa.Table) -> pa.Table:
-        ballots = np.concatenate([shingle_set(text.as_py(), width) for text in voters["text"]])
-        shingles, votes = np.unique(ballots, return_counts=True)
-        return pa.table({"region": voters["region"][:1], "template": [shingles[2 * votes > len(voters)].tobytes()]})
+    def vote(ballots: pa.Table) -> pa.Table:
+        cast = np.concatenate([shingle_set(text.as_py(), width) for text in ballots["text"]])
+        shingles, votes = np.unique(cast, return_counts=True)
+        return pa.table({"region": ballots["region"][:1], "template": [shingles[2 * votes > len(ballots)].tobytes()]})
 
-    def is_close(text: pa.Scalar, packed_template: pa.Scalar) -> bool:
+    def jaccard(text: pa.Scalar, packed_template: pa.Scalar) -> float:
         own, template = shingle_set(text.as_py(), width), np.frombuffer(packed_template.as_py(), np.uint64)
         shared = len(np.intersect1d(own, template, assume_unique=True))
-        return shared + ROUNDING >= (1 + threshold) / 2 * (len(own) + len(template) - shared)
+        return shared / (len(own) + len(template) - shared)
 
-    @F.arrow_udf("boolean")
-    def are_close(texts: pa.Array, templates: pa.Array) -> pa.Array:
-        return pa.array(map(is_close, texts, templates), pa.bool_())
+    @F.arrow_udf("double")
+    def likeness(texts: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array(map(jaccard, texts, templates), pa.float64())
 
-    crowd = rows_with_keys(members, large)
-    voters = top_per_group(crowd, ["region"], [F.xxhash64("id")], _TEMPLATE_VOTERS).select("region", "text")
     schema = members.select("region", F.col("text").cast("binary").alias("template")).schema
-    templates = stage(voters.groupBy("region").applyInArrow(vote, schema), "templates")
-    close = look_up(members, templates, ["region"], "inner").where(are_close("text", "template"))
-    return stage(close.select("id", "region", "copies"), "cores")
+    templates = stage(voters.select("region", "text").groupBy("region").applyInArrow(vote, schema), "templates")
+    rated = look_up(members, templates, ["region"], "inner").withColumn("likeness", likeness("text", "template"))
+    return stage(rated.select("id", "region", "copies", "likeness"), "likeness")
 
 
 def _visits(members: DataFrame, candidates: DataFrame) -> DataFrame:

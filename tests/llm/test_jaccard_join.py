@@ -51,7 +51,7 @@ def signatures(spark, texts: list[list[str]]):
     return small_table(spark, rows, "id long, signature binary")
 
 
-def test_crowds_chains_and_copies_equal_brute_force(spark):
+def crowds_chains_and_copies() -> dict[int, str]:
     chance = random.Random(0)
     template, passage, chain = words(chance, 150), words(chance, 60), words(chance, 400)
     texts = [edited(chance, template, chance.randrange(4)) for _ in range(90)]
@@ -59,12 +59,22 @@ def test_crowds_chains_and_copies_equal_brute_force(spark):
     texts += [chain[start : start + 100] for start in range(0, 300, 7)]
     texts += [edited(chance, own, edits) for own in (words(chance, 90) for _ in range(30)) for edits in (0, 1, 2)]
     texts += chance.choices(texts, k=40)
-    numbered = dict(zip(chance.sample(range(10_000), len(texts)), map(" ".join, texts)))
+    return dict(zip(chance.sample(range(10_000), len(texts)), map(" ".join, texts)))
+
+
+def test_crowds_chains_and_copies_equal_brute_force(spark):
+    numbered = crowds_chains_and_copies()
     session = session_with(spark, LARGE_DATA_SETTINGS | {BLOCK_SHINGLES.setting: 30_000})
     found = jaccard_classes(documents(session, numbered.items()), ChosenPaths(bucket_limit=16))
     assert bag(found) == join_by_hand(numbered)
 
 
+def test_classes_without_link_counts_equal_brute_force(spark):
+    numbered, session = crowds_chains_and_copies(), session_with(spark, {BLOCK_SHINGLES.setting: 30_000})
+    found = jaccard_classes(documents(session, numbered.items()), count_links=False)
+    assert bag(found) == Counter((doc_id, class_id) for doc_id, class_id, _ in join_by_hand(numbered))
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir)}
     assert bag(link_near_duplicates(spark, sample_dir)) == join_by_hand(texts)
@@ -114,6 +124,18 @@ def test_a_large_group_of_near_copies_costs_in_proportion_to_its_size(spark):
     assert costs[1] < 5 * costs[0]
 
 
+def test_removing_loose_copies_of_one_original_costs_in_proportion_to_their_number(spark):
+    chance, session, costs = random.Random(3), session_with(spark, {BLOCK_SHINGLES.setting: 10_000}), []
+    original = words(chance, 300)
+    for size in (500, 2000):
+        # Four edits leave a copy about 0.87 similar to the original, but only about 0.77 to another copy.
+        texts = [original, *(edited(chance, original, 4) for _ in range(size))]
+        with counted_shuffles(session, costs):
+            kept = bag(remove_near_duplicates(documents(session, enumerate(map(" ".join, texts)))), "doc_id")
+        assert kept == {(0,): 1}
+    assert costs[1] < 5 * costs[0]
+
+
 def test_deeper_or_surer_searches_take_more_runs():
     assert ChosenPaths(recall=0.9).runs_needed(8) < ChosenPaths().runs_needed(8) < ChosenPaths().runs_needed(16)
     assert ChosenPaths(threshold=1).runs_needed(8) == 1
