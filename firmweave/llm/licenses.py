@@ -110,7 +110,9 @@ def _windows(words: Column, known: DataFrame) -> Column:
         fitting = F.coalesce(lengths[F.array_join(F.slice(words, start, _OPENING_WORDS), " ")], F.array())
         return F.transform(fitting, lambda length: F.array_join(F.slice(words, start, length), " "))
 
-    starts = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(first_words), place + 1)))
+    # From the last few words, only a short notice could follow, and that is better reported as it was written.
+    leading = F.slice(words, 1, F.greatest(F.size(words) - (_LONG_TEMPLATE_WORDS - 1), F.lit(0)))
+    starts = F.array_compact(F.transform(leading, lambda word, place: F.when(word.isin(first_words), place + 1)))
     return F.flatten(F.transform(starts, windows_from))
 
 

@@ -29,7 +29,7 @@ def passages_by_hand(text: str) -> set[str]:
     windows = (
         " ".join(own[start : start + len(wording)])
         for wording in LONG_TEMPLATES.values()
-        for start in range(len(own))
+        for start in range(len(own) - 19)
         if own[start : start + 3] == wording[:3]
     )
     return {text, *re.split(r"\n[ \t\r]*\n", text), *text.split("\n"), *re.split(r"[.!?]\s|\n", text), *windows}
@@ -76,6 +76,12 @@ def test_licences_in_several_paragraphs_are_found_inside_longer_texts(spark):
     assert bag(found, "doc_id", "license", "dice") == Counter(expected)
 
 
+def test_a_closing_notice_is_reported_as_written(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    found = scan_licenses(documents(spark, [(0, f"{prose(1)}\n{notice}"), (1, notice)]))
+    assert bag(found, "license", "passage") == {("Apache-2.0", notice): 2}
+
+
 def test_size_bounds_and_ties_keep_what_just_reaches_the_threshold(spark):
     templates = [Template(name, "a b c d e f g") for name in ("Second", "First")] + [Template("Wordless", "?")]
     texts = ["a b c d", "a b c d e", "a b c d e f g h i j", "a b c d e f g h i j k"]
