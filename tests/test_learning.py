@@ -1,6 +1,7 @@
 """The learned jobs: their quality on held-out data, and what must not influence them."""
 
 from collections.abc import Callable
+from pathlib import Path
 from statistics import mean
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from firmweave.learning.source_trust import fuse_by_learned_trust
 from firmweave.plans.fusion import fused_companies
 from firmweave.sources.catalog import SOURCE_NAMES
 from firmweave.sources.tables import SourceTables
-from firmweave.workspace import stage
+from firmweave.workspace import shared_folder, stage
 from tests.conftest import session_with
 from tests.tables import bag, write_tables
 
@@ -188,6 +189,23 @@ def test_places_do_not_depend_on_block_sizes(spark, sample, tables):
     assert sorted(place.row_count for place in resolved) == [2] * 999 + [502]
 
 
+def test_resolving_leaves_no_working_tables_or_their_shuffles_on_disk(spark, tables, tmp_path):
+    local_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local_folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def working_tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("firmweave-*/*"))
+
+    data_dir = tables(**chain_and_placeholder(200))
+    earlier_files, earlier_tables = shuffle_files(), working_tables()
+    places = learned_entity_resolution(spark, data_dir, str(tmp_path / "out"))
+    assert working_tables() <= earlier_tables
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier_files) < 10_000
+    assert sum(place.row_count for place in places.collect()) == 5 * 200
+
+
 def test_proposed_pairs_grow_in_proportion_to_a_chain(spark, tmp_path):
     def pairs(size: int) -> int:
         tables = SourceTables.read(spark, write_tables(tmp_path / str(size), **chain_and_placeholder(size)))

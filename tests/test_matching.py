@@ -16,6 +16,7 @@ from firmweave.plans.match_keys import all_names
 from firmweave.plans.names import near_duplicate_names
 from firmweave.sources.tables import SourceTables
 from tests.conftest import session_with
+from tests.metrics import counted_shuffles
 from tests.tables import bag
 
 
@@ -101,6 +102,14 @@ def test_every_pair_with_a_ground_is_proposed(any_spark):
     assert bag(pairs_by_agreement(table, grounds).distinct()) == due
 
 
+def test_a_record_is_shuffled_once_for_each_of_its_blocks(spark):
+    session = session_with(spark, {sizing.SMALL_INPUT_BYTES.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    records, costs = session.range(5000).selectExpr("id", "greatest(id, 1) AS brand", "id AS phone"), []
+    with counted_shuffles(session, costs):
+        assert set(bag(pairs_by_agreement(records, [Ground(("brand",)), Ground(("phone",))]))) == {(0, 1)}
+    assert costs[0] < 1.1 * 2 * 5000
+
+
 def test_a_weak_key_is_followed_only_to_its_sole_holder(any_spark):
     rows = [("own", None), ("own", 1), ("own", 1), ("chain", None), ("chain", 1), ("chain", 2), ("own", None)]
     table = small_table(any_spark, [(n, *row) for n, row in enumerate(rows)], "id int, name string, house int")
