@@ -6,17 +6,22 @@ label that it was seen with and nothing to any other. Only those pairs are store
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.frames import sql
+from firmweave.operators.frames import sql, union_all
 from firmweave.operators.skew import balanced_join, look_up, with_group_totals
+from firmweave.sizing import BROADCAST_BYTES
 from firmweave.workspace import stage, stage_unless_small, store
 
 # Every example has this feature, so its counts are those of the labels themselves.
 _ALWAYS = "''"
+_ALL_FEATURES = f"array_union(array({_ALWAYS}), features)"
+_EVIDENCE = "struct(label, share, weight)"
 # How many examples' worth of the labels' shares each feature starts out with.
 _SMOOTHING = 1.0
 # A feature is dropped if its labels diverge less than this from the overall shares, in nats. That
@@ -24,6 +29,10 @@ _SMOOTHING = 1.0
 _MIN_DIVERGENCE = 0.5
 # Weights are whole thousandths of a nat, so their sums do not depend on the order of addition.
 _UNITS_PER_NAT = 1000
+# What a weight takes in a broadcast, beside the text of its feature and label.
+_BYTES_PER_WEIGHT = 128
+# A task adds up about this many scores of an item and a label, if every item has the feature with the most labels.
+_SCORES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -43,8 +52,7 @@ class NaiveBayesModel:
 
         An item without telling features gets the commonest label. There are no rows if there are no labels.
         """
-        evidence = balanced_join(_explode_features(items, "id"), self.weights, ["feature"])
-        scores = evidence.groupBy("id", "label", "share").agg(
+        scores = _evidence_by_item(items, self.weights).groupBy("id", "label", "share").agg(
             F.expr(f"ln(share) + sum(weight) / {_UNITS_PER_NAT} AS score")
         )
         ranked = scores.selectExpr("*", "min(struct(-score AS cost, label)) OVER (PARTITION BY id) AS best")
@@ -54,8 +62,44 @@ class NaiveBayesModel:
         return chosen.agg(*sql(f"round(1 / ({odds}), 6) AS confidence")).drop("cost")
 
 
+def _evidence_by_item(items: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``label``, ``share`` and ``weight`` that go with each feature of each item, partitioned by ``id``.
+
+    Nearly all evidence comes from a few common features, which are seen with ever more labels as the examples grow.
+    Their weights are broadcast and meet an item in the task that scores it. Only the other evidence is shuffled.
+    """
+    common, most_labels = _common_features(weights)
+    common_weights = stage_unless_small(weights.join(F.broadcast(common), "feature", "left_semi"), "common-weights")
+    rare_mentions, rare_weights = (
+        rows.join(F.broadcast(common), "feature", "left_anti") for rows in (_explode_features(items, "id"), weights)
+    )
+    rare = balanced_join(rare_mentions, rare_weights, ["feature"]).selectExpr("id", f"{_EVIDENCE} AS rare")
+
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(items.count() * most_labels / _SCORES_PER_TASK))
+    gathered = union_all([items.selectExpr("id", f"{_ALL_FEATURES} AS features"), rare]).repartition(tasks, "id")
+    mentions = gathered.selectExpr("id", "rare", "explode_outer(features) AS feature")
+    met = mentions.join(F.broadcast(common_weights.selectExpr("feature", f"{_EVIDENCE} AS common")), "feature", "left")
+    evidence = met.selectExpr("id", "coalesce(rare, common) AS evidence")
+    return evidence.where("evidence IS NOT NULL").select("id", "evidence.*")
+
+
+def _common_features(weights: DataFrame) -> tuple[DataFrame, int]:
+    """The features with the most labels, as far as their weights fit a broadcast, and the most labels that any has."""
+    size = f"sum(octet_length(feature) + octet_length(string(label)) + {_BYTES_PER_WEIGHT}) AS bytes"
+    features = weights.groupBy("feature").agg(*sql("count(*) AS labels", size))
+    features = stage(features.where(f"labels > 1 OR feature = {_ALWAYS}"), "feature-sizes")
+    # There are fewer distinct numbers of labels than the square root of twice the number of weights.
+    histogram = sorted(features.groupBy("labels").agg(F.sum("bytes").alias("bytes")).collect(), reverse=True)
+    totals = accumulate(row.bytes for row in histogram)
+    room = BROADCAST_BYTES.of(weights.sparkSession)
+    too_few = next((row.labels for row, total in zip(histogram, totals) if total > room), 0)
+    common = features.where(f"labels > {too_few} OR feature = {_ALWAYS}").select("feature")
+    return common, max((row.labels for row in histogram), default=0)
+
+
 def _explode_features(rows: DataFrame, column: str) -> DataFrame:
-    return rows.selectExpr(column, f"explode(array_union(array({_ALWAYS}), features)) AS feature")
+    return rows.selectExpr(column, f"explode({_ALL_FEATURES}) AS feature")
 
 
 def _label_shares(counts: DataFrame) -> DataFrame:
