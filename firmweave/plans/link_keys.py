@@ -4,6 +4,7 @@ Pairs are only counted, never made. Those that any of the keys links follow by i
 of the groups that agree in one, two and all three keys, so a key that a third of all rows share costs one group.
 """
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,10 @@ from firmweave.functions.arrays import let
 from firmweave.functions.domains import is_valid_domain
 from firmweave.functions.keys import name_key, phone_key
 from firmweave.functions.text import null_if_empty
-from firmweave.operators.frames import named, row_digest, totals_table
+from firmweave.operators.frames import named, record, rows_of, sql, totals_table
+from firmweave.sizing import EXPANDING_ROWS
 from firmweave.sources.tables import SourceTables, read_table
-from firmweave.workspace import stage_unless_small
+from firmweave.workspace import stage, stage_unless_small
 
 LINK_KEYS = ("domain", "phone", "name")
 ANY_KEY = "any"
@@ -80,16 +82,25 @@ def link_key_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _agreeing_groups(rows: DataFrame) -> DataFrame:
     """For each set of ``keys``, the groups of ``rows`` that agree in all of them.
 
-    A group of one row under one key names that ``only_row`` by a digest, and says how many ``row_keys`` it has.
+    A group of one row under one key names that ``only_row`` by a number, and says how many ``row_keys`` it has.
     """
+    spark = rows.sparkSession
     alike = rows.select(*named(**link_keys())).groupBy(*LINK_KEYS).count()
+    alike = stage(alike.withColumn("serial", F.monotonically_increasing_id()), "key-values")
+    # Adaptive execution sizes tasks by their input, unaware that each row is about to join up to seven groups.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(alike.count() / EXPANDING_ROWS.of(spark)))
+    key_count = " + ".join(f"int({key} IS NOT NULL)" for key in LINK_KEYS)
+
+    def membership(keys: tuple[str, ...]) -> Column:
+        values = {key: F.col(key) if key in keys else F.lit(None).cast("string") for key in LINK_KEYS}
+        return record(chosen=F.lit(len(keys)), **values)
+
     subsets = (subset for size in range(len(LINK_KEYS)) for subset in combinations(LINK_KEYS, size + 1))
-    choices = F.array(*(F.struct(F.lit(list(keys)).alias("keys"), F.array(*keys).alias("values")) for keys in subsets))
-    members = alike.select("*", F.inline(choices)).where("forall(values, value -> value IS NOT NULL)")
-    digest = F.when(F.expr("count = 1 AND size(keys) = 1"), row_digest(*LINK_KEYS))
-    groups = members.groupBy("keys", "values").agg(
-        F.sum("count").alias("rows"),
-        F.first(digest).alias("digest"),
-        F.first(F.size(F.array_compact(F.array(*LINK_KEYS)))).alias("row_keys"),
-    )
-    return groups.selectExpr("keys", "rows", "IF(rows = 1, digest, NULL) AS only_row", "row_keys")
+    own = "count", "serial", F.expr(f"{key_count} AS row_keys")
+    members = alike.repartition(tasks, "serial").select(*own, rows_of(map(membership, subsets)))
+    # With numbers alone as aggregates, the groups are counted in a hash table and nothing is sorted.
+    totals = sql("sum(count) AS rows", "max(serial) AS serial", "max(row_keys) AS row_keys")
+    groups = members.where(f"{key_count} = chosen").groupBy(*LINK_KEYS).agg(*totals)
+    keys = F.array_compact(F.array(*(F.when(F.isnotnull(key), key) for key in LINK_KEYS))).alias("keys")
+    only_row = F.expr(f"IF(rows = 1 AND {key_count} = 1, serial, NULL) AS only_row")
+    return groups.select(keys, "rows", only_row, "row_keys")

@@ -12,6 +12,15 @@ from pyspark.sql import SparkSession
 @contextmanager
 def counted_shuffles(spark: SparkSession, costs: list[int]) -> Iterator[None]:
     """Add to ``costs`` the number of rows that all tasks write to shuffles within the block."""
+    with measured_tasks(spark) as tasks:
+        yield
+    costs.append(sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks))
+
+
+@contextmanager
+def measured_tasks(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that, after the block, holds the metrics of every task that ran within it."""
+    tasks: list[dict] = []
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -22,11 +31,10 @@ def counted_shuffles(spark: SparkSession, costs: list[int]) -> Iterator[None]:
         listener.start()
         context.addSparkListener(listener)
         try:
-            yield
+            yield tasks
         finally:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(listener)
             listener.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if event.get("Task Metrics"))
-    costs.append(sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks))
+    tasks.extend(event["Task Metrics"] for event in events if event.get("Task Metrics"))
