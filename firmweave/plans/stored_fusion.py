@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmweave.operators.frames import union_all
-from firmweave.operators.membership import rows_without_keys
 from firmweave.operators.ranking import top_per_group
 from firmweave.plans.fusion import FUSED_COLUMNS, FUSED_SCHEMA, link_stacked, vote_and_score
 from firmweave.sources.batch_tables import KeyedTable
 from firmweave.sources.catalog import LISTING
-from firmweave.sources.feeds import HOLDS_RECORD, STACKED_KEY
+from firmweave.sources.feeds import HOLDS_RECORD
 from firmweave.sources.record_store import INITIAL_BATCH, RecordStore
 from firmweave.workspace import stage, stage_unless_small
 
@@ -36,8 +35,7 @@ class StoredFusion:
     def revise(self, batch: int, changes: DataFrame, records: RecordStore | KeyedTable) -> None:
         """Bring the table in line with the messages that changed the stored ``records`` in a batch."""
         domains = stage_unless_small(changes.select("domain").distinct(), "touched")
-        earlier = records.read(before=batch, only=domains).where(HOLDS_RECORD)
-        unchanged = rows_without_keys(earlier, changes.select(*STACKED_KEY))
+        unchanged = records.read_unchanged(batch, changes, only=domains).where(HOLDS_RECORD)
         affected = union_all([_bearing_on_changes(unchanged), changes.withColumn("is_witness", F.lit(False))])
         affected = stage(affected, "affected")
 

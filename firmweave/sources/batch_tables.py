@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.frames import small_table, union_all
 from firmweave.operators.membership import rows_with_keys, rows_without_keys
-from firmweave.workspace import COMPLETION_MARKER, matching_paths, remove_own_folder, store
+from firmweave.operators.skew import with_group_totals
+from firmweave.workspace import COMPLETION_MARKER, matching_paths, remove_own_folder, stage_unless_small, store
 
 
 class AppendTable:
@@ -110,6 +111,23 @@ class KeyedTable:
             current = union_all([current, rows_without_keys(snapshot, last_change.select(*self.key))])
         return current.select(*snapshot.columns)
 
+    def read_unchanged(self, batch: int, replaced: DataFrame, only: DataFrame) -> DataFrame:
+        """The rows from before a batch that it leaves as they are, given the rows whose keys it has ``replaced``.
+
+        All stored versions are narrowed together and staged, so that no later step scans the table again.
+
+        Args:
+            only: Distinct values of some key columns. Other rows are left out.
+        """
+        snapshots, pending = self._parts(before=batch)
+        snapshot = self._snapshots.read_batches(snapshots)
+        stored = snapshot.selectExpr("*", "-1L AS _batch", "true AS _is_row").union(self._changes.read_batches(pending))
+        versions = stage_unless_small(rows_with_keys(stored, only), "versions")
+        markers = replaced.selectExpr(*self.key, f"{batch}L AS _batch", "false AS _is_row")
+        dated = with_group_totals(union_all([versions, markers]), self.key, _latest=F.max("_batch"))
+        # A row with a null in its key may get no total, and is never replaced.
+        return dated.where("IF(_batch < _latest, false, _is_row)").select(*snapshot.columns)
+
     def read_unresolved(self, before: int | None = None) -> DataFrame:
         """The current rows mixed with some that have been replaced. Unlike ``read``, this needs no join."""
         snapshots, pending = self._parts(before)

@@ -51,6 +51,10 @@ class RecordStore:
         """The records as they are now or were ``before`` a batch; all, or ``only`` those with given key values."""
         return self._table.read(before, only).where(HOLDS_RECORD)
 
+    def read_unchanged(self, batch: int, replaced: DataFrame, only: DataFrame) -> DataFrame:
+        """Of the records with the key values in ``only``, those from before a batch that it has not ``replaced``."""
+        return self._table.read_unchanged(batch, replaced, only).where(HOLDS_RECORD)
+
 
 class FeedProgress:
     """Hands out the feeds' new files in batches, and remembers between runs which files it has consumed.

@@ -14,20 +14,22 @@ from firmweave.cli import main
 from firmweave.definitions import definition
 from firmweave.jobs import accepts, all_jobs
 from firmweave.operators.frames import small_table
+from firmweave.plans.fusion import COMPANY_FIELDS
+from firmweave.plans.stored_fusion import StoredFusion
 from firmweave.plans.updates import apply_source_updates, incremental_fusion
 from firmweave.sources import record_store
 from firmweave.sources.batch_tables import AppendTable, KeyedTable
 from firmweave.sources.catalog import SOCIAL
-from firmweave.sources.feeds import read_feeds, usable_messages
+from firmweave.sources.feeds import STACKED_KEY, read_feeds, stack_messages, stack_records, usable_messages
 from firmweave.sources.record_store import RecordStore
-from firmweave.sources.tables import read_source
+from firmweave.sources.tables import SourceTables, read_source
 from firmweave.streaming import runner
 from firmweave.streaming.confirmations import stream_phone_confirmations
 from firmweave.streaming.current import stream_latest_records
 from firmweave.streaming.ingest import IngestedTables, stream_export_ingest
 from tests.comparison import assert_same_table, run_sql
 from tests.conftest import session_with
-from tests.metrics import counted_shuffles
+from tests.metrics import counted_shuffles, measured_tasks
 from tests.tables import awkward_rows, bag, csv_text, delivery, message, write_tables
 
 STREAMS = [name for name, job in all_jobs().items() if accepts(job, "every")]
@@ -75,6 +77,19 @@ def test_keyed_table_replaces_keys_and_folds_its_changes(any_spark, tmp_path):
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=2", "batch=4"]
 
 
+def test_unchanged_rows_are_the_latest_that_a_batch_did_not_replace(any_spark, tmp_path):
+    def rows(*values: tuple):
+        return small_table(any_spark, values, "d string, k string, v int")
+
+    table = KeyedTable(any_spark, str(tmp_path), "d string, k string, v int", ["d", "k"])
+    kept = [("a", None, 0)] * 9 + [("a", "kept", 0)] * 2
+    table.load(0, rows(*kept, ("a", "changed", 0), ("a", "gone", 0), ("a", "replaced", 0), ("b", "other", 0)))
+    table.replace(1, rows(("a", "changed", 1), ("a", "replaced", 1)), touched=rows(("a", "gone", 1)))
+    replaced = table.replace(2, rows(("a", "replaced", 2), ("a", "new", 2)))
+    unchanged = table.read_unchanged(2, replaced, only=replaced.select("d").distinct())
+    assert bag(unchanged) == bag(rows(*kept, ("a", "changed", 1)))
+
+
 def test_a_long_run_keeps_few_folders_and_still_resumes(spark, tmp_path, monkeypatch):
     def write(table: KeyedTable, batch: int) -> None:
         table.replace(batch, small_table(spark, [(batch % 7, batch)], "k int, v int"))
@@ -187,6 +202,21 @@ def test_a_batch_shuffles_no_more_against_a_large_store(spark, tmp_path, monkeyp
     assert cost_of_one_message(20_000) < cost_of_one_message(20) + 50
 
 
+def test_revising_scans_the_stored_records_only_to_sample_and_to_narrow_them(spark, tables, tmp_path):
+    settings = {sizing.SMALL_INPUT_BYTES.setting: 0, sizing.FILTER_RATIO.setting: 0}
+    session, stored = session_with(spark, settings), [{"domain": f"firm{n}.test", "address": "1"} for n in range(2000)]
+    data_dir = tables(social=stored, listing=stored, listing_updates=[message(1, 0, domain="firm7.test", address="2")])
+    initial = stack_records(SourceTables.read(session, data_dir), *COMPANY_FIELDS)
+    records = RecordStore(session, f"{tmp_path}/records", initial.schema.toNullable().toDDL(), STACKED_KEY)
+    records.load(initial)
+    changes = records.merge(1, stack_messages(read_feeds(session, data_dir), *COMPANY_FIELDS))
+    fused = StoredFusion(session, str(tmp_path))
+    with measured_tasks(session) as tasks:
+        fused.revise(1, changes, records)
+    assert bag(fused.read(), "domain") == {("firm7.test",): 3}
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 2.1 * initial.count()
+
+
 def test_a_domain_is_unlinked_and_linked_again_without_touching_others(spark, tables, tmp_path):
     def scores_after(*messages: dict) -> list[tuple[str, int]]:
         fused = incremental_fusion(spark, tables(listing_updates=list(messages)), str(tmp_path), batches=1)
