Shuffle each row once per key in link_key_evaluation

Symptom: link_key_evaluation shuffled 235 MB for 0.07 GB of input.
Evidence: Rows were shuffled to merge copies (41 MB), again to size the tasks (39 MB), and then once for each of seven key combinations (151 MB).
Fix: Partition by name and count its four combinations in place, then by phone without the name, then by domain alone. Hot names and phones are counted where they are read, and missing keys are not shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 681 -> 598 s, shuffle 2.54 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.56 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 2183 -> 1851 s, shuffle 15.49 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 9.35 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 543 -> 600 s, shuffle 2.54 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -5,6 +5,7 @@ of the groups that agree in one, two and all three keys, so a key that a third o
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from firmweave.functions.arrays import let
 from firmweave.functions.domains import is_valid_domain
 from firmweave.functions.keys import name_key, phone_key
 from firmweave.functions.text import null_if_empty
-from firmweave.operators.frames import named, record, rows_of, sql, totals_table
+from firmweave.operators.frames import named, record, rows_of, sql, totals_table, union_all
+from firmweave.operators.skew import find_hot_keys
 from firmweave.sizing import EXPANDING_ROWS
 from firmweave.sources.tables import SourceTables, read_table
 from firmweave.workspace import stage, stage_unless_small
@@ -22,6 +24,9 @@ from firmweave.workspace import stage, stage_unless_small
 LINK_KEYS = ("domain", "phone", "name")
 ANY_KEY = "any"
 
+# A key is left behind once it has been grouped by, so the longest goes first. The one most often hot goes last.
+_GROUPING_ORDER = ("name", "phone", "domain")
+
 
 def link_keys(prefix: str = "") -> dict[str, Column]:
     """A row's value under each of the ``LINK_KEYS``, from the columns with a prefix; null where it links nothing."""
@@ -35,7 +40,10 @@ def link_keys(prefix: str = "") -> dict[str, Column]:
 
 def count_links(rows: DataFrame) -> DataFrame:
     """For each ``link_key`` and for any of them, the ``pairs`` of rows that it links and the ``linked_rows``."""
-    groups = stage_unless_small(_agreeing_groups(rows), "key-groups")
+    keyed = rows.select(*named(**link_keys(), serial=F.monotonically_increasing_id()))
+    keyed = stage(keyed.withColumn("row_keys", _key_count(LINK_KEYS)), "key-values")
+    rows_with_a_key = keyed.where("row_keys > 0").count()
+    groups = stage_unless_small(union_all(_agreeing_groups(keyed, rows_with_a_key)), "key-groups")
     # A row is linked by no key if it is alone in as many groups as it has keys.
     times_alone = groups.where("only_row IS NOT NULL").groupBy("only_row", "row_keys").count()
     unlinked = times_alone.where("count = row_keys").selectExpr("1L AS unlinked")
@@ -45,7 +53,7 @@ def count_links(rows: DataFrame) -> DataFrame:
         return f"bigint(coalesce(sum({weight} * {value}), 0))"
 
     def line(key: str) -> dict[str, str]:
-        linked = f"{total('rows', key)} - count(unlinked)" if key == ANY_KEY else total("IF(rows > 1, rows, 0)", key)
+        linked = f"{rows_with_a_key} - count(unlinked)" if key == ANY_KEY else total("IF(rows > 1, rows, 0)", key)
         pairs = total("CAST(rows AS DECIMAL(13)) * CAST(rows - 1 AS DECIMAL(13)) / 2", key)
         return {"link_key": f"'{key}'", "pairs": pairs, "linked_rows": linked}
 
@@ -79,28 +87,48 @@ def link_key_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(judge_links(read_table(spark, data_dir, "row_reviews")), "link_key")
 
 
-def _agreeing_groups(rows: DataFrame) -> DataFrame:
-    """For each set of ``keys``, the groups of ``rows`` that agree in all of them.
+def _agreeing_groups(keyed: DataFrame, row_count: int) -> Iterator[DataFrame]:
+    """In several parts, the groups of rows that agree in one, two or all three keys.
 
-    A group of one row under one key names that ``only_row`` by a number, and says how many ``row_keys`` it has.
+    Rows that were brought together by one key can be grouped by it and any further keys where they lie. Those with
+    a hot value would meet in one task that way, so they are counted where they are read and shuffled by group.
+    """
+    spark = keyed.sparkSession
+    for place, key in enumerate(_GROUPING_ORDER):
+        further = _GROUPING_ORDER[place + 1 :]
+        rows = keyed.where(F.isnotnull(key)).select(key, *further, "serial", "row_keys")
+        if further:
+            if hot := find_hot_keys({"rows": rows}, F.col(key)):
+                yield _groups_within(rows.where(hot.matches()), key, further)
+                rows = rows.where(~hot.matches())
+            # Adaptive execution sizes tasks by their input, unaware that each row is about to join several groups.
+            tasks = math.ceil(row_count * 2 ** len(further) / EXPANDING_ROWS.of(spark))
+            rows = rows.repartition(max(spark.sparkContext.defaultParallelism, tasks), key)
+        yield _groups_within(rows, key, further)
+
+
+def _groups_within(rows: DataFrame, key: str, further: Sequence[str]) -> DataFrame:
+    """For each set of ``keys`` made of ``key`` and any ``further`` ones, the groups of ``rows`` that agree in all.
+
+    A group of one row is kept only under ``key`` alone. It names that ``only_row`` by a number, and says how many
+    ``row_keys`` it has.
     """
-    spark = rows.sparkSession
-    alike = rows.select(*named(**link_keys())).groupBy(*LINK_KEYS).count()
-    alike = stage(alike.withColumn("serial", F.monotonically_increasing_id()), "key-values")
-    # Adaptive execution sizes tasks by their input, unaware that each row is about to join up to seven groups.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(alike.count() / EXPANDING_ROWS.of(spark)))
-    key_count = " + ".join(f"int({key} IS NOT NULL)" for key in LINK_KEYS)
 
     def membership(keys: tuple[str, ...]) -> Column:
-        values = {key: F.col(key) if key in keys else F.lit(None).cast("string") for key in LINK_KEYS}
-        return record(chosen=F.lit(len(keys)), **values)
+        values = {other: F.col(other) if other in keys else F.lit(None).cast("string") for other in further}
+        return record(chosen=F.lit(1 + len(keys)), **values)
 
-    subsets = (subset for size in range(len(LINK_KEYS)) for subset in combinations(LINK_KEYS, size + 1))
-    own = "count", "serial", F.expr(f"{key_count} AS row_keys")
-    members = alike.repartition(tasks, "serial").select(*own, rows_of(map(membership, subsets)))
+    columns = (key, *further)
+    subsets = (subset for size in range(len(columns)) for subset in combinations(further, size))
+    members = rows.select(key, "serial", "row_keys", rows_of(map(membership, subsets)))
     # With numbers alone as aggregates, the groups are counted in a hash table and nothing is sorted.
-    totals = sql("sum(count) AS rows", "max(serial) AS serial", "max(row_keys) AS row_keys")
-    groups = members.where(f"{key_count} = chosen").groupBy(*LINK_KEYS).agg(*totals)
-    keys = F.array_compact(F.array(*(F.when(F.isnotnull(key), key) for key in LINK_KEYS))).alias("keys")
-    only_row = F.expr(f"IF(rows = 1 AND {key_count} = 1, serial, NULL) AS only_row")
-    return groups.select(keys, "rows", only_row, "row_keys")
+    totals = sql("count(*) AS rows", "max(serial) AS serial", "max(row_keys) AS row_keys")
+    groups = members.where(_key_count(columns) == F.col("chosen")).groupBy(*columns).agg(*totals)
+    keys = F.array_compact(F.array(*(F.when(F.isnotnull(column), column) for column in columns))).alias("keys")
+    only_row = F.expr("IF(rows = 1, serial, NULL) AS only_row")
+    return groups.where((F.col("rows") > 1) | (_key_count(columns) == 1)).select(keys, "rows", only_row, "row_keys")
+
+
+def _key_count(keys: Sequence[str]) -> Column:
+    """How many of the keys a row has."""
+    return F.expr(" + ".join(f"int({key} IS NOT NULL)" for key in keys))

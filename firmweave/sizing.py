@@ -35,7 +35,7 @@ FILTER_WORDS = Limit("spark.firmweave.filterWords", 2**21)
 CROWDED_BLOCK_ROWS = Limit("spark.firmweave.crowdedBlockRows", 48)
 # What is left of a graph after contraction is finished in one task if it has at most this many edges.
 LAST_EDGES = Limit("spark.firmweave.lastEdges", 200_000)
-# A task takes about this many rows where each of them is about to turn into several.
+# Where each row is about to turn into several, a task takes as many as turn into about this number.
 EXPANDING_ROWS = Limit("spark.firmweave.expandingRows", 100_000)
 # A word list of up to this length is written into expressions; a longer one is joined.
 INLINE_WORDS = Limit("spark.firmweave.inlineWords", 2_000)

@@ -1,8 +1,14 @@
 """How the counting of links is divided among tasks."""
 
+from itertools import combinations, product
+
+import pytest
+
+from firmweave import sizing
+from firmweave.operators.frames import small_table
 from firmweave.plans.link_keys import count_links
 from tests.conftest import session_with
-from tests.metrics import measured_tasks
+from tests.metrics import counted_shuffles, measured_tasks
 from tests.tables import bag
 
 
@@ -15,3 +21,35 @@ def test_a_task_holds_the_groups_of_a_bounded_number_of_rows(spark):
     assert counts == {(key, count, 6000): 1 for key, count in pairs.items()}
     holding = (task for task in tasks if task["Peak Execution Memory"])
     assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in holding) < 1.5 * 7 * 250
+
+
+def test_a_row_is_shuffled_once_for_each_key(spark):
+    session, costs = session_with(spark, {sizing.SMALL_INPUT_BYTES.setting: 0}), []
+    keys = "concat('firm', id % 3000, '.test') AS domain", "string(id % 2000) AS phone", "string(id % 1500) AS name"
+    with counted_shuffles(session, costs):
+        counts = bag(count_links(session.range(0, 6000, 1, 8).selectExpr(*keys)), "link_key", "pairs")
+    assert set(counts) == {("domain", 3000), ("phone", 6000), ("name", 9000), ("any", 15_000)}
+    assert costs[0] < 3.2 * 6000
+
+
+@pytest.mark.parametrize("hot_key", ["domain", "phone", "name"])
+def test_the_rows_of_a_hot_value_do_not_meet_in_one_task(spark, hot_key):
+    settings = {sizing.SMALL_INPUT_BYTES.setting: 0, sizing.HOT_KEY_ROWS.setting: 200}
+    session = session_with(spark, settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = dict.fromkeys(("domain", "phone", "name"), "string(id DIV 2)") | {hot_key: "'1'"}
+    rows = session.range(0, 6000, 1, 8).selectExpr(*(f"{value} AS {key}" for key, value in keys.items()))
+    with measured_tasks(session) as tasks:
+        assert ("any", 6000 * 5999 // 2, 6000) in bag(count_links(rows))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 6000 / 2
+
+
+def test_counts_equal_those_of_all_pairs_despite_nulls_and_copies(any_spark):
+    shared = list(product(["a.test", "b.test", None], ["1", "2", None], ["x", "", None]))
+    lone = [("c.test", "3", "y"), ("d.test", None, None), (None, "4", "z"), ("e.test", "4", "w"), (None, None, "v")]
+    for rows in ([*shared, *shared[::4], *lone], []):
+        expected = {}
+        for link_key, places in {"domain": [0], "phone": [1], "name": [2], "any": [0, 1, 2]}.items():
+            pairs = combinations(enumerate(rows), 2)
+            linked = [(i, j) for (i, a), (j, b) in pairs if any(a[place] and a[place] == b[place] for place in places)]
+            expected[link_key, len(linked), len(set().union(*linked))] = 1
+        assert bag(count_links(small_table(any_spark, rows, "domain string, phone string, name string"))) == expected
