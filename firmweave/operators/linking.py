@@ -21,6 +21,7 @@ def link(
     ambiguous: str | None = None,
     admit: Column | None = None,
     keep_set_aside: bool = True,
+    from_files: bool = False,
 ) -> DataFrame:
     """One entity for every combination of one row from each table that has the key.
 
@@ -33,6 +34,8 @@ def link(
         admit: A condition on the key. Rows that fail it are left out, as are those without a key.
             Unlike a filter on the tables, it is not evaluated again in the search for hot keys.
         keep_set_aside: If false, those entities are left out, and a hot key's are not even shuffled.
+        from_files: Whether all tables are read from files with no shuffle in between. A retried task then
+            gets its rows in the same order, so those of a hot key need not be read apart and sorted.
     """
     if len(tables) < 2:
         raise ValueError("Linking needs at least two tables.")
@@ -43,7 +46,7 @@ def link(
     if shared and not keep_set_aside:
         sides[ambiguous], shared = sides[ambiguous].where(~shared.matches()), HotKeys(F.col(key))
     if repeated or shared:
-        linked = _link_salted(sides, key, ambiguous, repeated, shared)
+        linked = _link_salted(sides, key, ambiguous, repeated, shared, from_files)
     else:
         linked = _link(sides, [key], ambiguous)
     if not keep_set_aside:
@@ -120,7 +123,12 @@ def _join_linkable(linked: DataFrame, side: DataFrame, on: Sequence[str], name:
 
 
 def _link_salted(
-    sides: Mapping[str, DataFrame], key: str, ambiguous: str | None, repeated: HotKeys, shared: HotKeys
+    sides: Mapping[str, DataFrame],
+    key: str,
+    ambiguous: str | None,
+    repeated: HotKeys,
+    shared: HotKeys,
+    from_files: bool,
 ) -> DataFrame:
     """Spread the largest side of each ``repeated`` key over its salts, and copy the others to all of them.
 
@@ -132,7 +140,7 @@ def _link_salted(
         hot, salts = repeated, repeated.salts(name)
         if name == ambiguous:
             hot, salts = shared, F.when(shared.matches(), F.array(-1 - shared.one_salt())).otherwise(salts)
-        salted[name] = with_salt(hot.in_fixed_order(rows, name), salts)
+        salted[name] = with_salt(hot.in_fixed_order(rows, name, from_files), salts)
     if repeated:
         # The first table and the ambiguous one are shuffled together, into as many tasks as what they are joined with.
         _, *joined = (name for name in sides if name != ambiguous)

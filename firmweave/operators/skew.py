@@ -80,9 +80,12 @@ class HotKeys:
             .otherwise(F.sequence(F.lit(0), self._salt_count - 1))
         )
 
-    def in_fixed_order(self, rows: DataFrame, table: str) -> DataFrame:
-        """Order the rows that will be spread by content, so that a retried task gives each the same salt."""
-        if all(hot.table != table for hot in self.found):
+    def in_fixed_order(self, rows: DataFrame, table: str, from_files: bool = False) -> DataFrame:
+        """Order the rows that will be spread by content, so that a retried task gives each the same salt.
+
+        That takes a second scan and a sort. Rows that come straight ``from_files`` have a fixed order without either.
+        """
+        if from_files or all(hot.table != table for hot in self.found):
             return rows
         # A hash skips nulls, so it needs the row as JSON too in order to tell where they are.
         content = F.struct(*rows.columns)

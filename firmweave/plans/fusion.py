@@ -18,16 +18,20 @@ FUSED_COLUMNS = ("domain", *VALUE_COLUMNS, "score")
 FUSED_SCHEMA = ", ".join(f"{column} {'int' if column == 'score' else 'string'}" for column in FUSED_COLUMNS)
 
 
-def link_on_domain(aligned: SourceTables, validate: bool = True, keep_set_aside: bool = True) -> DataFrame:
+def link_on_domain(
+    aligned: SourceTables, validate: bool = True, keep_set_aside: bool = True, from_files: bool = False
+) -> DataFrame:
     """Link rows that are already in common columns. Listings that share a domain each stand alone.
 
     Args:
         validate: Whether rows with a malformed domain have yet to be dropped.
         keep_set_aside: Whether the listings that stand alone are wanted.
+        from_files: Whether the rows are read from files with no shuffle in between, which can save a scan.
     """
     ambiguous = next((source.name for source, _ in aligned.items() if source.shares_domains), None)
     admit = is_valid_domain("domain") if validate else None
-    return link({source.name: rows for source, rows in aligned.items()}, "domain", ambiguous, admit, keep_set_aside)
+    tables = {source.name: rows for source, rows in aligned.items()}
+    return link(tables, "domain", ambiguous, admit, keep_set_aside, from_files)
 
 
 def link_companies(

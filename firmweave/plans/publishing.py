@@ -41,7 +41,7 @@ def fuse_exports(
     exports = SourceTables(dict(zip(SOURCES, concurrently(spark, reads))))
     # Linking reads its input twice, and CSV has to be parsed whole each time.
     parsed = exports.valid().aligned("domain", *COMPANY_FIELDS).run(lambda s, rows: stage_unless_small(rows, s.name))
-    fused = fuse_entities(link_on_domain(parsed, validate=False))
+    fused = fuse_entities(link_on_domain(parsed, validate=False, from_files=True))
     return write_sorted_csv(fused, result_dir, best_first(), single_file)
 
 

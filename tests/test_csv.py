@@ -19,6 +19,7 @@ from firmweave.sources.csv_files import read_export, write_sorted_csv
 from firmweave.sources.deliveries import DELIVERIES, read_records
 from firmweave.sources.tables import read_table
 from tests.conftest import session_with
+from tests.metrics import measured_tasks
 from tests.tables import bag, csv_text, delivery
 
 
@@ -59,6 +60,19 @@ def test_batch_job_replaces_the_result_with_one_ranked_file(any_spark, exports,
         assert bag(returned) == Counter((*record[:-1], int(record[-1])) for record in records)
 
 
+def test_a_platform_domain_costs_no_further_scan_of_the_listings(large_spark, exports, tmp_path):
+    def rows_read(domains: list[str]) -> int:
+        listings = [{"domain": domain} for domain in [*domains, None, "", "Not a domain"]]
+        Path(exports[1]).write_text(csv_text(LISTING, listings))
+        with measured_tasks(large_spark) as tasks:
+            fused = fuse_exports(large_spark, *exports, str(tmp_path / "result"))
+        assert bag(fused, "domain") == Counter((domain,) for domain in [*domains, "a.test", "c.test"])
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    firms = [f"firm{number}.test" for number in range(900)]
+    assert rows_read([*firms[:600], *["platform.test"] * 300]) < rows_read(firms) + 100
+
+
 def test_missing_column_stops_the_job_and_spares_the_last_result(spark, exports, tmp_path):
     fuse_exports(spark, *exports, str(tmp_path / "result"))
     before = csv_files(tmp_path / "result")
