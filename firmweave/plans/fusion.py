@@ -41,10 +41,10 @@ def link_companies(
     return link_on_domain(tables.aligned("domain", *fields), keep_set_aside=keep_set_aside)
 
 
-def link_stacked(records: DataFrame, *carried: str) -> DataFrame:
+def link_stacked(records: DataFrame, *carried: str, from_files: bool = False) -> DataFrame:
     """Link valid rows that lie in one table, with their ``source``, the fused fields and any ``carried`` columns."""
     tables = SourceTables.unstack(records.select("source", "domain", *COMPANY_FIELDS, *carried))
-    return link_on_domain(tables, validate=False)
+    return link_on_domain(tables, validate=False, from_files=from_files)
 
 
 def vote_and_score(entities: DataFrame, rules: Sequence[FieldRule] = COMPANY_RULES) -> DataFrame:

@@ -29,7 +29,7 @@ class StoredFusion:
         self._table = KeyedTable(spark, f"{folder}/fused", f"{FUSED_SCHEMA}, part string", ["domain", "part"])
 
     def load(self, records: DataFrame) -> None:
-        """Fuse the records as they are before any change."""
+        """Fuse the stored records, read straight from their files, as they are before any change."""
         self._table.load(INITIAL_BATCH, _fuse_into_parts(records.withColumn("is_witness", F.lit(False))))
 
     def revise(self, batch: int, changes: DataFrame, records: RecordStore | KeyedTable) -> None:
@@ -38,10 +38,7 @@ class StoredFusion:
         unchanged = records.read_unchanged(batch, changes, only=domains).where(HOLDS_RECORD)
         affected = union_all([_bearing_on_changes(unchanged), changes.withColumn("is_witness", F.lit(False))])
         affected = stage(affected, "affected")
-
-        linked_parts = domains.withColumn("part", F.lit(_LINKED_PART))
-        lone_parts = affected.where(f"{_IS_LISTING} AND NOT is_witness").select("domain", _part_at("branch"))
-        self._table.replace(batch, _fuse_into_parts(affected.where(HOLDS_RECORD)), linked_parts.union(lone_parts))
+        self._table.replace(batch, _fuse_into_parts(affected.where(HOLDS_RECORD)), _parts_to_replace(affected))
 
     def read(self) -> DataFrame:
         """The fused records after the last complete batch."""
@@ -59,8 +56,15 @@ def _bearing_on_changes(unchanged: DataFrame) -> DataFrame:
     return listings.unionByName(unchanged.where(f"NOT {_IS_LISTING}").withColumn("is_witness", F.lit(False)))
 
 
-def _fuse_into_parts(records: DataFrame) -> DataFrame:
-    entities = link_stacked(records, "branch", "is_witness").where("listing_is_witness IS NOT TRUE")
+def _parts_to_replace(affected: DataFrame) -> DataFrame:
+    """The linked part of each touched domain, and the part in which each affected listing may have stood alone."""
+    linked = F.lit(_LINKED_PART)
+    parts = F.when(F.expr(_IS_LISTING), F.array(linked, _part_at("branch"))).otherwise(F.array(linked))
+    return affected.where("NOT is_witness").select("domain", F.explode(parts).alias("part")).distinct()
+
+
+def _fuse_into_parts(stored: DataFrame) -> DataFrame:
+    entities = link_stacked(stored, "branch", "is_witness", from_files=True).where("listing_is_witness IS NOT TRUE")
     part = F.when(F.col("set_aside"), _part_at("listing_branch")).otherwise(_LINKED_PART)
     return vote_and_score(entities).select(*FUSED_COLUMNS, part.alias("part"))
 

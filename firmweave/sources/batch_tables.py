@@ -103,12 +103,12 @@ class KeyedTable:
             snapshot, changes = rows_with_keys(snapshot, only), rows_with_keys(changes, only)
         if not pending:
             return snapshot
-        last_change = changes.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
         current = changes.where("_is_row")
         if len(pending) > 1:
-            current = rows_with_keys(current, last_change)
+            dated = with_group_totals(changes.dropna(subset=self.key), self.key, _latest=F.max("_batch"))
+            current = dated.where("_is_row AND _batch = _latest").drop("_latest")
         if snapshots:
-            current = union_all([current, rows_without_keys(snapshot, last_change.select(*self.key))])
+            current = union_all([current, rows_without_keys(snapshot, changes.select(*self.key).distinct())])
         return current.select(*snapshot.columns)
 
     def read_unchanged(self, batch: int, replaced: DataFrame, only: DataFrame) -> DataFrame:

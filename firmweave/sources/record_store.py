@@ -14,6 +14,8 @@ from firmweave.sources.tables import SourceTables
 from firmweave.workspace import stage, stage_unless_small, temporary_tables
 
 INITIAL_BATCH = 0
+# Before the first batch of messages, no record has been decided and no file consumed.
+FIRST_BATCH = INITIAL_BATCH + 1
 
 # A file that is written again under the same name counts as a new one.
 _FILE_ID = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
@@ -40,11 +42,12 @@ class RecordStore:
     def merge(self, batch: int, messages: DataFrame) -> DataFrame:
         """Apply a batch of usable messages, and return those that changed a record."""
         key, stored = self._table.key, self._table.read_unresolved(before=batch)
-        decisions = stored.where("update_id IS NOT NULL").selectExpr(*key, *DECISION_COLUMNS, "true AS is_stored")
+        rivals = [messages.selectExpr(*stored.columns, "false AS is_stored")]
         # Earlier decisions on the batch's keys compete with the new messages, and win against replays of themselves.
-        earlier = rows_with_keys(decisions, stage_unless_small(messages.select(*key).distinct(), "batch-keys"))
-        offered = messages.selectExpr(*stored.columns, "false AS is_stored")
-        decided = deciding_messages(union_all([offered, earlier]), key, tie_break="is_stored")
+        if batch > FIRST_BATCH:
+            decisions = stored.where("update_id IS NOT NULL").selectExpr(*key, *DECISION_COLUMNS, "true AS is_stored")
+            rivals.append(rows_with_keys(decisions, stage_unless_small(messages.select(*key).distinct(), "batch-keys")))
+        decided = deciding_messages(union_all(rivals), key, tie_break="is_stored")
         return self._table.replace(batch, decided.where("NOT is_stored").drop("is_stored"))
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -91,8 +94,10 @@ class FeedProgress:
         first, last = landed.selectExpr("min(first)", "max(last)").first()
         if first is None:
             return
-        waiting = filed.transform(lambda _, messages: rows_with_keys(messages, landed.select("file")).drop("file"))
-        for batch, (start, end) in enumerate(_equal_spans(first, last, batches), self._consumed.last_batch() + 1):
+        waiting, next_batch = feeds, self._consumed.last_batch() + 1
+        if next_batch > FIRST_BATCH:
+            waiting = filed.transform(lambda _, messages: rows_with_keys(messages, landed.select("file")).drop("file"))
+        for batch, (start, end) in enumerate(_equal_spans(first, last, batches), next_batch):
             in_span = f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
             with temporary_tables(self._spark):
                 apply(batch, waiting.where(in_span))

@@ -77,6 +77,29 @@ def test_keyed_table_replaces_keys_and_folds_its_changes(any_spark, tmp_path):
     assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["batch=2", "batch=4"]
 
 
+def test_reading_several_batches_scans_their_changes_once(spark, tmp_path):
+    def rows(*values: tuple):
+        return small_table(spark, values, "k string, v int")
+
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"])
+    table.replace(1, rows(("kept", None), ("kept", None), ("changed", 1), ("gone", 1), (None, 1)))
+    table.replace(2, rows(("changed", 2)), touched=rows(("gone", 0)))
+    with measured_tasks(spark) as tasks:
+        assert bag(table.read()) == {("kept", None): 2, ("changed", 2): 1}
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) <= 7
+
+
+def test_the_first_batch_reads_its_messages_once(spark, tables, tmp_path):
+    feed = [message(1, 0, domain="a.test"), *[message(2, 1, domain="a.test", name="Newer")] * 2, message(3, 2)]
+    data_dir = tables(social=[{"domain": "a.test"}, {"name": "No domain"}], social_updates=feed)
+    records = RecordStore(spark, str(tmp_path / "records"), SOCIAL.schema, SOCIAL.record_key)
+    records.load(read_source(spark, data_dir, SOCIAL))
+    with measured_tasks(spark) as tasks:
+        records.merge(1, usable_messages(SOCIAL, read_feeds(spark, data_dir)[SOCIAL]))
+    assert bag(records.read(), "domain", "name") == {("a.test", "Newer"): 1, (None, "No domain"): 1}
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == len(feed)
+
+
 def test_unchanged_rows_are_the_latest_that_a_batch_did_not_replace(any_spark, tmp_path):
     def rows(*values: tuple):
         return small_table(any_spark, values, "d string, k string, v int")
